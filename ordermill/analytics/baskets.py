@@ -6,76 +6,98 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordermill.operators.cleaning import clean
 from ordermill.operators.joins import splittable_join
-from ordermill.session import side_by_side
 from ordermill.sources.folders import Scratch
 
+_MASK_BITS = 63
 
-class Baskets:
-    """The baskets of some order drops, with their number and each item's share of them."""
-
-    def __init__(self, order_drops: DataFrame, scratch: Scratch):
-        self.scratch = scratch
-        self.contents = scratch.keep(clean(order_drops).select("order_id", "item_name").distinct())
-        per_item = self.contents.groupBy("item_name").agg(F.count("*").alias("baskets"))
-        self.items, self.count = side_by_side(
-            scratch.spark,
-            lambda: scratch.keep(per_item),
-            lambda: self.contents.select("order_id").distinct().count(),
-        )
-
-    def pairs(self, min_baskets: int = 3) -> DataFrame:
-        """Item pairs that share enough baskets, with the confidence and lift of a => b."""
-        repeats = self._frequent_part(min_baskets, 2).groupBy("items").agg(F.count("*").alias("n"))
-        firsts = repeats.select("items", "n", F.posexplode("items").alias("index", "item_a"))
-        later_items = F.slice("items", F.col("index") + 2, F.size("items"))
-        pairs = (
-            firsts.select("item_a", F.explode(later_items).alias("item_b"), "n")
-            .groupBy("item_a", "item_b")
-            .agg(F.sum("n").alias("pair_baskets"))
-            .where(F.col("pair_baskets") >= min_baskets)
-        )
-        confidence = F.col("pair_baskets") / F.col("baskets_a")
-        return (
-            pairs.join(self.items.toDF("item_a", "baskets_a"), "item_a")
-            .join(self.items.toDF("item_b", "baskets_b"), "item_b")
-            .select(
-                "item_a",
-                "item_b",
-                "pair_baskets",
-                confidence.alias("confidence"),
-                (confidence / (F.col("baskets_b") / self.count)).alias("lift"),
-            )
-        )
-
-    def bundles(self, min_size: int = 3, min_baskets: int = 2, min_percent: float = 0.02) -> DataFrame:
-        """Every set of at least `min_size` items that enough baskets contain, by parallel FP-growth."""
-        needed = max(min_baskets, math.ceil(self.count * Fraction(str(min_percent)) / 100))
-        baskets = self.scratch.keep(self._frequent_part(needed, min_size))
-        # Half a basket of slack keeps the share from rounding to another whole number than `needed`.
-        share = min(1.0, (needed - 0.5) / max(baskets.count(), 1))
-        tasks = int(self.scratch.spark.conf.get("spark.sql.shuffle.partitions"))
-        found = FPGrowth(minSupport=share, numPartitions=tasks).fit(baskets).freqItemsets
-        return found.where((F.size("items") >= min_size) & (F.col("freq") >= needed)).select(
-            F.sort_array("items").alias("bundle"),
-            F.size("items").alias("bundle_size"),
-            F.col("freq").alias("basket_count"),
-        )
-
-    def _frequent_part(self, min_baskets: int, min_size: int) -> DataFrame:
-        """Baskets as sorted arrays, without the items too rare to be in any result.
-
-        However many rows an order has, its array is no longer than the list of frequent items.
-        """
-        frequent = self.items.where(F.col("baskets") >= min_baskets)
-        return (
-            splittable_join(self.contents, frequent, ["item_name"], "left_semi")
-            .groupBy("order_id")
-            .agg(F.sort_array(F.collect_list("item_name")).alias("items"))
-            .where(F.size("items") >= min_size)
-            .select("items")
-        )
+
+def item_pairs(order_drops: DataFrame, scratch: Scratch, min_baskets: int = 3) -> DataFrame:
+    """Item pairs that share at least `min_baskets` baskets, with the confidence and lift of a => b.
+
+    Only pairs that can qualify are ever formed: rare items are dropped and equal baskets merged
+    first. And a qualifying pair must occur outside the `min_baskets` - 1 largest baskets, so those
+    are not paired up at all, however huge; each item just carries a bit for each it is in.
+    """
+    contents, counted = _contents(order_drops, scratch), Observation()
+    sizes = contents.groupBy("order_id").count().observe(counted, F.count("*").alias("baskets"))
+    largest = [row.order_id for row in sizes.orderBy(F.desc("count"), "order_id").take(_MASK_BITS)]
+    largest, basket_count = largest[: min_baskets - 1], counted.get.get("baskets", 0)
+
+    place = F.array_position(F.lit(largest).cast("array<string>"), F.col("order_id"))
+    items = scratch.keep(
+        contents.withColumn("place", place.cast("int"))
+        .groupBy("item_name")
+        .agg(F.count("*").alias("baskets"), F.expr("bit_or(shiftleft(1L, place)) >>> 1").alias("mask"))
+    )
+    others = _as_arrays(contents.where(~F.col("order_id").isin(largest)), items, min_baskets, 2)
+    later_items = F.slice("items", F.col("index") + 2, F.size("items"))
+    pairs = (
+        others.groupBy("items")
+        .count()
+        .select("items", "count", F.posexplode("items").alias("index", "item_a"))
+        .select("item_a", F.explode(later_items).alias("item_b"), "count")
+        .groupBy("item_a", "item_b")
+        .agg(F.sum("count").alias("count"))
+    )
+    for side in "ab":
+        of_side = items.toDF(f"item_{side}", f"baskets_{side}", f"mask_{side}")
+        pairs = splittable_join(pairs, of_side, [f"item_{side}"])
+
+    shared = F.col("count") + F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
+    confidence = shared / F.col("baskets_a")
+    return pairs.where(shared >= min_baskets).select(
+        "item_a",
+        "item_b",
+        shared.alias("pair_baskets"),
+        confidence.alias("confidence"),
+        (confidence / (F.col("baskets_b") / basket_count)).alias("lift"),
+    )
+
+
+def item_bundles(
+    order_drops: DataFrame,
+    scratch: Scratch,
+    min_size: int = 3,
+    min_baskets: int = 2,
+    min_percent: float = 0.02,
+) -> DataFrame:
+    """Every set of at least `min_size` items that enough baskets contain, by parallel FP-growth."""
+    contents = _contents(order_drops, scratch)
+    basket_count = contents.select("order_id").distinct().count()
+    needed = max(min_baskets, math.ceil(basket_count * Fraction(str(min_percent)) / 100))
+    items = scratch.keep(contents.groupBy("item_name").agg(F.count("*").alias("baskets")))
+    baskets, kept = scratch.keep_and_count(_as_arrays(contents, items, needed, min_size))
+
+    # Half a basket of slack keeps the share from rounding to another whole number than `needed`.
+    share = min(1.0, (needed - 0.5) / max(kept, 1))
+    tasks = int(scratch.spark.conf.get("spark.sql.shuffle.partitions"))
+    found = FPGrowth(minSupport=share, numPartitions=tasks).fit(baskets).freqItemsets
+    return found.where((F.size("items") >= min_size) & (F.col("freq") >= needed)).select(
+        F.sort_array("items").alias("bundle"),
+        F.size("items").alias("bundle_size"),
+        F.col("freq").alias("basket_count"),
+    )
+
+
+def _contents(order_drops: DataFrame, scratch: Scratch) -> DataFrame:
+    return scratch.keep(clean(order_drops).select("order_id", "item_name").distinct())
+
+
+def _as_arrays(contents: DataFrame, items: DataFrame, min_baskets: int, min_size: int) -> DataFrame:
+    """Baskets as sorted arrays, without the items too rare to be in any result.
+
+    However many rows an order has, its array is no longer than the list of frequent items.
+    """
+    frequent = items.where(F.col("baskets") >= min_baskets)
+    return (
+        splittable_join(contents, frequent, ["item_name"], "left_semi")
+        .groupBy("order_id")
+        .agg(F.sort_array(F.collect_list("item_name")).alias("items"))
+        .where(F.size("items") >= min_size)
+        .select("items")
+    )

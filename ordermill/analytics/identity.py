@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.text import has_value, normalized
@@ -48,83 +50,79 @@ def identity_groups(customers: DataFrame, scratch: Scratch, max_ids_per_address:
 def similar_names(customers: DataFrame, scratch: Scratch) -> DataFrame:
     """Customers whose name is at most one edit from another's in their region: how many, and who.
 
-    Names are never compared pairwise. Deleting the same position from two names makes them equal
-    exactly when they differ only there, and deleting from a name gives its shorter neighbours. So
-    each group of equal or nearly equal names is summed up once, and its members read the sums.
+    Customers with equal names are merged first, so a very common name is searched for only once.
     """
+    same_name = ["cust_region", "name"]
     people = customers.select("cust_id", "cust_region", normalized("cust_name").alias("name"))
+    # Spark applies the rank limit in every task before the shuffle.
+    place = F.row_number().over(Window.partitionBy(*same_name).orderBy("cust_id"))
+    seconds = people.withColumn("place", place).where("place = 2")
     names = scratch.keep(
-        people.groupBy("cust_region", "name").agg(
-            F.min("cust_id").alias("id"), F.count("*").alias("weight")
-        )
+        people.groupBy(*same_name)
+        .agg(F.min("cust_id").alias("id"), F.count("*").alias("bearers"))
+        .join(seconds.select(*same_name, F.col("cust_id").alias("second_id")), same_name, "left")
     )
-    name, position = F.col("name"), F.col("position")
-    shortened = (
-        names.where(name != "")
-        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(name))))
-        .withColumn("name", _compact(F.overlay(name, F.lit(""), position, F.lit(1))))
-    )
-    replaced = _offers_within(shortened, ["cust_region", "name", "position"])
 
-    whole = names.select(
-        "cust_region",
-        _compact(name).alias("name"),
-        F.col("id").alias("shorter_id"),
-        F.col("weight").alias("shorter_weight"),
-    )
-    pairs = shortened.join(whole, ["cust_region", "name"])
-    inserted_or_deleted = (
-        pairs.select("id", "weight", "shorter_id", "shorter_weight")
-        .distinct()
-        .select(
-            F.inline(
-                F.array(
-                    _offer("id", "shorter_id", F.col("shorter_weight")),
-                    _offer("shorter_id", "id", F.col("weight")),
-                )
-            )
-        )
-    )
-    one_edit = (
-        replaced.union(inserted_or_deleted)
-        .groupBy("id")
-        .agg(F.min("offered_id").alias("near_id"), F.sum("matches").alias("near_count"))
-    )
-
-    matched = names.join(one_edit, "id", "left").where("weight > 1 OR near_id IS NOT NULL")
-    members = splittable_join(people, matched, ["cust_region", "name"])
-    # A name's first customer is nearest to the second, and all the others to the first.
-    others = splittable_join(people, names.where("weight > 1"), ["cust_region", "name"])
-    seconds = others.where("cust_id != id").groupBy(F.col("id").alias("cust_id"))
-    seconds = seconds.agg(F.min("cust_id").alias("second_id"))
-    has_namesake = F.col("weight") > 1
-    nearest = F.when(has_namesake, F.coalesce("second_id", "id")).otherwise(F.col("near_id"))
-    return members.join(seconds, "cust_id", "left").select(
+    has_namesake = F.col("bearers") > 1
+    matched = names.join(_one_edit_away(names), "id", "left")
+    matched = matched.where(has_namesake | F.isnotnull("near_id"))
+    first_namesake = F.coalesce(F.nullif("id", "cust_id"), "second_id")
+    return splittable_join(people, matched, same_name).select(
         "cust_id",
-        (F.col("weight") - 1 + F.coalesce("near_count", F.lit(0))).alias("match_count"),
-        nearest.alias("nearest_cust_id"),
+        (F.col("bearers") - 1 + F.coalesce("near_bearers", F.lit(0))).alias("match_count"),
+        F.coalesce(first_namesake, "near_id").alias("nearest_cust_id"),
         (~has_namesake).cast("int").alias("name_distance"),
     )
 
 
-def _compact(text: Column) -> Column:
-    """Long texts travel as their SHA-256, or a name's variants would grow with its length squared."""
-    return F.when(F.length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+def _one_edit_away(names: DataFrame) -> DataFrame:
+    """Per name `id`, the smallest id and the bearers of the region's names at a distance of one.
 
+    Names are never compared pairwise. Each is listed whole and with each character deleted. Two names
+    differ by a replacement if deleting the same position makes them equal, and by an insertion if one
+    is a deletion of the other. Only distinct names one character longer share a text, so the
+    alphabet bounds the windows, however many customers there are.
+    """
+    name, position, one = F.col("name"), F.col("position"), F.lit(1)
+    is_whole, is_longer = position == 0, F.col("is_longer")
+    text = F.when(is_whole, name).otherwise(F.overlay(name, F.lit(""), position, one))
+    # Deleting either letter of a double gives the same text, which must count as one insertion.
+    starts_run = (position == 1) | (name.substr(position, one) != name.substr(position - 1, one))
+    variants = (
+        names.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(name))))
+        .withColumns({"text": text, "is_longer": ~is_whole & starts_run})
+        .withColumn("text", _compact(F.col("text")))
+    )
 
-def _offer(to: str, offered: str, matches: Column) -> Column:
-    return F.struct(
-        F.col(to).alias("id"), F.col(offered).alias("offered_id"), matches.alias("matches")
+    same_text = Window.partitionBy("text", "cust_region")
+    same_deletion = (
+        Window.partitionBy("text", "cust_region", "position")
+        .orderBy("id")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
 
+    def of_other_length(aggregate: Callable[[Column], Column], column: str) -> Column:
+        longer, whole = (aggregate(F.when(kind, F.col(column))) for kind in (is_longer, is_whole))
+        return F.when(is_whole, longer.over(same_text)).when(is_longer, whole.over(same_text))
 
-def _offers_within(members: DataFrame, group: list[str]) -> DataFrame:
-    """Tell each member of a group the weight of all the others, and who may be the first of them."""
-    sums = members.groupBy(*group).agg(
-        F.min("id").alias("first_id"), F.sum("weight").alias("all"), F.count("*").alias("members")
-    )
-    is_first, others = F.col("id") == F.col("first_id"), F.col("all") - F.col("weight")
-    offers = splittable_join(members, sums.where("members > 1"), group).withColumns(
-        {"up": F.when(~is_first, F.col("first_id")), "down": F.when(~is_first, F.col("id"))}
+    first, second = (F.nth_value("id", place).over(same_deletion) for place in (1, 2))
+    replaced_bearers = F.sum("bearers").over(same_deletion) - F.col("bearers")
+    return (
+        variants.withColumns(
+            {"near_id": of_other_length(F.min, "id"), "near_bearers": of_other_length(F.sum, "bearers")}
+        )
+        .withColumns(
+            {
+                "near_id": F.least("near_id", F.when(first == F.col("id"), second).otherwise(first)),
+                "near_bearers": F.coalesce("near_bearers", F.lit(0)) + replaced_bearers,
+            }
+        )
+        .where("near_id IS NOT NULL")
+        .groupBy("id")
+        .agg(F.min("near_id").alias("near_id"), F.sum("near_bearers").alias("near_bearers"))
     )
-    return offers.select(F.inline(F.array(_offer("id", "up", others), _offer("first_id", "down", F.lit(0)))))
+
+
+def _compact(text: Column) -> Column:
+    """Long texts travel as their SHA-256, or a name's variants would grow with its length squared."""
+    return F.when(F.length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))

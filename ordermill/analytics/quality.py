@@ -141,11 +141,15 @@ def orphans(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def conflicting_keys(order_drops: DataFrame) -> DataFrame:
     """Keys that one drop delivers with differing rows, and the money lost by keeping only one."""
+    key = ["loaded_at", *SUMMARY_KEY]
+    rows = clean(order_drops).withColumn("key_hash", F.xxhash64(*key))
+    # Most keys come once. Their hashes are enough to leave them out of the costly comparison.
+    repeated = rows.groupBy("key_hash").count().where("count > 1")
     smallest = F.min(F.struct(*ORDER_DETAILS, line_amount().alias("amount")))["amount"]
     return (
-        clean(order_drops)
+        splittable_join(rows, repeated, ["key_hash"], "left_semi")
         .distinct()
-        .groupBy("loaded_at", *SUMMARY_KEY)
+        .groupBy("key_hash", *key)
         .agg(
             F.count("*").alias("variants"),
             F.count_distinct("item_name").alias("item_count"),
@@ -153,6 +157,7 @@ def conflicting_keys(order_drops: DataFrame) -> DataFrame:
             (F.sum(line_amount()) - smallest).cast(TOTAL).alias("lost_amount"),
         )
         .where("variants > 1")
+        .drop("key_hash")
     )
 
 
@@ -161,15 +166,15 @@ def upsert_outcomes(drops: DataFrame, key: Sequence[str]) -> DataFrame:
     record = F.struct(*business_columns(drops, without=key))
     steps = clean(drops).groupBy(*key, "loaded_at")
     steps = steps.agg(F.min(record).alias("incoming"), F.count("*").alias("clean_rows"))
-    steps = Timeline.of(drops, key, "loaded_at").look(steps, back={"stored": F.col("incoming")})
+    timeline = Timeline.of(drops, key, "loaded_at")
+    steps = timeline.look(steps, back={"stored": F.col("incoming")})
     per_drop = steps.groupBy("loaded_at").agg(
         F.count_if(F.isnull("stored")).alias("inserted"),
         F.count_if(F.col("stored") != F.col("incoming")).alias("updated"),
         F.count_if(F.col("stored") == F.col("incoming")).alias("unchanged"),
         F.sum(F.col("clean_rows") - 1).alias("discarded"),
     )
-    # The running total runs over one row per drop.
-    return per_drop.withColumn("table_rows", F.sum("inserted").over(Window.orderBy("loaded_at")))
+    return timeline.running_total(per_drop, "inserted", "table_rows")
 
 
 def stale_customers(history: DataFrame, snapshot: DataFrame) -> DataFrame:

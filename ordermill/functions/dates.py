@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _SECONDS_PER_DAY = 86_400
+_LARGEST_LONG = 2**63 - 1
 
 
 def in_utc(moment: datetime) -> datetime:
@@ -48,5 +49,5 @@ def shifted(moment: Column | str, microseconds: int) -> Column:
 
 
 def newest_first(moment: Column | str) -> Column:
-    """A value that sorts ascending as the instant gets older."""
-    return -F.unix_micros(moment)
+    """A value that sorts ascending as the instant gets older, with null oldest of all."""
+    return F.coalesce(-F.unix_micros(moment), F.lit(_LARGEST_LONG))

@@ -38,17 +38,17 @@ def clean(rows: DataFrame, markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
 
 
 def tally(
-    rows: DataFrame, markers: Sequence[str] = NULL_MARKERS, corrupt_column: str | None = None
+    rows: DataFrame, markers: Sequence[str] = NULL_MARKERS, malformed_flag: str | None = None
 ) -> DataFrame:
     """The distinct rows, each with its `defect` (null if clean) and its number of `copies`.
 
-    A row is malformed if `corrupt_column`, which is not part of the row, holds a value.
+    `malformed_flag` names a column that is not part of the row and tells whether it is malformed.
     """
-    kinds = {name: kind for name, kind in rows.dtypes if name != corrupt_column}
+    kinds = {name: kind for name, kind in rows.dtypes if name != malformed_flag}
     texts = [F.col(name) for name, kind in kinds.items() if kind == "string"]
     defect = first_that_holds(
         {
-            "malformed": F.isnotnull(corrupt_column) if corrupt_column else F.lit(False),
+            "malformed": F.col(malformed_flag) if malformed_flag else F.lit(False),
             "null": any_of([*map(F.isnull, kinds), *(text == "" for text in texts)]),
             "marker": any_of(text.isin(*markers) for text in texts),
         }

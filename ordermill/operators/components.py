@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import splittable_join
@@ -25,15 +25,16 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
             F.struct(F.col("other").alias("node"), F.col("node").alias("other")),
         )
         links = links.select(F.inline(both_ways)).distinct()
-        ranked = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in links.columns]
+        ends = [F.col(name).alias("id") for name in links.columns]
+        ranked = [F.struct(F.xxhash64(end, F.lit(seed)), end) for end in ends]
         leaders = links.groupBy("node").agg(F.min(F.least(*ranked))["id"].alias("component"))
 
         moved = splittable_join(links, leaders, ["node"])
         moved = splittable_join(moved, leaders.toDF("other", "other_component"), ["other"])
-        observed, crosses = Observation(), F.col("component") != F.col("other_component")
-        moved = scratch.keep(moved.observe(observed, F.count_if(crosses).alias("links")))
+        crosses = F.col("component") != F.col("other_component")
+        moved, crossing_links = scratch.keep_and_count(moved, crosses)
         moves.append(moved.select("node", "component").distinct())
-        if not observed.get.get("links"):
+        if not crossing_links:
             break
         links = moved.where(crosses).select("component", "other_component").toDF("node", "other")
 

@@ -1,48 +1,83 @@
 """Choosing one row per key, the same one on every run.
 
-The choice is an aggregate, not a ranking window: each task reduces its own rows before the shuffle,
-so a key with a third of all rows costs no more than any other.
+A plain ranking window would hand all rows of a key to one task. Here every task first reduces its own
+rows, so a key with a third of all rows costs no more than any other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermill.functions.dates import newest_first
 from ordermill.operators.joins import splittable_join
+from ordermill.sources.folders import Scratch
+
+DUPLICATE_KEY = "duplicate_key"
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], priority: Sequence[Column] = ()) -> DataFrame:
     """Per key, the smallest row by `priority` and then in column order, text by code point."""
-    ranks = [rank.alias(f"_rank{position}") for position, rank in enumerate(priority)]
-    rest = [name for name in rows.columns if name not in key]
-    if not rest:
-        return rows.distinct()
-    # This aggregate sorts by its keys, and ids that share a long prefix sort far faster by hash.
-    groups = rows.groupBy(F.xxhash64(*key), *key)
-    first = groups.agg(F.min(F.struct(*ranks, *rest)).alias("_first"))
-    return first.select(*key, "_first.*").select(*rows.columns)
+    return _first_and_count(rows, key, priority).drop("_candidates")
 
 
 def latest_per_key(
     rows: DataFrame, key: Sequence[str], ordering: str = "loaded_at", ties: Sequence[Column] = ()
 ) -> DataFrame:
     """Per key, the row with the greatest `ordering`, null lowest; ties go as in `first_per_key`."""
+    if ordering in key:
+        return first_per_key(rows, key, ties)
     if isinstance(rows.schema[ordering].dataType, T.TimestampType):
-        return first_per_key(rows, key, [F.isnull(ordering), newest_first(ordering), *ties])
+        return first_per_key(rows, key, [newest_first(ordering), *ties])
     # Not every type can be negated, so settle the ties first and then take the greatest.
     untied = first_per_key(rows, [*key, ordering], ties)
     latest = F.max_by(F.struct(*rows.columns), F.struct(ordering)).alias("_latest")
     return untied.groupBy(*key).agg(latest).select("_latest.*")
 
 
-def tie_losers(rows: DataFrame, winners: DataFrame, tie: Sequence[str]) -> DataFrame:
-    """Rows that share the `tie` columns with a winner yet differ from it, as duplicate_key."""
-    whole_row = F.struct(*rows.columns)
-    contested = splittable_join(rows, winners.select(*tie, whole_row.alias("_winner")), tie)
-    losers = contested.where(whole_row != F.col("_winner"))
-    return losers.select(*rows.columns, F.lit("duplicate_key").alias("reason"))
+@dataclass(frozen=True)
+class Picked:
+    """Each key's winner, and with a reason the rows of its drop that differ from it."""
+
+    winners: DataFrame
+    tie_losers: DataFrame
+
+
+def pick_latest(drops: DataFrame, key: Sequence[str], scratch: Scratch) -> Picked:
+    """Like `latest_per_key`, but also find the rows that lost only because one had to be chosen."""
+    counted = scratch.keep(_first_and_count(drops, key, [newest_first("loaded_at")]))
+    tie, whole_row = list(dict.fromkeys([*key, "loaded_at"])), F.struct(*drops.columns)
+    contested = counted.where("_candidates > 1").select(*tie, whole_row.alias("_winner"))
+    losers = splittable_join(drops, contested, tie).where(whole_row != F.col("_winner"))
+    return Picked(
+        counted.drop("_candidates"), losers.select(*drops.columns, F.lit(DUPLICATE_KEY).alias("reason"))
+    )
+
+
+def flag_repeats(rows: DataFrame, key: Sequence[str], eligible: Column) -> DataFrame:
+    """Keep all rows, and mark as `is_repeat` every eligible one but the smallest of its key.
+
+    Rows are ranked in heats, one per input partition, and only the winners of the heats meet in a
+    final. Unlike an aggregate, this tells identical copies apart and needs only one scan.
+    """
+    in_heat = Window.partitionBy(*key, "_heat").orderBy(~eligible, *rows.columns)
+    wins = eligible & (F.row_number().over(in_heat) == 1)
+    heats = rows.withColumn("_heat", F.spark_partition_id())
+    # The final is the heat numbered null.
+    final = heats.withColumn("_heat", F.when(~wins, F.col("_heat")))
+    return final.withColumn("is_repeat", eligible & ~(F.isnull("_heat") & wins)).drop("_heat")
+
+
+def _first_and_count(rows: DataFrame, key: Sequence[str], priority: Sequence[Column]) -> DataFrame:
+    ranks = [rank.alias(f"_rank{position}") for position, rank in enumerate(priority)]
+    rest = [name for name in rows.columns if name not in key]
+    # This aggregate sorts by its keys, and ids that share a long prefix sort far faster by hash.
+    groups = rows.groupBy(F.xxhash64(*key), *key).agg(
+        F.min(F.struct(*ranks, *rest)).alias("_first"), F.count("*").alias("_candidates")
+    )
+    picked = [name if name in key else f"_first.{name}" for name in rows.columns]
+    return groups.select(*picked, "_candidates")

@@ -37,7 +37,7 @@ class Timeline:
         No key has more steps than there are instants, and nightly loads have few. Where there are
         many, time is cut at its quantiles, so each slice gets a small share of even the hottest key.
         """
-        if rows.agg(F.approx_count_distinct(instant)).first()[0] <= MAX_STEPS:
+        if rows.agg(F.approx_count_distinct(instant, rsd=0.2)).first()[0] <= MAX_STEPS:
             return cls(key, instant)
         shares = [step / SLICES for step in range(1, SLICES)]
         cuts = rows.select(F.unix_micros(instant).alias("at")).approxQuantile("at", shares, 1e-4)
@@ -78,6 +78,19 @@ class Timeline:
             .select(*rows.columns)
         )
 
+    def running_total(self, per_instant: DataFrame, column: str, name: str) -> DataFrame:
+        """Add the sum of a column up to each row, for rows summed over all keys to one per instant."""
+        # The windows without a partition see about MAX_STEPS or SLICES rows at most.
+        if not self.cuts:
+            return per_instant.withColumn(name, F.sum(column).over(Window.orderBy(self.instant)))
+        sliced = self._sliced(per_instant)
+        sums = sliced.groupBy(_SLICE).agg(F.sum(column).alias(column))
+        earlier = F.sum(column).over(Window.orderBy(_SLICE)) - F.col(column)
+        in_slice = F.sum(column).over(Window.partitionBy(_SLICE).orderBy(self.instant))
+        return sliced.join(sums.select(_SLICE, earlier.alias("_earlier")), _SLICE).select(
+            *per_instant.columns, (F.col("_earlier") + in_slice).alias(name)
+        )
+
     def _sliced(self, rows: DataFrame) -> DataFrame:
         splits = [-math.inf, *sorted(set(map(float, self.cuts))), math.inf]
         timed = rows.withColumn("_micros", F.unix_micros(self.instant).cast("double"))

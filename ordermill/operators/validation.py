@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import real_date
 from ordermill.functions.logic import all_that_hold, any_of, first_that_holds
 from ordermill.functions.text import is_blank
-from ordermill.operators.picking import first_per_key
+from ordermill.operators.picking import DUPLICATE_KEY, first_per_key, flag_repeats
 from ordermill.schemas import TEXT, Feed
 from ordermill.sources.folders import Scratch
 
@@ -56,36 +56,45 @@ def violations(rows: DataFrame, rules: Rules) -> DataFrame:
     return rows.where(any_of(rules.values())).withColumn("reasons", all_that_hold(rules))
 
 
+@dataclass(frozen=True)
+class ScreeningCounts:
+    read_rows: int = 0
+    invalid_rows: int = 0
+    duplicate_rows: int = 0
+    valid_rows: int = 0
+
+
 @dataclass(frozen=True)
 class Screening:
     """An input split in two: every row is in `accepted`, or in `rejected` with a reason."""
 
     accepted: DataFrame
     rejected: DataFrame
-    read_rows: int
-    invalid_rows: int
+    counts: ScreeningCounts
 
 
 def screen(rows: DataFrame, rules: Rules, unique_key: str | None, scratch: Scratch) -> Screening:
     """Reject rows that break a rule, then all but the smallest row of each `unique_key`.
 
-    The input is scanned once, into `scratch`. The row ids it gets there tell identical copies
-    apart, so the losing rows are found by a join on a unique value, however hot their key is.
+    The input is parsed, judged and counted in one pass, into `scratch`.
     """
-    counts = Observation()
-    judged = rows.withColumns(
-        {"_row_id": F.monotonically_increasing_id(), "reason": first_that_holds(rules)}
-    ).observe(counts, F.count("*").alias("read"), F.count("reason").alias("invalid"))
-    judged = scratch.keep(judged)
-
-    kept, rejected = judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL")
+    reason, observed = F.col("reason"), Observation()
+    judged = rows.withColumn("reason", first_that_holds(rules))
     if unique_key:
-        valid, kept = kept, first_per_key(kept, [unique_key])
-        repeats = valid.join(kept.select("_row_id"), "_row_id", "left_anti")
-        rejected = rejected.unionByName(repeats.withColumn("reason", F.lit("duplicate_key")))
+        flagged = flag_repeats(judged, [unique_key], eligible=reason.isNull())
+        or_duplicate = F.when(F.col("is_repeat"), DUPLICATE_KEY).otherwise(reason)
+        judged = flagged.select(*rows.columns, or_duplicate.alias("reason"))
+    judged = scratch.keep(
+        judged.observe(
+            observed,
+            F.count("*").alias("read_rows"),
+            F.count_if(reason != DUPLICATE_KEY).alias("invalid_rows"),
+            F.count_if(reason == DUPLICATE_KEY).alias("duplicate_rows"),
+            F.count_if(reason.isNull()).alias("valid_rows"),
+        )
+    )
     return Screening(
-        kept.drop("_row_id"),
-        rejected.drop("_row_id"),
-        counts.get.get("read", 0),
-        counts.get.get("invalid", 0),
+        judged.where(reason.isNull()).drop("reason"),
+        judged.where(reason.isNotNull()),
+        ScreeningCounts(**observed.get),
     )

@@ -159,6 +159,9 @@ def follow_parent_changes(
     steps = steps.withColumn("is_change", ~details.eqNullSafe(F.col("previous")))
     steps = timeline.look(steps, ahead={"next_change": F.when(F.col("is_change"), at)})
     steps = steps.withColumn("delivered", details).drop("previous", *tracked)
+    # A resend matters only to a version that started since the drop before it; mostly none has.
+    latest_start = active.agg(F.max("start_date")).scalar()
+    steps = steps.where(F.col("is_change") | (F.col("previous_at") <= latest_start))
 
     affected = splittable_join(active, parent_drops.select(*parent_key), parent_key, "left_semi")
     pairs = splittable_join(latest_per_key(affected, key, "start_date"), steps, parent_key)

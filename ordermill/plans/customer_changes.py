@@ -17,6 +17,7 @@ from ordermill.operators.joins import splittable_join
 from ordermill.operators.picking import latest_per_key
 from ordermill.plans import order_summary
 from ordermill.schemas import CUSTOMER, ORDER, SUMMARY_KEY
+from ordermill.session import side_by_side
 from ordermill.sources.catalog import Database
 from ordermill.sources.files import Input, failing_as
 from ordermill.sources.folders import temporary_scratch
@@ -75,8 +76,7 @@ def run(spark: SparkSession, settings: Settings) -> Report:
 
     with temporary_scratch(spark) as scratch:
         with failing_as(SourceError, "Customer change detection failed"):
-            changed = scratch.keep(changed.select(*CUSTOMER.columns))
-        changed_count = changed.count()
+            changed, changed_count = scratch.keep_and_count(changed.select(*CUSTOMER.columns))
         if not changed_count:
             logger.info("No customer changes detected; nothing to update")
             return Report()
@@ -84,18 +84,18 @@ def run(spark: SparkSession, settings: Settings) -> Report:
         order_drops = clean(settings.orders.read_drops(spark, ORDER, settings.run_time))
         orders = latest_per_key(of_changed(order_drops).select(*order_drops.columns), settings.key)
         active = of_changed(history.active(base))
-        merged = order_summary.merge(
-            history, base, summary_rows(changed, orders), settings.run_time, active
+        incoming, run_time = summary_rows(changed, orders), settings.run_time
+        before, merged = side_by_side(
+            spark,
+            lambda: order_summary.Census.take(history, base, run_time),
+            lambda: order_summary.merge(history, base, incoming, run_time, active),
         )
-
-        before, after = of_changed(history.read(base)), of_changed(history.read())
-        if lost := before.join(after, [*settings.key, "start_date"], "left_anti").count():
-            raise HistoryError(f"{lost} earlier versions are missing from {history.log.path}")
+        opened = merged.new + merged.changed
+        before.verify_kept(history, added=opened)
         if settings.database:
             Database(spark, settings.database).register_history(settings.table, history)
-        refresh_snapshot(snapshot, changed, settings.run_time)
+        refresh_snapshot(snapshot, changed, run_time)
 
-    opened = merged.new + merged.changed
     report = Report(changed_count, opened + merged.unchanged, opened, merged.closed)
     logger.info("Applied customer changes to %s: %s", history.log.path, report)
     return report

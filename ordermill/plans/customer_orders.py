@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermill.errors import ErrorRateExceeded, SourceError
 from ordermill.functions.logic import exceeds_percentage
 from ordermill.operators.enrichment import customer_orders
-from ordermill.operators.validation import Screening, entry_rules, screen
+from ordermill.operators.validation import Screening, ScreeningCounts, entry_rules, screen
 from ordermill.schemas import CUSTOMER_MASTER, ID, ORDER_ENTRIES, TEXT, Feed, extended
 from ordermill.session import side_by_side
 from ordermill.sources.files import Input, Options, failing_as, read_rows, write_day
@@ -52,18 +55,10 @@ class Settings(LoadSettings):
     orders: Input
 
 
-@dataclass(frozen=True)
-class EntityCounts:
-    read_rows: int
-    invalid_rows: int
-    duplicate_rows: int
-    valid_rows: int
-
-
 @dataclass(frozen=True)
 class Report:
-    customers: EntityCounts
-    orders: EntityCounts
+    customers: ScreeningCounts
+    orders: ScreeningCounts
     joined_rows: int
     loaded_rows: int
 
@@ -78,7 +73,7 @@ def load(customers: DataFrame, orders: DataFrame, settings: LoadSettings) -> Rep
     """Load one run date. Running it again replaces that date, in the table and the quarantine."""
     spark = customers.sparkSession
     with temporary_scratch(spark) as scratch:
-        (buyers, customer_counts), (entries, order_counts) = side_by_side(
+        buyers, entries = side_by_side(
             spark,
             lambda: admit(customers, CUSTOMER_MASTER, settings, scratch),
             lambda: admit(orders, ORDER_ENTRIES, settings, scratch),
@@ -93,14 +88,12 @@ def load(customers: DataFrame, orders: DataFrame, settings: LoadSettings) -> Rep
             settings.write_options,
         )
     loaded_rows = _read_run(spark, settings).count() if joined_rows else 0
-    report = Report(customer_counts, order_counts, joined_rows, loaded_rows)
+    report = Report(buyers.counts, entries.counts, joined_rows, loaded_rows)
     logger.info("Customer orders of %s: %s", settings.run_date, report)
     return report
 
 
-def admit(
-    rows: DataFrame, feed: Feed, settings: LoadSettings, scratch: Scratch
-) -> tuple[Screening, EntityCounts]:
+def admit(rows: DataFrame, feed: Feed, settings: LoadSettings, scratch: Scratch) -> Screening:
     """Screen one input, quarantine its rejects and hold it to the error limit."""
     rules = entry_rules(feed) if settings.validate else {}
     unique_key = feed.key if settings.remove_duplicates else None
@@ -108,10 +101,26 @@ def admit(
         screening = screen(rows.select(*feed.columns), rules, unique_key, scratch)
     rejected = settings.quarantine(feed).store(screening.rejected, settings.run_date)
 
-    read, invalid, limit = screening.read_rows, screening.invalid_rows, settings.max_error_percentage
+    read, limit = screening.counts.read_rows, settings.max_error_percentage
     if limit is not None and exceeds_percentage(rejected, read, limit):
         raise ErrorRateExceeded(f"{rejected} of {read} {feed.name} were rejected, over {limit}%")
-    return screening, EntityCounts(read, invalid, rejected - invalid, read - rejected)
+    return screening
+
+
+def catch_up(
+    customers: DataFrame, orders: DataFrame, run_dates: Sequence[date], settings: LoadSettings
+) -> list[Report]:
+    """Load several run dates, each from the rows with a received_on up to that date.
+
+    The runs share no partition, so they go side by side.
+    """
+
+    def load_as_of(day: date) -> Report:
+        received = F.col("received_on") <= day
+        return load(customers.where(received), orders.where(received), replace(settings, run_date=day))
+
+    runs = [partial(load_as_of, day) for day in dict.fromkeys(run_dates)]
+    return side_by_side(customers.sparkSession, *runs)
 
 
 _RUN_SCHEMA = extended(CUSTOMER_MASTER.schema, full_name=TEXT, oid=ID, oname=TEXT, order_count=ID)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -39,8 +42,15 @@ class Settings:
         return Input(path, "parquet", timestamped=delivered.timestamped)
 
 
-def run(spark: SparkSession, settings: Settings) -> list[str]:
-    """Run the jobs that this run has not finished yet and return their names.
+@dataclass(frozen=True)
+class Report:
+    """The reports of the jobs that ran this time, by name."""
+
+    jobs: Mapping[str, Any]
+
+
+def run(spark: SparkSession, settings: Settings) -> Report:
+    """Run the five jobs in order, skipping those that this run has already finished.
 
     Jobs hand over through storage only. A failure stops the later ones; calling again resumes with
     the job that failed, which is safe because each job can be repeated.
@@ -48,16 +58,16 @@ def run(spark: SparkSession, settings: Settings) -> list[str]:
     if settings.stop_after not in (None, *JOBS):
         raise SettingsError(f"Unknown job {settings.stop_after!r}; choose from {', '.join(JOBS)}")
     progress = settings.folder(f"_progress/{in_utc(settings.run_time):%Y%m%dT%H%M%S.%f}")
-    finished, ran = folders.child_names(spark, progress), []
+    finished, ran = folders.child_names(spark, progress), {}
     for name, job in JOBS.items():
         if name in finished:
             logger.info("Skipping %s: already finished", name)
         else:
-            folders.create_note(spark, progress, name, repr(job(spark, settings)))
-            ran.append(name)
+            ran[name] = job(spark, settings)
+            folders.create_note(spark, progress, name, json.dumps(asdict(ran[name])))
         if name == settings.stop_after:
             break
-    return ran
+    return Report(ran)
 
 
 def _ingest(spark: SparkSession, settings: Settings, feed: Feed, source: Input) -> ingest.Report:

@@ -14,10 +14,10 @@ from ordermill.errors import HistoryError
 from ordermill.functions.dates import in_utc
 from ordermill.operators import history_audit
 from ordermill.operators.cleaning import clean
-from ordermill.operators.picking import first_per_key, tie_losers
+from ordermill.operators.picking import first_per_key, pick_latest
 from ordermill.operators.timeline import Timeline
 from ordermill.operators.versioning import join_histories, versions_from_drops
-from ordermill.schemas import CUSTOMER, HISTORY_COLUMNS, ORDER, SUMMARY_COLUMNS, SUMMARY_KEY
+from ordermill.schemas import CUSTOMER, ORDER, ORDER_SUMMARY, SUMMARY_KEY
 from ordermill.session import side_by_side
 from ordermill.sources.files import Input
 from ordermill.sources.folders import temporary_scratch
@@ -37,6 +37,12 @@ class EntitySettings:
     run_time: datetime
 
 
+@dataclass(frozen=True, kw_only=True)
+class AdoptSettings:
+    source_path: str
+    history_path: str
+
+
 @dataclass(frozen=True, kw_only=True)
 class BackfillSettings:
     customers: Input
@@ -71,21 +77,26 @@ def extend(history: HistoryTable, drops: DataFrame, quarantine: Quarantine, run_
 
     Of a key's rows in one drop the smallest counts; those that differ from it are quarantined.
     """
-    base, tie = history.log.latest(), [*history.key, "loaded_at"]
+    base = history.log.latest()
     with temporary_scratch(history.spark) as scratch:
-        winners, timeline = side_by_side(
+        picked, timeline = side_by_side(
             history.spark,
-            lambda: scratch.keep(first_per_key(clean(drops), tie)),
+            lambda: pick_latest(clean(drops), [*history.key, "loaded_at"], scratch),
             lambda: Timeline.of(drops, history.key, "loaded_at"),
         )
         active = history.active(base) if base.version else None
         side_by_side(
             history.spark,
-            lambda: history.apply(base, versions_from_drops(winners, timeline, active)),
-            lambda: quarantine.store(tie_losers(clean(drops), winners, tie), run_date),
+            lambda: history.apply(base, versions_from_drops(picked.winners, timeline, active)),
+            lambda: quarantine.store(picked.tie_losers, run_date),
         )
 
 
+def adopt(spark: SparkSession, settings: AdoptSettings) -> None:
+    """Start an order summary from a Parquet history kept elsewhere, without copying or changing it."""
+    HistoryTable(spark, settings.history_path, SUMMARY_KEY).adopt(settings.source_path, ORDER_SUMMARY)
+
+
 def backfill(spark: SparkSession, settings: BackfillSettings) -> None:
     """Rebuild the order summary as if it had been merged after every drop, without replaying them.
 
@@ -100,9 +111,10 @@ def backfill(spark: SparkSession, settings: BackfillSettings) -> None:
     base = history.log.latest()
     customers = settings.customers.read_drops(spark, CUSTOMER, settings.run_time)
     orders = settings.orders.read_drops(spark, ORDER, settings.run_time)
-    rebuilt = join_histories(
-        versions(orders, SUMMARY_KEY), versions(customers, ["cust_id"]), ["cust_id"]
-    ).select(*SUMMARY_COLUMNS, *HISTORY_COLUMNS)
+    of_orders, of_customers = side_by_side(
+        spark, lambda: versions(orders, SUMMARY_KEY), lambda: versions(customers, ["cust_id"])
+    )
+    rebuilt = join_histories(of_orders, of_customers, ["cust_id"]).select(*ORDER_SUMMARY.names)
 
     drafted = history.draft(rebuilt)
     written = history.log.scan_parts(drafted, rebuilt.schema)

@@ -14,12 +14,12 @@ from ordermill.errors import SchemaMismatch, SettingsError, SourceError
 from ordermill.functions.dates import instant
 from ordermill.functions.text import NULL_MARKERS
 from ordermill.operators.cleaning import CleaningCounts, clean_distinct, tally
-from ordermill.operators.uploads import check_files, parse_by_position
+from ordermill.operators.uploads import check_files, with_declared_types
 from ordermill.schemas import CUSTOMER, ORDER, Feed
 from ordermill.sources.catalog import Database
 from ordermill.sources.files import Input, failing_as, read_rows, write_rows
-from ordermill.sources.folders import require_separate, temporary_scratch
-from ordermill.sources.landing import Landing, read_folder
+from ordermill.sources.folders import require_separate
+from ordermill.sources.landing import Landing, UploadFolder
 
 logger = logging.getLogger(__name__)
 
@@ -28,14 +28,10 @@ _LOGGED_PROBLEMS = 10
 
 
 @dataclass(frozen=True, kw_only=True)
-class TableSettings:
-    """`feed` is customer or order; its table is registered as cleaned_customer or cleaned_order."""
+class FeedSettings:
+    """`feed` is customer or order."""
 
     feed: str
-    target_path: str
-    database: str
-    run_time: datetime
-    markers: Sequence[str] = NULL_MARKERS
 
     @property
     def declared(self) -> Feed:
@@ -43,13 +39,9 @@ class TableSettings:
             raise SettingsError(f"Unknown feed {self.feed!r}; choose from {', '.join(_FEEDS)}")
         return _FEEDS[self.feed]
 
-    @property
-    def table(self) -> str:
-        return f"cleaned_{self.feed}"
-
 
 @dataclass(frozen=True, kw_only=True)
-class UploadSettings(TableSettings):
+class CheckSettings(FeedSettings):
     """In `strict` mode a broken CSV file fails the run; otherwise it is refused and reported."""
 
     source_path: str
@@ -57,37 +49,67 @@ class UploadSettings(TableSettings):
     strict: bool = False
 
 
+@dataclass(frozen=True, kw_only=True)
+class TableSettings(FeedSettings):
+    """The feed's table is registered as cleaned_customer or cleaned_order."""
+
+    target_path: str
+    database: str
+    run_time: datetime
+    markers: Sequence[str] = NULL_MARKERS
+
+    @property
+    def table(self) -> str:
+        return f"cleaned_{self.feed}"
+
+
+@dataclass(frozen=True, kw_only=True)
+class UploadSettings(CheckSettings, TableSettings):
+    """How the files of a folder are checked, and where their records go."""
+
+
 @dataclass(frozen=True, kw_only=True)
 class DeliverySettings(TableSettings):
     source: Input
 
 
+@dataclass(frozen=True)
+class FileCounts:
+    """CSV files by verdict. Files with other names are neither."""
+
+    accepted_files: int = 0
+    refused_files: int = 0
+
+
 @dataclass(frozen=True)
 class Report:
     rows: CleaningCounts
-    refused_files: int = 0
+    files: FileCounts | None = None
+
+
+def check_uploads(spark: SparkSession, settings: CheckSettings) -> FileCounts:
+    """Check the CSV files of a source folder and store the report, without loading anything."""
+    require_separate(spark, settings.source_path, settings.file_report_path)
+    uploads = UploadFolder(spark, settings.source_path, settings.declared)
+    return report_files(uploads, settings.file_report_path, settings.strict)[1]
 
 
 def ingest_uploads(spark: SparkSession, settings: UploadSettings) -> Report:
     """Ingest a folder that people upload to. Each file stands or falls by its own header."""
     feed, database = settings.declared, Database(spark, settings.database).require()
     require_separate(spark, settings.source_path, settings.target_path, settings.file_report_path)
-    with temporary_scratch(spark) as scratch:
-        landing = read_folder(spark, settings.source_path, feed, scratch)
-        files = report_files(landing, settings.file_report_path, settings.strict)
-        is_ok = F.col("status") == "ok"
-        accepted, refused = files.agg(F.count_if(is_ok), F.count_if(~is_ok)).first()
-        if not accepted:
-            raise SourceError(
-                f"No records found in {settings.source_path} under the header {feed.header_line}"
-            )
-        lines = landing.records(files.where(is_ok)).select("line_text")
-        tallied = tally(parse_by_position(lines, feed.schema), settings.markers, "corrupt_line")
-        return Report(_publish(tallied, database, settings), refused)
+    uploads = UploadFolder(spark, settings.source_path, feed)
+    files, counts = report_files(uploads, settings.file_report_path, settings.strict)
+    if not counts.accepted_files:
+        raise SourceError(f"No records found in {uploads.path} under the header {feed.header_line}")
+
+    records = with_declared_types(uploads.text_fields(files.where("status = 'ok'")), feed.schema)
+    tallied = tally(records, settings.markers, "is_malformed")
+    return Report(_publish(tallied, database, settings), counts)
 
 
 def ingest_deliveries(spark: SparkSession, settings: DeliverySettings) -> Report:
-    """Ingest a system's export with Spark's own reader. Here a wrong header fails the run."""
+    """Ingest a system's export in one pass. Here a wrong header fails the run."""
     database = Database(spark, settings.database).require()
     require_separate(spark, settings.source.path, settings.target_path)
     rows = settings.source.read(spark, settings.declared)
@@ -97,18 +119,31 @@ def ingest_deliveries(spark: SparkSession, settings: DeliverySettings) -> Report
     return Report(_publish(tally(rows, settings.markers), database, settings))
 
 
-def report_files(landing: Landing, report_path: str, strict: bool = False) -> DataFrame:
-    """Check every file and store the report, which names each broken rule and the expected columns."""
-    checked = check_files(landing)
+def report_files(
+    uploads: Landing | UploadFolder, report_path: str, strict: bool = False
+) -> tuple[DataFrame, FileCounts]:
+    """Check every file and store the report, which names each broken rule and the expected columns.
+
+    The first few refusals are logged as well.
+    """
+    observed, is_refused = Observation(), ~F.col("status").isin("ok", "not_csv")
+    checked = check_files(uploads).observe(
+        observed,
+        F.count_if(F.col("status") == "ok").alias("accepted_files"),
+        F.count_if(is_refused).alias("refused_files"),
+    )
     write_rows(checked, report_path)
     report = read_rows(checked.sparkSession, report_path, schema=checked.schema)
 
-    broken = report.where(~F.col("status").isin("ok", "not_csv")).orderBy("file_id")
-    for name, problem in broken.select("file_name", "problem").take(_LOGGED_PROBLEMS):
-        if strict:
-            raise SchemaMismatch(f"{name}: {problem}")
-        logger.warning("Refused %s: %s (all refusals: %s)", name, problem, report_path)
-    return report
+    counts = FileCounts(**observed.get)
+    if counts.refused_files:
+        refusals = report.where(is_refused).orderBy("file_id").select("file_name", "problem")
+        for name, problem in refusals.take(_LOGGED_PROBLEMS):
+            if strict:
+                raise SchemaMismatch(f"{name}: {problem}")
+            logger.warning("Refused %s: %s", name, problem)
+        logger.warning("All %s refused files are listed in %s", counts.refused_files, report_path)
+    return report, counts
 
 
 def _publish(tallied: DataFrame, database: Database, settings: TableSettings) -> CleaningCounts:

@@ -15,7 +15,7 @@ from ordermill.functions.dates import in_utc, instant
 from ordermill.operators.cleaning import clean
 from ordermill.operators.enrichment import summary_rows
 from ordermill.operators.history_audit import breach_counts
-from ordermill.operators.picking import latest_per_key, tie_losers
+from ordermill.operators.picking import Picked, pick_latest
 from ordermill.operators.versioning import merge_outcomes, open_versions
 from ordermill.schemas import CUSTOMER, ORDER, SUMMARY_KEY, Feed
 from ordermill.session import side_by_side
@@ -62,6 +62,33 @@ class Report:
     breaches: Mapping[str, int] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Census:
+    """How many versions a history has, and a checksum of those that a run does not open."""
+
+    run_time: datetime
+    versions: int = 0
+    checksum: int | None = None
+
+    @classmethod
+    def take(cls, history: HistoryTable, commit: Commit, run_time: datetime) -> Census:
+        if not commit.version:
+            return cls(run_time)
+        earlier = F.col("start_date") != instant(run_time)
+        checksum = F.bit_xor(F.when(earlier, F.xxhash64(*history.key, "start_date")))
+        with failing_as(SourceError, f"Table {history.log.path} is unreadable"):
+            return cls(run_time, *history.read(commit).agg(F.count("*"), checksum).first())
+
+    def verify_kept(self, history: HistoryTable, added: int) -> None:
+        """Read the table back: it must hold all versions counted here, and `added` more."""
+        found = Census.take(history, history.log.latest(), self.run_time)
+        if found != (expected := replace(self, versions=self.versions + added)):
+            raise HistoryError(
+                f"Versions of {history.log.path} were lost or doubled: "
+                f"expected {expected.versions}, found {found.versions}"
+            )
+
+
 def run(spark: SparkSession, settings: Settings) -> Report:
     """Read customers and orders and merge them into the history."""
     customers = settings.customers.read_drops(spark, CUSTOMER, settings.run_time)
@@ -79,39 +106,36 @@ def load(customer_drops: DataFrame, order_drops: DataFrame, settings: MergeSetti
     history = HistoryTable(spark, settings.history_path, settings.key)
     base = history.log.latest()
 
-    def latest(drops: DataFrame, feed: Feed, key: Sequence[str]) -> DataFrame:
+    def pick(drops: DataFrame, feed: Feed, key: Sequence[str]) -> Picked:
         with failing_as(SourceError, f"Cannot read the {feed.name} drops"):
-            return scratch.keep(latest_per_key(clean(drops), key))
+            return pick_latest(clean(drops), key, scratch)
 
-    def set_aside(drops: DataFrame, winners: DataFrame, feed: Feed, key: Sequence[str]) -> int:
+    def set_aside(picked: Picked, feed: Feed) -> int:
         quarantine = Quarantine(f"{settings.quarantine_path}/{feed.name}", settings.quarantine_format)
-        losers = tie_losers(clean(drops), winners, [*key, "loaded_at"])
-        return quarantine.store(losers, in_utc(settings.run_time).date())
+        return quarantine.store(picked.tie_losers, in_utc(settings.run_time).date())
 
     with temporary_scratch(spark) as scratch:
-        customers, orders, versions_before = side_by_side(
+        customers, orders, before = side_by_side(
             spark,
-            lambda: latest(customer_drops, CUSTOMER, [CUSTOMER.key]),
-            lambda: latest(order_drops, ORDER, settings.key),
-            lambda: count_versions(history, base),
+            lambda: pick(customer_drops, CUSTOMER, [CUSTOMER.key]),
+            lambda: pick(order_drops, ORDER, settings.key),
+            lambda: Census.take(history, base, settings.run_time),
         )
-        incoming = summary_rows(customers, orders)
+        incoming = summary_rows(customers.winners, orders.winners)
         report, *quarantined = side_by_side(
             spark,
             lambda: merge(history, base, incoming, settings.run_time),
-            lambda: set_aside(customer_drops, customers, CUSTOMER, [CUSTOMER.key]),
-            lambda: set_aside(order_drops, orders, ORDER, settings.key),
+            lambda: set_aside(customers, CUSTOMER),
+            lambda: set_aside(orders, ORDER),
         )
 
     # A first load has one open version per key and cannot break a rule.
-    breaches, versions_after, _ = side_by_side(
+    breaches, _ = side_by_side(
         spark,
         lambda: breach_counts(history.read(), history.key) if base.version else {},
-        lambda: count_versions(history, history.log.latest()),
-        lambda: database.register_history(settings.table, history),
+        lambda: before.verify_kept(history, added=report.new + report.changed),
     )
-    if versions_after != (expected := versions_before + report.new + report.changed):
-        raise HistoryError(f"{history.log.path} holds {versions_after} versions, not {expected}")
+    database.register_history(settings.table, history)
     if breaches:
         logger.warning("%s breaks history rules: %s", history.log.path, breaches)
     report = replace(report, quarantined=sum(quarantined), breaches=breaches)
@@ -155,8 +179,3 @@ def merge(
         marks = {"merged_at": in_utc(run_time).isoformat()}
         history.publish_changes(base, changes.schema, drafted, marks)
     return Report(**counts)
-
-
-def count_versions(history: HistoryTable, commit: Commit) -> int:
-    with failing_as(SourceError, f"Table {history.log.path} is unreadable"):
-        return history.read(commit).count() if commit.version else 0

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from ordermill.functions.dates import real_date
 from ordermill.operators.cleaning import clean
 from ordermill.schemas import INSTANT, ORDER, extended
+from ordermill.session import tuned
 from ordermill.sources import folders
 from ordermill.sources.files import Input, read_rows, write_rows
 
@@ -25,13 +26,22 @@ class Settings:
     run_time: datetime
 
 
-def run(spark: SparkSession, settings: Settings) -> int:
-    """Add a delivery of orders to the table and return the number of new rows."""
-    return add(settings.orders.read_drops(spark, ORDER, settings.run_time), settings.target_path)
+@dataclass(frozen=True)
+class Report:
+    added_rows: int
+
+
+def run(spark: SparkSession, settings: Settings) -> Report:
+    """Add a delivery of orders to the table that is partitioned by order date."""
+    drops = settings.orders.read_drops(spark, ORDER, settings.run_time)
+    return Report(add(drops, settings.target_path))
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return read_rows(spark, path, schema=_SCHEMA)
+    # Spark would start one task per day just to list its files.
+    tasks = str(spark.sparkContext.defaultParallelism)
+    with tuned(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        return read_rows(spark, path, schema=_SCHEMA)
 
 
 def add(drops: DataFrame, path: str) -> int:
@@ -49,4 +59,6 @@ def add(drops: DataFrame, path: str) -> int:
         rows = rows.join(stored, ORDER.columns, "left_anti")
     # Rebalancing gives a quiet day one file and spreads a busy one over many tasks.
     by_day = rows.select("*", day).hint("rebalance", "order_day")
-    return write_rows(by_day, path, mode="append", partition_by=["order_day"])
+    # Late rows cost by the files they open, not by their bytes, so they must not share one task.
+    with tuned(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        return write_rows(by_day, path, mode="append", partition_by=["order_day"])

@@ -6,8 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.analytics import customers, identity
-from ordermill.analytics.baskets import Baskets
+from ordermill.analytics import baskets, customers, identity
 from ordermill.sources.folders import Scratch
 from ordermill.sources.tables import read_table
 
@@ -47,9 +46,9 @@ def similar_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of items that share orders, and how much more often than chance."""
-    return Baskets(read_table(spark, data_dir, "order_drops"), Scratch(spark, "baskets")).pairs()
+    return baskets.item_pairs(read_table(spark, data_dir, "order_drops"), Scratch(spark, "baskets"))
 
 
 def frequent_item_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of three or more items that are regularly ordered together."""
-    return Baskets(read_table(spark, data_dir, "order_drops"), Scratch(spark, "baskets")).bundles()
+    return baskets.item_bundles(read_table(spark, data_dir, "order_drops"), Scratch(spark, "baskets"))

@@ -48,9 +48,7 @@ def customer_orders_daily_rerun(
     """
     inputs, settings = _inputs(spark, data_dir), _settings(spark, last_date)
     days = [last_date - timedelta(days=back) for back in (2, 1, 0)]
-    for day in days:
-        received = [rows.where(F.col("received_on") <= day) for rows in inputs]
-        customer_orders.load(*received, replace(settings, run_date=day))
+    customer_orders.catch_up(*inputs, days, settings)
     customer_orders.load(*inputs, replace(settings, run_date=days[1]))
     return (
         customer_orders.read_table(spark, settings)
@@ -62,7 +60,7 @@ def customer_orders_daily_rerun(
 def _stored_rejects(rows: DataFrame, feed: Feed, run_date: date) -> DataFrame:
     settings = _settings(rows.sparkSession, run_date)
     with temporary_scratch(rows.sparkSession) as scratch:
-        screening, _ = customer_orders.admit(rows, feed, settings, scratch)
+        screening = customer_orders.admit(rows, feed, settings, scratch)
     return settings.quarantine(feed).read(rows.sparkSession, screening.rejected.schema)
 
 

@@ -15,17 +15,12 @@ from ordermill.plans.ingest import report_files
 from ordermill.schemas import ORDER
 from ordermill.session import side_by_side
 from ordermill.sources.folders import fresh_folder
-from ordermill.sources.landing import Landing
-from ordermill.sources.tables import read_table
-
-
-def read_landing(spark: SparkSession, data_dir: str) -> Landing:
-    return Landing(*(read_table(spark, data_dir, name) for name in ("landing_files", "landing_lines")))
+from ordermill.sources.tables import read_landing, read_table
 
 
 def landing_file_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Check every uploaded file's name, header and records. `strict` fails on a broken CSV file."""
-    report = report_files(read_landing(spark, data_dir), fresh_folder(spark, "file-report"), strict)
+    report, _ = report_files(read_landing(spark, data_dir), fresh_folder(spark, "file-report"), strict)
     return report.select("file_id", "feed", "status", "record_count", "wrong_width_records")
 
 

@@ -1,9 +1,10 @@
-"""The Spark session the jobs are tuned for, and running independent actions side by side."""
+"""The Spark session the jobs are tuned for, scoped settings, and running actions side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,12 +16,16 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_MAX_ACTIONS_AT_ONCE = 8
+
 
 def build_session(
     app_name: str = "ordermill", master: str | None = None, conf: Mapping[str, str] | None = None
@@ -32,11 +37,32 @@ def build_session(
     return builder.config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings within the block, and restore the session's own afterwards."""
+    before = {name: spark.conf.get(name, None) for name in conf}
+    try:
+        for name, value in conf.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def tuned(spark: SparkSession, conf: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like `overridden`, for those settings that the session leaves at Spark's default."""
+    return overridden(spark, {n: v for n, v in conf.items() if spark.conf.get(n, None) is None})
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so one's last tasks don't leave the cluster idle.
 
     Waits for all of them, then returns their results in order or raises the first failure.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MAX_ACTIONS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

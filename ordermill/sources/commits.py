@@ -13,12 +13,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermill.errors import CommitConflict, SchemaMismatch, SourceError
 from ordermill.sources import folders
-from ordermill.sources.files import failing_as, write_rows
+from ordermill.sources.files import failing_as, no_rows, write_rows
 
 Parts = Mapping[str, Sequence[str]]
 Marks = Mapping[str, str | int]
@@ -85,8 +84,7 @@ class CommitLog:
         """The rows of written parts, published or not."""
         locations = [self.location(part) for of_role in parts.values() for part in of_role]
         if not locations:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(1).select(*nulls).limit(0)
+            return no_rows(self.spark, schema)
         with failing_as(SourceError, f"Table {self.path} is unreadable"):
             return self.spark.read.schema(schema).parquet(*locations)
 

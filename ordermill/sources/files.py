@@ -23,11 +23,11 @@ Options = Mapping[str, str | bool | int]
 # Spark's default text format for instants stops at milliseconds.
 _EXACT_INSTANTS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 # The CSV dialect of all inputs and outputs.
-_CSV_DIALECT = {"header": True, "sep": ",", "quote": '"', "escape": "\\", "encoding": "UTF-8"}
-READ_DEFAULTS: Mapping[str, Options] = {"csv": {**_CSV_DIALECT, "enforceSchema": False}}
+CSV_DIALECT = {"header": True, "sep": ",", "quote": '"', "escape": "\\", "encoding": "UTF-8"}
+READ_DEFAULTS: Mapping[str, Options] = {"csv": {**CSV_DIALECT, "enforceSchema": False}}
 WRITE_DEFAULTS: Mapping[str, Options] = {
     "csv": {
-        **_CSV_DIALECT,
+        **CSV_DIALECT,
         **_EXACT_INSTANTS,
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
@@ -73,6 +73,12 @@ def read_rows(
     return rows.toDF(*[name.lower() for name in rows.columns])
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty table, which the optimizer removes from any plan."""
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(1).select(*nulls).limit(0)
+
+
 @dataclass(frozen=True)
 class Input:
     """Where a feed is read from. `timestamped` rows carry their arrival time as a last column."""
@@ -87,7 +93,8 @@ class Input:
 
         A CSV file must carry the feed's header, in any case; one that doesn't fails the job that
         scans it instead of filling the wrong columns. Other formats are matched by name, to either
-        the header's names or the columns'.
+        the header's names or the columns'. Their cust_id keeps its stored type, since a cast would
+        hide that two sources write ids differently and will never match.
         """
         feed = feed.timestamped() if self.timestamped else feed
         if self.file_format == "csv":
@@ -98,7 +105,8 @@ class Input:
         rows = rows.withColumnsRenamed(dict(zip(map(str.lower, feed.header), feed.columns)))
         if missing := [name for name in feed.columns if name not in rows.columns]:
             raise SchemaMismatch(f"{self.path} lacks the {feed.name} columns {', '.join(missing)}")
-        return rows.select(*[F.col(c.name).try_cast(c.dataType).alias(c.name) for c in feed.schema])
+        cast = {c.name: F.col(c.name).try_cast(c.dataType) for c in feed.schema if c.name != "cust_id"}
+        return rows.withColumns(cast).select(*feed.columns)
 
     def read_drops(self, spark: SparkSession, feed: Feed, run_time: datetime) -> DataFrame:
         """The feed with loaded_at. Rows that bring none are one drop that arrives at `run_time`."""

@@ -8,7 +8,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import permutations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.errors import SettingsError
 
@@ -49,6 +50,21 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def listing_of(scan: DataFrame) -> DataFrame | None:
+    """The `path` of each file that a scan has listed, or None if there is none.
+
+    The list stays in the JVM: `inputFiles` would fetch it with one call per file.
+    """
+    spark, paths = scan.sparkSession, scan._jdf.inputFiles()
+    if not len(paths):
+        return None
+    listed = spark._jsparkSession.createDataset(
+        spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths),
+        spark._jvm.org.apache.spark.sql.Encoders.STRING(),
+    )
+    return DataFrame(listed.toDF(), spark).toDF("path")
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)
@@ -105,6 +121,12 @@ class Scratch:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def keep_and_count(self, rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+        """Also count the rows, or those `where` a condition holds, while they are written."""
+        observed, counter = Observation(), F.count("*") if where is None else F.count_if(where)
+        kept = self.keep(rows.observe(observed, counter.alias("rows")))
+        return kept, observed.get.get("rows", 0)
+
 
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[Scratch]:

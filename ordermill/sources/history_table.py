@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermill.errors import HistoryError
+from ordermill.errors import HistoryError, SchemaMismatch
 from ordermill.sources import folders
 from ordermill.sources.commits import Commit, CommitLog, Marks, Parts, combined
 from ordermill.sources.files import read_rows
@@ -41,13 +41,15 @@ class HistoryTable:
         self.max_just_closed_bytes = max_just_closed_bytes
         self.max_appends = max_appends
 
-    def adopt(self, parquet_path: str, schema: T.StructType | None = None) -> HistoryTable:
+    def adopt(self, parquet_path: str, schema: T.StructType) -> HistoryTable:
         """Start from an existing Parquet history, which is neither copied nor ever changed."""
         base = self.log.latest()
         if base.version:
             raise HistoryError(f"History {self.log.path} already exists")
-        rows = read_rows(self.spark, parquet_path, schema=schema)
-        self.log.publish(base, rows.schema, {_OPENED: [folders.qualified(self.spark, parquet_path)]})
+        stored = {column.simpleString() for column in read_rows(self.spark, parquet_path).schema}
+        if missing := [c.simpleString() for c in schema if c.simpleString() not in stored]:
+            raise SchemaMismatch(f"{parquet_path} lacks the history columns {', '.join(missing)}")
+        self.log.publish(base, schema, {_OPENED: [folders.qualified(self.spark, parquet_path)]})
         return self
 
     def read(self, commit: Commit | None = None) -> DataFrame:
@@ -63,9 +65,6 @@ class HistoryTable:
         """Write a whole history without publishing it, so that it can be checked first."""
         return self.log.write(versions, F.when(F.col("is_active"), _OPENED).otherwise(_CLOSED))
 
-    def replace(self, base: Commit, versions: DataFrame, marks: Marks | None = None) -> Commit:
-        return self.log.publish(base, versions.schema, self.draft(versions), marks)
-
     def apply(self, base: Commit, changes: DataFrame, marks: Marks | None = None) -> Commit:
         """Store new and newly closed versions together or not at all."""
         return self.publish_changes(base, changes.schema, self.draft_changes(changes), marks)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.cleaning import clean
 from ordermill.schemas import INSTANT, ORDER, ORDER_DROP, extended
-from ordermill.sources.commits import CommitLog
 from ordermill.streaming import runtime
 from ordermill.streaming.runtime import Batch, StreamSettings
 
+_TABLE = "cleaned_order"
+
 
 def run(spark: SparkSession, settings: StreamSettings) -> None:
     """Append the clean rows that were never seen before to the cleaned order table."""
@@ -18,14 +19,11 @@ def run(spark: SparkSession, settings: StreamSettings) -> None:
     new = runtime.first_arrivals(rows, ORDER.columns, F.min("loaded_at").alias("first_loaded_at"))
 
     def on_batch(batch: Batch) -> None:
-        batch.append(batch.rows, _table(spark, settings))
+        batch.append(batch.rows, settings.folder(_TABLE))
 
     runtime.wait_for(runtime.start(new, settings, "distinct_orders", on_batch))
 
 
 def cleaned_orders(spark: SparkSession, settings: StreamSettings) -> DataFrame:
-    return runtime.appended(_table(spark, settings), extended(ORDER.schema, first_loaded_at=INSTANT))
-
-
-def _table(spark: SparkSession, settings: StreamSettings) -> CommitLog:
-    return CommitLog(spark, settings.folder("cleaned_order"))
+    schema = extended(ORDER.schema, first_loaded_at=INSTANT)
+    return runtime.appended(spark, settings.folder(_TABLE), schema)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.logic import first_that_holds
 from ordermill.operators.validation import entry_rules, is_valid
-from ordermill.schemas import ORDER_ENTRIES
-from ordermill.sources.files import read_rows, write_rows
+from ordermill.schemas import ORDER_ENTRIES, TEXT, extended
 from ordermill.sources.keyed_table import TotalsTable
 from ordermill.streaming import runtime
 from ordermill.streaming.runtime import MAX_PARTS, Batch, StreamSettings
@@ -32,13 +31,7 @@ def run(spark: SparkSession, settings: StreamSettings) -> None:
         batch.update(increments, counts_table(spark, settings))
 
     def set_aside(batch: Batch) -> None:
-        # A batch that is delivered again overwrites its own folders.
-        write_rows(
-            batch.rows.withColumn("batch", F.lit(batch.number)),
-            settings.folder("quarantine"),
-            partition_by=["received_on", "batch"],
-            options={"partitionOverwriteMode": "dynamic"},
-        )
+        batch.append(batch.rows, settings.folder("quarantine"), partition_by=["received_on"])
 
     runtime.wait_for(
         runtime.start(new_orders, settings, "order_counts", count),
@@ -55,4 +48,5 @@ def counts_table(spark: SparkSession, settings: StreamSettings) -> TotalsTable:
 
 
 def quarantined(spark: SparkSession, settings: StreamSettings) -> DataFrame:
-    return read_rows(spark, settings.folder("quarantine")).drop("batch")
+    schema = extended(ORDER_ENTRIES.dated().schema, reason=TEXT)
+    return runtime.appended(spark, settings.folder("quarantine"), schema)

@@ -23,6 +23,7 @@ logger = logging.getLogger(__name__)
 class Settings(StreamSettings):
     period_hours: int = 72
     max_error_percentage: float = 10
+    state_partitions: int | None = 2
 
 
 def reject_rates(drops: DataFrame, period_hours: int, max_error_percentage: float) -> DataFrame:

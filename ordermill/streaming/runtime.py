@@ -13,17 +13,23 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from ordermill.errors import SettingsError, SourceError
 from ordermill.schemas import Feed
+from ordermill.session import overridden, tuned
 from ordermill.sources import folders
-from ordermill.sources.commits import Commit, CommitLog, Marks, combined
-from ordermill.sources.files import READ_DEFAULTS, failing_as
+from ordermill.sources.commits import Commit, Marks
+from ordermill.sources.files import READ_DEFAULTS, failing_as, no_rows, read_rows, write_rows
 from ordermill.sources.keyed_table import KeyedTable
 
 # How many batches a stream's keyed table takes as appends before it is rewritten.
 MAX_PARTS = 16
 
-_ROWS = "rows"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROGRESS = "_progress"
+# State grows with the keys ever seen, so it is kept on disk rather than on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -32,6 +38,7 @@ class StreamSettings:
 
     By default it takes what has arrived and stops, to be started again by a scheduler; with
     `poll_seconds` it keeps running. Drops are expected in order, each appearing at once.
+    `state_partitions` is fixed by the first start; it defaults to the session's shuffle partitions.
     """
 
     inbox: str
@@ -39,6 +46,7 @@ class StreamSettings:
     inbox_format: str = "parquet"
     max_files_per_batch: int | None = None
     poll_seconds: int | None = None
+    state_partitions: int | None = None
 
     def folder(self, name: str) -> str:
         return f"{self.target_path}/{name}"
@@ -66,12 +74,14 @@ class Batch:
         """Spark saves a batch's state only as its rows are read, so they are read in any case."""
         self.rows.write.format("noop").mode("append").save()
 
-    def append(self, rows: DataFrame, log: CommitLog) -> None:
-        """Add rows to an append-only table, unless this batch already has."""
-        if self.is_in(base := log.latest()):
-            self.skip()
-        else:
-            log.publish(base, rows.schema, combined(base.parts, log.write(rows, _ROWS)), self.marks)
+    def append(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+        """Add rows to a plain Parquet table. Delivered again, the batch replaces its own folders."""
+        write_rows(
+            rows.withColumn("batch", F.lit(self.number)),
+            path,
+            partition_by=[*partition_by, "batch"],
+            options={"partitionOverwriteMode": "dynamic"},
+        )
 
     def update(self, rows: DataFrame, table: KeyedTable) -> None:
         """Update a keyed table, unless this batch already has."""
@@ -81,9 +91,11 @@ class Batch:
             table.update(rows, self.marks, base)
 
 
-def appended(log: CommitLog, schema: T.StructType) -> DataFrame:
-    """All rows that batches have appended to a table; none before the first batch."""
-    return log.scan_parts(log.latest().parts, schema)
+def appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows that batches have appended to a table; none before the first."""
+    if not folders.exists(spark, path):
+        return no_rows(spark, schema)
+    return read_rows(spark, path, schema=schema).select(*schema.names)
 
 
 def folder_reader(spark: SparkSession, settings: StreamSettings) -> DataStreamReader:
@@ -117,8 +129,11 @@ def first_arrivals(stream: DataFrame, key: Sequence[str], *firsts: Column) -> Da
 def start(
     stream: DataFrame, settings: StreamSettings, name: str, on_batch: Callable[[Batch], None]
 ) -> StreamingQuery:
-    """Start or resume a stream. Its state is kept off the heap unless the session says otherwise."""
-    spark, progress = stream.sparkSession, settings.folder(f"_progress/{name}")
+    """Start a stream, or resume it from its saved progress."""
+    spark, progress = stream.sparkSession, settings.folder(f"{_PROGRESS}/{name}")
+    stored = folders.child_names(spark, settings.target_path)
+    if stored and _PROGRESS not in stored:
+        raise SettingsError(f"{settings.target_path} is not empty, but holds no saved progress")
 
     def deliver(rows: DataFrame, number: int) -> None:
         stream_id = json.loads(folders.read_note(spark, f"{progress}/metadata"))["id"]
@@ -129,14 +144,11 @@ def start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{settings.poll_seconds} seconds")
-    writer = writer.foreachBatch(deliver)
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE, _ROCKS_DB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE)
+    partitions = settings.state_partitions
+    sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+    # A stream copies the session's settings when it starts.
+    with tuned(spark, _STATE_ON_DISK), overridden(spark, sizing):
+        return writer.foreachBatch(deliver).start()
 
 
 def wait_for(*queries: StreamingQuery) -> None:

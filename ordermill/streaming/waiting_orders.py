@@ -74,7 +74,7 @@ def run(spark: SparkSession, settings: Settings) -> None:
         with temporary_scratch(spark) as scratch:
             rows = scratch.keep(batch.rows)
             delivered = rows.where("order_id IS NULL").select(*CUSTOMER_DROP.columns)
-            batch.append(delivered, _customers(spark, settings))
+            batch.append(delivered, settings.folder("customers"))
             if not batch.is_in(base := _orders(spark, settings).latest()):
                 arrivals = rows.where("order_id IS NOT NULL")
                 _settle(spark, settings, base, arrivals, _known_until(spark, settings), batch.marks)
@@ -109,8 +109,7 @@ def _settle(
     undecided = arrivals.select(*columns)
     if base.version:
         undecided = undecided.union(log.scan(base, WAITING).select(*columns))
-    customers = runtime.appended(_customers(spark, settings), CUSTOMER_DROP.schema)
-    decided = match(undecided, customers, settings.max_wait_hours, known_until)
+    decided = match(undecided, _customers(spark, settings), settings.max_wait_hours, known_until)
 
     output = F.when(F.col("status").isin(UNMATCHED, WAITING), F.col("status")).otherwise(RELEASED)
     settled = {role: base.parts_of(role) for role in (RELEASED, UNMATCHED)}
@@ -118,7 +117,7 @@ def _settle(
 
 
 def _known_until(spark: SparkSession, settings: Settings) -> Column:
-    customers = runtime.appended(_customers(spark, settings), CUSTOMER_DROP.schema)
+    customers = _customers(spark, settings)
     newest = F.lit(customers.agg(F.unix_micros(F.max("loaded_at"))).first()[0]).cast("long")
     # A limit on files may have cut the newest drop in two.
     return F.timestamp_micros(newest - 1 if settings.max_files_per_batch else newest)
@@ -128,5 +127,5 @@ def _orders(spark: SparkSession, settings: Settings) -> CommitLog:
     return CommitLog(spark, settings.folder("orders"))
 
 
-def _customers(spark: SparkSession, settings: Settings) -> CommitLog:
-    return CommitLog(spark, settings.folder("customers"))
+def _customers(spark: SparkSession, settings: Settings) -> DataFrame:
+    return runtime.appended(spark, settings.folder("customers"), CUSTOMER_DROP.schema)
