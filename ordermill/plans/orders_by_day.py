@@ -54,9 +54,9 @@ def add(drops: DataFrame, path: str) -> int:
     rows = clean(drops).groupBy(*ORDER.columns).agg(F.min("loaded_at").alias("first_loaded_at"))
     if folders.exists(spark, path):
         # At most one value per calendar day.
-        days = drops.select("order_date").distinct().agg(F.collect_set(day)).first()[0]
-        stored = read_table(spark, path).where(F.col("order_day").isin(days) | F.isnull("order_day"))
-        rows = rows.join(stored, ORDER.columns, "left_anti")
+        days = drops.select("order_date").distinct().agg(F.collect_set(F.unix_date(day))).first()[0]
+        delivered = F.unix_date("order_day").isin(days) | F.isnull("order_day")
+        rows = rows.join(read_table(spark, path).where(delivered), ORDER.columns, "left_anti")
     # Rebalancing gives a quiet day one file and spreads a busy one over many tasks.
     by_day = rows.select("*", day).hint("rebalance", "order_day")
     # Late rows cost by the files they open, not by their bytes, so they must not share one task.

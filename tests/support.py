@@ -6,6 +6,7 @@ import os
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -49,6 +50,38 @@ def write_lines(path: Path, *lines: str) -> str:
     return str(path)
 
 
+def files_under(folder: Path) -> dict[Path, int]:
+    """Every file below a folder with the time of its last change, to tell what a run touched."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def customer(cust_id: str, name: str | None = "Ana Vel", region: str = "North") -> tuple:
+    """A customer row. The name and address are made up."""
+    return cust_id, name, f"{cust_id}@example.test", region
+
+
+def order(
+    order_id: str,
+    cust_id: str,
+    price: str | None = "10.00",
+    qty: int | None = 1,
+    day: str | None = "2024-01-01",
+    item: str = "Kettle",
+) -> tuple:
+    return order_id, item, price and Decimal(price), qty, day, cust_id
+
+
+def drop(number: float, *rows: tuple) -> list[tuple]:
+    """The rows as delivered in one night."""
+    return [(*row, night(number)) for row in rows]
+
+
+def version(buyer: tuple, bought: tuple, start: float, end: float | None = None) -> tuple:
+    """A sound row of the order summary, in force between two nights."""
+    until = None if end is None else night(end)
+    return *buyer, *bought[:-1], end is None, night(start), until, until or night(start)
+
+
 def write_data_dir(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     """A data folder with the given rows; the tables not named are empty."""
     for name, schema in TABLE_SCHEMAS.items():
@@ -62,7 +95,10 @@ def _tuples(table: pyarrow.Table) -> list[tuple]:
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first and instants in UTC."""
-    rows = _tuples((result.select(*columns) if columns else result).toArrow())
+    return in_order(_tuples((result.select(*columns) if columns else result).toArrow()))
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
