@@ -6,7 +6,7 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordermill.operators.cleaning import clean
@@ -14,6 +14,7 @@ from ordermill.operators.joins import splittable_join
 from ordermill.sources.folders import Scratch
 
 _MASK_BITS = 63
+_STRIP_ITEMS = 64
 
 
 def item_pairs(order_drops: DataFrame, scratch: Scratch, min_baskets: int = 3) -> DataFrame:
@@ -35,15 +36,7 @@ def item_pairs(order_drops: DataFrame, scratch: Scratch, min_baskets: int = 3) -
         .agg(F.count("*").alias("baskets"), F.expr("bit_or(shiftleft(1L, place)) >>> 1").alias("mask"))
     )
     others = _as_arrays(contents.where(~F.col("order_id").isin(largest)), items, min_baskets, 2)
-    later_items = F.slice("items", F.col("index") + 2, F.size("items"))
-    pairs = (
-        others.groupBy("items")
-        .count()
-        .select("items", "count", F.posexplode("items").alias("index", "item_a"))
-        .select("item_a", F.explode(later_items).alias("item_b"), "count")
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("count").alias("count"))
-    )
+    pairs = _shared_baskets(others)
     for side in "ab":
         of_side = items.toDF(f"item_{side}", f"baskets_{side}", f"mask_{side}")
         pairs = splittable_join(pairs, of_side, [f"item_{side}"])
@@ -101,3 +94,24 @@ def _as_arrays(contents: DataFrame, items: DataFrame, min_baskets: int, min_size
         .where(F.size("items") >= min_size)
         .select("items")
     )
+
+
+def _shared_baskets(baskets: DataFrame) -> DataFrame:
+    """The `count` of baskets for each item_a and item_b, summed in each task before any shuffle.
+
+    A large basket is shared out between tasks: each gets a strip of it and the items after that.
+    """
+
+    def from_position(first: Column) -> Column:
+        return F.slice("items", first, F.size("items"))
+
+    strip_starts = F.sequence(F.lit(1), F.size("items") - 1, F.lit(_STRIP_ITEMS))
+    return (
+        baskets.withColumn("strip_start", F.explode(strip_starts))
+        .groupBy(from_position(F.col("strip_start")).alias("items"))
+        .count()
+        .select("*", F.posexplode(F.slice("items", 1, _STRIP_ITEMS)).alias("index", "item_a"))
+        .select("item_a", F.explode(from_position(F.col("index") + 2)).alias("item_b"), "count")
+        .groupBy("item_a", "item_b")
+        .agg(F.sum("count").alias("count"))
+    )

@@ -73,13 +73,11 @@ def heavy_customers(order_drops: DataFrame, share: float = 0.005) -> DataFrame:
             F.count("*").alias("rows"),
         )
     )
-    merged = partial.agg(
+    # Without a group, Spark would also merge in tasks that have no sketch, and fail there.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )
     top = F.expr(f"approx_top_k_estimate(sketch, {reported})")
-    return (
-        merged.where("total_rows > 0")
-        .select(F.inline(top).alias("cust_id", "estimated_rows"), "total_rows")
-        .where(F.col("estimated_rows") >= F.col("total_rows") * (0.75 * share))
-    )
+    counts = merged.select(F.inline(top).alias("cust_id", "estimated_rows"), "total_rows")
+    return counts.where(F.col("estimated_rows") >= F.col("total_rows") * (0.75 * share))

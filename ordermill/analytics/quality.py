@@ -1,44 +1,26 @@
-"""Reports on what is wrong with the inputs, and on what the jobs do about it."""
+"""Reports on what is wrong with the rows of the nightly drops."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.logic import differs
-from ordermill.functions.money import line_amount, total_or_zero
+from ordermill.functions.logic import sum_where
+from ordermill.functions.money import line_amount
 from ordermill.functions.text import NULL_MARKERS
 from ordermill.operators.cleaning import clean, count_columns, tally
 from ordermill.operators.joins import splittable_join
 from ordermill.operators.quantiles import exact_quantiles
-from ordermill.operators.timeline import Timeline
-from ordermill.operators.validation import accepted, is_valid
-from ordermill.operators.versioning import business_columns
-from ordermill.schemas import (
-    CUSTOMER_DETAILS,
-    CUSTOMER_MASTER,
-    ORDER,
-    ORDER_DETAILS,
-    ORDER_ENTRIES,
-    SUMMARY_KEY,
-    TEXT,
-    TOTAL,
-    Feed,
-)
+from ordermill.schemas import ORDER, ORDER_DETAILS, SUMMARY_KEY, TEXT, TOTAL, Feed
 
 logger = logging.getLogger(__name__)
 
 _LOGGED_DROPS = 100
 
 
-def _sum_where(condition: Column, rows: Column | str) -> Column:
-    rows = F.col(rows) if isinstance(rows, str) else rows
-    return F.coalesce(F.sum(F.when(condition, rows)), F.lit(0))
-
-
 def removed_per_drop(drops: DataFrame, feed: Feed, markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
     """How many rows of each drop cleaning removes as null, marker or duplicate, and how many stay."""
     counts = tally(drops, markers).groupBy("loaded_at").agg(*count_columns())
@@ -73,72 +55,14 @@ def profile_columns(rows: DataFrame, feed: Feed) -> DataFrame:
     is_text = F.col("column_name").isin([c.name for c in feed.schema if c.dataType == TEXT])
     return values.groupBy(F.lit(feed.name).alias("feed"), "column_name").agg(
         F.sum("copies").alias("row_count"),
-        _sum_where(F.isnull("value"), "copies").alias("null_count"),
-        _sum_where(F.trim("value") == "", "copies").alias("blank_count"),
-        _sum_where(F.col("value").isin(*NULL_MARKERS), "copies").alias("marker_count"),
+        sum_where(F.isnull("value"), "copies").alias("null_count"),
+        sum_where(F.trim("value") == "", "copies").alias("blank_count"),
+        sum_where(F.col("value").isin(*NULL_MARKERS), "copies").alias("marker_count"),
         F.count("value").alias("distinct_count"),
         F.max(F.when(is_text, F.length("value"))).alias("max_length"),
     )
 
 
-def control_totals(orders: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Figures that two copies of the same order rows must agree on."""
-    texts = [c.name for c in ORDER.schema if c.dataType == TEXT]
-    lengths = [F.coalesce(F.length(name), F.lit(0)).cast("long") for name in texts]
-    missing = [length == 0 for length in lengths] + [F.isnull("price_per_unit"), F.isnull("qty")]
-    return orders.groupBy(*by).agg(
-        F.count("*").alias("row_count"),
-        F.sum(sum(flag.cast("int") for flag in missing)).alias("missing_values"),
-        F.sum(sum(lengths)).alias("text_length"),
-        total_or_zero(line_amount()).alias("total_amount"),
-    )
-
-
-def account_for_rows(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Where each input row of the customer-order job ends up, per entity. Needs no join."""
-    valid_order = is_valid(ORDER_ENTRIES)
-    per_oid = orders.groupBy(F.when(valid_order, F.col("oid"))).agg(
-        F.min(F.when(valid_order, F.col("cid"))).alias("cid"), F.count("*").alias("read_rows")
-    )
-    # Invalid rows of both inputs travel under a null cid.
-    valid_cid = F.when(is_valid(CUSTOMER_MASTER), F.col("cid"))
-    rows = per_oid.select("cid", "read_rows", F.lit(True).alias("is_order")).union(
-        customers.select(valid_cid, F.lit(1), F.lit(False))
-    )
-    per_cid = rows.groupBy("cid").agg(
-        _sum_where(~F.col("is_order"), "read_rows").alias("customers_read"),
-        F.max((~F.col("is_order")).cast("long")).alias("customers_kept"),
-        _sum_where(F.col("is_order"), "read_rows").alias("orders_read"),
-        F.count_if("is_order").alias("orders_kept"),
-    )
-
-    def account(entity: str, other: str) -> Column:
-        read, kept = F.col(f"{entity}_read"), F.col(f"{entity}_kept")
-        valid, matched = F.isnotnull("cid"), F.col(f"{other}_kept") > 0
-        return F.struct(
-            F.lit(entity).alias("entity"),
-            _sum_where(F.lit(True), read).alias("read_rows"),
-            _sum_where(~valid, read).alias("invalid_rows"),
-            _sum_where(valid, read - kept).alias("duplicate_rows"),
-            _sum_where(valid & ~matched, kept).alias("unmatched_rows"),
-            _sum_where(valid & matched, kept).alias("matched_rows"),
-        )
-
-    both = F.array(account("customers", "orders"), account("orders", "customers"))
-    return per_cid.agg(both.alias("accounts")).select(F.inline("accounts"))
-
-
-def orphans(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """The accepted orders that find no valid customer, because it is rejected or unknown."""
-    known = customers.groupBy("cid").agg(F.bool_or(is_valid(CUSTOMER_MASTER)).alias("is_valid"))
-    reason = F.when(F.isnull("is_valid"), "customer_unknown").otherwise("customer_rejected")
-    return (
-        splittable_join(accepted(orders, ORDER_ENTRIES), known, ["cid"], "left")
-        .where("is_valid IS NOT TRUE")
-        .select(*ORDER_ENTRIES.columns, reason.alias("reason"))
-    )
-
-
 def conflicting_keys(order_drops: DataFrame) -> DataFrame:
     """Keys that one drop delivers with differing rows, and the money lost by keeping only one."""
     key = ["loaded_at", *SUMMARY_KEY]
@@ -161,44 +85,6 @@ def conflicting_keys(order_drops: DataFrame) -> DataFrame:
     )
 
 
-def upsert_outcomes(drops: DataFrame, key: Sequence[str]) -> DataFrame:
-    """What upserting the drops one after another would do, per drop, without replaying them."""
-    record = F.struct(*business_columns(drops, without=key))
-    steps = clean(drops).groupBy(*key, "loaded_at")
-    steps = steps.agg(F.min(record).alias("incoming"), F.count("*").alias("clean_rows"))
-    timeline = Timeline.of(drops, key, "loaded_at")
-    steps = timeline.look(steps, back={"stored": F.col("incoming")})
-    per_drop = steps.groupBy("loaded_at").agg(
-        F.count_if(F.isnull("stored")).alias("inserted"),
-        F.count_if(F.col("stored") != F.col("incoming")).alias("updated"),
-        F.count_if(F.col("stored") == F.col("incoming")).alias("unchanged"),
-        F.sum(F.col("clean_rows") - 1).alias("discarded"),
-    )
-    return timeline.running_total(per_drop, "inserted", "table_rows")
-
-
-def stale_customers(history: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Customers whose active versions don't all show the details that the snapshot has."""
-    shown = (
-        history.where("is_active")
-        .groupBy("cust_id", *CUSTOMER_DETAILS)
-        .agg(F.count("*").alias("versions"), F.min("start_date").alias("since"))
-    )
-    current = snapshot.select("cust_id", F.struct(*CUSTOMER_DETAILS).alias("current"))
-    stale = F.isnull("current") | differs("shown", "current", CUSTOMER_DETAILS)
-    return (
-        splittable_join(shown, current, ["cust_id"], "left")
-        .alias("shown")
-        .groupBy("cust_id", F.isnotnull("current").alias("in_snapshot"))
-        .agg(
-            F.sum("versions").alias("active_rows"),
-            _sum_where(stale, "versions").alias("stale_rows"),
-            F.min(F.when(stale, F.col("since"))).alias("oldest_stale_start"),
-        )
-        .where("stale_rows > 0")
-    )
-
-
 def mistyped_prices(order_drops: DataFrame, factor: int = 5) -> DataFrame:
     """Distinct clean rows priced more than `factor` times above or below their item's exact median."""
     rows = clean(order_drops).where("price_per_unit > 0").select(*ORDER.columns).distinct()

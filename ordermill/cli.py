@@ -23,6 +23,7 @@ from ordermill.plans import (
     ingest,
     order_summary,
     orders_by_day,
+    registration,
 )
 from ordermill.queries import runner
 from ordermill.session import build_session
@@ -58,6 +59,7 @@ JOBS: dict[str, Callable] = {
     "backfill-history": history_upkeep.backfill,
     "repair-history": history_upkeep.repair,
     "orders-by-day": orders_by_day.run,
+    "register-tables": registration.run,
     "export": export.run,
     "stream-order-files": order_files.run,
     "stream-customer-changes": customer_change_stream.run,
@@ -83,8 +85,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         logger.info("Running %s with %s", options.job, settings)
         name = getattr(settings, "job_name", options.job)
         spark = build_session(name, options.master, dict(options.conf))
-        if options.create_database and getattr(settings, "database", None):
-            Database(spark, settings.database).create(options.create_database)
+        if database := getattr(settings, "database", None):
+            _prepare_catalog(Database(spark, database), options)
         report = job(spark, settings)
     except JobError as error:
         logger.error("%s failed: %s", options.job, error)
@@ -94,6 +96,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _prepare_catalog(database: Database, options: argparse.Namespace) -> None:
+    """A session without a metastore starts with an empty catalog, which these flags fill."""
+    if options.create_database:
+        database.create(options.create_database)
+    for table, path in options.register:
+        registration.register(database, table, path)
+
+
 def _settings_class(job: Callable) -> type:
     return get_type_hints(job)["settings"]
 
@@ -117,12 +127,12 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--config", metavar="FILE", help="settings in TOML, JSON or YAML")
     common.add_argument("--master", help="Spark master; leave it out under spark-submit")
-    common.add_argument(
-        "--conf", metavar="NAME=VALUE", type=_name_and_value, action="append", default=[]
-    )
+    pairs = {"type": _name_and_value, "action": "append", "default": []}
+    common.add_argument("--conf", metavar="NAME=VALUE", help="a Spark setting", **pairs)
     common.add_argument(
         "--create-database", metavar="LOCATION", help="create the job's database if it is missing"
     )
+    common.add_argument("--register", metavar="TABLE=PATH", help="register a table first", **pairs)
 
     parser = argparse.ArgumentParser(prog="ordermill", description="Customer and order jobs on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)

@@ -35,3 +35,7 @@ class HistoryError(JobError):
 
 class CommitConflict(JobError):
     """Another writer changed a stored table first."""
+
+
+class StreamError(JobError):
+    """A stream stopped on a failed batch. Starting it again resumes with that batch."""

@@ -1,4 +1,4 @@
-"""Predicates over several columns."""
+"""Conditions over several columns, and sums under a condition."""
 
 from __future__ import annotations
 
@@ -35,6 +35,12 @@ def differs(left: str, right: str, columns: Iterable[str]) -> Column:
     return any_of(~F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in columns)
 
 
+def sum_where(condition: Column, count: Column | str) -> Column:
+    """The sum of a count over the rows that meet the condition; 0 if none does."""
+    count = F.col(count) if isinstance(count, str) else count
+    return F.coalesce(F.sum(F.when(condition, count)), F.lit(0))
+
+
 def exceeds_percentage(part: Column | int, whole: Column | int, limit: float) -> Column | bool:
     """Whether part / whole is above `limit` percent, in whole numbers so the limit is exact."""
     share = Fraction(str(limit)) / 100

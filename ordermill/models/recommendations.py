@@ -1,93 +1,87 @@
-"""Recommending items from what other customers went on to buy."""
+"""Recommending the items that customers of the same taste buy.
+
+Customers are clustered by what they own, and each cluster charts the whole assortment. Items are
+never paired with each other, so the work is linear in the purchases and every item is a candidate.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.models.training import in_fixed_order
 from ordermill.operators.cleaning import clean
 from ordermill.operators.joins import splittable_join
 from ordermill.operators.spend import dated
 from ordermill.sources.folders import Scratch
 
-# How many following purchases count as related to an item, and how many related items the model keeps.
-_REACH = 4
-_NEIGHBOURS = 12
-
+# Items are hashed into this many features, which bounds a customer's vector and the model alike.
+_FEATURES = 8_192
 
-def related_items(owned: DataFrame) -> DataFrame:
-    """The model: per item, the items most often first bought close to it, and their shares.
 
-    Linking a purchase to the next few, not to all of the customer's, keeps the work linear.
-    """
-    in_order = Window.partitionBy("cust_id").orderBy("first_day", F.xxhash64("cust_id", "item_name"))
-    following = F.array(*[F.lead("item_name", step + 1).over(in_order) for step in range(_REACH)])
-    both_ways = F.array(
-        F.struct("item_name", "related"),
-        F.struct(F.col("related").alias("item_name"), F.col("item_name").alias("related")),
-    )
-    links = (
-        owned.select("item_name", following.alias("following"))
-        .select("item_name", F.explode("following").alias("related"))
-        .where("related IS NOT NULL")
-        .select(F.inline(both_ways))
-        .groupBy("item_name", "related")
-        .agg(F.count("*").alias("links"))
-    )
-    per_item = Window.partitionBy("item_name")
-    strongest = F.row_number().over(per_item.orderBy(F.desc("links"), "related"))
-    return (
-        links.withColumn("place", strongest)
-        .where(F.col("place") <= _NEIGHBOURS)
-        .select("item_name", "related", (F.col("links") / F.sum("links").over(per_item)).alias("score"))
+def learn_tastes(owned: DataFrame, tastes: int, scratch: Scratch) -> DataFrame:
+    """Each customer's number of `owned_items`, and their `taste`: a cluster by cosine k-means."""
+    customers = scratch.keep(
+        owned.groupBy("cust_id").agg(
+            F.count("*").alias("owned_items"),
+            F.collect_set(F.pmod(F.hash("item_name"), F.lit(_FEATURES))).alias("hashes"),
+        )
     )
+    if customers.isEmpty():
+        return customers.select("cust_id", "owned_items", F.lit(0).alias("taste"))
 
+    as_vector = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="hashes", outputCol="features")
+    clustering = KMeans(k=tastes, distanceMeasure="cosine", predictionCol="taste", seed=1, maxIter=8)
+    model = clustering.fit(as_vector.transform(in_fixed_order(customers, "cust_id")))
+    clustered = model.transform(as_vector.transform(customers))
+    return scratch.keep(clustered.select("cust_id", "owned_items", "taste"))
 
-def recommend(owned: DataFrame, per_customer: int = 5) -> DataFrame:
-    """Rank new items for each customer of `owned`, which has cust_id, item_name and first_day.
 
-    Where related items run out, best-sellers fill the list. A customer who owns n items is offered
-    the first n + `per_customer` of them, among which are enough new ones if any exist.
-    """
-    related = splittable_join(owned, related_items(owned), ["item_name"]).select(
-        "cust_id", F.col("related").alias("item_name"), "score"
-    )
-    # The chart has one row per item of the assortment.
-    chart = owned.groupBy("item_name").agg(F.count("*").alias("buyers"))
-    place = F.row_number().over(Window.orderBy(F.desc("buyers"), "item_name")).cast("long")
-    depth = owned.groupBy("cust_id").agg((F.count("*") + per_customer).alias("depth"))
-    places = depth.select("cust_id", F.explode(F.sequence(F.lit(1), "depth")).alias("place"))
-    best_sellers = splittable_join(places, chart.select("item_name", place.alias("place")), ["place"])
-
-    candidates = (
-        owned.select("cust_id", "item_name", F.lit(True).alias("is_owned"))
-        .unionByName(related, allowMissingColumns=True)
-        .unionByName(best_sellers, allowMissingColumns=True)
-        .groupBy("cust_id", "item_name")
+def charts(owned: DataFrame, customers: DataFrame, tastes: int) -> DataFrame:
+    """Every item's `place` for each taste: by buyers of that taste, then by all buyers, then by name."""
+    buyers = (
+        splittable_join(owned, customers, ["cust_id"])
+        .groupBy("item_name")
         .agg(
-            F.round(F.sum("score"), 9).alias("score"),
-            F.min("place").alias("place"),
-            F.count("is_owned").alias("owned"),
+            F.count("*").alias("all_buyers"),
+            F.array(*[F.count_if(F.col("taste") == taste) for taste in range(tastes)]).alias("by_taste"),
         )
-        .where("owned = 0")
+        .select("item_name", "all_buyers", F.posexplode("by_taste").alias("taste", "buyers"))
     )
-    best_first = Window.partitionBy("cust_id").orderBy(
-        F.desc_nulls_last("score"), F.asc_nulls_last("place"), "item_name"
+    # A chart has one row per item, however many customers and orders there are.
+    best_first = Window.partitionBy("taste").orderBy(F.desc("buyers"), F.desc("all_buyers"), "item_name")
+    return buyers.select("taste", F.row_number().over(best_first).alias("place"), "item_name")
+
+
+def recommend(owned: DataFrame, scratch: Scratch, per_customer: int = 5, tastes: int = 24) -> DataFrame:
+    """For distinct (cust_id, item_name) rows, each customer's best-placed items that they don't own.
+
+    Those of a customer who owns n items all lie within the first n + `per_customer` places.
+    """
+    customers = learn_tastes(owned, tastes, scratch)
+    charted = scratch.keep(charts(owned, customers, tastes))
+    places = F.sequence(F.lit(1), (F.col("owned_items") + per_customer).cast("int"))
+    offers = customers.select("cust_id", "taste", F.explode(places).alias("place"))
+    rank = F.row_number().over(Window.partitionBy("cust_id").orderBy("place"))
+    return (
+        splittable_join(offers, charted, ["taste", "place"])
+        .join(owned, ["cust_id", "item_name"], "left_anti")
+        .select("cust_id", rank.alias("item_rank"), "item_name")
+        .where(F.col("item_rank") <= per_customer)
     )
-    return candidates.select(
-        "cust_id", F.row_number().over(best_first).alias("item_rank"), "item_name"
-    ).where(F.col("item_rank") <= per_customer)
 
 
 def backtest(order_drops: DataFrame, cutoff: date, scratch: Scratch) -> DataFrame:
     """Recommend from the orders dated before `cutoff`, and tell which items were ordered later."""
-    firsts = dated(clean(order_drops)).groupBy("cust_id", "item_name")
-    firsts = scratch.keep(firsts.agg(F.min("order_day").alias("first_day")))
-    later = firsts.where(F.col("first_day") >= cutoff)
+    bought = dated(clean(order_drops)).groupBy("cust_id", "item_name")
+    bought = scratch.keep(bought.agg((F.min("order_day") >= cutoff).alias("ordered_later")))
     return (
-        recommend(firsts.where(F.col("first_day") < cutoff))
-        .join(later, ["cust_id", "item_name"], "left")
-        .select("cust_id", "item_rank", "item_name", F.isnotnull("first_day").alias("ordered_later"))
+        recommend(bought.where("NOT ordered_later").drop("ordered_later"), scratch)
+        .join(bought.where("ordered_later"), ["cust_id", "item_name"], "left")
+        .select("cust_id", "item_rank", "item_name", "ordered_later")
+        .fillna({"ordered_later": False})
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import total
+from ordermill.models.training import in_fixed_order
 from ordermill.operators.spend import purchases
 from ordermill.sources.folders import Scratch
 
@@ -37,4 +38,5 @@ def segment_customers(history: DataFrame, scratch: Scratch, segments: int = 5) -
         StandardScaler(inputCol="logarithms", outputCol="features", withMean=True),
         KMeans(k=segments, predictionCol="segment", seed=1, maxIter=40, tol=0.01),
     ]
-    return Pipeline(stages=steps).fit(points).transform(points).select(*customers.columns, "segment")
+    model = Pipeline(stages=steps).fit(in_fixed_order(points, "cust_id"))
+    return model.transform(points).select(*customers.columns, "segment")

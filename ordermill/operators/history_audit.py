@@ -89,3 +89,14 @@ def field_changes(history: DataFrame, key: Sequence[str]) -> DataFrame:
         .select(*key, F.col("start_date").alias("changed_at"), F.inline(F.array(*fields)))
         .where("NOT old_value <=> new_value")
     )
+
+
+def redundant_versions(history: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The versions that only repeat the one before, and since when their values are unchanged."""
+    details, start = F.struct(*business_columns(history, without=key)), F.col("start_date")
+    timeline = Timeline.of(history, key, "start_date")
+    versions = timeline.look(history, back={"previous": details}).select(
+        *key, start, details.eqNullSafe(F.col("previous")).alias("repeats")
+    )
+    versions = timeline.look(versions, back={"unchanged_since": F.when(~F.col("repeats"), start)})
+    return versions.where("repeats").drop("repeats")

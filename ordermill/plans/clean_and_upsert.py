@@ -48,7 +48,10 @@ def keyed_table(spark: SparkSession, path: str, feed: Feed) -> UpsertTable:
 
 
 def run(spark: SparkSession, settings: Settings) -> Report:
-    """Run the job. Each input is parsed once, and a rerun leaves one row per key everywhere."""
+    """Clean customers and orders, upsert both keyed tables, and overwrite the spend per order.
+
+    Each input is parsed once, and a rerun leaves one row per key everywhere.
+    """
     outputs = [settings.customer_table_path, settings.order_table_path, settings.order_totals_path]
     require_separate(spark, settings.customers.path, settings.orders.path, *outputs)
 

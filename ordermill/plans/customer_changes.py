@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.errors import HistoryError, SourceError
+from ordermill.errors import SourceError
 from ordermill.functions.dates import instant
 from ordermill.operators.cleaning import clean
 from ordermill.operators.enrichment import changed_customers, current_customers, summary_rows
@@ -38,7 +37,6 @@ class Settings:
     run_time: datetime
     database: str | None = None
     table: str = order_summary.TABLE
-    key: Sequence[str] = tuple(SUMMARY_KEY)
 
 
 @dataclass(frozen=True)
@@ -65,8 +63,8 @@ def run(spark: SparkSession, settings: Settings) -> Report:
     customers changed, and merging them a second time adds nothing.
     """
     snapshot = snapshot_table(spark, settings.snapshot_path)
-    history = HistoryTable(spark, settings.history_path, settings.key)
-    base = history.log.latest()
+    history = HistoryTable.at(spark, settings.history_path, key_if_new=SUMMARY_KEY)
+    base = history.latest()
     changed = current_customers(settings.customers.read_drops(spark, CUSTOMER, settings.run_time))
     if snapshot.log.latest().version:
         changed = changed_customers(changed, snapshot.read())
@@ -82,8 +80,8 @@ def run(spark: SparkSession, settings: Settings) -> Report:
             return Report()
 
         order_drops = clean(settings.orders.read_drops(spark, ORDER, settings.run_time))
-        orders = latest_per_key(of_changed(order_drops).select(*order_drops.columns), settings.key)
-        active = of_changed(history.active(base))
+        orders = latest_per_key(of_changed(order_drops).select(*order_drops.columns), history.key)
+        active = of_changed(history.active(base)) if base.version else None
         incoming, run_time = summary_rows(changed, orders), settings.run_time
         before, merged = side_by_side(
             spark,

@@ -55,7 +55,6 @@ class BackfillSettings:
 class RepairSettings:
     history_path: str
     run_time: datetime
-    key: Sequence[str] = tuple(SUMMARY_KEY)
 
 
 def extend_entities(spark: SparkSession, settings: EntitySettings) -> None:
@@ -77,7 +76,7 @@ def extend(history: HistoryTable, drops: DataFrame, quarantine: Quarantine, run_
 
     Of a key's rows in one drop the smallest counts; those that differ from it are quarantined.
     """
-    base = history.log.latest()
+    base = history.latest()
     with temporary_scratch(history.spark) as scratch:
         picked, timeline = side_by_side(
             history.spark,
@@ -108,7 +107,7 @@ def backfill(spark: SparkSession, settings: BackfillSettings) -> None:
         return versions_from_drops(winners, Timeline.of(drops, key, "loaded_at"))
 
     history = HistoryTable(spark, settings.history_path, SUMMARY_KEY)
-    base = history.log.latest()
+    base = history.latest()
     customers = settings.customers.read_drops(spark, CUSTOMER, settings.run_time)
     orders = settings.orders.read_drops(spark, ORDER, settings.run_time)
     of_orders, of_customers = side_by_side(
@@ -120,7 +119,7 @@ def backfill(spark: SparkSession, settings: BackfillSettings) -> None:
     written = history.log.scan_parts(drafted, rebuilt.schema)
     if breaches := history_audit.breach_counts(written, SUMMARY_KEY):
         raise HistoryError(f"The rebuilt history breaks rules and was not published: {breaches}")
-    history.log.publish(base, rebuilt.schema, drafted)
+    history.publish(base, rebuilt.schema, drafted)
 
 
 def repair(spark: SparkSession, settings: RepairSettings) -> DataFrame:
@@ -128,10 +127,10 @@ def repair(spark: SparkSession, settings: RepairSettings) -> DataFrame:
 
     Returns the stored versions with a `repaired` flag, which ordinary readers don't see.
     """
-    history = HistoryTable(spark, settings.history_path, settings.key)
-    base, observed = history.log.latest(), Observation()
+    history = HistoryTable.at(spark, settings.history_path)
+    base, observed = history.latest(), Observation()
     versions = history_audit.repair(history.read(base), history.key, settings.run_time)
     drafted = history.draft(versions.observe(observed, F.count_if("repaired").alias("repaired")))
-    history.log.publish(base, base.schema, drafted)
+    history.publish(base, base.schema, drafted)
     logger.info("Repaired %s versions of %s", observed.get.get("repaired", 0), history.log.path)
     return history.log.scan_parts(drafted, versions.schema)

@@ -81,7 +81,7 @@ class Census:
 
     def verify_kept(self, history: HistoryTable, added: int) -> None:
         """Read the table back: it must hold all versions counted here, and `added` more."""
-        found = Census.take(history, history.log.latest(), self.run_time)
+        found = Census.take(history, history.latest(), self.run_time)
         if found != (expected := replace(self, versions=self.versions + added)):
             raise HistoryError(
                 f"Versions of {history.log.path} were lost or doubled: "
@@ -104,7 +104,7 @@ def load(customer_drops: DataFrame, order_drops: DataFrame, settings: MergeSetti
     spark = order_drops.sparkSession
     database = Database(spark, settings.database).require()
     history = HistoryTable(spark, settings.history_path, settings.key)
-    base = history.log.latest()
+    base = history.latest()
 
     def pick(drops: DataFrame, feed: Feed, key: Sequence[str]) -> Picked:
         with failing_as(SourceError, f"Cannot read the {feed.name} drops"):

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.analytics import quality
+from ordermill.analytics import reconciliation
 from ordermill.operators import enrichment
 from ordermill.operators.validation import accepted
 from ordermill.plans import customer_orders, delivery_gate
@@ -90,9 +90,9 @@ def error_rate_gate(spark: SparkSession, data_dir: str, max_error_percentage: fl
 
 def run_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every input row of the job: invalid, duplicate, unmatched or matched."""
-    return quality.account_for_rows(*_inputs(spark, data_dir))
+    return reconciliation.account_for_rows(*_inputs(spark, data_dir))
 
 
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid orders that the job loses for want of a customer, and why."""
-    return quality.orphans(*_inputs(spark, data_dir))
+    return reconciliation.orphans(*_inputs(spark, data_dir))

@@ -8,7 +8,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.analytics.quality import control_totals
+from ordermill.analytics.deliveries import repeated_files
+from ordermill.analytics.reconciliation import control_totals
 from ordermill.operators import uploads
 from ordermill.plans.export import FORMATS, export
 from ordermill.plans.ingest import report_files
@@ -41,6 +42,11 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.infer_column_types(read_landing(spark, data_dir))
 
 
+def repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that repeat an earlier upload line for line, whose records would be picked up twice."""
+    return repeated_files(read_landing(spark, data_dir))
+
+
 def order_format_exchange(
     spark: SparkSession, data_dir: str, formats: Sequence[str] = FORMATS, mode: str = "overwrite"
 ) -> DataFrame:

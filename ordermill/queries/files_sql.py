@@ -99,3 +99,15 @@ SELECT unnest(['csv', 'json', 'orc', 'parquet']) AS file_format, * FROM (
         {total_or_zero(AMOUNT)} AS total_amount
     FROM order_drops GROUP BY loaded_at)
 """
+
+REPEATED_UPLOADS = """
+WITH contents AS (
+    SELECT file_id, string_agg(line_no || ':' || line_text, chr(10) ORDER BY line_no) AS content,
+        count(*) FILTER (line_no > 1 AND line_text <> '') AS record_count
+    FROM landing_lines GROUP BY file_id)
+SELECT file_id, feed, file_name,
+    first(file_id) OVER (PARTITION BY feed, content ORDER BY arrived_at, file_id) AS original_file_id,
+    record_count
+FROM landing_files JOIN contents USING (file_id) WHERE record_count > 0
+QUALIFY file_id <> original_file_id
+"""

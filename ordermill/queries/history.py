@@ -37,6 +37,7 @@ def _merge_drops(history: HistoryTable, data_dir: str, folder: str, run_time: da
         quarantine_path=f"{folder}/quarantine",
         database=fresh_database(history.spark, folder).name,
         run_time=run_time,
+        key=history.key,
     )
     order_summary.run(history.spark, settings)
     return history.read()
@@ -51,6 +52,15 @@ def order_summary_initial_load(
     return _merge_drops(history, data_dir, folder, run_time)
 
 
+def order_line_summary_load(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Create an order summary keyed by item as well, in which an order keeps all its lines."""
+    folder = fresh_folder(spark, "line-load")
+    history = HistoryTable(spark, f"{folder}/history", [*SUMMARY_KEY, "item_name"])
+    return _merge_drops(history, data_dir, folder, run_time)
+
+
 def order_summary_merge_job(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
@@ -155,3 +165,8 @@ def history_timeline_repair(
 def history_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """For auditors: each field that changed between an order's versions, with old and new value."""
     return history_audit.field_changes(read_table(spark, data_dir, "order_summary"), SUMMARY_KEY)
+
+
+def history_redundant_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions that change nothing: the trace of a load that was applied twice."""
+    return history_audit.redundant_versions(read_table(spark, data_dir, "order_summary"), SUMMARY_KEY)

@@ -160,3 +160,24 @@ HISTORY_CHANGE_FEED = "UNION ALL".join(
     """
     for name in f"{_CUSTOMER_DETAILS}, {_ORDER_DETAILS}".split(", ")
 )
+
+HISTORY_REDUNDANT_VERSIONS = f"""
+WITH compared AS (
+    SELECT cust_id, order_id, start_date, struct_pack({SUMMARY_COLUMNS}) IS NOT DISTINCT FROM
+        lag(struct_pack({SUMMARY_COLUMNS})) OVER (PARTITION BY cust_id, order_id ORDER BY start_date)
+        AS repeats
+    FROM order_summary)
+SELECT cust_id, order_id, start_date,
+    max(start_date) FILTER (NOT repeats) OVER (PARTITION BY cust_id, order_id ORDER BY start_date)
+        AS unchanged_since
+FROM compared QUALIFY repeats
+"""
+
+ORDER_LINE_SUMMARY_LOAD = f"""
+WITH {CURRENT_CUSTOMERS}, {CLEAN_ORDERS},
+current_lines AS (
+    SELECT * FROM clean_orders
+    QUALIFY row_number() OVER (
+        PARTITION BY cust_id, order_id, item_name ORDER BY loaded_at DESC, {ORDER_COLUMNS}) = 1)
+SELECT {SUMMARY_COLUMNS}, {_OPENED_NOW} FROM current_lines JOIN current_customers USING (cust_id)
+"""

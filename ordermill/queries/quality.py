@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.analytics import quality
+from ordermill.analytics import deliveries, quality, reconciliation
 from ordermill.functions.text import NULL_MARKERS
 from ordermill.operators.validation import order_line_rules, violations
 from ordermill.queries.common import RUN_DATE
@@ -55,9 +55,35 @@ def conflicting_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_stale_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers for whom the active order history shows other details than the snapshot."""
     snapshot = read_table(spark, data_dir, "customer_snapshot")
-    return quality.stale_customers(read_table(spark, data_dir, "order_summary"), snapshot)
+    return reconciliation.stale_customers(read_table(spark, data_dir, "order_summary"), snapshot)
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices that pass validation but are over five times above or below their item's median."""
     return quality.mistyped_prices(read_table(spark, data_dir, "order_drops"))
+
+
+def drop_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's rows per day against its usual volume, to catch missing, cut and doubled drops."""
+    customers, orders = (
+        deliveries.daily_volumes(read_table(spark, data_dir, f"{feed.name}_drops"), feed)
+        for feed in (CUSTOMER, ORDER)
+    )
+    return deliveries.judge_volumes(customers.union(orders))
+
+
+def order_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each month's orders were first delivered, which tells when its spend has settled."""
+    return deliveries.arrival_delays(read_table(spark, data_dir, "order_drops"))
+
+
+def summary_unmatched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that never reach the order summary because their customer is missing, and why."""
+    customers = read_table(spark, data_dir, "customer_drops")
+    return reconciliation.unmatched_orders(read_table(spark, data_dir, "order_drops"), customers)
+
+
+def order_amount_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile the money in the order drops, step by step, with what the spend table reports."""
+    customers = read_table(spark, data_dir, "customer_drops")
+    return reconciliation.amount_bridge(read_table(spark, data_dir, "order_drops"), customers)

@@ -1,6 +1,19 @@
 """The results of `quality`, stated in DuckDB's SQL."""
 
-from ordermill.queries.common_sql import AMOUNT, CLEAN_ORDERS, ORDER_COLUMNS, ORDER_DAY, total
+from ordermill.queries.common_sql import (
+    AMOUNT,
+    CLEAN_CUSTOMERS,
+    CLEAN_ORDERS,
+    CURRENT_ORDERS,
+    INCOMING,
+    ORDER_COLUMNS,
+    ORDER_DAY,
+    month_of,
+    total,
+    total_or_zero,
+)
+
+_DROP_DAY = "CAST(timezone('UTC', loaded_at) AS DATE)"
 
 CLEANING_REMOVED_COUNTS = """
 WITH delivered AS (
@@ -85,3 +98,66 @@ SELECT {ORDER_COLUMNS}, median_price,
 FROM priced JOIN medians USING (item_name)
 WHERE price_per_unit > 5 * median_price OR 5 * price_per_unit < median_price
 """
+
+DROP_VOLUME_ALERTS = f"""
+WITH delivered AS (
+    SELECT 'customer' AS feed, {_DROP_DAY} AS delivered_on, count(*) AS n FROM customer_drops GROUP BY ALL
+    UNION ALL SELECT 'order', {_DROP_DAY}, count(*) FROM order_drops GROUP BY ALL),
+calendar AS (
+    SELECT feed, CAST(unnest(generate_series(min(delivered_on), max(delivered_on), INTERVAL 1 DAY))
+        AS DATE) AS delivered_on
+    FROM delivered GROUP BY feed),
+volumes AS (
+    SELECT feed, delivered_on, coalesce(n, 0) AS row_count,
+        CASE WHEN count(*) OVER earlier >= 7 THEN quantile_disc(coalesce(n, 0), 0.5) OVER earlier END
+            AS usual_rows
+    FROM calendar LEFT JOIN delivered USING (feed, delivered_on)
+    WINDOW earlier AS (PARTITION BY feed ORDER BY delivered_on ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT *, CASE WHEN row_count = 0 THEN 'missing' WHEN 2 * row_count < usual_rows THEN 'low'
+    WHEN row_count > 2 * usual_rows THEN 'high' ELSE 'ok' END AS status
+FROM volumes
+"""
+
+ORDER_ARRIVAL_DELAYS = f"""
+WITH {CLEAN_ORDERS},
+arrivals AS (
+    SELECT {ORDER_DAY} AS order_day, CAST({_DROP_DAY} - order_day AS INT) AS delay
+    FROM clean_orders WHERE order_day IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY cust_id, order_id ORDER BY loaded_at, order_day) = 1)
+SELECT {month_of("order_day")} AS order_month,
+    count(*) FILTER (delay <= 0) AS on_time,
+    count(*) FILTER (delay BETWEEN 1 AND 7) AS within_7_days,
+    count(*) FILTER (delay BETWEEN 8 AND 30) AS within_30_days,
+    count(*) FILTER (delay > 30) AS after_30_days,
+    max(delay) AS max_days_late
+FROM arrivals WHERE order_day >= (SELECT min({_DROP_DAY}) FROM order_drops) GROUP BY order_month
+"""
+
+SUMMARY_UNMATCHED_ORDERS = f"""
+WITH {CLEAN_CUSTOMERS}, {CURRENT_ORDERS},
+unmatched AS (
+    SELECT cust_id, order_id, CAST({AMOUNT} AS DECIMAL(21, 2)) AS amount,
+        (SELECT min(c.cust_id) FROM clean_customers c
+            WHERE lower(trim(c.cust_id, ' ')) = lower(trim(o.cust_id, ' '))) AS likely_cust_id
+    FROM current_orders o ANTI JOIN clean_customers USING (cust_id))
+SELECT cust_id, order_id, amount,
+    CASE WHEN likely_cust_id IS NOT NULL THEN 'misspelled_id'
+        WHEN cust_id IN (SELECT cust_id FROM customer_drops) THEN 'customer_unclean'
+        ELSE 'customer_unknown' END AS reason,
+    likely_cust_id
+FROM unmatched
+"""
+
+ORDER_AMOUNT_BRIDGE = f"""
+WITH {INCOMING},
+steps (step_no, step, row_count, total_amount) AS (
+    SELECT 1, 'delivered', count(*), {total_or_zero(AMOUNT)} FROM order_drops
+    UNION ALL SELECT 2, 'clean', count(*), {total_or_zero(AMOUNT)} FROM clean_orders
+    UNION ALL SELECT 3, 'distinct', count(*), {total_or_zero(AMOUNT)}
+        FROM (SELECT DISTINCT {ORDER_COLUMNS} FROM clean_orders)
+    UNION ALL SELECT 4, 'one_per_order', count(*), {total_or_zero(AMOUNT)} FROM current_orders
+    UNION ALL SELECT 5, 'with_customer', count(*), {total_or_zero(AMOUNT)} FROM incoming)
+SELECT s.*, b.row_count - s.row_count AS removed_rows,
+    CAST(b.total_amount - s.total_amount AS DECIMAL(31, 2)) AS removed_amount
+FROM steps s JOIN steps b ON b.step_no = greatest(s.step_no - 1, 1)
+"""

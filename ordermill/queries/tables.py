@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.analytics.quality import upsert_outcomes
+from ordermill.analytics.reconciliation import upsert_outcomes
 from ordermill.analytics.revenue import REGION_REVENUE_QUESTION
 from ordermill.functions.dates import instant
 from ordermill.functions.money import line_amount, total

@@ -79,7 +79,7 @@ class Database:
         """Publish a history's latest commit. A view can switch all its folders in one step."""
         self.require()
         name = self.full_name(table)
-        commit = history.log.latest()
+        commit = history.latest()
         if not commit.version:
             raise CatalogError(f"Data of table {name} not found at {history.log.path}")
         with failing_as(CatalogError, f"Cannot register table {name}"):

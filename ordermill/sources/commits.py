@@ -59,6 +59,10 @@ class CommitLog:
         self.path = path.rstrip("/")
         self._notes = f"{self.path}/_commits"
 
+    def exists(self) -> bool:
+        """Whether the folder is kept by commits, rather than being plain files."""
+        return folders.exists(self.spark, self._notes)
+
     def latest(self) -> Commit:
         """The newest commit. A missing table is version 0; a damaged one is an error."""
         notes = filter(_NOTE_NAME.fullmatch, folders.child_names(self.spark, self._notes))

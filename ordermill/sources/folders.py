@@ -118,7 +118,8 @@ class Scratch:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         path = f"{self.folder}/{unique_name()}"
-        rows.write.parquet(path)
+        # Dictionaries are slow to build, and make a large copy look small enough to broadcast.
+        rows.write.option("parquet.enable.dictionary", False).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def keep_and_count(self, rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermill.errors import HistoryError, SchemaMismatch
+from ordermill.errors import HistoryError, SchemaMismatch, SourceError
 from ordermill.sources import folders
 from ordermill.sources.commits import Commit, CommitLog, Marks, Parts, combined
 from ordermill.sources.files import read_rows
@@ -16,6 +16,7 @@ from ordermill.sources.files import read_rows
 # Versions as they were opened; closed versions; and closed versions whose opened copy is still
 # stored and has to be hidden from readers.
 _OPENED, _CLOSED, _JUST_CLOSED = "opened", "closed", "just_closed"
+_KEY_MARK = "history_key"
 
 
 class HistoryTable:
@@ -41,48 +42,70 @@ class HistoryTable:
         self.max_just_closed_bytes = max_just_closed_bytes
         self.max_appends = max_appends
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str, key_if_new: Sequence[str] = ()) -> HistoryTable:
+        """The history under the key that it was created with. Without `key_if_new` it must exist."""
+        stored_key = CommitLog(spark, path).latest().marks.get(_KEY_MARK)
+        if not (stored_key or key_if_new):
+            raise SourceError(f"History {path} not found")
+        return cls(spark, path, stored_key.split(",") if stored_key else key_if_new)
+
+    def latest(self) -> Commit:
+        """The newest commit. Under another key an update would close the wrong versions."""
+        commit, key = self.log.latest(), ",".join(self.key)
+        if (stored_key := commit.marks.get(_KEY_MARK, key)) != key:
+            raise HistoryError(f"History {self.log.path} has the key {stored_key}, not {key}")
+        return commit
+
     def adopt(self, parquet_path: str, schema: T.StructType) -> HistoryTable:
         """Start from an existing Parquet history, which is neither copied nor ever changed."""
-        base = self.log.latest()
+        base = self.latest()
         if base.version:
             raise HistoryError(f"History {self.log.path} already exists")
         stored = {column.simpleString() for column in read_rows(self.spark, parquet_path).schema}
         if missing := [c.simpleString() for c in schema if c.simpleString() not in stored]:
             raise SchemaMismatch(f"{parquet_path} lacks the history columns {', '.join(missing)}")
-        self.log.publish(base, schema, {_OPENED: [folders.qualified(self.spark, parquet_path)]})
+        self.publish(base, schema, {_OPENED: [folders.qualified(self.spark, parquet_path)]})
         return self
 
     def read(self, commit: Commit | None = None) -> DataFrame:
         """All versions, as of the latest commit or the given one."""
-        commit = commit or self.log.latest()
+        commit = commit or self.latest()
         return self._not_superseded(commit).union(self.log.scan(commit, _CLOSED, _JUST_CLOSED))
 
     def active(self, commit: Commit | None = None) -> DataFrame:
         """The active versions, without scanning the closed history."""
-        return self._not_superseded(commit or self.log.latest()).where("is_active")
+        return self._not_superseded(commit or self.latest()).where("is_active")
 
     def draft(self, versions: DataFrame) -> Parts:
         """Write a whole history without publishing it, so that it can be checked first."""
         return self.log.write(versions, F.when(F.col("is_active"), _OPENED).otherwise(_CLOSED))
 
+    def publish(
+        self, base: Commit, schema: T.StructType, drafted: Parts, marks: Marks | None = None
+    ) -> Commit:
+        """Replace the history by a `draft`."""
+        return self.log.publish(base, schema, drafted, {**(marks or {}), _KEY_MARK: ",".join(self.key)})
+
     def apply(self, base: Commit, changes: DataFrame, marks: Marks | None = None) -> Commit:
         """Store new and newly closed versions together or not at all."""
         return self.publish_changes(base, changes.schema, self.draft_changes(changes), marks)
 
     def draft_changes(self, changes: DataFrame) -> Parts:
+        """The first half of `apply`, for callers that decide on publishing from what was written."""
         return self.log.write(changes, F.when(F.col("is_active"), _OPENED).otherwise(_JUST_CLOSED))
 
     def publish_changes(
         self, base: Commit, schema: T.StructType, drafted: Parts, marks: Marks | None = None
     ) -> Commit:
-        commit = self.log.publish(base, schema, combined(base.parts, drafted), marks)
+        commit = self.publish(base, schema, combined(base.parts, drafted), marks)
         return self.compact(commit) if self._needs_compaction(commit) else commit
 
     def compact(self, base: Commit) -> Commit:
         """Rewrite the opened versions without those closed since. Readers see no difference."""
         closed = {_CLOSED: base.parts_of(_CLOSED, _JUST_CLOSED)}
         rewritten = self.draft(self._not_superseded(base))
-        return self.log.publish(base, base.schema, combined(closed, rewritten))
+        return self.publish(base, base.schema, combined(closed, rewritten))
 
     def as_sql(self, commit: Commit) -> str:
         """`read` as SQL text, for a catalog view."""

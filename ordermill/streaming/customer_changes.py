@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from ordermill.operators.cleaning import clean
 from ordermill.operators.versioning import follow_parent_changes
-from ordermill.schemas import CUSTOMER_DROP, SUMMARY_KEY
+from ordermill.schemas import CUSTOMER_DROP
 from ordermill.sources.catalog import Database
 from ordermill.sources.folders import temporary_scratch
 from ordermill.sources.history_table import HistoryTable
@@ -27,13 +27,13 @@ class Settings(StreamSettings):
 
 def run(spark: SparkSession, settings: Settings) -> None:
     """Give every active order of a changed customer a new version, one commit per batch."""
-    history = HistoryTable(spark, settings.history_path, SUMMARY_KEY)
+    history = HistoryTable.at(spark, settings.history_path)
 
     def on_batch(batch: Batch) -> None:
-        if not batch.is_in(base := history.log.latest()):
+        if not batch.is_in(base := history.latest()):
             with temporary_scratch(spark) as scratch:
                 drops = scratch.keep(clean(batch.rows))
-                changes = follow_parent_changes(history.active(base), drops, SUMMARY_KEY, ["cust_id"])
+                changes = follow_parent_changes(history.active(base), drops, history.key, ["cust_id"])
                 history.apply(base, changes, batch.marks)
         if settings.database:
             Database(spark, settings.database).register_history(settings.table, history)

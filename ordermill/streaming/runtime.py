@@ -6,12 +6,13 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from ordermill.errors import SettingsError, SourceError
+from ordermill.errors import SettingsError, SourceError, StreamError
 from ordermill.schemas import Feed
 from ordermill.session import overridden, tuned
 from ordermill.sources import folders
@@ -156,6 +157,8 @@ def wait_for(*queries: StreamingQuery) -> None:
     try:
         while not all([query.awaitTermination(1) for query in queries]):
             pass
+    except StreamingQueryException as cause:
+        raise StreamError(str(cause)) from cause
     finally:
         for query in queries:
             query.stop()

@@ -89,6 +89,13 @@ def write_data_dir(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> st
     return str(folder)
 
 
+def write_variant(folder: Path, data_dir: str, table: str, sql: str) -> str:
+    """A data folder whose one table is the result of SQL over another folder."""
+    write_data_dir(folder, {})
+    pyarrow.parquet.write_table(run_sql(sql, data_dir), table_path(folder, table))
+    return str(folder)
+
+
 def _tuples(table: pyarrow.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
@@ -110,6 +117,10 @@ def run_sql(sql: str, data_dir: str) -> pyarrow.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    return in_order(_tuples(run_sql(sql, data_dir)))
+
+
 def _comparable(table: pyarrow.Table) -> Counter:
     def cell(value):
         if isinstance(value, float):

@@ -115,7 +115,8 @@ def test_the_quarantine_writes_no_file_for_nothing_and_no_copy_on_retry(spark, t
 
 def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own(spark, tmp_path):
     neighbour = Path(write_lines(tmp_path / "neighbour.txt", "not ours"))
-    with overridden(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+    settable = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    with overridden(spark, settable), overridden(spark, {"spark.checkpoint.dir": str(tmp_path)}):
         with folders.temporary_scratch(spark) as scratch:
             assert scratch.keep_and_count(spark.range(3))[1] == 3
             assert len(list(tmp_path.iterdir())) == 2

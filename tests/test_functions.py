@@ -15,8 +15,6 @@ from ordermill.schemas import PRICE
 from ordermill.session import overridden
 from tests.support import frame, rows_of
 
-TEXT = F.col("text")
-
 
 def assert_maps(spark, expression, expected: dict) -> None:
     texts = frame(spark, [(text,) for text in expected], "text string")
@@ -30,7 +28,8 @@ def test_only_spaces_are_blank(spark):
 
 def test_only_exact_markers_mean_no_value(spark):
     missing, present = [None, "", "Null", "null", "NULL"], ["nULL", " Null", "N/A", " "]
-    assert_maps(spark, has_value(TEXT), dict.fromkeys(missing, False) | dict.fromkeys(present, True))
+    expected = dict.fromkeys(missing, False) | dict.fromkeys(present, True)
+    assert_maps(spark, has_value(F.col("text")), expected)
 
 
 def test_full_name_is_stripped_and_title_cased(spark):
@@ -51,7 +50,7 @@ def test_full_name_is_stripped_and_title_cased(spark):
 def test_a_real_date_is_written_exactly(spark):
     wrong = ["2023-02-29", "2024-3-5", " 2024-03-05", "2024-03-05\n", "2024-03-05 10:00", "2024", None]
     right = {"2024-02-29": date(2024, 2, 29), "0001-01-01": date.min, "9999-12-31": date.max}
-    assert_maps(spark, real_date(TEXT), dict.fromkeys(wrong) | right)
+    assert_maps(spark, real_date(F.col("text")), dict.fromkeys(wrong) | right)
 
 
 def test_calendar_arithmetic_ignores_the_session_time_zone(spark):
@@ -70,24 +69,31 @@ def test_fields_of_a_line(spark):
         r'"say \"hi\", bye","end\\",c\d': ['say "hi", bye', "end\\", "c\\d"],
         '"' + "x," * 50_000 + '",y': ["x," * 50_000, "y"],
     }
-    assert_maps(spark, F.transform(raw_fields(TEXT), unquoted), expected)
+    assert_maps(spark, F.transform(raw_fields(F.col("text")), unquoted), expected)
 
 
 def test_a_quantity_is_plain_digits_that_fit(spark):
     unreadable = dict.fromkeys(["2147483648", " 4", "4 ", "4.0", "1e3", "٣", "ten", "+"])
     readable = {"+3": 3, "007": 7, "-2147483648": -(2**31)}
-    assert_maps(spark, typed(TEXT, T.IntegerType()), unreadable | readable)
+    assert_maps(spark, typed(F.col("text"), T.IntegerType()), unreadable | readable)
 
 
 def test_a_price_is_rounded_half_away_from_zero(spark):
     unreadable = dict.fromkeys(["99999999.995", "1.", ".5", "1e2", "1,5", "9" * 60])
     readable = {"1.005": "1.01", "-1.005": "-1.01", "1.00" + "4" * 60: "1.00", "0" * 60 + "2": "2.00"}
-    assert_maps(spark, typed(TEXT, PRICE), unreadable | {k: Decimal(v) for k, v in readable.items()})
+    prices = {text: Decimal(price) for text, price in readable.items()}
+    assert_maps(spark, typed(F.col("text"), PRICE), unreadable | prices)
 
 
 @pytest.mark.parametrize(
     ("part", "whole", "limit", "exceeds"),
-    [(1, 10, 10, False), (101, 1000, 10, True), (7, 100, 7, False), (3, 1000, 0.3, False), (0, 0, 0, False)],
+    [
+        (1, 10, 10, False),
+        (101, 1000, 10, True),
+        (7, 100, 7, False),
+        (3, 1000, 0.3, False),
+        (0, 0, 0, False),
+    ],
 )
 def test_a_share_exactly_on_the_limit_passes(part, whole, limit, exceeds):
     assert exceeds_percentage(part, whole, limit) is exceeds

@@ -114,6 +114,8 @@ def test_a_second_line_of_an_order_is_quarantined(spark, tmp_path, merge, histor
 def test_a_wider_key_keeps_every_line_of_an_order(merge):
     report = merge(0, [ANA], [order("O1", "C1", item="Whisk"), KETTLE], key=[*SUMMARY_KEY, "item_name"])
     assert report == order_summary.Report(new=2)
+    with pytest.raises(HistoryError, match="has the key cust_id,order_id,item_name"):
+        merge(1, [ANA], [KETTLE])
 
 
 def test_an_interrupted_merge_is_invisible_and_its_retry_applies_once(merge, history, monkeypatch):
