@@ -14,9 +14,10 @@ from ordermill.operators.timeline import Timeline
 from ordermill.operators.versioning import business_columns
 
 
-def _with_rules(history: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Mapping[str, Column]]:
+def with_rules(history: DataFrame, timeline: Timeline) -> tuple[DataFrame, Mapping[str, Column]]:
+    """The versions beside their neighbours, and for each rule the condition that breaks it."""
     active, end, next_start = F.col("is_active"), F.col("end_date"), F.col("next_start")
-    versions = Timeline.of(history, key, "start_date").look(
+    versions = timeline.look(
         history,
         back={"active_before": F.when(active, True)},
         ahead={"active_after": F.when(active, True), "next_start": F.col("start_date")},
@@ -36,7 +37,7 @@ def _with_rules(history: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Mapp
 
 def breaches(history: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per version and rule that it breaks; none for a sound history."""
-    versions, rules = _with_rules(history, key)
+    versions, rules = with_rules(history, Timeline.of(history, key, "start_date"))
     broken = F.array(*[F.when(condition, name) for name, condition in rules.items()])
     return (
         versions.where(any_of(rules.values()))

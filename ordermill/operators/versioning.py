@@ -163,7 +163,8 @@ def follow_parent_changes(
     latest_start = active.agg(F.max("start_date")).scalar()
     steps = steps.where(F.col("is_change") | (F.col("previous_at") <= latest_start))
 
-    affected = splittable_join(active, parent_drops.select(*parent_key), parent_key, "left_semi")
+    delivered_parents = parent_drops.select(*parent_key).distinct()
+    affected = splittable_join(active, delivered_parents, parent_key, "left_semi")
     pairs = splittable_join(latest_per_key(affected, key, "start_date"), steps, parent_key)
 
     # The first drop after a version's start is compared with that version even if it is a resend.
@@ -179,7 +180,11 @@ def follow_parent_changes(
 
 
 def join_histories(children: DataFrame, parents: DataFrame, on: Sequence[str]) -> DataFrame:
-    """One version for each stretch of time that a child version and a parent version share."""
+    """One version for each stretch of time that a child version and a parent version share.
+
+    The overlap is tested within the join, so only rows of the result are formed. A parent has at most
+    one version per drop, and its children are spread over tasks however many they are.
+    """
     parents = parents.select(
         *business_columns(parents),
         F.col("start_date").alias("parent_start"),

@@ -14,7 +14,7 @@ from ordermill.errors import HistoryError, SourceError
 from ordermill.functions.dates import in_utc, instant
 from ordermill.operators.cleaning import clean
 from ordermill.operators.enrichment import summary_rows
-from ordermill.operators.history_audit import breach_counts
+from ordermill.operators.history_audit import with_rules
 from ordermill.operators.picking import Picked, pick_latest
 from ordermill.operators.versioning import merge_outcomes, open_versions
 from ordermill.schemas import CUSTOMER, ORDER, SUMMARY_KEY, Feed
@@ -64,29 +64,38 @@ class Report:
 
 @dataclass(frozen=True)
 class Census:
-    """How many versions a history has, and a checksum of those that a run does not open."""
+    """How many versions a history has, a checksum of those a run does not open, and broken rules."""
 
     run_time: datetime
     versions: int = 0
     checksum: int | None = None
+    breaches: Mapping[str, int] = field(default_factory=dict, compare=False)
 
     @classmethod
-    def take(cls, history: HistoryTable, commit: Commit, run_time: datetime) -> Census:
+    def take(
+        cls, history: HistoryTable, commit: Commit, run_time: datetime, check_rules: bool = False
+    ) -> Census:
+        """Read the keys and periods of all versions, once."""
         if not commit.version:
             return cls(run_time)
         earlier = F.col("start_date") != instant(run_time)
-        checksum = F.bit_xor(F.when(earlier, F.xxhash64(*history.key, "start_date")))
+        figures = [F.count("*"), F.bit_xor(F.when(earlier, F.xxhash64(*history.key, "start_date")))]
         with failing_as(SourceError, f"Table {history.log.path} is unreadable"):
-            return cls(run_time, *history.read(commit).agg(F.count("*"), checksum).first())
+            versions, rules = history.read(commit), {}
+            if check_rules:
+                versions, rules = with_rules(versions, history.timeline(commit))
+            size, checksum, *broken = versions.agg(*figures, *map(F.count_if, rules.values())).first()
+        return cls(run_time, size, checksum, {rule: count for rule, count in zip(rules, broken) if count})
 
-    def verify_kept(self, history: HistoryTable, added: int) -> None:
+    def verify_kept(self, history: HistoryTable, added: int, check_rules: bool = False) -> Census:
         """Read the table back: it must hold all versions counted here, and `added` more."""
-        found = Census.take(history, history.latest(), self.run_time)
+        found = Census.take(history, history.latest(), self.run_time, check_rules)
         if found != (expected := replace(self, versions=self.versions + added)):
             raise HistoryError(
                 f"Versions of {history.log.path} were lost or doubled: "
                 f"expected {expected.versions}, found {found.versions}"
             )
+        return found
 
 
 def run(spark: SparkSession, settings: Settings) -> Report:
@@ -130,15 +139,11 @@ def load(customer_drops: DataFrame, order_drops: DataFrame, settings: MergeSetti
         )
 
     # A first load has one open version per key and cannot break a rule.
-    breaches, _ = side_by_side(
-        spark,
-        lambda: breach_counts(history.read(), history.key) if base.version else {},
-        lambda: before.verify_kept(history, added=report.new + report.changed),
-    )
+    after = before.verify_kept(history, report.new + report.changed, check_rules=base.version > 0)
     database.register_history(settings.table, history)
-    if breaches:
-        logger.warning("%s breaks history rules: %s", history.log.path, breaches)
-    report = replace(report, quarantined=sum(quarantined), breaches=breaches)
+    if after.breaches:
+        logger.warning("%s breaks history rules: %s", history.log.path, after.breaches)
+    report = replace(report, quarantined=sum(quarantined), breaches=after.breaches)
     logger.info("Merged into %s: %s", history.log.path, report)
     return report
 

@@ -64,13 +64,16 @@ class Database:
             known = self.spark.catalog.tableExists(name)
             if known and self.spark.catalog.getTable(name).tableType != "EXTERNAL":
                 raise CatalogError(f"The name {name} is taken by a view or a managed table")
-            if known and self._listed_schema(name) == stored.simpleString():
+            partitioned = any("=" in child for child in folders.child_names(self.spark, location))
+            # Listed partitions keep their own locations, so a table that has them cannot be repointed.
+            moves_partitions = known and partitioned and self._listed_location(name) != location
+            if known and not moves_partitions and self._listed_schema(name) == stored.simpleString():
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_text(location)}")
             else:
                 if known:
                     self.spark.sql(f"DROP TABLE {name}")
                 self.spark.catalog.createTable(name, path=location, source="parquet")
-            if any("=" in child for child in folders.child_names(self.spark, location)):
+            if partitioned:
                 self.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
             self.spark.catalog.refreshTable(name)
             self._verify(name, stored)
@@ -114,6 +117,10 @@ class Database:
     def _listed_schema(self, name: str) -> str:
         return self.spark.table(name).schema.simpleString()
 
+    def _listed_location(self, name: str) -> str:
+        details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+        return folders.qualified(self.spark, details["Location"])
+
     def _verify(self, name: str, stored: T.StructType) -> None:
         listed = self._listed_schema(name)
         if listed != stored.simpleString():

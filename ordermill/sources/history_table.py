@@ -1,4 +1,4 @@
-"""A stored type-2 history whose updates cost what changed, not what is stored."""
+"""A stored type-2 history, updated atomically and without rewriting its closed versions."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermill.errors import HistoryError, SchemaMismatch, SourceError
+from ordermill.operators.timeline import Timeline
 from ordermill.sources import folders
 from ordermill.sources.commits import Commit, CommitLog, Marks, Parts, combined
 from ordermill.sources.files import read_rows
@@ -77,6 +78,10 @@ class HistoryTable:
         """The active versions, without scanning the closed history."""
         return self._not_superseded(commit or self.latest()).where("is_active")
 
+    def timeline(self, commit: Commit) -> Timeline:
+        """Measured on the stored start dates alone, which superseded copies only repeat."""
+        return Timeline.of(self.log.scan(commit, *commit.parts), self.key, "start_date")
+
     def draft(self, versions: DataFrame) -> Parts:
         """Write a whole history without publishing it, so that it can be checked first."""
         return self.log.write(versions, F.when(F.col("is_active"), _OPENED).otherwise(_CLOSED))

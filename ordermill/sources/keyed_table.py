@@ -33,7 +33,7 @@ class KeyedTable(ABC):
         commit = commit or self.log.latest()
         rows = self.log.scan(commit, _ROWS)
         if keys is not None:
-            wanted = keys.select(F.struct(*self.key).alias("wanted_key"))
+            wanted = keys.select(F.struct(*self.key).alias("wanted_key")).distinct()
             rows = rows.join(wanted, F.struct(*self.key) == F.col("wanted_key"), "left_semi")
         return self._finish(self._combine(rows) if len(commit.parts_of(_ROWS)) > 1 else rows)
 

@@ -154,6 +154,12 @@ def test_a_merge_fails_if_the_customer_ids_differ_in_type(spark, tmp_path, merge
     assert not history.log.latest().version
 
 
+def test_a_repair_names_a_missing_history(spark, history):
+    settings = history_upkeep.RepairSettings(history_path=history.log.path, run_time=night(0))
+    with pytest.raises(SourceError, match="not found"):
+        history_upkeep.repair(spark, settings)
+
+
 def test_a_lost_version_is_noticed(spark, history):
     history.apply(history.log.latest(), frame(spark, [version(ANA, KETTLE, 0)], ORDER_SUMMARY))
     before = order_summary.Census.take(history, base := history.log.latest(), night(1))

@@ -149,6 +149,14 @@ def test_registering_follows_new_data_new_columns_and_new_partitions(spark, tmp_
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_registering_follows_a_partitioned_table_to_another_folder(spark, tmp_path, database):
+    for size in (1, 2):
+        path = str(tmp_path / f"copy{size}")
+        spark.range(size).selectExpr("id", "1 AS day").write.parquet(path, partitionBy="day")
+        database.register("numbers", path)
+        assert database.table("numbers").count() == size
+
+
 def test_registering_names_what_is_missing(spark, tmp_path, database):
     with pytest.raises(CatalogError, match="Database absent not found"):
         Database(spark, "absent").register("numbers", str(tmp_path))
