@@ -14,7 +14,7 @@ from ordermill.functions.text import NULL_MARKERS
 from ordermill.operators.cleaning import clean, count_columns, tally
 from ordermill.operators.joins import splittable_join
 from ordermill.operators.quantiles import exact_quantiles
-from ordermill.schemas import ORDER, ORDER_DETAILS, SUMMARY_KEY, TEXT, TOTAL, Feed
+from ordermill.schemas import ORDER, SUMMARY_KEY, TEXT, TOTAL, Feed
 
 logger = logging.getLogger(__name__)
 
@@ -66,19 +66,21 @@ def profile_columns(rows: DataFrame, feed: Feed) -> DataFrame:
 def conflicting_keys(order_drops: DataFrame) -> DataFrame:
     """Keys that one drop delivers with differing rows, and the money lost by keeping only one."""
     key = ["loaded_at", *SUMMARY_KEY]
-    rows = clean(order_drops).withColumn("key_hash", F.xxhash64(*key))
-    # Most keys come once. Their hashes are enough to leave them out of the costly comparison.
-    repeated = rows.groupBy("key_hash").count().where("count > 1")
-    smallest = F.min(F.struct(*ORDER_DETAILS, line_amount().alias("amount")))["amount"]
+    # These aggregates sort by their keys, which is far faster with a hash in front.
+    variants = clean(order_drops).distinct().withColumn("key_hash", F.xxhash64(*key))
+    per_item = variants.groupBy("key_hash", *key, "item_name").agg(
+        F.count("*").alias("variants"),
+        F.sum(line_amount()).alias("amount"),
+        F.min_by(line_amount(), F.struct("price_per_unit", "qty")).alias("first_amount"),
+    )
+    kept = F.min_by("first_amount", "item_name")
     return (
-        splittable_join(rows, repeated, ["key_hash"], "left_semi")
-        .distinct()
-        .groupBy("key_hash", *key)
+        per_item.groupBy("key_hash", *key)
         .agg(
-            F.count("*").alias("variants"),
-            F.count_distinct("item_name").alias("item_count"),
-            smallest.cast(TOTAL).alias("kept_amount"),
-            (F.sum(line_amount()) - smallest).cast(TOTAL).alias("lost_amount"),
+            F.sum("variants").alias("variants"),
+            F.count("*").alias("item_count"),
+            kept.cast(TOTAL).alias("kept_amount"),
+            (F.sum("amount") - kept).cast(TOTAL).alias("lost_amount"),
         )
         .where("variants > 1")
         .drop("key_hash")

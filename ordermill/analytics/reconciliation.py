@@ -130,7 +130,8 @@ def unmatched_orders(order_drops: DataFrame, customer_drops: DataFrame) -> DataF
 
     Where the id is a known one in another case or with padding, that one is `likely_cust_id`.
     """
-    delivered = customer_drops.groupBy("cust_id").agg(F.bool_or(is_clean(customer_drops)).alias("usable"))
+    usable = F.bool_or(is_clean(customer_drops)).alias("usable")
+    delivered = customer_drops.groupBy("cust_id").agg(usable)
     spellings = (
         delivered.where("usable")
         .groupBy(normalized("cust_id").alias("plain_id"))

@@ -6,7 +6,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, fields, is_dataclass
+from dataclasses import MISSING, Field, asdict, fields, is_dataclass
 from datetime import UTC, datetime
 from typing import Any, get_type_hints
 
@@ -24,6 +24,7 @@ from ordermill.plans import (
     order_summary,
     orders_by_day,
     registration,
+    upsert,
 )
 from ordermill.queries import runner
 from ordermill.session import build_session
@@ -46,6 +47,7 @@ JOBS: dict[str, Callable] = {
     "customer-orders": customer_orders.run,
     "delivery-gate": delivery_gate.run,
     "clean-and-upsert": clean_and_upsert.run,
+    "upsert": upsert.run,
     "check-uploads": ingest.check_uploads,
     "ingest-uploads": ingest.ingest_uploads,
     "ingest-deliveries": ingest.ingest_deliveries,
@@ -58,6 +60,7 @@ JOBS: dict[str, Callable] = {
     "adopt-history": history_upkeep.adopt,
     "backfill-history": history_upkeep.backfill,
     "repair-history": history_upkeep.repair,
+    "compact-history": history_upkeep.compact,
     "orders-by-day": orders_by_day.run,
     "register-tables": registration.run,
     "export": export.run,
@@ -140,9 +143,15 @@ def _parser() -> argparse.ArgumentParser:
         summary = job.__doc__.partition("\n")[0]
         command = commands.add_parser(name, parents=[common], help=summary, description=job.__doc__)
         for field in fields(_settings_class(job)):
-            if field.name in ("run_time", "run_date"):
-                note = "default: now, in UTC"
-            else:
-                note = "required, here or in the file" if is_required(field) else "optional"
-            command.add_argument(f"--{field.name.replace('_', '-')}", metavar="VALUE", help=note)
+            command.add_argument(f"--{field.name.replace('_', '-')}", metavar="VALUE", help=_note(field))
     return parser
+
+
+def _note(field: Field) -> str:
+    if field.name in ("run_time", "run_date"):
+        return "default: now, in UTC"
+    if is_required(field):
+        return "required, here or in the file"
+    if field.default in (None, MISSING):
+        return "optional"
+    return f"default: {','.join(field.default) if isinstance(field.default, tuple) else field.default}"

@@ -9,16 +9,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermill.functions.dates import newest_first
-from ordermill.operators.joins import splittable_join
 from ordermill.sources.folders import Scratch
 
 DUPLICATE_KEY = "duplicate_key"
 
+# A key is hot with more rows than this and more than one part in _MAX_HOT_KEYS of all rows.
+MIN_HOT_ROWS = 1_000
+_MAX_HOT_KEYS = 10_000
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], priority: Sequence[Column] = ()) -> DataFrame:
     """Per key, the smallest row by `priority` and then in column order, text by code point."""
@@ -49,10 +52,26 @@ class Picked:
 
 def pick_latest(drops: DataFrame, key: Sequence[str], scratch: Scratch) -> Picked:
     """Like `latest_per_key`, but also find the rows that lost only because one had to be chosen."""
-    counted = scratch.keep(_first_and_count(drops, key, [newest_first("loaded_at")]))
+    sizes, candidates = Observation(), F.col("_candidates")
+    counted = scratch.keep(
+        _first_and_count(drops, key, [newest_first("loaded_at")]).observe(
+            sizes, F.sum(candidates).alias("all_rows"), F.max(candidates).alias("largest_key")
+        )
+    )
     tie, whole_row = list(dict.fromkeys([*key, "loaded_at"])), F.struct(*drops.columns)
-    contested = counted.where("_candidates > 1").select(*tie, whole_row.alias("_winner"))
-    losers = splittable_join(drops, contested, tie).where(whole_row != F.col("_winner"))
+
+    def winners_of_more_than(rows: int) -> DataFrame:
+        return counted.where(candidates > rows).select(*tie, whole_row.alias("_winner"))
+
+    hot_rows = max(MIN_HOT_ROWS, (sizes.get.get("all_rows") or 0) // _MAX_HOT_KEYS)
+    if (sizes.get.get("largest_key") or 0) <= hot_rows:
+        contenders = drops.join(winners_of_more_than(1), tie)
+    else:
+        # Copies compress too well for Spark to see them as skew, so hot keys stay out of the shuffle.
+        hot = F.broadcast(winners_of_more_than(hot_rows))
+        ordinary = drops.join(hot, list(key), "left_anti").join(winners_of_more_than(1), tie)
+        contenders = ordinary.unionByName(drops.join(hot, tie))
+    losers = contenders.where(whole_row != F.col("_winner"))
     return Picked(
         counted.drop("_candidates"), losers.select(*drops.columns, F.lit(DUPLICATE_KEY).alias("reason"))
     )

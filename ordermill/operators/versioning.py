@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import instant
@@ -51,33 +51,24 @@ def merge_outcomes(
     active versions; each is judged on its own. Keys that were not delivered don't appear.
     """
     tracked = business_columns(incoming, without=key)
-    stored = active.select(*key, F.struct(*tracked, "start_date").alias("stored"))
-    known = F.isnotnull("stored")
-    superseded = known & differs("incoming", "stored", tracked)
-    opening = F.struct(*tracked, instant(as_of).alias("start_date"))
-    versions = F.when(superseded, F.array(opening, "stored")).otherwise(F.array(opening))
-
-    candidates = (
-        incoming.alias("incoming")
-        .join(stored, list(key), "left")
-        .select(
-            *key,
-            F.when(known, ~superseded).alias("matches"),
-            F.posexplode(versions).alias("is_closing", "version"),
-        )
-        .select(*key, "version.*", F.col("is_closing").cast("boolean"), "matches")
-    )
-    judged = candidates.groupBy(*key, *tracked, "start_date", "is_closing").agg(
-        F.bool_or("matches").alias("matches")
-    )
-    outcome = (
-        F.when(F.col("is_closing"), "closed")
-        .when(F.isnull("matches"), "new")
-        .when(F.col("matches"), "unchanged")
-        .otherwise("changed")
+    # The window reuses the join's shuffle and sort, and that sort is far faster with a hash in front.
+    key_hash, on = F.xxhash64(*key).alias("key_hash"), ["key_hash", *key]
+    stored = active.select(key_hash, *key, F.struct(*tracked, "start_date").alias("stored"))
+    pairs = incoming.select(key_hash, "*").alias("incoming").join(stored, on, "left")
+
+    known, start, of_key = F.isnotnull("stored"), F.col("stored.start_date"), Window.partitionBy(*on)
+    verdict = F.when(F.every("superseded").over(of_key), "changed").otherwise("unchanged")
+    of_incoming = F.when(~known, "new").when(start == F.max(start).over(of_key), verdict)
+    outcomes = (
+        pairs.withColumn("superseded", known & differs("incoming", "stored", tracked))
+        .withColumn("outcome", of_incoming)
+        .withColumn("outcome", F.explode(F.array("outcome", F.when(F.col("superseded"), "closed"))))
+        .where("outcome IS NOT NULL")
     )
-    period = period_columns(F.col("start_date"), F.when(F.col("is_closing"), instant(as_of)))
-    return judged.select(*incoming.columns, *period, outcome.alias("outcome"))
+    closes, now = F.col("outcome") == "closed", instant(as_of)
+    values = {name: F.when(closes, F.col("stored")[name]).otherwise(F.col(name)) for name in tracked}
+    period = period_columns(F.when(closes, start).otherwise(now), F.when(closes, now))
+    return outcomes.withColumns(values).select(*incoming.columns, *period, "outcome")
 
 
 def preview_merge(

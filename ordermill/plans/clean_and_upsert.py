@@ -16,6 +16,7 @@ from ordermill.operators.spend import order_totals
 from ordermill.operators.versioning import open_versions
 from ordermill.schemas import CUSTOMER, ORDER, Feed
 from ordermill.session import side_by_side
+from ordermill.sources.catalog import publish
 from ordermill.sources.files import Input, failing_as, write_rows
 from ordermill.sources.folders import require_separate, temporary_scratch
 from ordermill.sources.keyed_table import UpsertTable
@@ -25,6 +26,11 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True, kw_only=True)
 class Settings:
+    """The job joins nothing, so it also takes order files without a CustId column.
+
+    With a `database`, the keyed tables are registered as current_customer and current_order.
+    """
+
     job_name: str
     customers: Input
     orders: Input
@@ -33,6 +39,8 @@ class Settings:
     order_totals_path: str
     run_time: datetime
     markers: Sequence[str] = NULL_MARKERS
+    orders_have_cust_id: bool = True
+    database: str | None = None
 
 
 @dataclass(frozen=True)
@@ -54,6 +62,7 @@ def run(spark: SparkSession, settings: Settings) -> Report:
     """
     outputs = [settings.customer_table_path, settings.order_table_path, settings.order_totals_path]
     require_separate(spark, settings.customers.path, settings.orders.path, *outputs)
+    order_feed = ORDER if settings.orders_have_cust_id else ORDER.without("cust_id")
 
     def cleaned(source: Input, feed: Feed) -> tuple[DataFrame, CleaningCounts]:
         counts = Observation()
@@ -63,13 +72,15 @@ def run(spark: SparkSession, settings: Settings) -> Report:
         return rows, CleaningCounts(**counts.get)
 
     def upsert(rows: DataFrame, path: str, feed: Feed) -> None:
-        keyed_table(spark, path, feed).update(open_versions(rows, settings.run_time))
+        table = keyed_table(spark, path, feed)
+        table.update(open_versions(rows, settings.run_time))
+        publish(spark, settings.database, f"current_{feed.name}", table)
 
     with temporary_scratch(spark) as scratch:
         (customers, customer_counts), (orders, order_counts) = side_by_side(
             spark,
             lambda: cleaned(settings.customers, CUSTOMER),
-            lambda: cleaned(settings.orders, ORDER),
+            lambda: cleaned(settings.orders, order_feed),
         )
         aggregate_rows, *_ = side_by_side(
             spark,

@@ -17,7 +17,7 @@ from ordermill.operators.picking import latest_per_key
 from ordermill.plans import order_summary
 from ordermill.schemas import CUSTOMER, ORDER, SUMMARY_KEY
 from ordermill.session import side_by_side
-from ordermill.sources.catalog import Database
+from ordermill.sources.catalog import publish
 from ordermill.sources.files import Input, failing_as
 from ordermill.sources.folders import temporary_scratch
 from ordermill.sources.history_table import HistoryTable
@@ -90,8 +90,7 @@ def run(spark: SparkSession, settings: Settings) -> Report:
         )
         opened = merged.new + merged.changed
         before.verify_kept(history, added=opened)
-        if settings.database:
-            Database(spark, settings.database).register_history(settings.table, history)
+        publish(spark, settings.database, settings.table, history)
         refresh_snapshot(snapshot, changed, run_time)
 
     report = Report(changed_count, opened + merged.unchanged, opened, merged.closed)

@@ -58,6 +58,7 @@ class RefreshSettings:
     target_path: str
     run_time: datetime
     source_table: str = order_summary.TABLE
+    table: str = "running_spend"
 
 
 @dataclass(frozen=True)
@@ -122,14 +123,14 @@ def run(spark: SparkSession, settings: Settings) -> Report:
 
 def running_spend(spark: SparkSession, path: str) -> TotalsTable:
     """Spend kept up to date by movements. It counts versions, to tell a total of 0 from none."""
-    amounts = [total("total_amount").alias("total_amount")]
-    return TotalsTable(spark, path, SPEND_KEY, "version_count", amounts, max_parts=8)
+    return TotalsTable(spark, path, SPEND_KEY, "version_count", {"total_amount": "sum"}, max_parts=8)
 
 
 def run_refresh(spark: SparkSession, settings: RefreshSettings) -> None:
-    """Bring the running spend table up to the run time."""
-    history = _source(Database(spark, settings.database), settings.source_table)
-    refresh(running_spend(spark, settings.target_path), history, settings.run_time)
+    """Bring the running spend table up to the run time, and register it."""
+    database, spend = Database(spark, settings.database), running_spend(spark, settings.target_path)
+    refresh(spend, _source(database, settings.source_table), settings.run_time)
+    database.register_view(settings.table, spend)
 
 
 def refresh(spend: TotalsTable, history: DataFrame, as_of: datetime) -> DataFrame:

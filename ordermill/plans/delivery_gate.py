@@ -13,6 +13,7 @@ from ordermill.operators.validation import is_valid
 from ordermill.schemas import CUSTOMER_MASTER, ORDER_ENTRIES, Feed
 from ordermill.session import side_by_side
 from ordermill.sources.files import read_rows, write_rows
+from ordermill.sources.folders import require_separate
 
 logger = logging.getLogger(__name__)
 
@@ -56,8 +57,9 @@ def judge(rows: DataFrame, feed: Feed, max_error_percentage: float) -> DataFrame
 
 def run(spark: SparkSession, settings: Settings) -> Report:
     """Store every verdict, and write the valid rows of the deliveries that passed."""
-    limit = settings.max_error_percentage
-    customers, orders = read_rows(spark, settings.customers_path), read_rows(spark, settings.orders_path)
+    sources, limit = (settings.customers_path, settings.orders_path), settings.max_error_percentage
+    require_separate(spark, *sources, settings.target_path, settings.verdicts_path)
+    customers, orders = (read_rows(spark, path) for path in sources)
     verdicts = judge(customers, CUSTOMER_MASTER, limit).union(judge(orders, ORDER_ENTRIES, limit))
     write_rows(verdicts, settings.verdicts_path)
     verdicts = read_rows(spark, settings.verdicts_path, schema=verdicts.schema)

@@ -1,4 +1,4 @@
-"""Building histories from past drops, and repairing one that interrupted runs damaged."""
+"""Building histories from past drops, repairing a damaged one, and keeping one fast to read."""
 
 from __future__ import annotations
 
@@ -17,8 +17,10 @@ from ordermill.operators.cleaning import clean
 from ordermill.operators.picking import first_per_key, pick_latest
 from ordermill.operators.timeline import Timeline
 from ordermill.operators.versioning import join_histories, versions_from_drops
+from ordermill.plans import order_summary
 from ordermill.schemas import CUSTOMER, ORDER, ORDER_SUMMARY, SUMMARY_KEY
 from ordermill.session import side_by_side
+from ordermill.sources import catalog
 from ordermill.sources.files import Input
 from ordermill.sources.folders import temporary_scratch
 from ordermill.sources.history_table import HistoryTable
@@ -38,25 +40,41 @@ class EntitySettings:
 
 
 @dataclass(frozen=True, kw_only=True)
-class AdoptSettings:
-    source_path: str
+class HistorySettings:
+    """With a `database`, the history's catalog entry is refreshed once the job has stored it."""
+
     history_path: str
+    database: str | None = None
+    table: str = order_summary.TABLE
+
+    def register(self, history: HistoryTable) -> None:
+        catalog.publish(history.spark, self.database, self.table, history)
+
+
+@dataclass(frozen=True, kw_only=True)
+class AdoptSettings(HistorySettings):
+    source_path: str
 
 
 @dataclass(frozen=True, kw_only=True)
-class BackfillSettings:
+class BackfillSettings(HistorySettings):
     customers: Input
     orders: Input
-    history_path: str
     run_time: datetime
 
 
 @dataclass(frozen=True, kw_only=True)
-class RepairSettings:
-    history_path: str
+class RepairSettings(HistorySettings):
     run_time: datetime
 
 
+@dataclass(frozen=True)
+class CompactReport:
+    """Folders that no current reader needs. They are listed for a retention policy, never removed."""
+
+    unused_folders: Sequence[str]
+
+
 def extend_entities(spark: SparkSession, settings: EntitySettings) -> None:
     """Keep separate histories of customers, by cust_id, and of orders, by order_id."""
     for feed, source, path in (
@@ -93,7 +111,8 @@ def extend(history: HistoryTable, drops: DataFrame, quarantine: Quarantine, run_
 
 def adopt(spark: SparkSession, settings: AdoptSettings) -> None:
     """Start an order summary from a Parquet history kept elsewhere, without copying or changing it."""
-    HistoryTable(spark, settings.history_path, SUMMARY_KEY).adopt(settings.source_path, ORDER_SUMMARY)
+    history = HistoryTable(spark, settings.history_path, SUMMARY_KEY)
+    settings.register(history.adopt(settings.source_path, ORDER_SUMMARY))
 
 
 def backfill(spark: SparkSession, settings: BackfillSettings) -> None:
@@ -120,6 +139,7 @@ def backfill(spark: SparkSession, settings: BackfillSettings) -> None:
     if breaches := history_audit.breach_counts(written, SUMMARY_KEY):
         raise HistoryError(f"The rebuilt history breaks rules and was not published: {breaches}")
     history.publish(base, rebuilt.schema, drafted)
+    settings.register(history)
 
 
 def repair(spark: SparkSession, settings: RepairSettings) -> DataFrame:
@@ -132,5 +152,14 @@ def repair(spark: SparkSession, settings: RepairSettings) -> DataFrame:
     versions = history_audit.repair(history.read(base), history.key, settings.run_time)
     drafted = history.draft(versions.observe(observed, F.count_if("repaired").alias("repaired")))
     history.publish(base, base.schema, drafted)
+    settings.register(history)
     logger.info("Repaired %s versions of %s", observed.get.get("repaired", 0), history.log.path)
     return history.log.scan_parts(drafted, versions.schema)
+
+
+def compact(spark: SparkSession, settings: HistorySettings) -> CompactReport:
+    """Fold all updates into the active versions now, so that readers need no join."""
+    history = HistoryTable.at(spark, settings.history_path)
+    history.compact(history.latest())
+    settings.register(history)
+    return CompactReport(history.log.unused_folders())

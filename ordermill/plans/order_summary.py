@@ -85,7 +85,8 @@ class Census:
             if check_rules:
                 versions, rules = with_rules(versions, history.timeline(commit))
             size, checksum, *broken = versions.agg(*figures, *map(F.count_if, rules.values())).first()
-        return cls(run_time, size, checksum, {rule: count for rule, count in zip(rules, broken) if count})
+        breaches = {rule: count for rule, count in zip(rules, broken) if count}
+        return cls(run_time, size, checksum, breaches)
 
     def verify_kept(self, history: HistoryTable, added: int, check_rules: bool = False) -> Census:
         """Read the table back: it must hold all versions counted here, and `added` more."""
@@ -140,7 +141,7 @@ def load(customer_drops: DataFrame, order_drops: DataFrame, settings: MergeSetti
 
     # A first load has one open version per key and cannot break a rule.
     after = before.verify_kept(history, report.new + report.changed, check_rules=base.version > 0)
-    database.register_history(settings.table, history)
+    database.register_view(settings.table, history)
     if after.breaches:
         logger.warning("%s breaks history rules: %s", history.log.path, after.breaches)
     report = replace(report, quarantined=sum(quarantined), breaches=after.breaches)

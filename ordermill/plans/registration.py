@@ -37,6 +37,6 @@ def run(spark: SparkSession, settings: Settings) -> Report:
 
 def register(database: Database, table: str, path: str) -> None:
     if CommitLog(database.spark, path).exists():
-        database.register_history(table, HistoryTable.at(database.spark, path))
+        database.register_view(table, HistoryTable.at(database.spark, path))
     else:
         database.register(table, path)

@@ -77,7 +77,8 @@ latest_active AS (
 SELECT coalesce(i.cust_id, h.cust_id) AS cust_id, coalesce(i.order_id, h.order_id) AS order_id,
     CASE WHEN h.cust_id IS NULL THEN 'new' WHEN i.cust_id IS NULL THEN 'absent'
         WHEN {_same("h", "i", SUMMARY_COLUMNS)} THEN 'unchanged' ELSE 'changed' END AS change_type,
-    CASE WHEN h.cust_id = i.cust_id THEN NOT {_same("h", "i", _CUSTOMER_DETAILS)} END AS customer_changed,
+    CASE WHEN h.cust_id = i.cust_id THEN NOT {_same("h", "i", _CUSTOMER_DETAILS)} END
+        AS customer_changed,
     CASE WHEN h.cust_id = i.cust_id THEN NOT {_same("h", "i", _ORDER_DETAILS)} END AS order_changed
 FROM incoming i FULL JOIN latest_active h ON h.cust_id = i.cust_id AND h.order_id = i.order_id
 """

@@ -29,7 +29,8 @@ classed AS (
 SELECT feed, loaded_at, count(*) AS read_rows,
     count(*) FILTER (class = 'null') AS null_rows,
     count(*) FILTER (class = 'marker') AS marker_rows,
-    count(*) FILTER (class = 'clean') - count(DISTINCT fields) FILTER (class = 'clean') AS duplicate_rows,
+    count(*) FILTER (class = 'clean') - count(DISTINCT fields) FILTER (class = 'clean')
+        AS duplicate_rows,
     count(DISTINCT fields) FILTER (class = 'clean') AS kept_rows
 FROM classed GROUP BY feed, loaded_at
 """
@@ -101,7 +102,8 @@ WHERE price_per_unit > 5 * median_price OR 5 * price_per_unit < median_price
 
 DROP_VOLUME_ALERTS = f"""
 WITH delivered AS (
-    SELECT 'customer' AS feed, {_DROP_DAY} AS delivered_on, count(*) AS n FROM customer_drops GROUP BY ALL
+    SELECT 'customer' AS feed, {_DROP_DAY} AS delivered_on, count(*) AS n
+    FROM customer_drops GROUP BY ALL
     UNION ALL SELECT 'order', {_DROP_DAY}, count(*) FROM order_drops GROUP BY ALL),
 calendar AS (
     SELECT feed, CAST(unnest(generate_series(min(delivered_on), max(delivered_on), INTERVAL 1 DAY))
@@ -112,7 +114,8 @@ volumes AS (
         CASE WHEN count(*) OVER earlier >= 7 THEN quantile_disc(coalesce(n, 0), 0.5) OVER earlier END
             AS usual_rows
     FROM calendar LEFT JOIN delivered USING (feed, delivered_on)
-    WINDOW earlier AS (PARTITION BY feed ORDER BY delivered_on ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+    WINDOW earlier AS (
+        PARTITION BY feed ORDER BY delivered_on ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
 SELECT *, CASE WHEN row_count = 0 THEN 'missing' WHEN 2 * row_count < usual_rows THEN 'low'
     WHEN row_count > 2 * usual_rows THEN 'high' ELSE 'ok' END AS status
 FROM volumes

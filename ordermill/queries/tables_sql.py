@@ -66,7 +66,8 @@ WITH {CLEAN_CUSTOMERS},
 records AS (
     SELECT cust_id, cust_name, email_id, cust_region, loaded_at AS op_ts, false AS is_stored
     FROM clean_customers
-    UNION ALL SELECT cust_id, cust_name, email_id, cust_region, process_date, true FROM customer_snapshot)
+    UNION ALL SELECT cust_id, cust_name, email_id, cust_region, process_date, true
+    FROM customer_snapshot)
 SELECT * EXCLUDE (is_stored) FROM records
 QUALIFY row_number() OVER (
     PARTITION BY cust_id ORDER BY op_ts DESC, is_stored, cust_name, email_id, cust_region) = 1

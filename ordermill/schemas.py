@@ -48,6 +48,11 @@ class Feed:
         schema = extended(self.schema, **{name: kind})
         return replace(self, header=(*self.header, heading), schema=schema)
 
+    def without(self, name: str) -> Feed:
+        header = tuple(heading for heading, column in zip(self.header, self.columns) if column != name)
+        schema = T.StructType([column for column in self.schema if column.name != name])
+        return replace(self, header=header, schema=schema)
+
     def timestamped(self) -> Feed:
         """The same feed as nightly drops carry it, with the arrival time as a last column."""
         return self.with_column("LoadedAt", "loaded_at", INSTANT)

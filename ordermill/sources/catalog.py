@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 
 from ordermill.errors import CatalogError
 from ordermill.sources import folders
+from ordermill.sources.commits import StoredTable
 from ordermill.sources.files import failing_as
-from ordermill.sources.history_table import HistoryTable
 
 _IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
@@ -64,7 +64,7 @@ class Database:
             known = self.spark.catalog.tableExists(name)
             if known and self.spark.catalog.getTable(name).tableType != "EXTERNAL":
                 raise CatalogError(f"The name {name} is taken by a view or a managed table")
-            partitioned = any("=" in child for child in folders.child_names(self.spark, location))
+            partitioned = folders.last_match(self.spark, f"{location}/*=*") is not None
             # Listed partitions keep their own locations, so a table that has them cannot be repointed.
             moves_partitions = known and partitioned and self._listed_location(name) != location
             if known and not moves_partitions and self._listed_schema(name) == stored.simpleString():
@@ -78,16 +78,16 @@ class Database:
             self.spark.catalog.refreshTable(name)
             self._verify(name, stored)
 
-    def register_history(self, table: str, history: HistoryTable) -> None:
-        """Publish a history's latest commit. A view can switch all its folders in one step."""
+    def register_view(self, table: str, stored: StoredTable) -> None:
+        """Publish a table's latest commit. A view can switch all its folders in one step."""
         self.require()
         name = self.full_name(table)
-        commit = history.latest()
+        commit = stored.log.latest()
         if not commit.version:
-            raise CatalogError(f"Data of table {name} not found at {history.log.path}")
+            raise CatalogError(f"Data of table {name} not found at {stored.log.path}")
         with failing_as(CatalogError, f"Cannot register table {name}"):
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {history.as_sql(commit)}")
-            self._verify(name, commit.schema)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {stored.as_sql(commit)}")
+            self._verify(name, stored.read(commit).schema)
 
     def ask(self, question: str) -> DataFrame:
         """Run SQL in which this database's tables go by their bare names."""
@@ -127,3 +127,9 @@ class Database:
             raise CatalogError(
                 f"Catalog schema of {name} is {listed}, but its data has {stored.simpleString()}"
             )
+
+
+def publish(spark: SparkSession, database: str | None, table: str, stored: StoredTable) -> None:
+    """Refresh a table's view, for jobs whose `database` is optional."""
+    if database:
+        Database(spark, database).register_view(table, stored)

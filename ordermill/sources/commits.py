@@ -8,9 +8,9 @@ never seen and its retry needs no clean-up. A table has one writer at a time.
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -22,7 +22,6 @@ from ordermill.sources.files import failing_as, no_rows, write_rows
 Parts = Mapping[str, Sequence[str]]
 Marks = Mapping[str, str | int]
 
-_NOTE_NAME = re.compile(r"\d{10}\.json")
 _ROLE = "part_role"
 
 
@@ -51,6 +50,10 @@ def combined(*groups: Parts) -> Parts:
     return {role: [part for group in groups for part in group.get(role, [])] for role in roles}
 
 
+def sql_names(columns: Iterable[str]) -> str:
+    return ", ".join(f"`{name}`" for name in columns)
+
+
 class CommitLog:
     """The commits of the table stored at `path`."""
 
@@ -65,8 +68,7 @@ class CommitLog:
 
     def latest(self) -> Commit:
         """The newest commit. A missing table is version 0; a damaged one is an error."""
-        notes = filter(_NOTE_NAME.fullmatch, folders.child_names(self.spark, self._notes))
-        newest = max(notes, default=None)
+        newest = folders.last_match(self.spark, f"{self._notes}/{'[0-9]' * 10}.json")
         if newest is None:
             if set(folders.child_names(self.spark, self.path)) - {"data", "_commits"}:
                 raise SourceError(f"Table {self.path} is unreadable: it has files but no commit")
@@ -92,6 +94,17 @@ class CommitLog:
         with failing_as(SourceError, f"Table {self.path} is unreadable"):
             return self.spark.read.schema(schema).parquet(*locations)
 
+    def scan_sql(self, commit: Commit, *roles: str) -> str:
+        """`scan` as SQL text."""
+        paths = [part for part in commit.parts_of(*roles) if not self.owns(part)]
+        if own := [part for part in commit.parts_of(*roles) if self.owns(part)]:
+            paths.append(f"{folders.qualified(self.spark, self.path)}/{{{','.join(own)}}}")
+        if not paths:
+            nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in commit.schema)
+            return f"SELECT {', '.join(nulls)} LIMIT 0"
+        columns = sql_names(commit.schema.names)
+        return " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{path}`" for path in paths)
+
     def location(self, part: str) -> str:
         """Own parts are recorded relative to the table, so that it can be moved."""
         return f"{self.path}/{part}" if self.owns(part) else part
@@ -106,11 +119,7 @@ class CommitLog:
         if isinstance(role, str):
             return {role: [part]} if write_rows(rows, self.location(part)) else {}
         write_rows(rows.withColumn(_ROLE, role), self.location(part), partition_by=[_ROLE])
-        return {
-            name.removeprefix(f"{_ROLE}="): [f"{part}/{name}"]
-            for name in folders.child_names(self.spark, self.location(part))
-            if name.startswith(f"{_ROLE}=")
-        }
+        return {of_role.rpartition("=")[2]: [of_role] for of_role in self._role_folders(part)}
 
     def publish(
         self, base: Commit, schema: T.StructType, parts: Parts, marks: Marks | None = None
@@ -131,6 +140,36 @@ class CommitLog:
     def unused_folders(self) -> list[str]:
         """Folders of superseded and failed writes, for a retention policy to remove between runs."""
         commit = self.latest()
-        used = {part.split("/")[1] for part in commit.parts_of(*commit.parts) if self.owns(part)}
-        present = set(folders.child_names(self.spark, f"{self.path}/data"))
-        return [f"{self.path}/data/{name}" for name in sorted(present - used)]
+        used, unused = set(commit.parts_of(*commit.parts)), []
+        for name in folders.child_names(self.spark, f"{self.path}/data"):
+            parts = set(self._role_folders(write := f"data/{name}")) or {write}
+            unused += parts - used if parts & used else [write]
+        return sorted(map(self.location, unused))
+
+    def _role_folders(self, write: str) -> list[str]:
+        names = folders.child_names(self.spark, self.location(write))
+        return [f"{write}/{name}" for name in names if name.startswith(f"{_ROLE}=")]
+
+
+class StoredTable(Protocol):
+    """Rows kept by commits, which programs read as a DataFrame and the catalog as a view."""
+
+    log: CommitLog
+
+    def read(self, commit: Commit | None = None) -> DataFrame: ...
+
+    def as_sql(self, commit: Commit) -> str: ...
+
+
+@dataclass(frozen=True)
+class RowsByRole:
+    """The simplest `StoredTable`: the rows that have one of the roles."""
+
+    log: CommitLog
+    roles: Sequence[str]
+
+    def read(self, commit: Commit | None = None) -> DataFrame:
+        return self.log.scan(commit or self.log.latest(), *self.roles)
+
+    def as_sql(self, commit: Commit) -> str:
+        return self.log.scan_sql(commit, *self.roles)

@@ -123,6 +123,10 @@ def write_rows(
     options: Options | None = None,
 ) -> int:
     """Write the rows and return their number, counted in the same pass."""
+    # A flat table has no subfolders, so a path that does is a mistyped target, not an earlier output.
+    replaces_all = mode == "overwrite" and not partition_by
+    if replaces_all and folders.last_match(rows.sparkSession, f"{path}/[^_.]*/*"):
+        raise SinkError(f"Cannot overwrite {path}: it holds other folders")
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("rows")).write.format(file_format)
     writer = writer.options(**{**WRITE_DEFAULTS.get(file_format, {}), **(options or {})})

@@ -50,6 +50,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The name of the last path, in sort order, that fits a glob. Only that name leaves the JVM."""
+    system, glob = _locate(spark, pattern)
+    matches = system.globStatus(glob)
+    return matches[len(matches) - 1].getPath().getName() if matches else None
+
+
 def listing_of(scan: DataFrame) -> DataFrame | None:
     """The `path` of each file that a scan has listed, or None if there is none.
 

@@ -114,23 +114,11 @@ class HistoryTable:
 
     def as_sql(self, commit: Commit) -> str:
         """`read` as SQL text, for a catalog view."""
-        columns = ", ".join(f"`{name}`" for name in commit.schema.fieldNames())
-        hide = ""
-        for just_closed in self._relations(commit.parts_of(_JUST_CLOSED)):
-            same = " AND ".join(f"v.`{name}` = c.`{name}`" for name in [*self.key, "start_date"])
-            hide += f" LEFT ANTI JOIN {just_closed} c ON v.is_active AND {same}"
-        sources = [f"{relation} v{hide}" for relation in self._relations(commit.parts_of(_OPENED))]
-        sources += self._relations(commit.parts_of(_CLOSED, _JUST_CLOSED))
-        if not sources:
-            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in commit.schema)
-            return f"SELECT {', '.join(nulls)} LIMIT 0"
-        return " UNION ALL ".join(f"SELECT {columns} FROM {source}" for source in sources)
-
-    def _relations(self, parts: Sequence[str]) -> list[str]:
-        paths = [part for part in parts if not self.log.owns(part)]
-        if own := [part for part in parts if self.log.owns(part)]:
-            paths.append(f"{folders.qualified(self.spark, self.log.path)}/{{{','.join(own)}}}")
-        return [f"parquet.`{path}`" for path in paths]
+        same = " AND ".join(f"v.`{name}` = c.`{name}`" for name in [*self.key, "start_date"])
+        return f"""
+            SELECT v.* FROM ({self.log.scan_sql(commit, _OPENED)}) v
+            LEFT ANTI JOIN ({self.log.scan_sql(commit, _JUST_CLOSED)}) c ON v.is_active AND {same}
+            UNION ALL ({self.log.scan_sql(commit, _CLOSED, _JUST_CLOSED)})"""
 
     def _not_superseded(self, commit: Commit) -> DataFrame:
         opened = self.log.scan(commit, _OPENED)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordermill.operators.picking import latest_per_key
-from ordermill.sources.commits import Commit, CommitLog, Marks, combined
+from ordermill.sources.commits import Commit, CommitLog, Marks, combined, sql_names
 
 _ROWS = "rows"
 _WRITE_NUMBER = "_write_number"
@@ -35,27 +36,45 @@ class KeyedTable(ABC):
         if keys is not None:
             wanted = keys.select(F.struct(*self.key).alias("wanted_key")).distinct()
             rows = rows.join(wanted, F.struct(*self.key) == F.col("wanted_key"), "left_semi")
-        return self._finish(self._combine(rows) if len(commit.parts_of(_ROWS)) > 1 else rows)
+        return self._finish(self._combine(rows) if _is_split(commit) else rows)
 
     def update(
-        self, rows: DataFrame, marks: Marks | None = None, base: Commit | None = None
+        self,
+        rows: DataFrame,
+        marks: Marks | None = None,
+        base: Commit | None = None,
+        one_per_key: bool = False,
     ) -> Commit:
+        """Apply the rows in one commit. Rows known to be `one_per_key` are appended unshuffled."""
         base = base or self.log.latest()
+        rows = self._stamp(rows, base)
         if len(base.parts_of(_ROWS)) < self.max_parts:
-            kept, rows = base.parts, self._combine(rows)
+            kept, rows = base.parts, rows if one_per_key else self._combine(rows)
         else:
             kept, rows = {}, self._finish(self._combine(self.log.scan(base, _ROWS).unionByName(rows)))
         return self.log.publish(base, rows.schema, combined(kept, self.log.write(rows, _ROWS)), marks)
 
+    @abstractmethod
+    def as_sql(self, commit: Commit) -> str:
+        """`read` as SQL text, for a catalog view."""
+
     @abstractmethod
     def _combine(self, rows: DataFrame) -> DataFrame:
         """Reduce any mix of stored rows and updates to one row per key."""
 
+    def _stamp(self, rows: DataFrame, base: Commit) -> DataFrame:
+        """Add what `_combine` needs to know about the write that brought a row."""
+        return rows
+
     def _finish(self, rows: DataFrame) -> DataFrame:
         """Drop what only turns out to be void once all parts are combined."""
         return rows
 
 
+def _is_split(commit: Commit) -> bool:
+    return len(commit.parts_of(_ROWS)) > 1
+
+
 class UpsertTable(KeyedTable):
     """Per key, the record with the greatest `ordering` value, whatever order records come in.
 
@@ -71,18 +90,26 @@ class UpsertTable(KeyedTable):
     def read(self, commit: Commit | None = None, keys: DataFrame | None = None) -> DataFrame:
         return super().read(commit, keys).drop(_WRITE_NUMBER)
 
-    def update(
-        self, rows: DataFrame, marks: Marks | None = None, base: Commit | None = None
-    ) -> Commit:
-        base = base or self.log.latest()
-        return super().update(rows.withColumn(_WRITE_NUMBER, F.lit(base.version)), marks, base)
+    def as_sql(self, commit: Commit) -> str:
+        columns = sql_names(name for name in commit.schema.names if name != _WRITE_NUMBER)
+        rows = self.log.scan_sql(commit, _ROWS)
+        if not _is_split(commit):
+            return f"SELECT {columns} FROM ({rows})"
+        newest = f"max_by(struct({columns}), struct({sql_names([self.ordering, _WRITE_NUMBER])}))"
+        return f"SELECT r.* FROM (SELECT {newest} AS r FROM ({rows}) GROUP BY {sql_names(self.key)})"
+
+    def _stamp(self, rows: DataFrame, base: Commit) -> DataFrame:
+        return rows.withColumn(_WRITE_NUMBER, F.lit(base.version))
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.key, self.ordering, [-F.col(_WRITE_NUMBER)])
 
 
 class TotalsTable(KeyedTable):
-    """Running totals per key. Updates are signed; a key whose `counter` reaches zero disappears."""
+    """Running totals per key. Updates are signed; a key whose `counter` reaches zero disappears.
+
+    `totals` maps each other column to its aggregate: sum, min or max. Columns keep their types.
+    """
 
     def __init__(
         self,
@@ -90,15 +117,28 @@ class TotalsTable(KeyedTable):
         path: str,
         key: Sequence[str],
         counter: str,
-        totals: Sequence[Column],
+        totals: Mapping[str, str],
         max_parts: int = 1,
     ):
         super().__init__(spark, path, key, max_parts)
         self.counter = counter
         self.totals = totals
 
+    def as_sql(self, commit: Commit) -> str:
+        key, rows = sql_names(self.key), self.log.scan_sql(commit, _ROWS)
+        if _is_split(commit):
+            figures = ", ".join(self._figures(commit.schema))
+            rows = f"SELECT {key}, {figures} FROM ({rows}) GROUP BY {key}"
+        return f"SELECT {sql_names(commit.schema.names)} FROM ({rows}) WHERE `{self.counter}` != 0"
+
+    def _figures(self, schema: T.StructType) -> list[str]:
+        return [f"sum(`{self.counter}`) AS `{self.counter}`"] + [
+            f"CAST({aggregate}(`{name}`) AS {schema[name].dataType.simpleString()}) AS `{name}`"
+            for name, aggregate in self.totals.items()
+        ]
+
     def _combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.key).agg(F.sum(self.counter).alias(self.counter), *self.totals)
+        return rows.groupBy(*self.key).agg(*map(F.expr, self._figures(rows.schema)))
 
     def _finish(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col(self.counter) != 0)

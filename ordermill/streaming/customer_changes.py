@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from ordermill.operators.cleaning import clean
 from ordermill.operators.versioning import follow_parent_changes
 from ordermill.schemas import CUSTOMER_DROP
-from ordermill.sources.catalog import Database
+from ordermill.sources.catalog import publish
 from ordermill.sources.folders import temporary_scratch
 from ordermill.sources.history_table import HistoryTable
 from ordermill.streaming import runtime
@@ -18,10 +18,7 @@ from ordermill.streaming.runtime import Batch, StreamSettings
 
 @dataclass(frozen=True, kw_only=True)
 class Settings(StreamSettings):
-    """With a `database`, the history's catalog entry is refreshed after every batch."""
-
     history_path: str
-    database: str | None = None
     table: str = "order_summary"
 
 
@@ -35,8 +32,7 @@ def run(spark: SparkSession, settings: Settings) -> None:
                 drops = scratch.keep(clean(batch.rows))
                 changes = follow_parent_changes(history.active(base), drops, history.key, ["cust_id"])
                 history.apply(base, changes, batch.marks)
-        if settings.database:
-            Database(spark, settings.database).register_history(settings.table, history)
+        publish(spark, settings.database, settings.table, history)
 
     stream = runtime.follow(spark, settings.inbox, CUSTOMER_DROP, settings)
     runtime.wait_for(runtime.start(stream, settings, "customer_changes", on_batch))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import newest_first
-from ordermill.functions.money import line_amount, total
+from ordermill.functions.money import line_amount
 from ordermill.operators.enrichment import current_orders
-from ordermill.schemas import ORDER_DETAILS, ORDER_DROP, SUMMARY_KEY
+from ordermill.schemas import ORDER_DETAILS, ORDER_DROP, SUMMARY_KEY, TOTAL
+from ordermill.sources.catalog import publish
 from ordermill.sources.folders import temporary_scratch
 from ordermill.sources.keyed_table import TotalsTable, UpsertTable
 from ordermill.streaming import runtime
@@ -26,20 +27,18 @@ def replacements(incoming: DataFrame, current: DataFrame) -> DataFrame:
 def movements(replacing: DataFrame) -> DataFrame:
     """What new current rows add to their days, and what the replaced ones take from theirs."""
     withdrawn = replacing.where("replaced IS NOT NULL").select("cust_id", "replaced.*")
-    added, taken = (
-        rows.select("cust_id", "order_date", F.lit(count).alias("order_count"), amount)
-        for rows, count, amount in (
-            (replacing, 1, line_amount().alias("total_amount")),
-            (withdrawn, -1, (-line_amount()).alias("total_amount")),
-        )
-    )
-    return added.union(taken)
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        amount = (line_amount() * sign).cast(TOTAL).alias("total_amount")
+        return rows.select("cust_id", "order_date", F.lit(sign).alias("order_count"), amount)
+
+    return signed(replacing, 1).union(signed(withdrawn, -1))
 
 
 def run(spark: SparkSession, settings: StreamSettings) -> None:
     """Apply each batch's net effect to the spend table. No row is ever too late."""
-    path = settings.folder("current_order")
-    current = UpsertTable(spark, path, SUMMARY_KEY, "loaded_at", MAX_PARTS)
+    current = UpsertTable(spark, settings.folder("current_order"), SUMMARY_KEY, "loaded_at", MAX_PARTS)
+    spend = spend_table(spark, settings)
 
     def on_batch(batch: Batch) -> None:
         base = current.log.latest()
@@ -50,13 +49,14 @@ def run(spark: SparkSession, settings: StreamSettings) -> None:
         with temporary_scratch(spark) as scratch:
             replacing = scratch.keep(replacements(incoming, stored))
             # Spend goes first: a retry can only work out the movements while the old rows are current.
-            batch.update(movements(replacing), spend_table(spark, settings))
-            batch.update(replacing.drop("replaced"), current)
+            batch.update(movements(replacing), spend)
+            publish(spark, settings.database, "daily_spend", spend)
+            batch.update(replacing.drop("replaced"), current, one_per_key=True)
 
     stream = runtime.follow(spark, settings.inbox, ORDER_DROP, settings)
     runtime.wait_for(runtime.start(stream, settings, "daily_spend", on_batch))
 
 
 def spend_table(spark: SparkSession, settings: StreamSettings) -> TotalsTable:
-    key, totals = ["cust_id", "order_date"], [total("total_amount").alias("total_amount")]
+    key, totals = ["cust_id", "order_date"], {"total_amount": "sum"}
     return TotalsTable(spark, settings.folder("daily_spend"), key, "order_count", totals, MAX_PARTS)

@@ -20,6 +20,7 @@ def run(spark: SparkSession, settings: StreamSettings) -> None:
 
     def on_batch(batch: Batch) -> None:
         batch.append(batch.rows, settings.folder(_TABLE))
+        runtime.publish_appended(spark, settings, "distinct_orders", settings.folder(_TABLE))
 
     runtime.wait_for(runtime.start(new, settings, "distinct_orders", on_batch))
 

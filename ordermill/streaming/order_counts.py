@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.logic import first_that_holds
 from ordermill.operators.validation import entry_rules, is_valid
 from ordermill.schemas import ORDER_ENTRIES, TEXT, extended
+from ordermill.sources.catalog import publish
 from ordermill.sources.keyed_table import TotalsTable
 from ordermill.streaming import runtime
 from ordermill.streaming.runtime import MAX_PARTS, Batch, StreamSettings
@@ -28,10 +29,13 @@ def run(spark: SparkSession, settings: StreamSettings) -> None:
             F.col("first_row.received_on").alias("first_received_on"),
             F.col("first_row.received_on").alias("last_received_on"),
         )
-        batch.update(increments, counts_table(spark, settings))
+        counts = counts_table(spark, settings)
+        batch.update(increments, counts)
+        publish(spark, settings.database, "order_counts", counts)
 
     def set_aside(batch: Batch) -> None:
         batch.append(batch.rows, settings.folder("quarantine"), partition_by=["received_on"])
+        runtime.publish_appended(spark, settings, "invalid_orders", settings.folder("quarantine"))
 
     runtime.wait_for(
         runtime.start(new_orders, settings, "order_counts", count),
@@ -40,10 +44,7 @@ def run(spark: SparkSession, settings: StreamSettings) -> None:
 
 
 def counts_table(spark: SparkSession, settings: StreamSettings) -> TotalsTable:
-    span = [
-        F.min("first_received_on").alias("first_received_on"),
-        F.max("last_received_on").alias("last_received_on"),
-    ]
+    span = {"first_received_on": "min", "last_received_on": "max"}
     return TotalsTable(spark, settings.folder("order_counts"), ["cid"], "order_count", span, MAX_PARTS)
 
 

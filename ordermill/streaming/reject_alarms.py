@@ -12,6 +12,7 @@ from ordermill.functions.dates import utc_day
 from ordermill.functions.logic import exceeds_percentage
 from ordermill.operators.cleaning import is_clean
 from ordermill.schemas import ORDER_DROP
+from ordermill.sources.catalog import publish
 from ordermill.sources.keyed_table import UpsertTable
 from ordermill.streaming import runtime
 from ordermill.streaming.runtime import Batch, StreamSettings
@@ -55,7 +56,8 @@ def run(spark: SparkSession, settings: Settings) -> None:
     def on_batch(batch: Batch) -> None:
         table = figures_table(spark, settings)
         before = table.log.latest()
-        batch.update(batch.rows, table)
+        batch.update(batch.rows, table, one_per_key=True)
+        publish(spark, settings.database, "reject_rates", table)
         raised = table.read().where("alarm")
         if before.version:
             raised = raised.join(table.read(before).where("alarm"), "period_start", "left_anti")

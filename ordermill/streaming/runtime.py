@@ -16,6 +16,7 @@ from ordermill.errors import SettingsError, SourceError, StreamError
 from ordermill.schemas import Feed
 from ordermill.session import overridden, tuned
 from ordermill.sources import folders
+from ordermill.sources.catalog import Database
 from ordermill.sources.commits import Commit, Marks
 from ordermill.sources.files import READ_DEFAULTS, failing_as, no_rows, read_rows, write_rows
 from ordermill.sources.keyed_table import KeyedTable
@@ -40,6 +41,7 @@ class StreamSettings:
     By default it takes what has arrived and stops, to be started again by a scheduler; with
     `poll_seconds` it keeps running. Drops are expected in order, each appearing at once.
     `state_partitions` is fixed by the first start; it defaults to the session's shuffle partitions.
+    With a `database`, the outputs are registered there after every batch.
     """
 
     inbox: str
@@ -48,6 +50,7 @@ class StreamSettings:
     max_files_per_batch: int | None = None
     poll_seconds: int | None = None
     state_partitions: int | None = None
+    database: str | None = None
 
     def folder(self, name: str) -> str:
         return f"{self.target_path}/{name}"
@@ -84,12 +87,12 @@ class Batch:
             options={"partitionOverwriteMode": "dynamic"},
         )
 
-    def update(self, rows: DataFrame, table: KeyedTable) -> None:
+    def update(self, rows: DataFrame, table: KeyedTable, one_per_key: bool = False) -> None:
         """Update a keyed table, unless this batch already has."""
         if self.is_in(base := table.log.latest()):
             self.skip()
         else:
-            table.update(rows, self.marks, base)
+            table.update(rows, self.marks, base, one_per_key)
 
 
 def appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -99,6 +102,12 @@ def appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return read_rows(spark, path, schema=schema).select(*schema.names)
 
 
+def publish_appended(spark: SparkSession, settings: StreamSettings, table: str, path: str) -> None:
+    """Register a table that batches append to, once it has rows, if the stream has a database."""
+    if settings.database and folders.last_match(spark, f"{path}/*=*"):
+        Database(spark, settings.database).register(table, path)
+
+
 def folder_reader(spark: SparkSession, settings: StreamSettings) -> DataStreamReader:
     # By default Spark silently ignores a file that is a week older than the newest it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
@@ -132,6 +141,8 @@ def start(
 ) -> StreamingQuery:
     """Start a stream, or resume it from its saved progress."""
     spark, progress = stream.sparkSession, settings.folder(f"{_PROGRESS}/{name}")
+    if settings.database:
+        Database(spark, settings.database).require()
     stored = folders.child_names(spark, settings.target_path)
     if stored and _PROGRESS not in stored:
         raise SettingsError(f"{settings.target_path} is not empty, but holds no saved progress")

@@ -16,7 +16,8 @@ from ordermill.functions.dates import shifted
 from ordermill.operators.cleaning import clean
 from ordermill.operators.timeline import Timeline, as_of_join
 from ordermill.schemas import CUSTOMER_DROP, ORDER_DROP, SUMMARY_KEY
-from ordermill.sources.commits import Commit, CommitLog, Marks, combined
+from ordermill.sources.catalog import publish
+from ordermill.sources.commits import Commit, CommitLog, Marks, RowsByRole, combined
 from ordermill.sources.folders import temporary_scratch
 from ordermill.streaming import runtime
 from ordermill.streaming.runtime import Batch, StreamSettings
@@ -78,6 +79,7 @@ def run(spark: SparkSession, settings: Settings) -> None:
             if not batch.is_in(base := _orders(spark, settings).latest()):
                 arrivals = rows.where("order_id IS NOT NULL")
                 _settle(spark, settings, base, arrivals, _known_until(spark, settings), batch.marks)
+        _publish_outputs(spark, settings)
 
     both = new_orders.unionByName(customers, allowMissingColumns=True)
     runtime.wait_for(runtime.start(both, settings, "waiting_orders", on_batch))
@@ -88,12 +90,19 @@ def close(spark: SparkSession, settings: Settings) -> None:
     log = _orders(spark, settings)
     if (base := log.latest()).parts_of(WAITING):
         _settle(spark, settings, base, log.scan(base), known_until=None)
+    if base.version:
+        _publish_outputs(spark, settings)
 
 
 def read(spark: SparkSession, settings: Settings, *outputs: str) -> DataFrame:
     """The orders in any of the outputs RELEASED, UNMATCHED and WAITING."""
+    return RowsByRole(_orders(spark, settings), outputs).read()
+
+
+def _publish_outputs(spark: SparkSession, settings: Settings) -> None:
     log = _orders(spark, settings)
-    return log.scan(log.latest(), *outputs)
+    for output in (RELEASED, UNMATCHED, WAITING):
+        publish(spark, settings.database, f"{output}_orders", RowsByRole(log, [output]))
 
 
 def _settle(

@@ -10,16 +10,37 @@ import pytest
 from ordermill import cli
 from ordermill.errors import SettingsError
 from ordermill.plans import customer_orders, order_summary
-from ordermill.schemas import CUSTOMER, CUSTOMER_DROP, ORDER
+from ordermill.schemas import CUSTOMER, CUSTOMER_DROP, ORDER, ORDER_SUMMARY
 from ordermill.settings import build_settings, read_config
 from ordermill.sources.files import Input, read_rows
 from ordermill.sources.folders import unique_name
-from tests.support import rows_of, sample_dir, write_lines
+from tests.support import (
+    customer,
+    drop,
+    order,
+    rows_of,
+    sample_dir,
+    version,
+    write_lines,
+    write_parquet,
+)
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
 DAILY = {"customers": "c", "orders": "o", "target_path": "t", "quarantine_path": "q"}
 
 
+@pytest.fixture
+def run_job(spark, capsys):
+    """Run a job with its settings as flags, and return its report."""
+
+    def run(job: str, **settings) -> dict | None:
+        flags = [f"--{name.replace('_', '-')}={value}" for name, value in settings.items()]
+        assert cli.main([job, *flags]) == 0
+        return json.loads(capsys.readouterr().out or "null")
+
+    return run
+
+
 @pytest.fixture
 def run_example(spark, tmp_path, capsys):
     """Run a job with its example configuration, moved to a folder of made-up deliveries."""
@@ -28,7 +49,7 @@ def run_example(spark, tmp_path, capsys):
         "orders": ["oid,cid,oname", "7,1,Kettle", "8,1,Easel"],
         "customer": [CUSTOMER.header_line, "C1,Ana Vel,a@example.test,North"],
         "customer_changes": [CUSTOMER.header_line, "C1,Ana Roo,a@example.test,North"],
-        "customer_drops": [CUSTOMER_DROP.header_line, "C1,Ana Roo,a@example.test,West,2024-08-01 23:00:00"],
+        "customer_drops": [CUSTOMER_DROP.header_line, "C1,Ana Roo,a@example.test,West,2024-08-01 23:00"],
         "order": [ORDER.header_line, "O1,Kettle,2.50,2,2024-01-01,C1", "O2,Null,1.00,1,2024-01-01,C1"],
     }
     for name, lines in deliveries.items():
@@ -76,12 +97,51 @@ def test_a_refreshed_history_can_be_streamed_into_and_asked_elsewhere(spark, tmp
     ]
 
 
-def test_registering_twice_serves_the_same_rows(spark, tmp_path, database, capsys):
+def test_registering_twice_serves_the_same_rows(spark, tmp_path, database, run_job):
     spark.range(3).write.parquet(path := str(tmp_path / "numbers"))
-    arguments = ["register-tables", "--database", database.name, "--tables", json.dumps({"n": path})]
     for _ in range(2):
-        assert cli.main(arguments) == 0
-        assert json.loads(capsys.readouterr().out) == {"rows": {"n": 3}}
+        report = run_job("register-tables", database=database.name, tables=json.dumps({"n": path}))
+        assert report == {"rows": {"n": 3}}
+
+
+def test_an_upsert_takes_its_key_and_ordering_from_flags(tmp_path, database, run_job):
+    table = {"table_path": tmp_path / "table", "database": database.name, "table": "customers"}
+    newest, late = drop(2, customer("C1")), drop(1, customer("C1", "Late"), customer("C2"))
+    for number, rows in enumerate([newest, late + drop(3, customer("C1", "Null"))]):
+        source = write_parquet(tmp_path / f"drop{number}", rows, CUSTOMER_DROP.schema)
+        report = run_job("upsert", source_path=source, key="cust_id", ordering="loaded_at", **table)
+        assert report == {"table_rows": number + 1}
+    assert rows_of(database.table("customers")) == newest + late[1:]
+
+
+def test_an_adopted_history_is_repaired_compacted_and_summed(tmp_path, database, run_job):
+    ana, kettles = customer("C1"), [order("O1", "C1", qty=qty) for qty in (1, 2)]
+    both_active = [version(ana, kettles[0], 0), version(ana, kettles[1], 1)]
+    history = {"history_path": tmp_path / "history", "database": database.name}
+    source = write_parquet(tmp_path / "legacy", both_active, ORDER_SUMMARY)
+    run_job("adopt-history", source_path=source, **history)
+    assert rows_of(database.table("order_summary")) == both_active
+
+    run_job("repair-history", **history)
+    (superseded,) = run_job("compact-history", **history)["unused_folders"]
+    assert Path(superseded).is_dir()
+    assert rows_of(database.table("order_summary"), "qty", "is_active") == [(1, False), (2, True)]
+    run_job("refresh-spend", database=database.name, target_path=tmp_path / "spend")
+    assert rows_of(database.table("running_spend"), "cust_name", "total_amount") == [("Ana Vel", 20)]
+
+
+def test_one_delivery_is_checked_versioned_and_filed_by_day(tmp_path, database, run_job):
+    customers = write_lines(tmp_path / "c.csv", CUSTOMER.header_line, ",".join(customer("C1")))
+    orders = write_lines(tmp_path / "in/o.csv", ORDER.header_line, "O1,Kettle,2.50,2,2024-01-01,C1")
+    uploads = {"feed": "order", "source_path": tmp_path / "in", "file_report_path": tmp_path / "report"}
+    assert run_job("check-uploads", **uploads) == {"accepted_files": 1, "refused_files": 0}
+    assert run_job("orders-by-day", orders=orders, target_path=tmp_path / "days") == {"added_rows": 1}
+
+    tables = {name: str(tmp_path / name) for name in ("customer_history", "order_history")}
+    paths = {f"{name}_path": path for name, path in tables.items()} | {"quarantine_path": tmp_path / "q"}
+    run_job("entity-histories", customers=customers, orders=orders, **paths)
+    report = run_job("register-tables", database=database.name, tables=json.dumps(tables))
+    assert report == {"rows": dict.fromkeys(tables, 1)}
 
 
 def test_a_ready_made_query_is_shown(spark, capsys):

@@ -22,8 +22,10 @@ MONDAY, TUESDAY = date(2024, 6, 3), date(2024, 6, 4)
 
 @pytest.fixture
 def daily(tmp_path):
-    customers = ["1,ana,vel", "2,BO,KEEF", "2,BO,KEEF", "3,  Cy  ,  Roo", "x,No,Id", "4,,Lee", "5,Di,Orr"]
-    orders = ["11,1,Kettle", "12,1,Whisk", "13,2,Easel", "14,3,Lamp", "14,3,Rake", "15,4,Pot", "16,0,Pan"]
+    customers = ["1,ana,vel", "2,BO,KEEF", "2,BO,KEEF", "3,  Cy  ,  Roo"]
+    customers += ["x,No,Id", "4,,Lee", "5,Di,Orr"]
+    orders = ["11,1,Kettle", "12,1,Whisk", "13,2,Easel", "14,3,Lamp"]
+    orders += ["14,3,Rake", "15,4,Pot", "16,0,Pan"]
     return customer_orders.Settings(
         customers=Input(write_lines(tmp_path / "customers.csv", "CID,FNAME,LNAME", *customers)),
         orders=Input(write_lines(tmp_path / "orders.csv", "OID,CID,ONAME", *orders)),
@@ -50,7 +52,8 @@ def test_the_daily_job_loads_valid_orders_with_names_and_counts(spark, tmp_path,
         ("Pan", "cid_not_positive", MONDAY),
         ("Rake", "duplicate_key", MONDAY),
     ]
-    assert report == customer_orders.Report(ScreeningCounts(7, 2, 1, 4), ScreeningCounts(7, 1, 1, 5), 4, 4)
+    screened = ScreeningCounts(7, 2, 1, 4), ScreeningCounts(7, 1, 1, 5)
+    assert report == customer_orders.Report(*screened, joined_rows=4, loaded_rows=4)
     assert list(tmp_path.glob(f"table/processed_date={MONDAY}/*.snappy.parquet"))
     assert list(tmp_path.glob(f"rejects/customers/run_date={MONDAY}/*.csv"))
 
@@ -137,6 +140,25 @@ def test_the_cleaning_job_keeps_one_row_per_key_over_reruns(spark, tmp_path):
         clean_and_upsert.run(spark, replace(settings, order_totals_path=str(tmp_path)))
 
 
+def test_the_cleaning_job_takes_orders_without_a_customer_column(spark, tmp_path, database):
+    orders = "OrderId,ItemName,PricePerUnit,Qty,Date", "O1,Whisk,2.50,2,2024-01-01"
+    settings = clean_and_upsert.Settings(
+        job_name="nightly",
+        customers=Input(write_lines(tmp_path / "c.csv", CUSTOMER.header_line)),
+        orders=Input(write_lines(tmp_path / "o.csv", *orders)),
+        customer_table_path=str(tmp_path / "customer"),
+        order_table_path=str(tmp_path / "order"),
+        order_totals_path=str(tmp_path / "totals"),
+        run_time=night(0),
+        orders_have_cust_id=False,
+        database=database.name,
+    )
+    clean_and_upsert.run(spark, settings)
+    assert rows_of(read_rows(spark, settings.order_totals_path), "total_order_spend") == [(5,)]
+    assert rows_of(database.table("current_order"), "order_id", "is_active") == [("O1", True)]
+    assert database.table("current_customer").isEmpty()
+
+
 def test_late_orders_only_add_files_to_their_own_days(spark, tmp_path):
     def add(rows):
         return orders_by_day.add(frame(spark, rows, ORDER_DROP.schema), str(tmp_path / "table"))

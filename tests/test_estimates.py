@@ -41,7 +41,8 @@ def test_quantiles_are_within_a_thousandth_of_their_rank(spark, data_dir):
         amounts[region].append(amount)
 
     found = rows_of(estimates.approx_order_value_quantiles(spark, data_dir))
-    assert [row[:2] for row in found] == [(region, pct) for region in amounts for pct in (25, 50, 90, 99)]
+    keys = [(region, pct) for region in amounts for pct in (25, 50, 90, 99)]
+    assert [row[:2] for row in found] == keys
     for region, pct, row_count, amount in found:
         first, last = bisect_left(amounts[region], amount) + 1, bisect_right(amounts[region], amount)
         slack = 0.001 * row_count + 1

@@ -83,6 +83,14 @@ def test_an_export_can_append_but_never_overwrites_its_source(spark, tmp_path):
         export.run(spark, export.Settings(target_path=str(tmp_path), **settings))
 
 
+def test_a_folder_of_other_tables_is_never_overwritten(spark, tmp_path):
+    write_lines(tmp_path / "orders/rows.csv", "oid")
+    before = files_under(tmp_path)
+    with pytest.raises(SinkError, match="holds other folders"):
+        write_rows(spark.range(1), str(tmp_path))
+    assert files_under(tmp_path) == before
+
+
 def test_writing_a_day_replaces_only_that_day(spark, tmp_path):
     def write(rows, day):
         return write_day(rows, str(tmp_path), "day", day)

@@ -214,7 +214,8 @@ def test_an_entity_history_keeps_reverted_changes_and_ignores_a_repeated_load(sp
 
 
 def test_a_backfill_equals_merging_after_every_drop(spark, tmp_path, merge, history, deliver):
-    nights = [([BO], [KETTLE, EASEL]), ([ANA], [EASEL]), ([ANA_MOVED], [order("O1", "C1", qty=2), WHISK])]
+    doubled = order("O1", "C1", qty=2)
+    nights = [([BO], [KETTLE, EASEL]), ([ANA], [EASEL]), ([ANA_MOVED], [doubled, WHISK])]
     customers, orders, feeds = [], [], (CUSTOMER_DROP, ORDER_DROP)
     for number, (new_customers, new_orders) in enumerate(nights):
         customers += drop(number, *new_customers)
@@ -222,7 +223,9 @@ def test_a_backfill_equals_merging_after_every_drop(spark, tmp_path, merge, hist
         merge(number, [], [], **(inputs := deliver(customers, orders, feeds)))
 
     rebuilt = HistoryTable(spark, str(tmp_path / "rebuilt"), SUMMARY_KEY)
-    settings = history_upkeep.BackfillSettings(**inputs, history_path=rebuilt.log.path, run_time=night(9))
+    settings = history_upkeep.BackfillSettings(
+        **inputs, history_path=rebuilt.log.path, run_time=night(9)
+    )
     history_upkeep.backfill(spark, settings)
     assert rows_of(rebuilt.read()) == rows_of(history.read())
 

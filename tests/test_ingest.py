@@ -37,7 +37,8 @@ def settings(tmp_path, inbox, database):
 
 def test_each_file_stands_or_falls_by_its_own_header(spark, inbox, settings, database, caplog):
     good, refused = 'O1,"Whisk, 14\\"",1.005,2,soon,C1', "O9,Pan,1,1,2024-01-01,C1"
-    damaged = ["O2,Pan,ten,1,d,C1", "O3,Pan,1,1,d", "O4,Pan,1,1,d,C1,", "O5,,1,1,d,C1", "O6,Null,1,1,d,C1"]
+    damaged = ["O2,Pan,ten,1,d,C1", "O3,Pan,1,1,d", "O4,Pan,1,1,d,C1,"]
+    damaged += ["O5,,1,1,d,C1", "O6,Null,1,1,d,C1"]
     write_lines(inbox / "a 100%.csv", ORDER.header_line, good, "", *damaged)
     (inbox / "windows.csv").write_bytes(f"﻿{ORDER.header_line.upper()}\r\n{good}\r\n".encode())
     write_lines(inbox / "reordered.csv", ",".join(reversed(ORDER.header)), refused)

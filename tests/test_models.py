@@ -102,7 +102,8 @@ def test_recommendations_beat_the_best_sellers_from_the_past_alone(spark, earlie
 
 def daily_spend(data_dir: str) -> Counter:
     sql = f"""WITH {PURCHASES}
-        SELECT cust_region, order_day, sum(amount) FROM purchases WHERE cust_region NOTNULL GROUP BY ALL"""
+        SELECT cust_region, order_day, sum(amount) FROM purchases
+        WHERE cust_region IS NOT NULL GROUP BY ALL"""
     return Counter({(region, day): amount for region, day, amount in sql_rows(sql, data_dir)})
 
 

@@ -13,7 +13,13 @@ from ordermill.errors import SchemaMismatch
 from ordermill.operators.cleaning import CleaningCounts, clean, clean_distinct, tally
 from ordermill.operators.components import connected_components
 from ordermill.operators.joins import splittable_join
-from ordermill.operators.picking import first_per_key, flag_repeats, latest_per_key, pick_latest
+from ordermill.operators.picking import (
+    MIN_HOT_ROWS,
+    first_per_key,
+    flag_repeats,
+    latest_per_key,
+    pick_latest,
+)
 from ordermill.operators.quantiles import exact_quantiles
 from ordermill.operators.spend import order_totals
 from ordermill.operators.validation import ScreeningCounts, entry_rules, screen
@@ -82,7 +88,9 @@ def test_text_is_picked_by_code_point(spark):
     assert rows_of(first_per_key(rows, ["key"])) == [(None, "x"), (1, "￮"), (2, "B")]
 
 
-@pytest.mark.parametrize(("kind", "older", "newer"), [("timestamp", night(0), night(1)), ("string", "a", "b")])
+@pytest.mark.parametrize(
+    ("kind", "older", "newer"), [("timestamp", night(0), night(1)), ("string", "a", "b")]
+)
 def test_the_latest_row_wins_and_null_is_oldest(spark, kind, older, newer):
     rows = [(1, "a", None), (1, "b", older), (1, "d", newer), (1, "c", newer), (2, "z", None)]
     latest = latest_per_key(frame(spark, rows, f"key int, text string, at {kind}"), ["key"], "at")
@@ -97,6 +105,16 @@ def test_only_differing_rows_of_the_winning_drop_lose_a_tie(spark, scratch):
     assert rows_of(picked.tie_losers) == [(*dear, night(1), "duplicate_key")]
 
 
+def test_a_hot_key_has_the_same_winner_and_losers_as_any_other(spark, scratch):
+    copies = MIN_HOT_ROWS + 1
+    hot = drop(0, ("hot", "a")) * copies + drop(1, ("hot", "b"), ("hot", "c")) * copies
+    ordinary = drop(1, ("k", "x"), ("k", "y"))
+    rows = frame(spark, hot + ordinary, "id string, v string, loaded_at timestamp")
+    picked = pick_latest(rows, ["id"], scratch)
+    assert rows_of(picked.winners, "id", "v") == [("hot", "b"), ("k", "x")]
+    assert rows_of(picked.tie_losers, "id", "v") == [("hot", "c")] * copies + [("k", "y")]
+
+
 def test_a_join_refuses_keys_of_different_types(spark):
     with pytest.raises(SchemaMismatch, match="string and int"):
         splittable_join(frame(spark, [], "id string"), frame(spark, [], "id int"), ["id"])
@@ -118,7 +136,9 @@ def test_exact_quantiles_equal_those_of_a_sorted_list(spark):
         "one": [7],
         "constant": [3] * 20,
         "close": [10**9 + dice.randrange(50) for _ in range(101)],
-        "wide": [dice.choice([-1, 0, 1]) * dice.randrange(10 ** dice.randrange(1, 15)) for _ in range(500)],
+        "wide": [
+            dice.choice([-1, 0, 1]) * dice.randrange(10 ** dice.randrange(1, 15)) for _ in range(500)
+        ],
     }
     rows = frame(spark, [(g, v) for g, values in groups.items() for v in values], "g string, v long")
     assert rows_of(exact_quantiles(rows, "g", "v", steps=5)) == sorted(

@@ -54,9 +54,13 @@ def test_the_history_joins_spread_the_largest_customer_over_tasks(lopsided, pair
         "cust_id", "'Ana' AS cust_name", "'none' AS email_id", "'North' AS cust_region", "loaded_at"
     )
     orders = rows.selectExpr(
-        *("md5(string(id)) AS order_id", "'Kettle' AS item_name"),
-        *("CAST(id AS DECIMAL(10, 2)) AS price_per_unit", "hash(id) AS qty", "'2024-01-01' AS order_date"),
-        *("cust_id", "loaded_at"),
+        "md5(string(id)) AS order_id",
+        "'Kettle' AS item_name",
+        "CAST(id AS DECIMAL(10, 2)) AS price_per_unit",
+        "hash(id) AS qty",
+        "'2024-01-01' AS order_date",
+        "cust_id",
+        "loaded_at",
     )
     assert "skew=true" in final_plan(pair_up(orders, customers))
 

@@ -4,6 +4,7 @@ from importlib import import_module
 
 import pytest
 
+from ordermill.operators import picking, timeline
 from ordermill.queries import estimates
 from ordermill.queries.runner import named_queries
 from ordermill.session import overridden
@@ -40,3 +41,19 @@ def test_result_does_not_depend_on_the_session(spark, awkward_dir, name):
     }
     with overridden(spark, elsewhere):
         assert_matches_sql(EXACT[name](spark, awkward_dir), sql_of(name), awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "history_redundant_versions",
+        "order_history",
+        "order_summary_merge_job",
+        "order_upsert_counts",
+        "orders_with_customer_at_order_date",
+    ],
+)
+def test_result_is_the_same_on_the_paths_for_hot_keys(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(timeline, "MAX_STEPS", 1)
+    monkeypatch.setattr(picking, "MIN_HOT_ROWS", 2)
+    assert_matches_sql(EXACT[name](spark, awkward_dir), sql_of(name), awkward_dir)

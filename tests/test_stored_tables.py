@@ -13,7 +13,6 @@ from ordermill.errors import (
     SinkError,
     SourceError,
 )
-from ordermill.functions.money import total
 from ordermill.schemas import ORDER_SUMMARY, SUMMARY_KEY
 from ordermill.sources.catalog import Database
 from ordermill.sources.commits import CommitLog
@@ -37,7 +36,7 @@ RECORDS = "key string, text string, at timestamp"
 
 
 @pytest.mark.parametrize("max_parts", [1, 2])
-def test_the_newest_record_wins_whatever_order_it_comes_in(spark, tmp_path, max_parts):
+def test_the_newest_record_wins_whatever_order_it_comes_in(spark, tmp_path, database, max_parts):
     table = UpsertTable(spark, str(tmp_path), ["key"], "at", max_parts)
     for write in (
         [("a", "newest", night(2)), ("b", "a stored tie", night(1)), (None, "no key", night(0))],
@@ -46,6 +45,8 @@ def test_the_newest_record_wins_whatever_order_it_comes_in(spark, tmp_path, max_
         [("c", "added", night(0)), (None, "again", night(1))],
     ):
         table.update(frame(spark, write, RECORDS))
+        database.register_view("records", table)
+        assert rows_of(database.table("records")) == rows_of(table.read())
     expected = [(None, "again"), ("a", "newest"), ("b", "y wins"), ("c", "added")]
     assert rows_of(table.read(), "key", "text") == expected
     wanted = frame(spark, [(None,), ("a",)], "key string")
@@ -53,11 +54,12 @@ def test_the_newest_record_wins_whatever_order_it_comes_in(spark, tmp_path, max_
 
 
 @pytest.mark.parametrize("max_parts", [1, 4])
-def test_a_total_of_zero_stays_but_a_group_without_rows_goes(spark, tmp_path, max_parts):
-    table = TotalsTable(spark, str(tmp_path), ["key"], "n", [total("sum").alias("sum")], max_parts)
+def test_a_total_of_zero_stays_but_a_group_without_rows_goes(spark, tmp_path, database, max_parts):
+    table = TotalsTable(spark, str(tmp_path), ["key"], "n", {"sum": "sum"}, max_parts)
     for movements in ([("a", 1, 5), ("b", 1, 5)], [("a", -1, -5), ("b", 1, -5)]):
         table.update(frame(spark, movements, "key string, n int, sum decimal(31,2)"))
-    assert rows_of(table.read()) == [("b", 2, Decimal(0))]
+    database.register_view("totals", table)
+    assert rows_of(table.read()) == rows_of(database.table("totals")) == [("b", 2, Decimal(0))]
 
 
 def test_a_failed_write_is_never_seen_and_needs_no_clean_up(spark, tmp_path):
@@ -72,7 +74,8 @@ def test_a_failed_write_is_never_seen_and_needs_no_clean_up(spark, tmp_path):
     table.update(second)
     assert rows_of(table.read(), "text") == [("second",)]
     assert rows_of(reader, "text") == [("first",)]
-    assert not any(unused in file for unused in table.log.unused_folders() for file in table.read().inputFiles())
+    served = table.read().inputFiles()
+    assert not any(unused in file for unused in table.log.unused_folders() for file in served)
     assert any(unused in reader.inputFiles()[0] for unused in table.log.unused_folders())
 
 
@@ -101,7 +104,9 @@ def move(step: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    "limits", [{}, {"max_just_closed_bytes": 0}, {"max_appends": 2}], ids=["never", "by size", "by count"]
+    "limits",
+    [{}, {"max_just_closed_bytes": 0}, {"max_appends": 2}],
+    ids=["never", "by size", "by count"],
 )
 def test_readers_and_the_catalog_see_the_same_history_however_it_is_compacted(
     spark, tmp_path, database, limits
@@ -113,7 +118,7 @@ def test_readers_and_the_catalog_see_the_same_history_however_it_is_compacted(
     history.adopt(source, ORDER_SUMMARY)
     for step in (1, 2, 3):
         history.apply(history.log.latest(), frame(spark, move(step), ORDER_SUMMARY))
-        database.register_history("summary", history)
+        database.register_view("summary", history)
 
     expected = in_order([untouched, move(1)[0], move(2)[0], *move(3)])
     assert rows_of(history.read()) == rows_of(database.table("summary")) == expected
@@ -163,7 +168,7 @@ def test_registering_names_what_is_missing(spark, tmp_path, database):
     with pytest.raises(CatalogError, match="numbers not found at .*absent"):
         database.register("numbers", str(tmp_path / "absent"))
     with pytest.raises(CatalogError, match="summary not found at"):
-        database.register_history("summary", HistoryTable(spark, str(tmp_path), SUMMARY_KEY))
+        database.register_view("summary", HistoryTable(spark, str(tmp_path), SUMMARY_KEY))
     with pytest.raises(CatalogError, match="not a valid"):
         database.register("two words", str(tmp_path))
 

@@ -58,12 +58,13 @@ def deliver(inbox: str, feed: Feed, *files: list[tuple]) -> None:
 
 
 @pytest.fixture
-def places(tmp_path):
+def places(tmp_path, database):
     return {
         "inbox": str(tmp_path / "inbox"),
         "target_path": str(tmp_path / "target"),
         "max_files_per_batch": 1,
         "state_partitions": 2,
+        "database": database.name,
     }
 
 
@@ -87,7 +88,7 @@ def run_and_crash(spark, monkeypatch):
     return run
 
 
-def test_a_row_is_passed_on_once_however_late_it_is_resent(spark, places, run_and_crash):
+def test_a_row_is_passed_on_once_however_late_it_is_resent(spark, places, database, run_and_crash):
     settings, corrected = StreamSettings(**places), order("O1", "C1", "12.00")
     deliver(settings.inbox, ORDER_DROP, drop(1, KETTLE) + drop(0, KETTLE, KETTLE, order("O3", "Null")))
     run_and_crash(distinct_orders, settings)
@@ -96,6 +97,7 @@ def test_a_row_is_passed_on_once_however_late_it_is_resent(spark, places, run_an
 
     passed_on = drop(0, KETTLE) + drop(2, corrected) + drop(400, EASEL)
     assert rows_of(distinct_orders.cleaned_orders(spark, settings)) == in_order(passed_on)
+    assert rows_of(database.table("distinct_orders").drop("batch")) == in_order(passed_on)
 
 
 def test_a_correction_moves_spend_once_wherever_the_run_dies(spark, places, run_and_crash, monkeypatch):
@@ -111,7 +113,7 @@ def test_a_correction_moves_spend_once_wherever_the_run_dies(spark, places, run_
     deliver(settings.inbox, ORDER_DROP, drop(0, order("O1", "C1", "99.00")))
     daily_spend.run(spark, settings)
 
-    assert rows_of(daily_spend.spend_table(spark, settings).read()) == [
+    assert rows_of(spark.table(f"{settings.database}.daily_spend")) == [
         ("C1", "2024-01-02", 1, Decimal("6.00")),
         ("C2", "2024-01-01", 1, Decimal("10.00")),
     ]
@@ -121,7 +123,7 @@ def test_customer_changes_version_the_history_once(spark, tmp_path, places, data
     stored = [version(ANA, KETTLE, 0), version(BO, EASEL, 0)]
     history = HistoryTable(spark, str(tmp_path / "history"), SUMMARY_KEY)
     history.adopt(write_parquet(tmp_path / "stored", stored, ORDER_SUMMARY), ORDER_SUMMARY)
-    settings = customer_changes.Settings(history_path=history.log.path, database=database.name, **places)
+    settings = customer_changes.Settings(history_path=history.log.path, **places)
 
     deliver(settings.inbox, CUSTOMER_DROP, drop(1, ANA_MOVED, BO, customer("C3")))
     run_and_crash(customer_changes, settings)
@@ -132,7 +134,7 @@ def test_customer_changes_version_the_history_once(spark, tmp_path, places, data
     assert rows_of(database.table("order_summary")) == in_order([*of_ana, version(BO, EASEL, 0)])
 
 
-def test_orders_are_counted_and_quarantined_once(spark, places, run_and_crash):
+def test_orders_are_counted_and_quarantined_once(spark, places, database, run_and_crash):
     settings, first, second = StreamSettings(**places), date(2024, 6, 1), date(2024, 6, 2)
     entries = [(1, 8, "Kettle", first), (1, 7, "Kettle", first), (2, 7, " ", first)]
     deliver(settings.inbox, ORDER_ENTRIES.dated(), entries)
@@ -140,11 +142,11 @@ def test_orders_are_counted_and_quarantined_once(spark, places, run_and_crash):
     deliver(settings.inbox, ORDER_ENTRIES.dated(), [(1, 5, "Kettle", second), (2, 7, "Easel", second)])
     order_counts.run(spark, settings)
 
-    assert rows_of(order_counts.counts_table(spark, settings).read()) == [(7, 2, first, second)]
+    assert rows_of(database.table("order_counts")) == [(7, 2, first, second)]
     assert rows_of(order_counts.quarantined(spark, settings)) == [(2, 7, " ", first, "oname_blank")]
 
 
-def test_an_alarm_is_raised_above_the_limit_but_not_on_it(spark, places, run_and_crash, caplog):
+def test_an_alarm_is_raised_only_above_the_limit(spark, places, database, run_and_crash, caplog):
     settings, broken = reject_alarms.Settings(**places), order("O9", "C1", None)
     deliver(settings.inbox, ORDER_DROP, drop(2, broken, *[KETTLE] * 9))
     run_and_crash(reject_alarms, settings)
@@ -152,7 +154,7 @@ def test_an_alarm_is_raised_above_the_limit_but_not_on_it(spark, places, run_and
     deliver(settings.inbox, ORDER_DROP, drop(4, broken))
     reject_alarms.run(spark, settings)
 
-    figures = rows_of(reject_alarms.figures_table(spark, settings).read())
+    figures = rows_of(database.table("reject_rates"))
     assert [(start.day, rows, rejected, alarm) for start, rows, rejected, _, alarm in figures] == [
         *((1, 10, 1, False), (2, 10, 1, False)),
         *((3, 11, 2, True), (4, 1, 1, True), (5, 1, 1, True)),
@@ -165,7 +167,8 @@ def test_an_order_waits_a_week_for_its_customer_across_restarts(spark, tmp_path,
     settings = waiting_orders.Settings(**places)
 
     def orders_in(output: str) -> list[tuple]:
-        return rows_of(waiting_orders.read(spark, settings, output), "order_id", "status", "released_at")
+        registered = spark.table(f"{settings.database}.{output}_orders")
+        return rows_of(registered, "order_id", "status", "released_at")
 
     deliver(settings.customer_inbox, CUSTOMER_DROP, drop(0, ANA))
     deliver(settings.inbox, ORDER_DROP, drop(0, KETTLE, EASEL, order("O3", "C3")))

@@ -40,7 +40,8 @@ def test_looking_finds_the_nearest_value_on_either_side(spark, timeline):
 
 def test_an_as_of_join_gives_the_delivery_in_effect_and_the_next(spark, timeline):
     deliveries = [row for row in steps(seed=1) if row[2] is not None]
-    facts = [(key, night(n / 2)) for key in ("hot", "hot", "sparse", "unknown") for n in range(-1, 82, 3)]
+    keys = ("hot", "hot", "sparse", "unknown")
+    facts = [(key, night(n / 2)) for key in keys for n in range(-1, 82, 3)]
     expected = []
     for key, asked in facts:
         known = [(at, value) for k, at, value in deliveries if k == key]
@@ -61,7 +62,7 @@ def test_a_running_total_carries_across_slices(spark, timeline):
 
 def test_time_is_only_cut_when_a_key_can_have_many_steps(spark):
     def measured(instants: int) -> Timeline:
-        rows = spark.range(instants).select(F.lit("hot").alias("key"), F.timestamp_seconds("id").alias("at"))
+        rows = spark.range(instants).selectExpr("'hot' AS key", "timestamp_seconds(id) AS at")
         return Timeline.of(rows, ["key"], "at")
 
     assert not measured(400).cuts
