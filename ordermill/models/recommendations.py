@@ -25,18 +25,18 @@ _FEATURES = 8_192
 
 def learn_tastes(owned: DataFrame, tastes: int, scratch: Scratch) -> DataFrame:
     """Each customer's number of `owned_items`, and their `taste`: a cluster by cosine k-means."""
-    customers = scratch.keep(
+    customers, size = scratch.keep_and_count(
         owned.groupBy("cust_id").agg(
             F.count("*").alias("owned_items"),
             F.collect_set(F.pmod(F.hash("item_name"), F.lit(_FEATURES))).alias("hashes"),
         )
     )
-    if customers.isEmpty():
+    if not size:
         return customers.select("cust_id", "owned_items", F.lit(0).alias("taste"))
 
     as_vector = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="hashes", outputCol="features")
     clustering = KMeans(k=tastes, distanceMeasure="cosine", predictionCol="taste", seed=1, maxIter=8)
-    model = clustering.fit(as_vector.transform(in_fixed_order(customers, "cust_id")))
+    model = clustering.fit(as_vector.transform(in_fixed_order(customers, "cust_id", size)))
     clustered = model.transform(as_vector.transform(customers))
     return scratch.keep(clustered.select("cust_id", "owned_items", "taste"))
 

@@ -20,7 +20,7 @@ def segment_customers(history: DataFrame, scratch: Scratch, segments: int = 5) -
 
     Logarithms keep a few huge customers from claiming segments of their own.
     """
-    customers = scratch.keep(
+    customers, size = scratch.keep_and_count(
         purchases(history)
         .groupBy("cust_id")
         .agg(
@@ -29,7 +29,7 @@ def segment_customers(history: DataFrame, scratch: Scratch, segments: int = 5) -
             total("amount").alias("total_amount"),
         )
     )
-    if customers.isEmpty():
+    if not size:
         return customers.withColumn("segment", F.lit(0))
 
     logarithms = F.array(*[F.log(name) for name in ("order_count", "total_qty", "total_amount")])
@@ -38,5 +38,5 @@ def segment_customers(history: DataFrame, scratch: Scratch, segments: int = 5) -
         StandardScaler(inputCol="logarithms", outputCol="features", withMean=True),
         KMeans(k=segments, predictionCol="segment", seed=1, maxIter=40, tol=0.01),
     ]
-    model = Pipeline(stages=steps).fit(in_fixed_order(points, "cust_id"))
+    model = Pipeline(stages=steps).fit(in_fixed_order(points, "cust_id", size))
     return model.transform(points).select(*customers.columns, "segment")

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 
-def in_fixed_order(examples: DataFrame, key: str) -> DataFrame:
-    """Lay the examples out by their unique key.
+def in_fixed_order(examples: DataFrame, key: str, size: int) -> DataFrame:
+    """Lay `size` examples out by their unique key, the same way in any session.
 
     A seeded learner draws rows by position, so without this the same examples would give another
     model whenever they were stored in other files or another order.
     """
-    tasks = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Every iteration starts all tasks anew: a million examples get 32 of them, a billion 1,000.
+    tasks = math.ceil(math.sqrt(size / 1_000))
     return examples.repartition(tasks, key).sortWithinPartitions(key)

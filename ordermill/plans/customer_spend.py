@@ -69,7 +69,7 @@ class Report:
 
 
 def _source(database: Database, table: str) -> DataFrame:
-    if not database.spark.catalog.tableExists(database.require().full_name(table)):
+    if not database.require().has(table):
         raise SourceError(f"Source table {database.full_name(table)} for spend not found")
     return database.table(table)
 

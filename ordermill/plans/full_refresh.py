@@ -14,9 +14,10 @@ from pyspark.sql import SparkSession
 from ordermill.errors import SettingsError
 from ordermill.functions.dates import in_utc
 from ordermill.operators.enrichment import current_customers
-from ordermill.plans import customer_changes, customer_spend, ingest, order_summary
+from ordermill.plans import customer_changes, customer_spend, ingest, order_summary, registration
 from ordermill.schemas import CUSTOMER, ORDER, Feed
 from ordermill.sources import folders
+from ordermill.sources.catalog import Database
 from ordermill.sources.files import Input
 
 logger = logging.getLogger(__name__)
@@ -58,10 +59,14 @@ def run(spark: SparkSession, settings: Settings) -> Report:
     if settings.stop_after not in (None, *JOBS):
         raise SettingsError(f"Unknown job {settings.stop_after!r}; choose from {', '.join(JOBS)}")
     progress = settings.folder(f"_progress/{in_utc(settings.run_time):%Y%m%dT%H%M%S.%f}")
+    database = Database(spark, settings.database).require()
     finished, ran = folders.child_names(spark, progress), {}
-    for name, job in JOBS.items():
+    for name, (job, table) in JOBS.items():
         if name in finished:
             logger.info("Skipping %s: already finished", name)
+            # Without a metastore, the catalog entry ended with the session that ran the job.
+            if not database.has(table):
+                registration.register(database, table, settings.folder(table))
         else:
             ran[name] = job(spark, settings)
             folders.create_note(spark, progress, name, json.dumps(asdict(ran[name])))
@@ -128,10 +133,11 @@ def _publish_spend(spark: SparkSession, settings: Settings) -> customer_spend.Re
     return customer_spend.run(spark, job)
 
 
+# Each job, in order, with the table that it publishes.
 JOBS = {
-    "customer_ingest": _ingest_customers,
-    "order_ingest": _ingest_orders,
-    "history_load": _load_history,
-    "customer_changes": _apply_customer_changes,
-    "spend": _publish_spend,
+    "customer_ingest": (_ingest_customers, "cleaned_customer"),
+    "order_ingest": (_ingest_orders, "cleaned_order"),
+    "history_load": (_load_history, order_summary.TABLE),
+    "customer_changes": (_apply_customer_changes, order_summary.TABLE),
+    "spend": (_publish_spend, customer_spend.TABLE),
 }

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from ordermill.functions.dates import real_date
 from ordermill.operators.cleaning import clean
 from ordermill.schemas import INSTANT, ORDER, extended
-from ordermill.session import tuned
+from ordermill.session import listing_in_few_tasks, tuned
 from ordermill.sources import folders
 from ordermill.sources.files import Input, read_rows, write_rows
 
@@ -38,9 +38,7 @@ def run(spark: SparkSession, settings: Settings) -> Report:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    # Spark would start one task per day just to list its files.
-    tasks = str(spark.sparkContext.defaultParallelism)
-    with tuned(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+    with listing_in_few_tasks(spark):
         return read_rows(spark, path, schema=_SCHEMA)
 
 

@@ -15,7 +15,7 @@ from ordermill.plans.export import FORMATS, export
 from ordermill.plans.ingest import report_files
 from ordermill.schemas import ORDER
 from ordermill.session import side_by_side
-from ordermill.sources.folders import fresh_folder
+from ordermill.sources.folders import Scratch, fresh_folder
 from ordermill.sources.tables import read_landing, read_table
 
 
@@ -33,7 +33,7 @@ def order_csv_typed_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover order files whose columns were reordered, added or dropped, by their header names."""
-    records = uploads.parse_by_header(read_landing(spark, data_dir), ORDER)
+    records = uploads.parse_by_header(read_landing(spark, data_dir), ORDER, Scratch(spark, "layouts"))
     return records.withColumnsRenamed({"price_per_unit": "price_text", "qty": "qty_text"})
 
 

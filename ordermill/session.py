@@ -60,6 +60,12 @@ def tuned(spark: SparkSession, conf: Mapping[str, str]) -> AbstractContextManage
     return overridden(spark, {n: v for n, v in conf.items() if spark.conf.get(n, None) is None})
 
 
+def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """List many paths with one task per core. By default Spark starts a task for each path."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return tuned(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so one's last tasks don't leave the cluster idle.
 

@@ -49,6 +49,9 @@ class Database:
     def full_name(self, table: str) -> str:
         return f"{_identifier(self.name)}.{_identifier(table)}"
 
+    def has(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self.full_name(table))
+
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.full_name(table))
 
@@ -61,7 +64,7 @@ class Database:
         location = folders.qualified(self.spark, path)
         with failing_as(CatalogError, f"Cannot register table {name}"):
             stored = self.spark.read.parquet(location).schema
-            known = self.spark.catalog.tableExists(name)
+            known = self.has(table)
             if known and self.spark.catalog.getTable(name).tableType != "EXTERNAL":
                 raise CatalogError(f"The name {name} is taken by a view or a managed table")
             partitioned = folders.last_match(self.spark, f"{location}/*=*") is not None

@@ -77,13 +77,15 @@ def test_the_cleaning_job_runs_from_its_example(run_example):
     assert (report["orders"]["marker_rows"], report["aggregate_rows"]) == (1, 1)
 
 
-def test_a_refreshed_history_can_be_streamed_into_and_asked_elsewhere(spark, tmp_path, run_example):
+def test_refresh_stream_and_sql_each_work_from_an_empty_catalog(spark, tmp_path, run_example):
     def new_database() -> list[str]:
         name = f"sales_{unique_name()}"
         return ["--database", name, "--create-database", str(tmp_path / name)]
 
-    report = run_example("full-refresh", "--run-time", "2024-07-01T00:00", *new_database())
+    refresh = "full-refresh", "--run-time", "2024-07-01T00:00"
+    report = run_example(*refresh, "--stop-after", "customer_changes", *new_database())
     assert report["jobs"]["customer_changes"]["closed_versions"] == 1
+    assert list(run_example(*refresh, *new_database())["jobs"]) == ["spend"]
     run_example("stream-customer-changes", *new_database())
 
     answer = str(tmp_path / "answer")

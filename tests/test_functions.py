@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermill.functions.csv_fields import raw_fields, typed, unquoted
+from ordermill.functions.csv_fields import field_count, split_line, typed
 from ordermill.functions.dates import month_close, real_date, utc_day
 from ordermill.functions.logic import exceeds_percentage
 from ordermill.functions.text import full_name, has_value, is_blank
@@ -69,7 +69,9 @@ def test_fields_of_a_line(spark):
         r'"say \"hi\", bye","end\\",c\d': ['say "hi", bye', "end\\", "c\\d"],
         '"' + "x," * 50_000 + '",y': ["x," * 50_000, "y"],
     }
-    assert_maps(spark, F.transform(raw_fields(F.col("text")), unquoted), expected)
+    assert_maps(spark, split_line(F.col("text")), expected)
+    widths = {line: len(fields) for line, fields in expected.items()}
+    assert_maps(spark, field_count(F.col("text")), widths)
 
 
 def test_a_quantity_is_plain_digits_that_fit(spark):
