@@ -140,13 +140,21 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ordermill", description="Customer and order jobs on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
-        summary = job.__doc__.partition("\n")[0]
-        command = commands.add_parser(name, parents=[common], help=summary, description=job.__doc__)
-        for field in fields(_settings_class(job)):
+        summary, kind = job.__doc__.partition("\n")[0], _settings_class(job)
+        command = commands.add_parser(
+            name, parents=[common], help=summary, description=job.__doc__, epilog=_remarks(kind)
+        )
+        for field in fields(kind):
             command.add_argument(f"--{field.name.replace('_', '-')}", metavar="VALUE", help=_note(field))
     return parser
 
 
+def _remarks(kind: type) -> str:
+    """The docstrings of a settings class and its bases, without those that dataclass makes up."""
+    bases = filter(is_dataclass, kind.__mro__)
+    return " ".join(base.__doc__ for base in bases if not base.__doc__.startswith(f"{base.__name__}("))
+
+
 def _note(field: Field) -> str:
     if field.name in ("run_time", "run_date"):
         return "default: now, in UTC"
