@@ -64,7 +64,9 @@ class Timeline:
             return nearest(rows, self.key, self.instant)
 
         # Each slice is walked alone; what lies beyond its edges comes from one summary row per slice.
-        sliced, groups, names = self._sliced(rows), [*self.key, _SLICE], [*back, *ahead]
+        groups, names = [*self.key, _SLICE], [*back, *ahead]
+        # Rows that arrive partitioned by key alone would satisfy the window and stay in their one task.
+        sliced = self._sliced(rows).repartition(*groups)
         edge_values = [
             pick(name, F.when(F.isnotnull(name), F.col(self.instant))).alias(name)
             for pick, picked in ((F.max_by, back), (F.min_by, ahead))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,34 +42,51 @@ def open_versions(rows: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def merge_outcomes(
-    active: DataFrame, incoming: DataFrame, key: Sequence[str], as_of: datetime
+    active: DataFrame, incoming: DataFrame, timeline: Timeline, as_of: datetime
 ) -> DataFrame:
-    """Compare one incoming row per key with the active versions, in a single join.
+    """Compare one incoming row per key with the active versions of a history with that timeline.
 
     Returns versions with an `outcome`. Every incoming row appears, starting at `as_of`, as new,
     changed or, if it equals an active version and so must not be stored, unchanged. Every active
     version that differs from its incoming row appears as closed. A damaged key may have several
     active versions; each is judged on its own. Keys that were not delivered don't appear.
     """
-    tracked = business_columns(incoming, without=key)
-    # The window reuses the join's shuffle and sort, and that sort is far faster with a hash in front.
-    key_hash, on = F.xxhash64(*key).alias("key_hash"), ["key_hash", *key]
-    stored = active.select(key_hash, *key, F.struct(*tracked, "start_date").alias("stored"))
-    pairs = incoming.select(key_hash, "*").alias("incoming").join(stored, on, "left")
-
-    known, start, of_key = F.isnotnull("stored"), F.col("stored.start_date"), Window.partitionBy(*on)
-    verdict = F.when(F.every("superseded").over(of_key), "changed").otherwise("unchanged")
-    of_incoming = F.when(~known, "new").when(start == F.max(start).over(of_key), verdict)
-    outcomes = (
-        pairs.withColumn("superseded", known & differs("incoming", "stored", tracked))
-        .withColumn("outcome", of_incoming)
-        .withColumn("outcome", F.explode(F.array("outcome", F.when(F.col("superseded"), "closed"))))
-        .where("outcome IS NOT NULL")
-    )
+    tracked, start = business_columns(incoming, without=timeline.key), F.col("stored.start_date")
+    verdict = F.when(F.col("all_superseded"), "changed").otherwise("unchanged")
+    of_incoming = F.when(F.isnull("stored"), "new").when(start == F.col("latest_start"), verdict)
+    both = F.array(of_incoming, F.when(F.col("superseded"), "closed"))
+    outcomes = _pair_with_active(incoming, active, timeline).withColumn("outcome", F.explode(both))
+
     closes, now = F.col("outcome") == "closed", instant(as_of)
     values = {name: F.when(closes, F.col("stored")[name]).otherwise(F.col(name)) for name in tracked}
     period = period_columns(F.when(closes, start).otherwise(now), F.when(closes, now))
-    return outcomes.withColumns(values).select(*incoming.columns, *period, "outcome")
+    versions = outcomes.where("outcome IS NOT NULL").withColumns(values)
+    return versions.select(*incoming.columns, *period, "outcome")
+
+
+def _pair_with_active(incoming: DataFrame, active: DataFrame, timeline: Timeline) -> DataFrame:
+    """Each incoming row with each `stored` active version of its key, or with null if it has none."""
+    key, tracked = list(timeline.key), business_columns(incoming, without=timeline.key)
+    stored = active.select(*key, F.struct(*tracked, "start_date").alias("stored"))
+    superseded = F.isnotnull("stored") & differs("incoming", "stored", tracked)
+    of_key = {"all_superseded": F.every("superseded"), "latest_start": F.max("stored.start_date")}
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        return pairs.alias("incoming").withColumn("superseded", superseded)
+
+    if timeline.cuts:
+        # A key may have too many versions for one task, and Spark can only split them in an inner join.
+        new = incoming.join(stored.select(*key).distinct(), key, "left_anti")
+        known = splittable_join(incoming, stored, key)
+        pairs = compared(known.unionByName(new, allowMissingColumns=True))
+        per_key = pairs.groupBy(*key).agg(*[value.alias(name) for name, value in of_key.items()])
+        return splittable_join(pairs, per_key, key)
+
+    # The window reuses the join's shuffle and sort, and that sort is far faster with a hash in front.
+    on = ["key_hash", *key]
+    incoming, stored = (side.withColumn("key_hash", F.xxhash64(*key)) for side in (incoming, stored))
+    pairs, same_key = compared(incoming.join(stored, on, "left")), Window.partitionBy(*on)
+    return pairs.withColumns({name: value.over(same_key) for name, value in of_key.items()})
 
 
 def preview_merge(
@@ -119,9 +137,12 @@ def versions_from_drops(
         versions = timeline.look(starts, ahead={"next_start": at})
         return versions.select(*columns, *period_columns(at, F.col("next_start")))
 
-    followed = latest_per_key(active.join(drops, key, "left_semi"), key, "start_date")
+    delivered_keys = drops.select(*key).distinct()
+    followed = latest_per_key(active.join(delivered_keys, key, "left_semi"), key, "start_date")
     followed = followed.select(*key, "start_date", details.alias("stored"))
-    later = drops.join(followed, key, "left").where(F.isnull("stored") | (at > F.col("start_date")))
+    # An ordinary join shares its shuffle with the windows, which is safe while timelines are short.
+    join = partial(splittable_join, drops) if timeline.cuts else drops.join
+    later = join(followed, key, "left").where(F.isnull("stored") | (at > F.col("start_date")))
     steps = timeline.look(later, back={"previous": details})
     starts = steps.where(~details.eqNullSafe(F.coalesce("previous", "stored")))
     versions = timeline.look(starts, back={"previous_start": at}, ahead={"next_start": at})

@@ -83,7 +83,7 @@ class Census:
         with failing_as(SourceError, f"Table {history.log.path} is unreadable"):
             versions, rules = history.read(commit), {}
             if check_rules:
-                versions, rules = with_rules(versions, history.timeline(commit))
+                versions, rules = with_rules(versions, history.timeline)
             size, checksum, *broken = versions.agg(*figures, *map(F.count_if, rules.values())).first()
         breaches = {rule: count for rule, count in zip(rules, broken) if count}
         return cls(run_time, size, checksum, breaches)
@@ -162,7 +162,7 @@ def merge(
     """
     if base.version:
         active = history.active(base) if active is None else active
-        outcomes = merge_outcomes(active, incoming, history.key, run_time)
+        outcomes = merge_outcomes(active, incoming, history.timeline, run_time)
     else:
         outcomes = open_versions(incoming, run_time).withColumn("outcome", F.lit("new"))
 

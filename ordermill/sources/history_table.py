@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,8 +79,10 @@ class HistoryTable:
         """The active versions, without scanning the closed history."""
         return self._not_superseded(commit or self.latest()).where("is_active")
 
-    def timeline(self, commit: Commit) -> Timeline:
-        """Measured on the stored start dates alone, which superseded copies only repeat."""
+    @cached_property
+    def timeline(self) -> Timeline:
+        """Measured once, on the stored start dates alone. It only decides how work is split."""
+        commit = self.latest()
         return Timeline.of(self.log.scan(commit, *commit.parts), self.key, "start_date")
 
     def draft(self, versions: DataFrame) -> Parts:

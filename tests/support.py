@@ -110,7 +110,8 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 
 
 def run_sql(sql: str, data_dir: str) -> pyarrow.Table:
-    with duckdb.connect() as connection:
+    # By default DuckDB would spill into the working directory.
+    with duckdb.connect(config={"temp_directory": ""}) as connection:
         connection.sql("SET TimeZone = 'UTC'")
         for name in TABLE_SCHEMAS:
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
