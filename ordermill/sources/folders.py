@@ -122,12 +122,23 @@ class Scratch:
     def __init__(self, spark: SparkSession, label: str = "scratch"):
         self.spark = spark
         self.folder = fresh_folder(spark, label)
+        self._paths: dict[DataFrame, str] = {}
 
     def keep(self, rows: DataFrame) -> DataFrame:
         path = f"{self.folder}/{unique_name()}"
+        self._write(rows, path)
+        kept = self.spark.read.schema(rows.schema).parquet(path)
+        self._paths[kept] = path
+        return kept
+
+    def _write(self, rows: DataFrame, path: str) -> None:
         # Dictionaries are slow to build, and make a large copy look small enough to broadcast.
         rows.write.option("parquet.enable.dictionary", False).parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def release(self, kept: DataFrame) -> None:
+        """Remove a copy that this scratch space wrote and that nothing will read again."""
+        system, location = _locate(self.spark, self._paths.pop(kept))
+        system.delete(location, True)
 
     def keep_and_count(self, rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
         """Also count the rows, or those `where` a condition holds, while they are written."""
