@@ -7,5 +7,8 @@ import sys
 
 from pyspark import cloudpickle
 
+from ordermill import errors
+
 # Tasks carry the array code they run, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(errors)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.session import tuned
-from ordermill.sources.folders import Scratch, unique_name
+from ordermill.sources.folders import Scratch
 
 # Rows can hold megabytes, so the writer checks sizes from the first row on and keeps row groups small.
 _WIDE_ROW_OPTIONS = {
@@ -28,11 +28,9 @@ class Workspace(Scratch):
     operator needs disk for its largest step rather than for the sum of its steps.
     """
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        path = f"{self.folder}/{unique_name()}"
+    def _write(self, rows: DataFrame, path: str) -> None:
         with tuned(self.spark, _FREE_SHUFFLES):
             rows.write.options(**_WIDE_ROW_OPTIONS).parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
 
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:
@@ -54,3 +52,21 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def uniform(*columns: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on the columns, so retries repeat it."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
+
+
+def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most `size` distinct rows to fit a model on, chosen by hash and so alike in any partitioning."""
+    draw = uniform(*rows.columns)
+    likely = rows.where(draw < 2 * size / max(rows.count(), 1)).distinct()
+    return likely.orderBy(draw).limit(size)
+
+
+def split_text(documents: DataFrame, *more: Column) -> DataFrame:
+    """The `text`, and all other columns in a struct `rest`, where no name can clash with a new one."""
+    rest = F.struct("*").withField("text", F.lit(0)).alias("rest")
+    return documents.select(rest, F.col("text").cast("string"), *more)
+
+
+def with_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Undo `split_text`."""
+    return rows.select(*(name if name == "text" else F.col("rest")[name].alias(name) for name in columns))

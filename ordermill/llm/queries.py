@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm import language_id, packing, quality_rules, url_filters
+from ordermill.llm import language_id, mixing, packing, pii, quality_rules, url_filters
+from ordermill.llm.domain_classifier import DomainClassifier, fit_domains
+from ordermill.llm.embedding_dedup import link_embeddings
+from ordermill.llm.jaccard_join import link_similar
+from ordermill.llm.pii_patterns import PATTERN_KINDS
+from ordermill.llm.repeated_passages import remove_repeated_passages
+from ordermill.llm.token_rollups import TokenRollup, count_tokens
 from ordermill.llm.tokens import Vocabulary
 from ordermill.sources.folders import fresh_folder
 from ordermill.sources.tables import table_path
@@ -18,6 +24,8 @@ URL_RULES = (
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 )
+# The share of the training tokens that each language should have.
+LANGUAGE_WEIGHTS = {"en": 0.50, "de": 0.19, "fr": 0.19, "es": 0.12}
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -41,6 +49,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of links, at a similarity of 0.75 between five-word shingles."""
+    return link_similar(read_corpus(spark, data_dir))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by its own rule or by that of an alias."""
     pages, rules = read_corpus(spark, data_dir, "pages"), url_filters.rule_table(spark, URL_RULES)
@@ -56,6 +69,17 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.identify_languages(documents, model, ["doc_id", held_out.alias("held_out")])
 
 
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of what is left."""
+    return remove_repeated_passages(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def piece_digests(pieces: DataFrame) -> DataFrame:
     """Packed pieces with a checksum in place of their ids."""
     checksum = F.crc32("ids").alias("ids_crc32")
@@ -65,3 +89,49 @@ def piece_digests(pieces: DataFrame) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1,024 tokens."""
     return piece_digests(packing.pack_documents(read_corpus(spark, data_dir), Vocabulary.load()))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's group and number of links at a cosine of 0.9, and whether it stands for its group."""
+    return link_embeddings(read_corpus(spark, data_dir, "embeddings"))
+
+
+def language_classifier(documents: DataFrame) -> DomainClassifier:
+    """A classifier whose domains are the weighted languages, learned from the documents' labels."""
+    labelled = documents.select("text", F.col("lang").alias("domain"))
+    return fit_domains(labelled, list(LANGUAGE_WEIGHTS), Vocabulary.load())
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rate and the copies of each document in a mix of the corpus's size with the language weights."""
+    documents = read_corpus(spark, data_dir)
+    plan = mixing.plan_mix(documents, language_classifier(documents), mixing.Recipe(LANGUAGE_WEIGHTS))
+    shares = [F.col("posteriors")[n].alias(f"p_{name}") for n, name in enumerate(LANGUAGE_WEIGHTS)]
+    return plan.select("doc_id", "n_tokens", "domain", *shares, "rate", "copies")
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents, bytes and tokens by source, language and tokenizer version, from a newly loaded rollup."""
+    rollup = TokenRollup(spark, fresh_folder(spark, "token-rollup"))
+    rollup.apply(1, inserts=count_tokens(read_corpus(spark, data_dir), Vocabulary.load()))
+    return rollup.totals()
+
+
+def _listed(spans: str) -> Column:
+    described = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(described, ",")
+
+
+def _count_of(kind: str) -> Column:
+    return F.size(F.filter("pattern_spans", lambda span: span["kind"] == kind)).cast("long")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pattern matches by kind with a digest of them, and all spans with the tagger's."""
+    documents = read_corpus(spark, data_dir)
+    return pii.find_personal_data(documents, pii.bootstrap_tagger(documents)).select(
+        "doc_id",
+        *(_count_of(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(_listed("pattern_spans"), 256).alias("base_sha256"),
+        _listed("spans").alias("spans"),
+    )
