@@ -52,18 +52,27 @@ def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = end
 
 
+def _well_formed(texts: pa.Array) -> pa.Array:
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()])
+    return texts
+
+
 def text_batches(
     batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Batches of about `limit` bytes of `text`, each with its texts; a null text becomes empty.
+    """Batches of about `limit` bytes of `text`, each with its texts.
 
-    This bounds the working memory of a task by the limit or its longest text.
+    This bounds the working memory of a task by the limit or its longest text. A null text becomes
+    empty, and bytes that are not UTF-8 become replacement characters.
     """
     for batch in batches:
         lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for part in portions(lengths + _ROW_OVERHEAD, limit):
             rows = batch[part]
-            yield rows, rows["text"].fill_null("").cast(pa.string())
+            yield rows, _well_formed(rows["text"].fill_null("").cast(pa.string()))
 
 
 def unpack(column: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:

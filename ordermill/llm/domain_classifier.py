@@ -51,10 +51,10 @@ def fit_domains(
     A domain without labelled text gets probability 0. With no labelled text at all, every text
     belongs to all domains alike.
     """
-    definition, classes = vocabulary.definition, len(domains) + 1
+    classes = len(domains) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition)
+        encoder = Encoder(vocabulary)
         for batch, texts in text_batches(batches):
             ids, bounds = encoder.encode(texts)
             cells = ids.astype(np.int64) * classes + batch["label"].to_numpy()[owners_of(bounds)]

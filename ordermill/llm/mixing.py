@@ -91,7 +91,7 @@ def fit_rates(scored: DataFrame, weights: np.ndarray, recipe: Recipe) -> Fit:
 
 def _scored(rows: DataFrame, classifier: DomainClassifier, keep_text: bool) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(classifier.vocabulary.definition)
+        encoder = Encoder(classifier.vocabulary)
         for batch, texts in text_batches(batches):
             ids, bounds = encoder.encode(texts)
             found = classifier.posteriors(ids, bounds)

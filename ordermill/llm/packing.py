@@ -25,9 +25,9 @@ _ENCODED = "doc_id long, ids binary, doc_tokens long, part int, local_start long
 _MOST_BROADCAST_OFFSETS = 2_000_000
 
 
-def _encoded(documents: DataFrame, definition: str, end_id: int) -> DataFrame:
+def _encoded(documents: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, total = Encoder(definition), TaskContext.get().partitionId(), 0
+        encoder, part, total = Encoder(vocabulary), TaskContext.get().partitionId(), 0
         for batch, texts in text_batches(batches):
             ids, bounds = encoder.encode(texts)
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
@@ -77,7 +77,7 @@ def pack_documents(
     if order_by:
         documents = documents.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     workspace = Workspace(documents.sparkSession, "packing")
-    encoded = workspace.keep(_encoded(documents, vocabulary.definition, end_id))
+    encoded = workspace.keep(_encoded(documents, vocabulary, end_id))
     placed = encoded.join(_partition_offsets(encoded, workspace), "part")
 
     first = F.col("part_start") + F.col("local_start")

@@ -44,10 +44,6 @@ def bootstrap_tagger(documents: DataFrame, sample_size: int = 2000) -> Tagger:
     return train_tagger(labelled_examples(passages, count=4000))
 
 
-def _decoded(texts: pa.Array) -> list[str]:
-    return [text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
-
-
 def _detect(texts: Sequence[str], tagger: Tagger) -> Iterator[tuple[list[Span], list[Span]]]:
     """For each text, the patterns' spans and all spans. A tagged span within a pattern's adds nothing."""
     for text, tagged in zip(texts, tagger.spans(texts)):
@@ -86,7 +82,7 @@ def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
         for batch, texts in text_batches(batches):
-            found = [pa.array(lists, spans) for lists in zip(*_detect(_decoded(texts), tagger))]
+            found = [pa.array(lists, spans) for lists in zip(*_detect(texts.to_pylist(), tagger))]
             yield pa.record_batch([batch["doc_id"], *found], ["doc_id", "pattern_spans", "spans"])
 
     return ids_and_texts(documents).mapInArrow(find, f"doc_id long, pattern_spans {_SPANS}, spans {_SPANS}")
@@ -97,7 +93,7 @@ def mask_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches):
-            texts = _decoded(texts)
+            texts = texts.to_pylist()
             texts = [masked(text, spans) for text, (_, spans) in zip(texts, _detect(texts, tagger))]
             texts = pc.if_else(batch["text"].is_valid(), pa.array(texts, pa.string()), None)
             yield pa.record_batch({"rest": batch["rest"], "text": texts})

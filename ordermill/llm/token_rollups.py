@@ -38,10 +38,9 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text is a document of 0 tokens. Null sources and languages are groups of their own.
     A repeated row counts each time. Other columns are ignored, and no rows give no entries.
     """
-    definition = vocabulary.definition
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition)
+        encoder = Encoder(vocabulary)
         for batch, texts in text_batches(batches):
             yield batch.drop_columns("text").append_column("n_tokens", np.diff(encoder.encode(texts)[1]))
 

@@ -3,24 +3,55 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+import tiktoken
+from tokenizers import Tokenizer
 
 from ordermill.errors import SettingsError
-from ordermill.llm.arrays import pack, ranges, unpack
+from ordermill.llm.arrays import bounds_of, pack, ranges, unpack
 
 ID = np.dtype("<u4")
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-_REMEMBERED_WORDS = 400_000
-_WORDS_PER_CALL = 4096
+# How byte-level BPE splits text before it merges.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The bytes that its files spell as themselves. The others are spelled as U+0100 and following.
+_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # The first bytes of all white space beyond ASCII, in UTF-8.
 _SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+# The fast merger takes quadratic time on a word, so it gets none longer than this.
+_LONGEST_WORD = 512
+
+
+def _ranked_tokens(definition: dict) -> tuple[bytes, ...]:
+    """The bytes of each token by id if this is plain byte-level BPE that merges in id order, else none."""
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    added = definition["added_tokens"]
+    if (
+        definition["normalizer"]
+        or (splitter.get("type"), splitter.get("add_prefix_space")) != ("ByteLevel", False)
+        or not splitter.get("use_regex", True)
+        or "merges" not in model
+        or any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        or not all("!" <= char <= "~" for token in added for char in token["content"])
+    ):
+        return ()
+    ids = model["vocab"] | {token["content"]: token["id"] for token in added}
+    merged = [ids["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    if merged + [token["id"] for token in added] != list(range(256, len(ids))):
+        return ()
+    others = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
+    unspell = dict(enumerate(others, 256))
+    return tuple(token.translate(unspell).encode("latin-1") for token in sorted(ids, key=ids.get))
 
 
 @dataclass(frozen=True)
@@ -29,6 +60,8 @@ class Vocabulary:
 
     version: str
     definition: str
+    ranked_tokens: tuple[bytes, ...]
+    n_added: int
 
     @classmethod
     def load(cls, path: str | None = None) -> Vocabulary:
@@ -41,58 +74,77 @@ class Vocabulary:
                 raise SettingsError("Name a tokenizer file, or set TOKENIZER_DIR to its folder")
             path = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
         content = Path(path).read_bytes()
-        return cls(f"{Path(path).stem}@{hashlib.sha256(content).hexdigest()[:12]}", content.decode())
+        version = f"{Path(path).stem}@{hashlib.sha256(content).hexdigest()[:12]}"
+        definition = json.loads(content)
+        return cls(version, content.decode(), _ranked_tokens(definition), len(definition["added_tokens"]))
 
 
 class Encoder:
-    """Encodes batches of texts within one task, without added special tokens.
+    """Encodes batches of texts within one task, as `tokenizers` does without adding special tokens.
 
-    Byte-level BPE never merges across the space before a word. So for such a tokenizer each distinct
-    word is encoded once and remembered, which gives the same ids several times faster.
+    Plain byte-level BPE never merges across the space before a word. For it, each distinct word of a
+    batch is encoded once, by tiktoken's merger, which gives the same ids many times faster.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self._by_word = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
-        )
-        self._opens_word = np.arange(256) > ord(" ")
-        self._opens_word[_SPACE_LEADS] = False
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
+        self._token_bytes = np.array([len(token) for token in vocabulary.ranked_tokens])
+        self._is_visible = np.arange(256) > ord(" ")
+        self._is_visible[_SPACE_LEADS] = False
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, as a ragged array."""
         data, bounds = unpack(texts)
-        cut_here = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            cut_here[:-2] = (data[:-1] == ord(" ")) & self._opens_word[data[1:]]
+        if not self._vocabulary.ranked_tokens:
+            return self._encode_pieces(data, bounds, np.ones(len(texts), bool))
+        cut_here = self._word_openings(data)
         cut_here[bounds] = True
         cuts = np.flatnonzero(cut_here)
-
         words = pack(data, cuts).dictionary_encode()
-        ids, id_bounds = unpack(self._ids_of(words.dictionary.to_numpy(False).tolist()), ID)
+        ids, id_bounds = self._encode_words(*unpack(words.dictionary))
         which = words.indices.to_numpy()
         lengths = np.diff(id_bounds)[which]
-        before_cut = np.concatenate([[0], np.cumsum(lengths)])
-        return ids[ranges(id_bounds[which], lengths)], before_cut[np.searchsorted(cuts, bounds)]
-
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
-        known = self._known
-        new = [word for word in words if word not in known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            texts = [word.decode(errors="replace") for word in some]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            known.update(zip(some, (np.array(encoding.ids, ID).tobytes() for encoding in encodings)))
-        found = pa.array([known[word] for word in words], pa.binary())
-        for word in new:
-            if len(word) > 64 or len(known) > _REMEMBERED_WORDS:
-                del known[word]
-        return found
+        return ids[ranges(id_bounds[which], lengths)], bounds_of(lengths)[np.searchsorted(cuts, bounds)]
+
+    def _word_openings(self, data: np.ndarray) -> np.ndarray:
+        """Flags for the spaces that stand before a visible character, and a spare one at the end."""
+        opens = np.zeros(len(data) + 1, bool)
+        opens[:-2] = (data[:-1] == ord(" ")) & self._is_visible[data[1:]]
+        return opens
+
+    def _encode_words(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Words that open with such a space are encoded in a row, and told apart by their tokens' lengths."""
+        lengths = np.diff(bounds)
+        long = lengths > _LONGEST_WORD
+        apart = ~self._word_openings(data)[bounds[:-1]] | (lengths < 2) | long | np.roll(long, 1)
+        apart[:1] = True
+        ids, _ = self._encode_pieces(data, np.append(bounds[:-1][apart], len(data)), long[apart])
+        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+
+    def _encode_pieces(self, data: np.ndarray, bounds: np.ndarray, slow: np.ndarray) -> tuple[np.ndarray, ...]:
+        raw, found = data.tobytes(), []
+        for (start, end), slowly in zip(pairwise(bounds.tolist()), slow.tolist()):
+            text = raw[start:end].decode()
+            if slowly:
+                found.append(np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID))
+            else:
+                found.append(self._merger.encode_to_numpy(text, allowed_special="all"))
+        return np.concatenate([np.empty(0, ID), *found]), bounds_of(list(map(len, found)))
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._vocabulary.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _merger(self) -> tiktoken.Encoding:
+        tokens = self._vocabulary.ranked_tokens
+        learned = len(tokens) - self._vocabulary.n_added
+        return tiktoken.Encoding(
+            self._vocabulary.version,
+            pat_str=_SPLIT_PATTERN,
+            mergeable_ranks=dict(zip(tokens, range(learned))),
+            special_tokens={token.decode(): rank for rank, token in enumerate(tokens[learned:], learned)},
+        )
