@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ordermill.session import tuned
@@ -44,6 +44,12 @@ def shard_count(documents: DataFrame, text_bytes_per_shard: int) -> int:
     return max(cores, total // text_bytes_per_shard + 1)
 
 
+def by_shard(parcels: DataFrame, shards: int) -> GroupedData:
+    """One task for each `shard`. Hashing so few keys would give some tasks several and others none."""
+    numbered = parcels.withColumn("shard", F.col("shard").cast("int"))
+    return numbered.repartitionById(shards, F.col("shard")).groupBy("shard")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once for `body`. Otherwise a lambda that uses it computes it for every element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import owners_of, pack, parcels, run_heads, scrambled, unpack
+from ordermill.llm.frames import by_shard
 
 KEY = np.dtype([("high", np.uint64), ("low", np.uint64)])
 ALONE = 0
@@ -97,7 +98,7 @@ def sort_into_buckets(blocks: DataFrame, keys_of: Callable[[dict], WeightedKeys]
         for row in rows_in(batches):
             yield from _requests(row["block"], *keys_of(row), shards)
 
-    sorted_shards = blocks.mapInArrow(send, _REQUESTS).groupBy("shard")
+    sorted_shards = by_shard(blocks.mapInArrow(send, _REQUESTS), shards)
     replies = sorted_shards.applyInArrow(_assign_pointers, "block long, members binary, values binary")
     return replies.groupBy("block").agg(F.collect_list(F.struct("members", "values")).alias("replies"))
 
