@@ -255,7 +255,8 @@ def remove_repeated_passages(documents: DataFrame, length: int = 400) -> DataFra
 
     early = states[1].drop("decided").toDF("block", "early_suffixes", "early_pointers")
     refined = states[-1].drop("pointers").join(early, "block")
-    refined = refined.join(sort_into_buckets(refined, refinement.contested_keys, shards), "block")
+    replies = sort_into_buckets(refined, refinement.contested_keys, shards, named=False)
+    refined = refined.join(replies, "block")
     concluded = refined.mapInArrow(refinement.conclude, "block long, proven binary, contested binary")
     concluded = workspace.keep(concluded)
     for state in states:
@@ -263,5 +264,5 @@ def remove_repeated_passages(documents: DataFrame, length: int = 400) -> DataFra
 
     last = workspace.keep(blocks.drop("suffixes", "decided").join(concluded, "block"))
     workspace.release(blocks)
-    replies = workspace.keep(sort_into_buckets(last, refinement.last_keys, shards))
+    replies = workspace.keep(sort_into_buckets(last, refinement.last_keys, shards, named=False))
     return last.join(replies, "block").mapInArrow(refinement.cut, _RESULT)

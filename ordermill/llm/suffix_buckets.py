@@ -77,29 +77,35 @@ def _requests(block: int, keys: np.ndarray, weights: np.ndarray | int, shards: i
         yield pa.record_batch({**columns, "settled": np.full(count, settled)})
 
 
-def _assign_pointers(table: pa.Table) -> pa.Table:
+def _assign_pointers(table: pa.Table, named: bool) -> pa.Table:
     asked = table.filter(pc.invert(table["settled"]))
     members, bounds = unpack(asked["members"], np.int32)
     order, runs, firsts, totals = _sorted_runs(unpack(asked["values"], KEY)[0], unpack(asked["weights"])[0])
-    reported = totals[runs] == QUORUM
-    replies = parcels(
-        asked["block"].to_numpy()[owners_of(bounds)[order[reported]]],
-        members=members[order[reported]],
-        values=(table["shard"][0].as_py() << 32) + firsts[runs[reported]] + 1,
-    )
+    of_run = (table["shard"][0].as_py() << 32) + firsts + 1 if named else 1
+    found = np.empty(len(members), np.int64)
+    found[order] = np.where(totals == QUORUM, of_run, ALONE)[runs]
+    reported = np.flatnonzero(found != ALONE)
+    blocks = asked["block"].to_numpy()[owners_of(bounds)[reported]]
+    replies = parcels(blocks, members=members[reported], values=found[reported])
     notes = table.filter(table["settled"]).select(["block", "members", "values"])
     return pa.concat_tables([pa.table(list(replies.values()), schema=notes.schema), notes])
 
 
-def sort_into_buckets(blocks: DataFrame, keys_of: Callable[[dict], WeightedKeys], shards: int) -> DataFrame:
-    """Sort the keys of all `blocks`. Returns each `block` with the `replies` that `pointers` reads."""
+def sort_into_buckets(
+    blocks: DataFrame, keys_of: Callable[[dict], WeightedKeys], shards: int, named: bool = True
+) -> DataFrame:
+    """Sort the keys of all `blocks`. Returns each `block` with the `replies` that `pointers` reads.
+
+    Buckets that will not be refined need not be `named`. They all get one pointer, which compresses away.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_in(batches):
             yield from _requests(row["block"], *keys_of(row), shards)
 
     sorted_shards = by_shard(blocks.mapInArrow(send, _REQUESTS), shards)
-    replies = sorted_shards.applyInArrow(_assign_pointers, "block long, members binary, values binary")
+    schema = "block long, members binary, values binary"
+    replies = sorted_shards.applyInArrow(lambda table: _assign_pointers(table, named), schema)
     return replies.groupBy("block").agg(F.collect_list(F.struct("members", "values")).alias("replies"))
 
 
