@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ordermill.llm.arrays import owners_of, parcels, run_heads, scrambled, text_batches, unpack
-from ordermill.llm.frames import shard_count
+from ordermill.llm.frames import by_shard, shard_count
 from ordermill.llm.shingles import shingle_sets
 
 _TEXT_BYTES_PER_SHARD = 12 << 20
@@ -59,7 +59,8 @@ def count_shared(texts: DataFrame, width: int) -> DataFrame:
         owners = _column(questions, "owners")[_first_and_repeated(_column(questions, "values"))[1]]
         owners, counts = np.unique(owners[owners != _NOBODY], return_counts=True)
         answers = pa.table(parcels(scrambled(owners) % shards, owners=owners, values=counts))
-        return pa.concat_tables([answers, table.filter(table["settled"]).drop_columns("settled")])
+        settled = table.filter(table["settled"]).drop_columns("settled")
+        return pa.concat_tables([answers, settled.cast(answers.schema)])
 
     def add_up(table: pa.Table) -> pa.Table:
         owners, which = np.unique(_column(table, "owners"), return_inverse=True)
@@ -68,5 +69,5 @@ def count_shared(texts: DataFrame, width: int) -> DataFrame:
 
     parcel = "shard long, owners binary, values binary"
     sent = texts.select("row_key", "text").mapInArrow(send, f"{parcel}, settled boolean")
-    answered = sent.groupBy("shard").applyInArrow(match, parcel)
-    return answered.groupBy("shard").applyInArrow(add_up, "row_key long, n_shared long")
+    answered = by_shard(sent, shards).applyInArrow(match, parcel)
+    return by_shard(answered, shards).applyInArrow(add_up, "row_key long, n_shared long")
