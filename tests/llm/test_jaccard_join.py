@@ -9,12 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ordermill.llm import queries
+from ordermill.llm import queries, queries_sql
 from ordermill.llm.arrays import bounds_of
 from ordermill.llm.jaccard_join import Similarity, drop_near_copies, link_similar
 from ordermill.llm.shingles import shingle_sets, similar_pairs
 from tests.llm.corpus import ODD_ROWS, documents, edited, groups_by_search, prose, sample_rows, words_of
-from tests.support import in_order, rows_of, sample_dir
+from tests.support import assert_matches_sql, in_order, rows_of, sample_dir
 
 SMALL_TILES = Similarity(tile_sets=4, tile_shingles=500)
 
@@ -82,5 +82,6 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 
 def test_the_query_over_the_sample_documents(spark):
-    expected = all_pairs_join(sample_rows("documents", "doc_id", "text"))
-    assert rows_of(queries.near_duplicate_documents(spark, sample_dir("sf0.01"))) == in_order(expected)
+    result = queries.near_duplicate_documents(spark, sample_dir("sf0.01"))
+    assert rows_of(result) == in_order(all_pairs_join(sample_rows("documents", "doc_id", "text")))
+    assert_matches_sql(result, queries_sql.NEAR_DUPLICATE_DOCUMENTS, sample_dir("sf0.01"))
