@@ -4,69 +4,92 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import total
 from ordermill.operators.spend import purchases
 from ordermill.schemas import TOTAL
 
-_HISTORY_DAYS = 26 * 7
-# A slope fitted to fewer days than this is mostly noise.
-_MIN_DAYS_FOR_TREND = 8 * 7
+# The slope is shrunk as if by the spread of this many flat days, since a short history's is mostly noise.
+_SHRINKAGE_DAYS = 8 * 7
 
 
-def forecast_spend(history: DataFrame, start: date, days: int = 28) -> DataFrame:
-    """Forecast `days` days from `start`, from earlier purchases alone, beside what was really spent.
+def forecast_spend(history: DataFrame, start: date, days: int = 28, half_life_days: float = 120) -> DataFrame:
+    """Forecast `days` days from `start`, from all earlier purchases, beside what was really spent.
 
-    The forecast is the region's linear trend times a weekday factor. The factors are pooled over all
-    regions, which makes them steady even for a small one.
+    The forecast is the region's linear trend times a weekday factor. The trend is a ridge regression
+    over every day since the region's first purchase, in which a day's weight halves with each
+    `half_life_days` of age. The factors are pooled over all regions, which makes them steady even for
+    a small one.
     """
-    day, region = F.col("day"), Window.partitionBy("cust_region")
-    known = F.when(day < 0, F.col("actual_amount").cast("double"))
-    line = F.regr_intercept(known, day).over(region) + F.regr_slope(known, day).over(region) * day
-    has_trend = F.count(known).over(region) >= _MIN_DAYS_FOR_TREND
-    trend = F.greatest(F.when(has_trend, line).otherwise(F.avg(known).over(region)), F.lit(0.0))
-    fitted = _daily_spend(history, start, days).withColumns(
-        {"trend": trend, "weekday": F.pmod(day, F.lit(7))}
+    day = F.col("day")
+    sales = (
+        purchases(history)
+        .withColumn("day", F.datediff("order_day", F.lit(start)))
+        .where(F.isnotnull("cust_region") & (day < days))
+        .groupBy("cust_region", "day")
+        .agg(total("amount").alias("amount"))
     )
-    factor = F.try_divide(F.sum(known), F.sum("trend")).alias("factor")
-    factors = fitted.where(day < 0).groupBy("weekday").agg(factor)
+    model = _fit(_weekday_sums(sales.where(day < 0), 0.5 ** (1 / half_life_days)))
+    upcoming = F.explode(F.sequence("weekday", F.lit(days - 1), F.lit(7)))
+    trend = F.greatest(F.col("level") - F.col("slope") * day, F.lit(0.0))
     return (
-        fitted.where(day >= 0)
-        .join(factors, "weekday", "left")
+        model.where(F.col("weekday") < days)
+        .withColumn("day", upcoming)
+        .join(sales, ["cust_region", "day"], "left")
         .select(
             "cust_region",
             F.date_add(F.lit(start), day).alias("order_day"),
-            "actual_amount",
-            (F.col("trend") * F.coalesce("factor", F.lit(1.0))).alias("forecast_amount"),
+            F.coalesce("amount", F.lit(0)).cast(TOTAL).alias("actual_amount"),
+            (trend * F.col("factor")).alias("forecast_amount"),
         )
     )
 
 
-def _daily_spend(history: DataFrame, start: date, days: int) -> DataFrame:
-    """Spend per region and `day`, counted from `start`, with zeros from the first purchase on.
+def _calendar_sums(youngest: Column, oldest: Column, decay: float) -> dict[str, Column]:
+    """The sums of weight, weight * age and weight * age² over every seventh age in a range.
 
-    Each window holds one row per day of a region, however many purchases there are.
+    They are geometric series, so the days without sales never become rows, however many they are.
     """
-    sold_on = F.datediff("order_day", F.lit(start))
-    sales = (
-        purchases(history)
-        .where(F.isnotnull("cust_region") & (sold_on < days))
-        .groupBy("cust_region", sold_on.alias("sold_on"))
-        .agg(total("amount").alias("amount"))
+    ratio, weeks = decay**7, (F.floor((oldest - youngest) / 7) + 1).cast("double")
+    beyond = F.pow(ratio, weeks)
+    plain = (1 - beyond) / (1 - ratio)
+    linear = (ratio * plain - weeks * beyond) / (1 - ratio)
+    square = (ratio * (2 * linear + plain) - weeks**2 * beyond) / (1 - ratio)
+    first = F.pow(decay, youngest)
+    return {
+        "weight": first * plain,
+        "age": first * (youngest * plain + 7 * linear),
+        "age_squared": first * (youngest**2 * plain + 14 * youngest * linear + 49 * square),
+    }
+
+
+def _weekday_sums(past_sales: DataFrame, decay: float) -> DataFrame:
+    """For each region and `weekday`, counted from the start, the weighted sums that the fit needs."""
+    age = -F.col("day")
+    weighted = F.pow(decay, age) * F.col("amount").cast("double")
+
+    def of_weekday(weekday: int) -> Column:
+        spend = F.when(F.pmod("day", F.lit(7)) == weekday, weighted).otherwise(0.0)
+        return F.struct(F.sum(spend).alias("spend"), F.sum(spend * age).alias("aged_spend"))
+
+    regions = past_sales.groupBy("cust_region").agg(
+        F.max(age).alias("oldest"), F.array(*map(of_weekday, range(7))).alias("sums")
     )
-    in_order = Window.partitionBy("cust_region").orderBy("sold_on")
-    until_next_sale = F.sequence(F.greatest("sold_on", F.lit(-_HISTORY_DAYS)), F.col("next_sale") - 1)
-    spent = F.when(F.col("day") == F.col("sold_on"), F.col("amount")).otherwise(0).cast(TOTAL)
-    return (
-        sales.withColumns(
-            {
-                "first_sale": F.min("sold_on").over(in_order),
-                "next_sale": F.lead("sold_on", 1, days).over(in_order),
-            }
-        )
-        .where((F.col("first_sale") < 0) & (F.col("next_sale") > -_HISTORY_DAYS))
-        .withColumn("day", F.explode(until_next_sale))
-        .select("cust_region", "day", spent.alias("actual_amount"))
+    weekdays = regions.select("cust_region", "oldest", F.posexplode("sums").alias("weekday", "sums"))
+    calendar = _calendar_sums(7 - F.col("weekday"), F.col("oldest"), decay)
+    return weekdays.withColumns(calendar).select("cust_region", "weekday", "sums.*", *calendar)
+
+
+def _fit(sums: DataFrame) -> DataFrame:
+    """Each region's `level` at the start and `slope` by age, and each weekday's `factor`."""
+    weight, age, age_squared, spend, aged_spend = (
+        F.sum(name).over(Window.partitionBy("cust_region"))
+        for name in ("weight", "age", "age_squared", "spend", "aged_spend")
     )
+    slope = (aged_spend - age * spend / weight) / (age_squared - age**2 / weight + _SHRINKAGE_DAYS**3 / 12)
+    fitted = sums.withColumns({"slope": slope, "level": (spend - slope * age) / weight})
+    on_trend = F.col("level") * F.col("weight") + F.col("slope") * F.col("age")
+    factor = F.when(F.sum(on_trend) > 0, F.sum("spend") / F.sum(on_trend)).otherwise(1.0)
+    return fitted.join(fitted.groupBy("weekday").agg(factor.alias("factor")), "weekday")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,22 +19,22 @@ from ordermill.operators.joins import splittable_join
 from ordermill.operators.spend import dated
 from ordermill.sources.folders import Scratch
 
-# Items are hashed into this many features, which bounds a customer's vector and the model alike.
-_FEATURES = 8_192
-
 
 def learn_tastes(owned: DataFrame, tastes: int, scratch: Scratch) -> DataFrame:
-    """Each customer's number of `owned_items`, and their `taste`: a cluster by cosine k-means."""
+    """Each customer's number of `owned_items`, and their `taste`: a cluster by cosine k-means.
+
+    Every item is a feature of its own, so the model has the size of the assortment.
+    """
     customers, size = scratch.keep_and_count(
         owned.groupBy("cust_id").agg(
-            F.count("*").alias("owned_items"),
-            F.collect_set(F.pmod(F.hash("item_name"), F.lit(_FEATURES))).alias("hashes"),
+            F.count("*").alias("owned_items"), F.collect_set("item_name").alias("items")
         )
     )
     if not size:
         return customers.select("cust_id", "owned_items", F.lit(0).alias("taste"))
 
-    as_vector = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="hashes", outputCol="features")
+    assortment = sorted(name for (name,) in owned.select("item_name").distinct().collect())
+    as_vector = CountVectorizerModel.from_vocabulary(assortment, inputCol="items", outputCol="features")
     clustering = KMeans(k=tastes, distanceMeasure="cosine", predictionCol="taste", seed=1, maxIter=8)
     model = clustering.fit(as_vector.transform(in_fixed_order(customers, "cust_id", size)))
     clustered = model.transform(as_vector.transform(customers))

@@ -6,9 +6,11 @@ from datetime import date, timedelta
 import numpy
 import pytest
 
+from ordermill.models.forecast import forecast_spend
 from ordermill.queries import estimates
 from ordermill.queries.common_sql import CLEAN_ORDERS, ORDER_DAY, PURCHASES
-from tests.support import rows_of, sample_dir, sql_rows, write_variant
+from ordermill.schemas import ORDER_SUMMARY
+from tests.support import customer, frame, order, rows_of, sample_dir, sql_rows, version, write_variant
 
 DATED = f"{CLEAN_ORDERS}, dated AS (FROM clean_orders WHERE ({ORDER_DAY}) IS NOT NULL)"
 BEFORE_APRIL = "order_date < '2024-04-01'"
@@ -129,3 +131,27 @@ def test_the_forecast_beats_the_recent_mean_from_the_past_alone(spark, tmp_path)
     blind_dir = write_variant(tmp_path, data_dir, "order_summary", earlier)
     blind = rows_of(estimates.region_spend_forecast(spark, blind_dir))
     assert [row[3] for row in blind] == pytest.approx([row[3] for row in forecast])
+
+
+def test_the_forecast_is_one_weighted_fit_over_every_day_since_the_first_purchase(spark):
+    sales = {"North": {304: 900, 40: 50, 9: 20, 8: 30, 2: 10}, "South": {3: 70}, "East": {738_000: 5, 1: 5}}
+    versions = [
+        version(customer("C1", region=region), order(str(age), "C1", f"{amount}.00", 1, day), 0)
+        for region, amounts in sales.items()
+        for age, amount in amounts.items()
+        for day in [str(NOVEMBER - timedelta(age))]
+    ]
+    lines, spent, on_trend = {}, numpy.zeros(7), numpy.zeros(7)
+    for region, amounts in sales.items():
+        ages = numpy.arange(1, max(amounts) + 1)
+        weights, spend = 0.5 ** (ages / 120), numpy.bincount(list(amounts), list(amounts.values()))[1:]
+        centred = ages - numpy.average(ages, weights=weights)
+        slope = (weights * centred * spend).sum() / ((weights * centred**2).sum() + 56**3 / 12)
+        trend = numpy.average(spend, weights=weights) + slope * centred
+        lines[region] = trend[0] - slope * numpy.arange(1, 29)
+        spent += numpy.bincount(-ages % 7, weights * spend, 7)
+        on_trend += numpy.bincount(-ages % 7, weights * trend, 7)
+
+    expected = [lines[region].clip(min=0) * numpy.tile(spent / on_trend, 4) for region in sorted(sales)]
+    forecast = rows_of(forecast_spend(frame(spark, versions, ORDER_SUMMARY), NOVEMBER))
+    assert [row[3] for row in forecast] == pytest.approx(numpy.concatenate(expected))
