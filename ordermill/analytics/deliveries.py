@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,15 +27,18 @@ def daily_volumes(drops: DataFrame, feed: Feed) -> DataFrame:
     return days.agg(F.count("*").alias("row_count"))
 
 
-def judge_volumes(volumes: DataFrame, factor: int = 2) -> DataFrame:
-    """Every day from a feed's first delivery to its last: missing, `factor` times off, or ok.
+def judge_volumes(volumes: DataFrame, factor: int = 2, as_of: date | None = None) -> DataFrame:
+    """Every day from a feed's first delivery to `as_of`: missing, `factor` times off, no_baseline or ok.
 
+    By default that is the latest day of any feed, so a feed that has stopped is missing from then on.
     A median is not thrown by a full extract or an outage among the preceding days. The windows hold
     one row per day.
     """
     day, rows, usual = F.col("delivered_on"), F.col("row_count"), F.col("usual_rows")
     in_order = Window.partitionBy("feed").orderBy("delivered_on")
-    last_quiet_day = F.coalesce(F.date_sub(F.lead(day).over(in_order), 1), day)
+    last_day = F.lit(as_of) if as_of else F.max(day).over(Window.partitionBy())
+    volumes = volumes.withColumn("last_day", last_day).where("delivered_on <= last_day")
+    last_quiet_day = F.coalesce(F.date_sub(F.lead(day).over(in_order), 1), "last_day")
     calendar = (
         volumes.withColumn("until", last_quiet_day)
         .select("feed", rows, F.posexplode(F.sequence(day, "until")).alias("quiet_days", "delivered_on"))
@@ -42,7 +47,12 @@ def judge_volumes(volumes: DataFrame, factor: int = 2) -> DataFrame:
     preceding = F.sort_array(F.collect_list(rows).over(in_order.rowsBetween(-_USUAL_DAYS, -1)))
     median = F.get("preceding", ((F.size("preceding") - 1) / 2).cast("int"))
     status = first_that_holds(
-        {"missing": rows == 0, "low": rows * factor < usual, "high": rows > usual * factor}
+        {
+            "missing": rows == 0,
+            "no_baseline": usual.isNull(),
+            "low": rows * factor < usual,
+            "high": rows > usual * factor,
+        }
     )
     return (
         calendar.withColumn("preceding", preceding)
@@ -54,16 +64,17 @@ def judge_volumes(volumes: DataFrame, factor: int = 2) -> DataFrame:
 def arrival_delays(order_drops: DataFrame) -> DataFrame:
     """Per order month, the orders by the days between their date and their first clean delivery.
 
-    Orders dated before the first drop came with the full extract and say nothing about delays.
+    Orders that came with the first drop, a full extract, say nothing about delays and are counted apart.
     """
     rows = dated(clean(order_drops)).select(*SUMMARY_KEY, "loaded_at", "order_day")
-    feed_start = order_drops.agg(utc_day(F.min("loaded_at"))).scalar()
-    delay = F.datediff(utc_day("loaded_at"), "order_day")
+    came_later = F.col("loaded_at") > order_drops.agg(F.min("loaded_at")).scalar()
+    delay = F.col("delay")
     return (
         first_per_key(rows, SUMMARY_KEY)
-        .where(F.col("order_day") >= feed_start)
+        .withColumn("delay", F.when(came_later, F.datediff(utc_day("loaded_at"), "order_day")))
         .groupBy(month_of("order_day").alias("order_month"))
         .agg(
+            F.count_if(delay.isNull()).alias("in_first_drop"),
             F.count_if(delay <= 0).alias("on_time"),
             F.count_if(delay.between(1, 7)).alias("within_7_days"),
             F.count_if(delay.between(8, 30)).alias("within_30_days"),

@@ -18,8 +18,6 @@ from ordermill.schemas import ORDER, SUMMARY_KEY, TEXT, TOTAL, Feed
 
 logger = logging.getLogger(__name__)
 
-_LOGGED_DROPS = 100
-
 
 def removed_per_drop(drops: DataFrame, feed: Feed, markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
     """How many rows of each drop cleaning removes as null, marker or duplicate, and how many stay."""
@@ -28,9 +26,9 @@ def removed_per_drop(drops: DataFrame, feed: Feed, markers: Sequence[str] = NULL
 
 
 def warn_of_emptied_drops(removed: DataFrame) -> None:
-    """Log the latest drops in `removed_per_drop` of which nothing is left."""
+    """Log every drop in `removed_per_drop` of which nothing is left."""
     emptied = removed.where("kept_rows = 0").orderBy(F.desc("loaded_at"), "feed")
-    for drop in emptied.take(_LOGGED_DROPS):
+    for drop in emptied.collect():
         logger.warning("Cleaning leaves no row of the %s drop of %s", drop.feed, drop.loaded_at)
 
 

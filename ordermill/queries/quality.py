@@ -63,13 +63,13 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.mistyped_prices(read_table(spark, data_dir, "order_drops"))
 
 
-def drop_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_volume_alerts(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Each feed's rows per day against its usual volume, to catch missing, cut and doubled drops."""
     customers, orders = (
         deliveries.daily_volumes(read_table(spark, data_dir, f"{feed.name}_drops"), feed)
         for feed in (CUSTOMER, ORDER)
     )
-    return deliveries.judge_volumes(customers.union(orders))
+    return deliveries.judge_volumes(customers.union(orders), as_of=as_of)
 
 
 def order_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:

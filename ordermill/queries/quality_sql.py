@@ -106,8 +106,9 @@ WITH delivered AS (
     FROM customer_drops GROUP BY ALL
     UNION ALL SELECT 'order', {_DROP_DAY}, count(*) FROM order_drops GROUP BY ALL),
 calendar AS (
-    SELECT feed, CAST(unnest(generate_series(min(delivered_on), max(delivered_on), INTERVAL 1 DAY))
-        AS DATE) AS delivered_on
+    SELECT feed, CAST(unnest(generate_series(
+        min(delivered_on), (SELECT max(delivered_on) FROM delivered), INTERVAL 1 DAY)) AS DATE)
+        AS delivered_on
     FROM delivered GROUP BY feed),
 volumes AS (
     SELECT feed, delivered_on, coalesce(n, 0) AS row_count,
@@ -116,7 +117,8 @@ volumes AS (
     FROM calendar LEFT JOIN delivered USING (feed, delivered_on)
     WINDOW earlier AS (
         PARTITION BY feed ORDER BY delivered_on ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
-SELECT *, CASE WHEN row_count = 0 THEN 'missing' WHEN 2 * row_count < usual_rows THEN 'low'
+SELECT *, CASE WHEN row_count = 0 THEN 'missing' WHEN usual_rows IS NULL THEN 'no_baseline'
+    WHEN 2 * row_count < usual_rows THEN 'low'
     WHEN row_count > 2 * usual_rows THEN 'high' ELSE 'ok' END AS status
 FROM volumes
 """
@@ -124,16 +126,19 @@ FROM volumes
 ORDER_ARRIVAL_DELAYS = f"""
 WITH {CLEAN_ORDERS},
 arrivals AS (
-    SELECT {ORDER_DAY} AS order_day, CAST({_DROP_DAY} - order_day AS INT) AS delay
+    SELECT {ORDER_DAY} AS order_day,
+        CASE WHEN loaded_at > (SELECT min(loaded_at) FROM order_drops)
+            THEN CAST({_DROP_DAY} - order_day AS INT) END AS delay
     FROM clean_orders WHERE order_day IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY cust_id, order_id ORDER BY loaded_at, order_day) = 1)
 SELECT {month_of("order_day")} AS order_month,
+    count(*) FILTER (delay IS NULL) AS in_first_drop,
     count(*) FILTER (delay <= 0) AS on_time,
     count(*) FILTER (delay BETWEEN 1 AND 7) AS within_7_days,
     count(*) FILTER (delay BETWEEN 8 AND 30) AS within_30_days,
     count(*) FILTER (delay > 30) AS after_30_days,
     max(delay) AS max_days_late
-FROM arrivals WHERE order_day >= (SELECT min({_DROP_DAY}) FROM order_drops) GROUP BY order_month
+FROM arrivals GROUP BY order_month
 """
 
 SUMMARY_UNMATCHED_ORDERS = f"""

@@ -44,7 +44,7 @@ def test_volumes_are_judged_against_a_median_that_ignores_the_full_extract(spark
     rows = [row for number, size in enumerate(sizes) for row in drop(number, *[KETTLE] * size)]
     volumes = deliveries.daily_volumes(frame(spark, rows, ORDER_DROP.schema), ORDER)
     statuses = [row[-1] for row in rows_of(deliveries.judge_volumes(volumes))]
-    assert statuses == [*["ok"] * 7, "missing", "low", "ok", "ok", "high"]
+    assert statuses == [*["no_baseline"] * 7, "missing", "low", "ok", "ok", "high"]
 
 
 def test_a_file_repeats_another_only_with_the_same_lines_in_the_same_order(spark):
