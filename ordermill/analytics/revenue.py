@@ -44,6 +44,16 @@ FROM bought JOIN customer_snapshot USING (cust_id)
 GROUP BY CUBE (cust_region, item_name)
 """
 
+CURRENT_ORDERS_QUESTION = """
+WITH per_customer AS (
+    SELECT cust_id, count(*) AS order_count, sum(price_per_unit * qty) AS amount
+    FROM orders GROUP BY cust_id)
+SELECT c.cust_region, sum(o.order_count) AS order_count, count(*) AS customer_count,
+    CAST(sum(o.amount) AS DECIMAL(31, 2)) AS revenue
+FROM per_customer o LEFT JOIN customers c ON o.cust_id = c.cust_id
+GROUP BY c.cust_region
+"""
+
 
 def attribute_orders(order_drops: DataFrame, customer_drops: DataFrame) -> DataFrame:
     """Each current order with the name and region its customer had at the end of the order's day.

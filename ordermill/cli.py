@@ -13,17 +13,21 @@ from typing import Any, get_type_hints
 from ordermill.errors import JobError
 from ordermill.plans import (
     clean_and_upsert,
+    current_orders,
     customer_changes,
     customer_orders,
     customer_spend,
     delivery_gate,
     export,
     full_refresh,
+    held_deliveries,
     history_upkeep,
     ingest,
     order_summary,
     orders_by_day,
+    quarantine_replay,
     registration,
+    time_travel,
     upsert,
 )
 from ordermill.queries import runner
@@ -45,7 +49,10 @@ logger = logging.getLogger(__name__)
 # Each job takes the session and its `settings`, whose class decides the flags.
 JOBS: dict[str, Callable] = {
     "customer-orders": customer_orders.run,
+    "replay-quarantine": quarantine_replay.run,
     "delivery-gate": delivery_gate.run,
+    "receive-deliveries": held_deliveries.receive,
+    "release-deliveries": held_deliveries.release,
     "clean-and-upsert": clean_and_upsert.run,
     "upsert": upsert.run,
     "check-uploads": ingest.check_uploads,
@@ -60,7 +67,10 @@ JOBS: dict[str, Callable] = {
     "adopt-history": history_upkeep.adopt,
     "backfill-history": history_upkeep.backfill,
     "repair-history": history_upkeep.repair,
+    "roll-back-history": history_upkeep.roll_back,
+    "as-of": time_travel.run,
     "compact-history": history_upkeep.compact,
+    "current-orders": current_orders.run,
     "orders-by-day": orders_by_day.run,
     "register-tables": registration.run,
     "export": export.run,
@@ -160,6 +170,6 @@ def _note(field: Field) -> str:
         return "default: now, in UTC"
     if is_required(field):
         return "required, here or in the file"
-    if field.default in (None, MISSING):
+    if field.default in (None, MISSING, ()):
         return "optional"
     return f"default: {','.join(field.default) if isinstance(field.default, tuple) else field.default}"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.dates import real_date
 from ordermill.functions.logic import differs
 from ordermill.functions.text import full_name
 from ordermill.operators.cleaning import clean
@@ -39,7 +40,14 @@ def current_orders(drops: DataFrame) -> DataFrame:
 def summary_rows(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Orders paired with their customers, as the order summary holds them. The unmatched drop out."""
     customers = customers.select(*CUSTOMER.columns)
-    return splittable_join(orders, customers, ["cust_id"]).select(*SUMMARY_COLUMNS)
+    line_number = ["line_no"] if "line_no" in orders.columns else []
+    return splittable_join(orders, customers, ["cust_id"]).select(*SUMMARY_COLUMNS, *line_number)
+
+
+def with_partition(rows: DataFrame, column: str | None) -> DataFrame:
+    """Derive order_day, the real date in order_date or else null, for a table partitioned by it."""
+    derivable = column == "order_day" and column not in rows.columns and "order_date" in rows.columns
+    return rows.withColumn(column, real_date(F.col("order_date"))) if derivable else rows
 
 
 def changed_customers(customers: DataFrame, snapshot: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import instant
-from ordermill.functions.logic import any_of
+from ordermill.functions.logic import any_of, first_that_holds
 from ordermill.operators.timeline import Timeline
 from ordermill.operators.versioning import business_columns
 
@@ -71,6 +71,22 @@ def repair(history: DataFrame, key: Sequence[str], as_of: datetime) -> DataFrame
     ).drop("next_start")
 
 
+def roll_back(history: DataFrame, restore_point: datetime, as_of: datetime) -> DataFrame:
+    """Each version as it stood at the restore point, with the `outcome` withdrawn, reopened or kept."""
+    point = instant(restore_point)
+    outcome = first_that_holds(
+        {"withdrawn": F.col("start_date") > point, "reopened": F.col("end_date") > point, "kept": F.lit(True)}
+    )
+    reopened = F.col("outcome") == "reopened"
+    return history.withColumn("outcome", outcome).withColumns(
+        {
+            "is_active": F.col("is_active") | reopened,
+            "end_date": F.when(~reopened, F.col("end_date")),
+            "op_ts": F.when(reopened, instant(as_of)).otherwise(F.col("op_ts")),
+        }
+    )
+
+
 def field_changes(history: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per version and field that differs from the version before, both values as text."""
     tracked = business_columns(history, without=key)

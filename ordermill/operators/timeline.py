@@ -19,6 +19,10 @@ SLICES = 2_048
 _SLICE = "_slice"
 
 
+def roughly_distinct(column: str) -> Column:
+    return F.approx_count_distinct(column, rsd=0.2)
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows with at most one row per key and instant.
@@ -31,13 +35,16 @@ class Timeline:
     cuts: Sequence[int] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], instant: str) -> Timeline:
+    def of(cls, rows: DataFrame, key: Sequence[str], instant: str, instants: int | None = None) -> Timeline:
         """Measure whether any key's timeline can be too long for one task.
 
         No key has more steps than there are instants, and nightly loads have few. Where there are
         many, time is cut at its quantiles, so each slice gets a small share of even the hottest key.
+        A caller who knows roughly how many `instants` there are saves the scan that counts them.
         """
-        if rows.agg(F.approx_count_distinct(instant, rsd=0.2)).first()[0] <= MAX_STEPS:
+        if instants is None:
+            instants = rows.agg(roughly_distinct(instant)).first()[0]
+        if instants <= MAX_STEPS:
             return cls(key, instant)
         shares = [step / SLICES for step in range(1, SLICES)]
         cuts = rows.select(F.unix_micros(instant).alias("at")).approxQuantile("at", shares, 1e-4)
@@ -80,16 +87,19 @@ class Timeline:
             .select(*rows.columns)
         )
 
-    def running_total(self, per_instant: DataFrame, column: str, name: str) -> DataFrame:
-        """Add the sum of a column up to each row, for rows summed over all keys to one per instant."""
-        # The windows without a partition see about MAX_STEPS or SLICES rows at most.
+    def running_total(
+        self, per_instant: DataFrame, column: str, name: str, by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add the sum of a column up to each row, for rows summed to one per group `by` and instant."""
+        # No window sees more than about MAX_STEPS or SLICES rows.
+        group = Window.partitionBy(*by)
         if not self.cuts:
-            return per_instant.withColumn(name, F.sum(column).over(Window.orderBy(self.instant)))
-        sliced = self._sliced(per_instant)
-        sums = sliced.groupBy(_SLICE).agg(F.sum(column).alias(column))
-        earlier = F.sum(column).over(Window.orderBy(_SLICE)) - F.col(column)
-        in_slice = F.sum(column).over(Window.partitionBy(_SLICE).orderBy(self.instant))
-        return sliced.join(sums.select(_SLICE, earlier.alias("_earlier")), _SLICE).select(
+            return per_instant.withColumn(name, F.sum(column).over(group.orderBy(self.instant)))
+        sliced, slices = self._sliced(per_instant), [*by, _SLICE]
+        sums = sliced.groupBy(*slices).agg(F.sum(column).alias(column))
+        earlier = F.sum(column).over(group.orderBy(_SLICE)) - F.col(column)
+        in_slice = F.sum(column).over(Window.partitionBy(*slices).orderBy(self.instant))
+        return sliced.join(sums.select(*slices, earlier.alias("_earlier")), slices).select(
             *per_instant.columns, (F.col("_earlier") + in_slice).alias(name)
         )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -73,15 +73,18 @@ class Screening:
     counts: ScreeningCounts
 
 
-def screen(rows: DataFrame, rules: Rules, unique_key: str | None, scratch: Scratch) -> Screening:
+def screen(
+    rows: DataFrame, rules: Rules, unique_key: str | None, scratch: Scratch, within: Sequence[str] = ()
+) -> Screening:
     """Reject rows that break a rule, then all but the smallest row of each `unique_key`.
 
-    The input is parsed, judged and counted in one pass, into `scratch`.
+    A key only has to be unique among the rows that agree in the columns `within`. The input is parsed,
+    judged and counted in one pass, into `scratch`.
     """
     reason, observed = F.col("reason"), Observation()
     judged = rows.withColumn("reason", first_that_holds(rules))
     if unique_key:
-        flagged = flag_repeats(judged, [unique_key], eligible=reason.isNull())
+        flagged = flag_repeats(judged, [*within, unique_key], eligible=reason.isNull())
         or_duplicate = F.when(F.col("is_repeat"), DUPLICATE_KEY).otherwise(reason)
         judged = flagged.select(*rows.columns, or_duplicate.alias("reason"))
     judged = scratch.keep(

@@ -13,12 +13,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.dates import instant
+from ordermill.functions.dates import instant, shifted
 from ordermill.functions.logic import any_of, differs
 from ordermill.operators.joins import splittable_join
 from ordermill.operators.picking import first_per_key, latest_per_key
 from ordermill.operators.timeline import Timeline
 from ordermill.schemas import HISTORY_COLUMNS
+from ordermill.session import side_by_side
+from ordermill.sources.folders import Scratch
 
 
 def business_columns(rows: DataFrame, without: Sequence[str] = ()) -> list[str]:
@@ -42,20 +44,26 @@ def open_versions(rows: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def merge_outcomes(
-    active: DataFrame, incoming: DataFrame, timeline: Timeline, as_of: datetime
+    active: DataFrame,
+    incoming: DataFrame,
+    timeline: Timeline,
+    as_of: datetime,
+    change_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Compare one incoming row per key with the active versions of a history with that timeline.
 
     Returns versions with an `outcome`. Every incoming row appears, starting at `as_of`, as new,
     changed or, if it equals an active version and so must not be stored, unchanged. Every active
     version that differs from its incoming row appears as closed. A damaged key may have several
-    active versions; each is judged on its own. Keys that were not delivered don't appear.
+    active versions; each is judged on its own. Keys that were not delivered don't appear. With
+    `change_columns`, rows differ only if they do in one of those.
     """
     tracked, start = business_columns(incoming, without=timeline.key), F.col("stored.start_date")
     verdict = F.when(F.col("all_superseded"), "changed").otherwise("unchanged")
     of_incoming = F.when(F.isnull("stored"), "new").when(start == F.col("latest_start"), verdict)
     both = F.array(of_incoming, F.when(F.col("superseded"), "closed"))
-    outcomes = _pair_with_active(incoming, active, timeline).withColumn("outcome", F.explode(both))
+    pairs = _pair_with_active(incoming, active, timeline, change_columns or tracked)
+    outcomes = pairs.withColumn("outcome", F.explode(both))
 
     closes, now = F.col("outcome") == "closed", instant(as_of)
     values = {name: F.when(closes, F.col("stored")[name]).otherwise(F.col(name)) for name in tracked}
@@ -64,11 +72,13 @@ def merge_outcomes(
     return versions.select(*incoming.columns, *period, "outcome")
 
 
-def _pair_with_active(incoming: DataFrame, active: DataFrame, timeline: Timeline) -> DataFrame:
+def _pair_with_active(
+    incoming: DataFrame, active: DataFrame, timeline: Timeline, change_columns: Sequence[str]
+) -> DataFrame:
     """Each incoming row with each `stored` active version of its key, or with null if it has none."""
     key, tracked = list(timeline.key), business_columns(incoming, without=timeline.key)
     stored = active.select(*key, F.struct(*tracked, "start_date").alias("stored"))
-    superseded = F.isnotnull("stored") & differs("incoming", "stored", tracked)
+    superseded = F.isnotnull("stored") & differs("incoming", "stored", change_columns)
     of_key = {"all_superseded": F.every("superseded"), "latest_start": F.max("stored.start_date")}
 
     def compared(pairs: DataFrame) -> DataFrame:
@@ -156,12 +166,17 @@ def versions_from_drops(
 
 
 def follow_parent_changes(
-    active: DataFrame, parent_drops: DataFrame, key: Sequence[str], parent_key: Sequence[str]
+    active: DataFrame,
+    parent_drops: DataFrame,
+    key: Sequence[str],
+    parent_key: Sequence[str],
+    latest_start: Column,
 ) -> DataFrame:
     """Version the rows that copy a parent's details, such as a customer's orders, as those change.
 
     Each key's latest active version follows the drops loaded after its start. Where one change ends
     and the next begins is worked out once per parent, so the many rows only pass through a join.
+    No active version may start after `latest_start`.
     """
     tracked = business_columns(parent_drops, without=parent_key)
     details, at, next_change = F.struct(*tracked), F.col("loaded_at"), F.col("next_change")
@@ -172,7 +187,6 @@ def follow_parent_changes(
     steps = timeline.look(steps, ahead={"next_change": F.when(F.col("is_change"), at)})
     steps = steps.withColumn("delivered", details).drop("previous", *tracked)
     # A resend matters only to a version that started since the drop before it; mostly none has.
-    latest_start = active.agg(F.max("start_date")).scalar()
     steps = steps.where(F.col("is_change") | (F.col("previous_at") <= latest_start))
 
     delivered_parents = parent_drops.select(*parent_key).distinct()
@@ -191,20 +205,33 @@ def follow_parent_changes(
     ).select(*active.columns)
 
 
-def join_histories(children: DataFrame, parents: DataFrame, on: Sequence[str]) -> DataFrame:
+def join_histories(children: DataFrame, parents: DataFrame, timeline: Timeline, scratch: Scratch) -> DataFrame:
     """One version for each stretch of time that a child version and a parent version share.
 
-    The overlap is tested within the join, so only rows of the result are formed. A parent has at most
-    one version per drop, and its children are spread over tasks however many they are.
+    The `timeline` has the parents' key, and their versions must follow each other without gaps. Those
+    are numbered, each child looks up the numbers in force at its first and its last instant, and an
+    equi-join fetches that range. So the work follows the result, however many versions both have.
     """
-    parents = parents.select(
-        *business_columns(parents),
-        F.col("start_date").alias("parent_start"),
-        F.col("end_date").alias("parent_end"),
-    )
+    on, at = list(timeline.key), timeline.instant
+    children, parents = side_by_side(scratch.spark, *(partial(scratch.keep, s) for s in (children, parents)))
+    ends = {"first": F.col("start_date"), "last": F.coalesce(shifted("end_date", -1), instant(datetime.max))}
+    asked = children.select(*on, F.explode(F.array(*ends.values())).alias(at), F.lit(0).alias("opens"))
+    steps = asked.union(parents.select(*on, "start_date", F.lit(1)))
+    steps = steps.groupBy(*on, at).agg(F.max("opens").alias("opens"))
+    numbers = scratch.keep(timeline.running_total(steps, "opens", "number", on).drop("opens"))
+
+    def numbered(versions: DataFrame, name: str, moment: Column) -> DataFrame:
+        in_force_then = numbers.withColumnRenamed("number", name)
+        return splittable_join(versions.withColumn(at, moment), in_force_then, [*on, at]).drop(at)
+
+    columns = business_columns(children) + business_columns(parents, without=on)
+    for name, moment in ends.items():
+        children = numbered(children, name, moment)
+    overlapped = F.explode(F.sequence(F.greatest("first", F.lit(1)), "last"))
+    parents = numbered(parents, "number", F.col("start_date")).drop("is_active", "op_ts")
+    parents = parents.withColumnsRenamed({"start_date": "parent_start", "end_date": "parent_end"})
+    shared = splittable_join(children.where("last > 0").withColumn("number", overlapped), parents, [*on, "number"])
     start, end = F.greatest("start_date", "parent_start"), F.least("end_date", "parent_end")
-    shared = splittable_join(children, parents, on).where(end.isNull() | (start < end))
-    columns = business_columns(shared, without=["parent_start", "parent_end"])
     return shared.select(*columns, *period_columns(start, end))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -15,8 +16,7 @@ from ordermill.operators.enrichment import changed_customers, current_customers,
 from ordermill.operators.joins import splittable_join
 from ordermill.operators.picking import latest_per_key
 from ordermill.plans import order_summary
-from ordermill.schemas import CUSTOMER, ORDER, SUMMARY_KEY
-from ordermill.session import side_by_side
+from ordermill.schemas import CUSTOMER, SUMMARY_KEY
 from ordermill.sources.catalog import publish
 from ordermill.sources.files import Input, failing_as
 from ordermill.sources.folders import temporary_scratch
@@ -28,13 +28,17 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True, kw_only=True)
 class Settings:
-    """With a `database`, the history's catalog entry is refreshed as well."""
+    """With a `database`, the history's catalog entry is refreshed as well.
+
+    Only a difference in one of the `change_columns` opens a version; by default, one in any column.
+    """
 
     customers: Input
     orders: Input
     snapshot_path: str
     history_path: str
     run_time: datetime
+    change_columns: Sequence[str] = ()
     database: str | None = None
     table: str = order_summary.TABLE
 
@@ -79,17 +83,14 @@ def run(spark: SparkSession, settings: Settings) -> Report:
             logger.info("No customer changes detected; nothing to update")
             return Report()
 
-        order_drops = clean(settings.orders.read_drops(spark, ORDER, settings.run_time))
+        feed, run_time = order_summary.order_feed(history.key), settings.run_time
+        order_drops = clean(settings.orders.read_drops(spark, feed, run_time))
         orders = latest_per_key(of_changed(order_drops).select(*order_drops.columns), history.key)
         active = of_changed(history.active(base)) if base.version else None
-        incoming, run_time = summary_rows(changed, orders), settings.run_time
-        before, merged = side_by_side(
-            spark,
-            lambda: order_summary.Census.take(history, base, run_time),
-            lambda: order_summary.merge(history, base, incoming, run_time, active),
-        )
+        incoming = summary_rows(changed, orders)
+        merged = order_summary.merge(history, base, incoming, run_time, settings.change_columns, active)
         opened = merged.new + merged.changed
-        before.verify_kept(history, added=opened)
+        order_summary.verify(history)
         publish(spark, settings.database, settings.table, history)
         refresh_snapshot(snapshot, changed, run_time)
 

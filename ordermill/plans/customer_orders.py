@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
@@ -30,7 +30,8 @@ class LoadSettings:
     """Where and how one run is loaded.
 
     With `max_error_percentage`, a run whose rejects exceed that share of either input is
-    quarantined but not loaded.
+    quarantined but not loaded. `reject_paths` may give customers or orders a quarantine folder of
+    their own. With a `replay_path`, the accepted rows are kept there for replaying corrections.
     """
 
     target_path: str
@@ -44,9 +45,15 @@ class LoadSettings:
     validate: bool = True
     remove_duplicates: bool = True
     max_error_percentage: float | None = None
+    reject_paths: Mapping[str, str] = field(default_factory=dict)
+    replay_path: str | None = None
 
     def quarantine(self, feed: Feed) -> Quarantine:
-        return Quarantine(f"{self.quarantine_path}/{feed.name}", self.quarantine_format)
+        path = self.reject_paths.get(feed.name, f"{self.quarantine_path}/{feed.name}")
+        return Quarantine(path, self.quarantine_format)
+
+    def replay_folder(self, table: str, feed: Feed) -> str:
+        return f"{self.replay_path}/{table}/{feed.name}"
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -78,21 +85,26 @@ def load(customers: DataFrame, orders: DataFrame, settings: LoadSettings) -> Rep
             lambda: admit(customers, CUSTOMER_MASTER, settings, scratch),
             lambda: admit(orders, ORDER_ENTRIES, settings, scratch),
         )
-        joined_rows = write_day(
-            customer_orders(buyers.accepted, entries.accepted),
-            settings.target_path,
-            settings.partition_column,
-            settings.run_date,
-            settings.target_format,
-            settings.write_mode,
-            settings.write_options,
-        )
+        joined_rows = write_run(buyers.accepted, entries.accepted, settings, settings.write_mode)
     loaded_rows = _read_run(spark, settings).count() if joined_rows else 0
     report = Report(buyers.counts, entries.counts, joined_rows, loaded_rows)
     logger.info("Customer orders of %s: %s", settings.run_date, report)
     return report
 
 
+def write_run(customers: DataFrame, orders: DataFrame, settings: LoadSettings, mode: str) -> int:
+    """Join and count accepted rows, and write them as the run date's partition."""
+    return write_day(
+        customer_orders(customers, orders),
+        settings.target_path,
+        settings.partition_column,
+        settings.run_date,
+        settings.target_format,
+        mode,
+        settings.write_options,
+    )
+
+
 def admit(rows: DataFrame, feed: Feed, settings: LoadSettings, scratch: Scratch) -> Screening:
     """Screen one input, quarantine its rejects and hold it to the error limit."""
     rules = entry_rules(feed) if settings.validate else {}
@@ -104,6 +116,9 @@ def admit(rows: DataFrame, feed: Feed, settings: LoadSettings, scratch: Scratch)
     read, limit = screening.counts.read_rows, settings.max_error_percentage
     if limit is not None and exceeds_percentage(rejected, read, limit):
         raise ErrorRateExceeded(f"{rejected} of {read} {feed.name} were rejected, over {limit}%")
+    if settings.replay_path:
+        originals = screening.accepted.withColumn("correction_id", F.lit(None).cast(ID))
+        write_day(originals, settings.replay_folder("accepted", feed), "run_date", settings.run_date)
     return screening
 
 

@@ -12,7 +12,7 @@ from ordermill.functions.logic import exceeds_percentage
 from ordermill.operators.validation import is_valid
 from ordermill.schemas import CUSTOMER_MASTER, ORDER_ENTRIES, Feed
 from ordermill.session import side_by_side
-from ordermill.sources.files import read_rows, write_rows
+from ordermill.sources.files import Input, read_rows, write_rows
 from ordermill.sources.folders import require_separate
 
 logger = logging.getLogger(__name__)
@@ -20,13 +20,14 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True, kw_only=True)
 class Settings:
-    """Both inputs are Parquet with a received_on date; a delivery is one input's rows of one day."""
+    """Both inputs end with a received_on date; a delivery is one input's rows of one day."""
 
     customers_path: str
     orders_path: str
     target_path: str
     verdicts_path: str
     max_error_percentage: float = 10
+    source_format: str = "parquet"
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,10 @@ def run(spark: SparkSession, settings: Settings) -> Report:
     """Store every verdict, and write the valid rows of the deliveries that passed."""
     sources, limit = (settings.customers_path, settings.orders_path), settings.max_error_percentage
     require_separate(spark, *sources, settings.target_path, settings.verdicts_path)
-    customers, orders = (read_rows(spark, path) for path in sources)
+    customers, orders = (
+        Input(path, settings.source_format).read(spark, feed.dated())
+        for path, feed in zip(sources, (CUSTOMER_MASTER, ORDER_ENTRIES))
+    )
     verdicts = judge(customers, CUSTOMER_MASTER, limit).union(judge(orders, ORDER_ENTRIES, limit))
     write_rows(verdicts, settings.verdicts_path)
     verdicts = read_rows(spark, settings.verdicts_path, schema=verdicts.schema)

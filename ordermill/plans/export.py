@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.sources.files import MULTILINE_CSV, read_rows, write_rows
 from ordermill.sources.folders import require_separate
+from ordermill.sources.stored import read_stored
 
 FORMATS = ("csv", "json", "orc", "parquet")
 
@@ -21,11 +22,11 @@ class Settings:
     write_mode: str = "overwrite"
 
 
-def run(spark: SparkSession, settings: Settings) -> None:
-    """Copy a table into another format."""
+def run(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Copy a history, a keyed table or a folder of files into plain files of another format."""
     require_separate(spark, settings.source_path, settings.target_path)
-    rows = read_rows(spark, settings.source_path, settings.source_format)
-    export(rows, settings.target_path, settings.target_format, settings.write_mode)
+    rows = read_stored(spark, settings.source_path, settings.source_format)
+    return export(rows, settings.target_path, settings.target_format, settings.write_mode)
 
 
 def export(rows: DataFrame, path: str, file_format: str, mode: str = "overwrite") -> DataFrame:

@@ -1,11 +1,11 @@
-"""Building histories from past drops, repairing a damaged one, and keeping one fast to read."""
+"""Building histories from past drops, repairing or rolling one back, and keeping one fast to read."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import date, datetime
+from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +14,12 @@ from ordermill.errors import HistoryError
 from ordermill.functions.dates import in_utc
 from ordermill.operators import history_audit
 from ordermill.operators.cleaning import clean
+from ordermill.operators.enrichment import with_partition
 from ordermill.operators.picking import first_per_key, pick_latest
 from ordermill.operators.timeline import Timeline
-from ordermill.operators.versioning import join_histories, versions_from_drops
+from ordermill.operators.versioning import business_columns, join_histories, versions_from_drops
 from ordermill.plans import order_summary
-from ordermill.schemas import CUSTOMER, ORDER, ORDER_SUMMARY, SUMMARY_KEY
+from ordermill.schemas import CUSTOMER, HISTORY_COLUMNS, ORDER, ORDER_SUMMARY, SUMMARY_COLUMNS, SUMMARY_KEY
 from ordermill.session import side_by_side
 from ordermill.sources import catalog
 from ordermill.sources.files import Input
@@ -68,6 +69,13 @@ class RepairSettings(HistorySettings):
     run_time: datetime
 
 
+@dataclass(frozen=True, kw_only=True)
+class RollbackSettings(RepairSettings):
+    """A load exactly at the `restore_point` stays."""
+
+    restore_point: datetime
+
+
 @dataclass(frozen=True)
 class CompactReport:
     """Folders that no current reader needs. They are listed for a retention policy, never removed."""
@@ -85,11 +93,11 @@ def extend_entities(spark: SparkSession, settings: EntitySettings) -> None:
             HistoryTable(spark, path, [feed.key]),
             source.read_drops(spark, feed, settings.run_time),
             Quarantine(f"{settings.quarantine_path}/{feed.name}"),
-            in_utc(settings.run_time).date(),
+            settings.run_time,
         )
 
 
-def extend(history: HistoryTable, drops: DataFrame, quarantine: Quarantine, run_date: date) -> None:
+def extend(history: HistoryTable, drops: DataFrame, quarantine: Quarantine, run_time: datetime) -> None:
     """Add later drops to a history, or start it. Each real change is dated by its own drop.
 
     Of a key's rows in one drop the smallest counts; those that differ from it are quarantined.
@@ -105,7 +113,7 @@ def extend(history: HistoryTable, drops: DataFrame, quarantine: Quarantine, run_
         side_by_side(
             history.spark,
             lambda: history.apply(base, versions_from_drops(picked.winners, timeline, active)),
-            lambda: quarantine.store(picked.tie_losers, run_date),
+            lambda: quarantine.store_run(picked.tie_losers, run_time),
         )
 
 
@@ -123,20 +131,23 @@ def backfill(spark: SparkSession, settings: BackfillSettings) -> None:
 
     def versions(drops: DataFrame, key: Sequence[str]) -> DataFrame:
         winners = first_per_key(clean(drops), [*key, "loaded_at"])
-        return versions_from_drops(winners, Timeline.of(drops, key, "loaded_at"))
+        return versions_from_drops(winners, replace(timeline, key=key))
 
-    history = HistoryTable(spark, settings.history_path, SUMMARY_KEY)
+    history = HistoryTable.at(spark, settings.history_path, key_if_new=SUMMARY_KEY)
     base = history.latest()
     customers = settings.customers.read_drops(spark, CUSTOMER, settings.run_time)
-    orders = settings.orders.read_drops(spark, ORDER, settings.run_time)
-    of_orders, of_customers = side_by_side(
-        spark, lambda: versions(orders, SUMMARY_KEY), lambda: versions(customers, ["cust_id"])
-    )
-    rebuilt = join_histories(of_orders, of_customers, ["cust_id"]).select(*ORDER_SUMMARY.names)
-
-    drafted = history.draft(rebuilt)
-    written = history.log.scan_parts(drafted, rebuilt.schema)
-    if breaches := history_audit.breach_counts(written, SUMMARY_KEY):
+    orders = settings.orders.read_drops(spark, order_summary.order_feed(history.key), settings.run_time)
+    instants = customers.select("loaded_at").union(orders.select("loaded_at"))
+    timeline = Timeline.of(instants, ["cust_id"], "loaded_at")
+    with temporary_scratch(spark) as scratch:
+        joined = join_histories(versions(orders, history.key), versions(customers, ["cust_id"]), timeline, scratch)
+        joined = with_partition(joined, history.log.partition_column)
+        extras = business_columns(joined, without=SUMMARY_COLUMNS)
+        rebuilt = joined.select(*SUMMARY_COLUMNS, *extras, *HISTORY_COLUMNS)
+        drafted = history.draft(rebuilt)
+
+    written = history.log.scan_parts(drafted.parts, rebuilt.schema)
+    if breaches := history_audit.breach_counts(written, history.key):
         raise HistoryError(f"The rebuilt history breaks rules and was not published: {breaches}")
     history.publish(base, rebuilt.schema, drafted)
     settings.register(history)
@@ -154,7 +165,27 @@ def repair(spark: SparkSession, settings: RepairSettings) -> DataFrame:
     history.publish(base, base.schema, drafted)
     settings.register(history)
     logger.info("Repaired %s versions of %s", observed.get.get("repaired", 0), history.log.path)
-    return history.log.scan_parts(drafted, versions.schema)
+    return history.log.scan_parts(drafted.parts, versions.schema)
+
+
+def roll_back(spark: SparkSession, settings: RollbackSettings) -> DataFrame:
+    """Undo the loads after a restore point: withdraw the versions they added, reopen those they closed.
+
+    One commit restores the history and sets the withdrawn versions aside in the same table, so a retry
+    can neither lose nor repeat one. Merges may then resume from the restore point; the customer
+    snapshot is not restored, so follow with a full merge. Returns every version with its `outcome`.
+    """
+    history = HistoryTable.at(spark, settings.history_path)
+    base, observed, outcome = history.latest(), Observation(), F.col("outcome")
+    restore_point = in_utc(settings.restore_point)
+    versions = history_audit.roll_back(history.read(base), restore_point, settings.run_time)
+    counts = [F.count_if(outcome == name).alias(name) for name in ("withdrawn", "reopened")]
+    drafted = history.draft(versions.observe(observed, *counts), withdrawn=outcome == "withdrawn")
+    if any(observed.get.values()):
+        history.publish(base, base.schema, drafted, {"merged_at": restore_point.isoformat()})
+    settings.register(history)
+    logger.info("Rolled %s back to %s: %s", history.log.path, restore_point, observed.get)
+    return history.log.scan_parts(drafted.parts, versions.schema)
 
 
 def compact(spark: SparkSession, settings: HistorySettings) -> CompactReport:

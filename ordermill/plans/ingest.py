@@ -14,12 +14,12 @@ from ordermill.errors import SchemaMismatch, SettingsError, SourceError
 from ordermill.functions.dates import instant
 from ordermill.functions.text import NULL_MARKERS
 from ordermill.operators.cleaning import CleaningCounts, clean_distinct, tally
-from ordermill.operators.uploads import check_files, with_declared_types
+from ordermill.operators.uploads import check_files, split_by_position, with_declared_types
 from ordermill.schemas import CUSTOMER, ORDER, Feed
 from ordermill.sources.catalog import Database
 from ordermill.sources.files import Input, failing_as, read_rows, write_rows
-from ordermill.sources.folders import require_separate
-from ordermill.sources.landing import Landing, UploadFolder
+from ordermill.sources.folders import require_separate, temporary_scratch
+from ordermill.sources.landing import Landing, read_uploads
 
 logger = logging.getLogger(__name__)
 
@@ -90,22 +90,32 @@ class Report:
 def check_uploads(spark: SparkSession, settings: CheckSettings) -> FileCounts:
     """Check the CSV files of a source folder and store the report, without loading anything."""
     require_separate(spark, settings.source_path, settings.file_report_path)
-    uploads = UploadFolder(spark, settings.source_path, settings.declared)
-    return report_files(uploads, settings.file_report_path, settings.strict)[1]
+    with temporary_scratch(spark) as scratch:
+        uploads = read_uploads(spark, settings.source_path, settings.declared, scratch)
+        return report_files(uploads, settings.file_report_path, settings.strict)[1]
 
 
 def ingest_uploads(spark: SparkSession, settings: UploadSettings) -> Report:
     """Ingest a folder that people upload to. Each file stands or falls by its own header."""
-    feed, database = settings.declared, Database(spark, settings.database).require()
+    Database(spark, settings.database).require()
     require_separate(spark, settings.source_path, settings.target_path, settings.file_report_path)
-    uploads = UploadFolder(spark, settings.source_path, feed)
+    with temporary_scratch(spark) as scratch:
+        return ingest_landing(read_uploads(spark, settings.source_path, settings.declared, scratch), settings)
+
+
+def ingest_landing(landing: Landing, settings: UploadSettings) -> Report:
+    """Ingest the feed's uploads. The check and the load see the same lines and split them alike."""
+    feed, database = settings.declared, Database(landing.files.sparkSession, settings.database).require()
+    uploads = Landing(landing.files.where(F.col("feed") == feed.name), landing.lines)
     files, counts = report_files(uploads, settings.file_report_path, settings.strict)
+    if counts == FileCounts():
+        raise SourceError(f"No CSV files found in {settings.source_path}")
     if not counts.accepted_files:
-        raise SourceError(f"No records found in {uploads.path} under the header {feed.header_line}")
+        raise SourceError(f"No records found in {settings.source_path} under the header {feed.header_line}")
 
-    records = with_declared_types(uploads.text_fields(files.where("status = 'ok'")), feed.schema)
-    tallied = tally(records, settings.markers, "is_malformed")
-    return Report(_publish(tallied, database, settings), counts)
+    lines = uploads.records(files.where("status = 'ok'")).select("line_text")
+    records = with_declared_types(split_by_position(lines, feed.columns).drop("line_text"), feed.schema)
+    return Report(_publish(tally(records, settings.markers, "is_malformed"), database, settings), counts)
 
 
 def ingest_deliveries(spark: SparkSession, settings: DeliverySettings) -> Report:
@@ -119,9 +129,7 @@ def ingest_deliveries(spark: SparkSession, settings: DeliverySettings) -> Report
     return Report(_publish(tally(rows, settings.markers), database, settings))
 
 
-def report_files(
-    uploads: Landing | UploadFolder, report_path: str, strict: bool = False
-) -> tuple[DataFrame, FileCounts]:
+def report_files(uploads: Landing, report_path: str, strict: bool = False) -> tuple[DataFrame, FileCounts]:
     """Check every file and store the report, which names each broken rule and the expected columns.
 
     The first few refusals are logged as well.

@@ -10,20 +10,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.errors import HistoryError, SourceError
+from ordermill.errors import HistoryError, SettingsError, SinkError, SourceError
 from ordermill.functions.dates import in_utc, instant
 from ordermill.operators.cleaning import clean
-from ordermill.operators.enrichment import summary_rows
+from ordermill.operators.enrichment import summary_rows, with_partition
 from ordermill.operators.history_audit import with_rules
 from ordermill.operators.picking import Picked, pick_latest
-from ordermill.operators.versioning import merge_outcomes, open_versions
-from ordermill.schemas import CUSTOMER, ORDER, SUMMARY_KEY, Feed
+from ordermill.operators.versioning import business_columns, merge_outcomes, open_versions
+from ordermill.schemas import CUSTOMER, ORDER, ORDER_LINE, SUMMARY_KEY, Feed
 from ordermill.session import side_by_side
 from ordermill.sources.catalog import Database
 from ordermill.sources.commits import Commit
 from ordermill.sources.files import Input, failing_as
 from ordermill.sources.folders import temporary_scratch
-from ordermill.sources.history_table import HistoryTable
+from ordermill.sources.history_table import Census, HistoryTable
 from ordermill.sources.quarantine import Quarantine
 
 logger = logging.getLogger(__name__)
@@ -33,7 +33,11 @@ TABLE = "order_summary"
 
 @dataclass(frozen=True, kw_only=True)
 class MergeSettings:
-    """`key` may be widened, say by item_name, to keep every line of an order as a key of its own."""
+    """With line_no in the `key`, orders come with numbered lines, and each line is versioned alone.
+
+    Only a difference in one of the `change_columns` opens a version; by default, one in any column. A
+    `partition_column` of order_day keeps the history in a folder per order date.
+    """
 
     history_path: str
     quarantine_path: str
@@ -41,6 +45,8 @@ class MergeSettings:
     run_time: datetime
     table: str = TABLE
     key: Sequence[str] = tuple(SUMMARY_KEY)
+    change_columns: Sequence[str] = ()
+    partition_column: str | None = None
     quarantine_format: str = "csv"
 
 
@@ -62,47 +68,36 @@ class Report:
     breaches: Mapping[str, int] = field(default_factory=dict)
 
 
-@dataclass(frozen=True)
-class Census:
-    """How many versions a history has, a checksum of those a run does not open, and broken rules."""
+def verify(history: HistoryTable, check_rules: bool = False) -> dict[str, int]:
+    """Read the keys and periods back, once: they must be those that the commits have accounted for.
 
-    run_time: datetime
-    versions: int = 0
-    checksum: int | None = None
-    breaches: Mapping[str, int] = field(default_factory=dict, compare=False)
-
-    @classmethod
-    def take(
-        cls, history: HistoryTable, commit: Commit, run_time: datetime, check_rules: bool = False
-    ) -> Census:
-        """Read the keys and periods of all versions, once."""
-        if not commit.version:
-            return cls(run_time)
-        earlier = F.col("start_date") != instant(run_time)
-        figures = [F.count("*"), F.bit_xor(F.when(earlier, F.xxhash64(*history.key, "start_date")))]
-        with failing_as(SourceError, f"Table {history.log.path} is unreadable"):
-            versions, rules = history.read(commit), {}
-            if check_rules:
-                versions, rules = with_rules(versions, history.timeline)
-            size, checksum, *broken = versions.agg(*figures, *map(F.count_if, rules.values())).first()
-        breaches = {rule: count for rule, count in zip(rules, broken) if count}
-        return cls(run_time, size, checksum, breaches)
-
-    def verify_kept(self, history: HistoryTable, added: int, check_rules: bool = False) -> Census:
-        """Read the table back: it must hold all versions counted here, and `added` more."""
-        found = Census.take(history, history.latest(), self.run_time, check_rules)
-        if found != (expected := replace(self, versions=self.versions + added)):
-            raise HistoryError(
-                f"Versions of {history.log.path} were lost or doubled: "
-                f"expected {expected.versions}, found {found.versions}"
-            )
-        return found
+    Returns the number of versions that break each history rule, for the rules that are broken.
+    """
+    commit = history.latest()
+    with failing_as(SourceError, f"Table {history.log.path} is unreadable"):
+        versions, rules = history.read(commit), {}
+        if check_rules:
+            versions, rules = with_rules(versions, history.timeline(commit))
+        figures = Census.figures(history.key, F.lit(True))[:2]
+        size, checksum, *broken = versions.agg(*figures, *map(F.count_if, rules.values())).first()
+    expected = history.census(commit)
+    if expected.versions is not None and expected != Census(size, checksum):
+        raise HistoryError(
+            f"Versions of {history.log.path} were lost or doubled: "
+            f"expected {expected.versions}, found {size}"
+        )
+    return {rule: count for rule, count in zip(rules, broken) if count}
+
+
+def order_feed(key: Sequence[str]) -> Feed:
+    return ORDER_LINE if "line_no" in key else ORDER
 
 
 def run(spark: SparkSession, settings: Settings) -> Report:
     """Read customers and orders and merge them into the history."""
     customers = settings.customers.read_drops(spark, CUSTOMER, settings.run_time)
-    return load(customers, settings.orders.read_drops(spark, ORDER, settings.run_time), settings)
+    orders = settings.orders.read_drops(spark, order_feed(settings.key), settings.run_time)
+    return load(customers, orders, settings)
 
 
 def load(customer_drops: DataFrame, order_drops: DataFrame, settings: MergeSettings) -> Report:
@@ -113,7 +108,7 @@ def load(customer_drops: DataFrame, order_drops: DataFrame, settings: MergeSetti
     """
     spark = order_drops.sparkSession
     database = Database(spark, settings.database).require()
-    history = HistoryTable(spark, settings.history_path, settings.key)
+    history = HistoryTable(spark, settings.history_path, settings.key, settings.partition_column)
     base = history.latest()
 
     def pick(drops: DataFrame, feed: Feed, key: Sequence[str]) -> Picked:
@@ -122,29 +117,28 @@ def load(customer_drops: DataFrame, order_drops: DataFrame, settings: MergeSetti
 
     def set_aside(picked: Picked, feed: Feed) -> int:
         quarantine = Quarantine(f"{settings.quarantine_path}/{feed.name}", settings.quarantine_format)
-        return quarantine.store(picked.tie_losers, in_utc(settings.run_time).date())
+        return quarantine.store_run(picked.tie_losers, settings.run_time)
 
     with temporary_scratch(spark) as scratch:
-        customers, orders, before = side_by_side(
+        customers, orders = side_by_side(
             spark,
             lambda: pick(customer_drops, CUSTOMER, [CUSTOMER.key]),
             lambda: pick(order_drops, ORDER, settings.key),
-            lambda: Census.take(history, base, settings.run_time),
         )
         incoming = summary_rows(customers.winners, orders.winners)
         report, *quarantined = side_by_side(
             spark,
-            lambda: merge(history, base, incoming, settings.run_time),
+            lambda: merge(history, base, incoming, settings.run_time, settings.change_columns),
             lambda: set_aside(customers, CUSTOMER),
             lambda: set_aside(orders, ORDER),
         )
 
     # A first load has one open version per key and cannot break a rule.
-    after = before.verify_kept(history, report.new + report.changed, check_rules=base.version > 0)
+    breaches = verify(history, check_rules=base.version > 0)
     database.register_view(settings.table, history)
-    if after.breaches:
-        logger.warning("%s breaks history rules: %s", history.log.path, after.breaches)
-    report = replace(report, quarantined=sum(quarantined), breaches=after.breaches)
+    if breaches:
+        logger.warning("%s breaks history rules: %s", history.log.path, breaches)
+    report = replace(report, quarantined=sum(quarantined), breaches=breaches)
     logger.info("Merged into %s: %s", history.log.path, report)
     return report
 
@@ -154,15 +148,19 @@ def merge(
     base: Commit,
     incoming: DataFrame,
     run_time: datetime,
+    change_columns: Sequence[str] = (),
     active: DataFrame | None = None,
 ) -> Report:
     """Store what one incoming row per key opens and closes, in one commit, or in none if nothing.
 
     `active` narrows the stored versions to compare with; it must cover every incoming key.
     """
+    if unknown := set(change_columns) - set(business_columns(incoming, without=history.key)):
+        raise SettingsError(f"These columns cannot count as a change: {', '.join(sorted(unknown))}")
+    incoming = with_partition(incoming, history.log.partition_column)
     if base.version:
         active = history.active(base) if active is None else active
-        outcomes = merge_outcomes(active, incoming, history.timeline, run_time)
+        outcomes = merge_outcomes(active, incoming, history.timeline(base), run_time, change_columns)
     else:
         outcomes = open_versions(incoming, run_time).withColumn("outcome", F.lit("new"))
 
@@ -174,14 +172,20 @@ def merge(
         F.count_if(collides).alias("collisions"),
     )
     changes = outcomes.where(outcome != "unchanged").drop("outcome")
-    drafted = history.draft_changes(changes)
+    try:
+        draft = history.draft_changes(changes, closes_only_stored=True)
+    except SinkError:
+        # The write is also the first read of the stored versions, so find out which of the two failed.
+        if base.version:
+            verify(history)
+        raise
     counts = observed.get
     collisions = counts.pop("collisions", 0)
 
-    if drafted or not base.version:
+    if draft.parts or not base.version:
         merged_at = base.marks.get("merged_at")
         if collisions or (merged_at and in_utc(run_time) <= datetime.fromisoformat(merged_at)):
             raise HistoryError(f"{history.log.path} already has versions at or after {run_time}")
         marks = {"merged_at": in_utc(run_time).isoformat()}
-        history.publish_changes(base, changes.schema, drafted, marks)
+        history.publish_changes(base, changes.schema, draft, marks)
     return Report(**counts)

@@ -12,9 +12,9 @@ from pyspark.sql import types as T
 from ordermill.functions.dates import real_date
 from ordermill.operators.cleaning import clean
 from ordermill.schemas import INSTANT, ORDER, extended
-from ordermill.session import listing_in_few_tasks, tuned
+from ordermill.session import listing_in_few_tasks
 from ordermill.sources import folders
-from ordermill.sources.files import Input, read_rows, write_rows
+from ordermill.sources.files import Input, read_rows, write_partitioned
 
 _SCHEMA = extended(ORDER.schema, first_loaded_at=INSTANT, order_day=T.DateType())
 
@@ -51,12 +51,10 @@ def add(drops: DataFrame, path: str) -> int:
     spark, day = drops.sparkSession, real_date(F.col("order_date")).alias("order_day")
     rows = clean(drops).groupBy(*ORDER.columns).agg(F.min("loaded_at").alias("first_loaded_at"))
     if folders.exists(spark, path):
-        # At most one value per calendar day.
-        days = drops.select("order_date").distinct().agg(F.collect_set(F.unix_date(day))).first()[0]
-        delivered = F.unix_date("order_day").isin(days) | F.isnull("order_day")
-        rows = rows.join(read_table(spark, path).where(delivered), ORDER.columns, "left_anti")
-    # Rebalancing gives a quiet day one file and spreads a busy one over many tasks.
-    by_day = rows.select("*", day).hint("rebalance", "order_day")
-    # Late rows cost by the files they open, not by their bytes, so they must not share one task.
-    with tuned(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
-        return write_rows(by_day, path, mode="append", partition_by=["order_day"])
+        # At most one value per calendar day. Broadcasting them prunes the stored partitions.
+        days = drops.select("order_date").distinct().select(day).where("year(order_day) > 0")
+        stored = read_table(spark, path)
+        delivered = stored.join(F.broadcast(days), "order_day", "left_semi")
+        delivered = delivered.unionByName(stored.where("order_day IS NULL"))
+        rows = rows.join(delivered, ORDER.columns, "left_anti")
+    return write_partitioned(rows.select("*", day), path, ["order_day"], mode="append")

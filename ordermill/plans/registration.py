@@ -9,12 +9,12 @@ from pyspark.sql import SparkSession
 
 from ordermill.sources.catalog import Database
 from ordermill.sources.commits import CommitLog
-from ordermill.sources.history_table import HistoryTable
+from ordermill.sources.stored import open_table
 
 
 @dataclass(frozen=True, kw_only=True)
 class Settings:
-    """`tables` maps each name to a Parquet folder or a history."""
+    """`tables` maps each name to a Parquet folder, a history or a keyed table."""
 
     database: str
     tables: Mapping[str, str]
@@ -37,6 +37,6 @@ def run(spark: SparkSession, settings: Settings) -> Report:
 
 def register(database: Database, table: str, path: str) -> None:
     if CommitLog(database.spark, path).exists():
-        database.register_view(table, HistoryTable.at(database.spark, path))
+        database.register_view(table, open_table(database.spark, path))
     else:
         database.register(table, path)

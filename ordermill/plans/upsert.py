@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from ordermill.errors import SchemaMismatch, SettingsError
 from ordermill.operators.cleaning import clean
+from ordermill.operators.enrichment import with_partition
 from ordermill.sources.catalog import publish
 from ordermill.sources.files import read_rows
 from ordermill.sources.keyed_table import UpsertTable
@@ -16,7 +17,10 @@ from ordermill.sources.keyed_table import UpsertTable
 
 @dataclass(frozen=True, kw_only=True)
 class Settings:
-    """With `only_clean`, a row with a missing value never replaces a record."""
+    """With `only_clean`, a row with a missing value never replaces a record.
+
+    A `partition_column` is a date or whole-number column, or order_day for the real date in order_date.
+    """
 
     source_path: str
     table_path: str
@@ -24,6 +28,7 @@ class Settings:
     ordering: str
     source_format: str = "parquet"
     only_clean: bool = True
+    partition_column: str | None = None
     database: str | None = None
     table: str | None = None
 
@@ -41,7 +46,8 @@ def run(spark: SparkSession, settings: Settings) -> Report:
     if missing := [name for name in (*settings.key, settings.ordering) if name not in rows.columns]:
         raise SchemaMismatch(f"{settings.source_path} lacks the columns {', '.join(missing)}")
 
-    table = UpsertTable(spark, settings.table_path, settings.key, settings.ordering)
-    commit = table.update(clean(rows) if settings.only_clean else rows)
+    column = settings.partition_column
+    table = UpsertTable(spark, settings.table_path, settings.key, settings.ordering, partition_column=column)
+    commit = table.update(with_partition(clean(rows) if settings.only_clean else rows, column))
     publish(spark, settings.database, settings.table, table)
     return Report(table.read(commit).count())

@@ -27,6 +27,11 @@ def drops_input(data_dir: str, table: str) -> Input:
     return Input(table_path(data_dir, table), "parquet", timestamped=True)
 
 
+def correction_inputs(data_dir: str) -> dict[str, Input]:
+    tables = ("customer_corrections", "order_corrections")
+    return {table: Input(table_path(data_dir, table), "parquet") for table in tables}
+
+
 def stored_summary(spark: SparkSession, data_dir: str, path: str) -> HistoryTable:
     """A history at `path` that continues the folder's order_summary and leaves it as it is."""
     history = HistoryTable(spark, path, SUMMARY_KEY)

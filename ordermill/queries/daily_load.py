@@ -12,12 +12,15 @@ from ordermill.analytics import reconciliation
 from ordermill.operators import enrichment
 from ordermill.operators.validation import accepted
 from ordermill.plans import customer_orders, delivery_gate
+from ordermill.plans.quarantine_replay import read_statuses, replay
 from ordermill.queries.common import RUN_DATE
 from ordermill.schemas import CUSTOMER_MASTER, ORDER_ENTRIES, Feed
 from ordermill.sources.files import read_rows
 from ordermill.sources.folders import fresh_folder, temporary_scratch
 from ordermill.sources.tables import read_table, table_path
 
+_SECOND_WEEK = date(2024, 7, 8)
+
 
 def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in ("customer_master", "order_entries")]
@@ -74,6 +77,22 @@ def order_quarantine(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
     return _stored_rejects(read_table(spark, data_dir, "order_entries"), ORDER_ENTRIES, run_date)
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str, second_stage: date = _SECOND_WEEK) -> DataFrame:
+    """Run the daily job, replay the corrections against its quarantine in two stages, and list each reject."""
+    settings = replace(_settings(spark, RUN_DATE), replay_path=fresh_folder(spark, "replay"))
+    customer_orders.load(*_inputs(spark, data_dir), settings)
+    corrections = [read_table(spark, data_dir, f"{entity}_corrections") for entity in ("customer", "order")]
+    replay(*(rows.where(F.col("corrected_on") < second_stage) for rows in corrections), settings)
+    replay(*corrections, settings)
+    customers, orders = (
+        read_statuses(spark, settings, feed).withColumn("entity", F.lit(feed.name))
+        for feed in (CUSTOMER_MASTER, ORDER_ENTRIES)
+    )
+    return customers.unionByName(orders, allowMissingColumns=True).select(
+        "entity", "oid", "cid", "fname", "lname", "oname", "rejected_rows", "status", "correction_id"
+    )
+
+
 def error_rate_gate(spark: SparkSession, data_dir: str, max_error_percentage: float = 10) -> DataFrame:
     """Release the daily deliveries that are within the error limit, and return every verdict."""
     folder = fresh_folder(spark, "delivery-gate")

@@ -107,3 +107,49 @@ SELECT oid, cid, oname,
         ELSE 'customer_unknown' END AS reason
 FROM kept_orders ANTI JOIN kept_customers USING (cid)
 """
+
+_OLD_CUSTOMER = "to_json([NULL, cid::TEXT, nullif(fname, ''), nullif(lname, ''), NULL])"
+_OLD_ORDER = "to_json([oid::TEXT, cid::TEXT, NULL, NULL, nullif(oname, '')])"
+
+ENTRIES_AND_FIXES = f"""
+entries AS (
+    SELECT 'customers' AS entity, received_on, {_OLD_CUSTOMER} AS old_row,
+        CASE WHEN {_IS_VALID_CUSTOMER} THEN cid END AS valid_key,
+        row_number() OVER (PARTITION BY valid_key ORDER BY fname, lname) AS place
+    FROM customer_master
+    UNION ALL
+    SELECT 'orders', received_on, {_OLD_ORDER}, CASE WHEN {IS_VALID_ORDER} THEN oid END AS valid_key,
+        row_number() OVER (PARTITION BY valid_key ORDER BY cid, oname)
+    FROM order_entries),
+fixes AS (
+    SELECT 'customers' AS entity, {_OLD_CUSTOMER} AS old_row, corrected_on, correction_id,
+        CASE WHEN new_cid > 0 AND trim(new_fname, ' ') <> '' AND trim(new_lname, ' ') <> ''
+            THEN new_cid END AS new_key
+    FROM customer_corrections
+    UNION ALL
+    SELECT 'orders', {_OLD_ORDER}, corrected_on, correction_id,
+        CASE WHEN new_oid > 0 AND new_cid > 0 AND trim(new_oname, ' ') <> '' THEN new_oid END
+    FROM order_corrections),
+first_fixes AS (
+    SELECT * FROM fixes
+    QUALIFY row_number() OVER (
+        PARTITION BY entity, old_row ORDER BY new_key IS NULL, corrected_on, correction_id) = 1)"""
+
+QUARANTINE_REPLAY = f"""
+WITH {ENTRIES_AND_FIXES},
+rejects AS (
+    SELECT entity, old_row, count(*) AS rejected_rows FROM entries
+    WHERE valid_key IS NULL OR place > 1 GROUP BY ALL),
+claims AS (
+    SELECT *, row_number() OVER (PARTITION BY entity, new_key ORDER BY corrected_on, correction_id) AS turn
+    FROM rejects LEFT JOIN first_fixes USING (entity, old_row))
+SELECT entity, (old_row ->> 0)::BIGINT AS oid, (old_row ->> 1)::BIGINT AS cid, old_row ->> 2 AS fname,
+    old_row ->> 3 AS lname, old_row ->> 4 AS oname, rejected_rows,
+    CASE WHEN c.correction_id IS NULL THEN 'open'
+        WHEN new_key IS NULL THEN 'still_invalid'
+        WHEN turn > 1 OR EXISTS (FROM entries e WHERE e.entity = c.entity AND valid_key = new_key)
+            THEN 'key_taken'
+        ELSE 'loaded' END AS status,
+    CASE WHEN new_key IS NOT NULL THEN c.correction_id END AS correction_id
+FROM claims c
+"""

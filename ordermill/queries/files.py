@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,12 @@ from ordermill.analytics.deliveries import repeated_files
 from ordermill.analytics.reconciliation import control_totals
 from ordermill.operators import uploads
 from ordermill.plans.export import FORMATS, export
-from ordermill.plans.ingest import report_files
-from ordermill.schemas import ORDER
+from ordermill.plans.ingest import UploadSettings, ingest_landing, report_files
+from ordermill.queries.common import RUN_TIME, fresh_database
+from ordermill.schemas import CUSTOMER, ORDER, Feed
 from ordermill.session import side_by_side
 from ordermill.sources.folders import Scratch, fresh_folder
-from ordermill.sources.tables import read_landing, read_table
+from ordermill.sources.tables import read_landing, read_table, table_path
 
 
 def landing_file_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -25,6 +27,31 @@ def landing_file_check(spark: SparkSession, data_dir: str, strict: bool = False)
     return report.select("file_id", "feed", "status", "record_count", "wrong_width_records")
 
 
+def _ingest(spark: SparkSession, data_dir: str, feed: Feed, run_time: datetime) -> DataFrame:
+    folder = fresh_folder(spark, "ingest")
+    database = fresh_database(spark, folder)
+    settings = UploadSettings(
+        feed=feed.name,
+        source_path=table_path(data_dir, "landing_files"),
+        target_path=f"{folder}/cleaned",
+        file_report_path=f"{folder}/file_report",
+        database=database.name,
+        run_time=run_time,
+    )
+    ingest_landing(read_landing(spark, data_dir), settings)
+    return database.table(settings.table)
+
+
+def customer_ingest_job(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Check and clean the customer uploads, and return the table as registered."""
+    return _ingest(spark, data_dir, CUSTOMER, run_time)
+
+
+def order_ingest_job(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Check, type and clean the order uploads, and return the table as registered."""
+    return _ingest(spark, data_dir, ORDER, run_time)
+
+
 def order_csv_typed_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the order files by position: bad values become null, and malformed lines are kept."""
     landing = read_landing(spark, data_dir)

@@ -1,6 +1,6 @@
 """The results of `files`, stated in DuckDB's SQL."""
 
-from ordermill.queries.common_sql import AMOUNT, total_or_zero
+from ordermill.queries.common_sql import AMOUNT, ORDER_COLUMNS, RUN_TIME, total_or_zero
 
 CUSTOMER_HEADER = "'custid,name,emailid,region'"
 ORDER_HEADER = "'orderid,itemname,priceperunit,qty,date,custid'"
@@ -111,3 +111,22 @@ SELECT file_id, feed, file_name,
 FROM landing_files JOIN contents USING (file_id) WHERE record_count > 0
 QUALIFY file_id <> original_file_id
 """
+
+HAS_ALL_VALUES = "NOT list_has_any(fields, ['', 'Null', 'null', 'NULL'])"
+
+CUSTOMER_INGEST_JOB = f"""
+WITH {RECORDS}
+SELECT DISTINCT fields[1] AS cust_id, fields[2] AS cust_name, fields[3] AS email_id,
+    fields[4] AS cust_region, {RUN_TIME} AS process_date
+FROM records
+WHERE is_csv AND feed = 'customer' AND header = {CUSTOMER_HEADER} AND len(fields) = 4
+    AND {HAS_ALL_VALUES}
+"""
+
+ORDER_INGEST_JOB = f"""
+WITH {TYPED_ORDERS}
+SELECT DISTINCT {ORDER_COLUMNS}, {RUN_TIME} AS process_date
+FROM typed_orders
+WHERE header = {ORDER_HEADER} AND len(fields) = 6 AND {HAS_ALL_VALUES}
+    AND price_per_unit IS NOT NULL AND qty IS NOT NULL
+"""

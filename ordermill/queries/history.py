@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from ordermill.functions.dates import instant
 from ordermill.operators import enrichment, history_audit
 from ordermill.operators.cleaning import clean
 from ordermill.operators.versioning import in_force, preview_merge
-from ordermill.plans import customer_changes, history_upkeep, order_summary
+from ordermill.plans import customer_changes, history_upkeep, order_summary, time_travel
 from ordermill.queries.common import (
     RUN_TIME,
     SECOND_QUARTER,
@@ -20,24 +21,34 @@ from ordermill.queries.common import (
     split_at,
     stored_summary,
 )
-from ordermill.schemas import CUSTOMER_DETAILS, ORDER_DETAILS, SUMMARY_COLUMNS, SUMMARY_KEY
+from ordermill.schemas import CUSTOMER_DETAILS, LINE_SUMMARY_KEY, ORDER_DETAILS, SUMMARY_COLUMNS, SUMMARY_KEY
 from ordermill.sources.folders import fresh_folder
 from ordermill.sources.history_table import HistoryTable
 from ordermill.sources.quarantine import Quarantine
 from ordermill.sources.tables import read_table
 
 _MIDSUMMER_DROP = datetime(2023, 6, 20, 23, tzinfo=UTC)
+_SEPTEMBER_CLOSE = datetime(2023, 9, 30, 23, tzinfo=UTC)
+_NOVEMBER_CLOSE = datetime(2023, 11, 30, 23, tzinfo=UTC)
 
 
-def _merge_drops(history: HistoryTable, data_dir: str, folder: str, run_time: datetime) -> DataFrame:
+def _merge_drops(
+    history: HistoryTable,
+    data_dir: str,
+    folder: str,
+    run_time: datetime,
+    orders: str = "order_drops",
+    change_columns: Sequence[str] = (),
+) -> DataFrame:
     settings = order_summary.Settings(
         customers=drops_input(data_dir, "customer_drops"),
-        orders=drops_input(data_dir, "order_drops"),
+        orders=drops_input(data_dir, orders),
         history_path=history.log.path,
         quarantine_path=f"{folder}/quarantine",
         database=fresh_database(history.spark, folder).name,
         run_time=run_time,
         key=history.key,
+        change_columns=change_columns,
     )
     order_summary.run(history.spark, settings)
     return history.read()
@@ -55,10 +66,13 @@ def order_summary_initial_load(
 def order_line_summary_load(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Create an order summary keyed by item as well, in which an order keeps all its lines."""
+    """Create an order summary from the feed with numbered lines, in which an order keeps all its lines.
+
+    Two lines of one item stay apart, and a correction replaces its own line, also if it renames the item.
+    """
     folder = fresh_folder(spark, "line-load")
-    history = HistoryTable(spark, f"{folder}/history", [*SUMMARY_KEY, "item_name"])
-    return _merge_drops(history, data_dir, folder, run_time)
+    history = HistoryTable(spark, f"{folder}/history", LINE_SUMMARY_KEY)
+    return _merge_drops(history, data_dir, folder, run_time, orders="order_line_drops")
 
 
 def order_summary_merge_job(
@@ -114,7 +128,7 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "customer-history")
     history = HistoryTable(spark, f"{folder}/history", ["cust_id"])
     drops = read_table(spark, data_dir, "customer_drops")
-    history_upkeep.extend(history, drops, Quarantine(f"{folder}/quarantine"), RUN_TIME.date())
+    history_upkeep.extend(history, drops, Quarantine(f"{folder}/quarantine"), RUN_TIME)
     return history.read()
 
 
@@ -124,7 +138,7 @@ def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history = HistoryTable(spark, f"{folder}/history", ["order_id"])
     loads = split_at(read_table(spark, data_dir, "order_drops"), SECOND_QUARTER)
     for drops, run_time in zip(loads, (SECOND_QUARTER, RUN_TIME)):
-        history_upkeep.extend(history, drops, Quarantine(f"{folder}/quarantine"), run_time.date())
+        history_upkeep.extend(history, drops, Quarantine(f"{folder}/quarantine"), run_time)
     return history.read()
 
 
@@ -148,6 +162,30 @@ def order_summary_as_of(
     return versions.select(*SUMMARY_COLUMNS, "start_date", "end_date")
 
 
+def live_history_time_travel(
+    spark: SparkSession,
+    data_dir: str,
+    instants: Sequence[datetime] = (_SEPTEMBER_CLOSE, RUN_TIME),
+    change_columns: Sequence[str] = ("cust_region", *ORDER_DETAILS),
+) -> DataFrame:
+    """Merge the drops without versioning new names or addresses, then read the table as of the instants."""
+    folder = fresh_folder(spark, "time-travel")
+    history = stored_summary(spark, data_dir, f"{folder}/history")
+    _merge_drops(history, data_dir, folder, RUN_TIME, change_columns=change_columns)
+    return time_travel.as_of(spark, history.log.path, instants)
+
+
+def order_summary_rollback(
+    spark: SparkSession, data_dir: str, restore_point: datetime = _NOVEMBER_CLOSE
+) -> DataFrame:
+    """Undo the loads after the restore point; return every version as withdrawn, reopened or kept."""
+    history = stored_summary(spark, data_dir, fresh_folder(spark, "rollback"))
+    settings = history_upkeep.RollbackSettings(
+        history_path=history.log.path, restore_point=restore_point, run_time=RUN_TIME
+    )
+    return history_upkeep.roll_back(spark, settings)
+
+
 def history_invariant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored version that breaks a rule of the history, once per rule."""
     return history_audit.breaches(read_table(spark, data_dir, "order_summary"), SUMMARY_KEY)

@@ -5,6 +5,7 @@ from ordermill.queries.common_sql import (
     CURRENT_CUSTOMERS,
     CUSTOMER_STEPS,
     INCOMING,
+    IS_CLEAN_ORDER,
     ORDER_COLUMNS,
     RUN_TIME,
     SUMMARY_COLUMNS,
@@ -23,20 +24,20 @@ def _same(left: str, right: str, columns: str) -> str:
     return f"({' AND '.join(tests)})"
 
 
-def _merged(incoming: str) -> str:
+def _merged(incoming: str, compared: str = SUMMARY_COLUMNS) -> str:
     return f"""
     SELECT {SUMMARY_COLUMNS}, is_active AND NOT closes AS is_active, start_date,
         CASE WHEN closes THEN {RUN_TIME} ELSE end_date END AS end_date,
         CASE WHEN closes THEN {RUN_TIME} ELSE op_ts END AS op_ts
     FROM (
         SELECT h.*,
-            h.is_active AND i.cust_id IS NOT NULL AND NOT {_same("h", "i", SUMMARY_COLUMNS)} AS closes
+            h.is_active AND i.cust_id IS NOT NULL AND NOT {_same("h", "i", compared)} AS closes
         FROM order_summary h
         LEFT JOIN {incoming} i ON h.cust_id = i.cust_id AND h.order_id = i.order_id)
     UNION ALL
     SELECT *, {_OPENED_NOW} FROM {incoming} i
     WHERE NOT EXISTS (
-        SELECT 1 FROM order_summary h WHERE h.is_active AND {_same("h", "i", SUMMARY_COLUMNS)})"""
+        SELECT 1 FROM order_summary h WHERE h.is_active AND {_same("h", "i", compared)})"""
 
 
 def _versions(steps: str, key: str, columns: str) -> str:
@@ -175,10 +176,27 @@ FROM compared QUALIFY repeats
 """
 
 ORDER_LINE_SUMMARY_LOAD = f"""
-WITH {CURRENT_CUSTOMERS}, {CLEAN_ORDERS},
+WITH {CURRENT_CUSTOMERS},
 current_lines AS (
-    SELECT * FROM clean_orders
+    SELECT * FROM order_line_drops WHERE {IS_CLEAN_ORDER} AND line_no IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY cust_id, order_id, item_name ORDER BY loaded_at DESC, {ORDER_COLUMNS}) = 1)
-SELECT {SUMMARY_COLUMNS}, {_OPENED_NOW} FROM current_lines JOIN current_customers USING (cust_id)
+        PARTITION BY cust_id, order_id, line_no ORDER BY loaded_at DESC, {ORDER_COLUMNS}) = 1)
+SELECT {SUMMARY_COLUMNS}, line_no, {_OPENED_NOW} FROM current_lines JOIN current_customers USING (cust_id)
+"""
+
+LIVE_HISTORY_TIME_TRAVEL = f"""
+WITH {INCOMING},
+merged AS ({_merged("incoming", f"cust_id, order_id, cust_region, {_ORDER_DETAILS}")}),
+instants (as_of) AS (VALUES (TIMESTAMPTZ '2023-09-30 23:00:00+00'), ({RUN_TIME}))
+SELECT as_of, {SUMMARY_COLUMNS}, start_date, end_date FROM instants JOIN merged ON {in_force("as_of")}
+"""
+
+ORDER_SUMMARY_ROLLBACK = f"""
+WITH judged AS (
+    SELECT *, CASE WHEN start_date > TIMESTAMPTZ '2023-11-30 23:00:00+00' THEN 'withdrawn'
+        WHEN end_date > TIMESTAMPTZ '2023-11-30 23:00:00+00' THEN 'reopened' ELSE 'kept' END AS outcome
+    FROM order_summary)
+SELECT * FROM judged WHERE outcome <> 'reopened'
+UNION ALL
+SELECT {SUMMARY_COLUMNS}, true, start_date, NULL, {RUN_TIME}, outcome FROM judged WHERE outcome = 'reopened'
 """

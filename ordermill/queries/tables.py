@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial, reduce
 
@@ -9,18 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.analytics.reconciliation import upsert_outcomes
-from ordermill.analytics.revenue import REGION_REVENUE_QUESTION
+from ordermill.analytics.revenue import CURRENT_ORDERS_QUESTION, REGION_REVENUE_QUESTION
 from ordermill.functions.dates import instant
 from ordermill.functions.money import line_amount, total
+from ordermill.operators import enrichment
 from ordermill.operators.cleaning import clean
 from ordermill.operators.spend import spend_groups
-from ordermill.plans import orders_by_day
+from ordermill.plans import current_orders, export, order_summary, orders_by_day, registration
 from ordermill.plans.customer_spend import spend_rows
 from ordermill.queries.common import RUN_TIME, SECOND_QUARTER, fresh_database, split_at
-from ordermill.schemas import ORDER
+from ordermill.schemas import ORDER, SUMMARY_KEY
 from ordermill.session import side_by_side
 from ordermill.sources.files import write_rows
-from ordermill.sources.folders import fresh_folder
+from ordermill.sources.folders import Scratch, fresh_folder
+from ordermill.sources.history_table import HistoryTable
 from ordermill.sources.keyed_table import UpsertTable
 from ordermill.sources.tables import read_table, table_path
 
@@ -92,3 +95,76 @@ def order_upsert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     table = UpsertTable(spark, fresh_folder(spark, "orders"), key=["order_id"], ordering="loaded_at")
     table.update(clean(drops))
     return upsert_outcomes(drops, table.key)
+
+
+def partitioned_order_upsert(
+    spark: SparkSession, data_dir: str, second_load_from: datetime = _JUNE
+) -> DataFrame:
+    """Keep current orders and their history by order date over two loads; count each order's versions."""
+    folder = fresh_folder(spark, "current-orders")
+    settings = current_orders.TableSettings(
+        table_path=f"{folder}/orders",
+        history_path=f"{folder}/history",
+        run_time=RUN_TIME,
+        partition_column="order_day",
+    )
+    early, late = split_at(read_table(spark, data_dir, "order_drops"), second_load_from)
+    current_orders.load(early, replace(settings, run_time=second_load_from))
+    current_orders.load(late, settings)
+    versions = settings.history(spark).read().groupBy("order_id")
+    versions = versions.agg(
+        F.count("*").alias("version_count"), F.min_by("order_day", "start_date").alias("first_order_day")
+    )
+    return settings.table(spark).read().join(versions, "order_id")
+
+
+def upserted_tables_sql(
+    spark: SparkSession, data_dir: str, question: str = CURRENT_ORDERS_QUESTION
+) -> DataFrame:
+    """Upsert customers and orders in two stages; after each, a new session registers and queries them."""
+    folder = fresh_folder(spark, "upserted")
+    database, scratch, answers = fresh_database(spark, folder), Scratch(spark, "answers"), []
+    sources = {"customers": ("customer_drops", "cust_id"), "orders": ("order_drops", "order_id")}
+
+    def upsert(name: str, wave: int) -> None:
+        source, key = sources[name]
+        drops = split_at(read_table(spark, data_dir, source), SECOND_QUARTER)[wave]
+        UpsertTable(spark, f"{folder}/{name}", [key], "loaded_at").update(clean(drops))
+
+    for wave, stage in enumerate(("first", "second")):
+        side_by_side(spark, *(partial(upsert, name, wave) for name in sources))
+        analyst = replace(database, spark=spark.newSession())
+        for name in sources:
+            registration.register(analyst, name, f"{folder}/{name}")
+        answers.append(scratch.keep(analyst.ask(question).select(F.lit(stage).alias("stage"), "*")))
+    return reduce(DataFrame.union, answers)
+
+
+def stored_table_export(
+    spark: SparkSession, data_dir: str, history_format: str = "csv", customers_format: str = "json"
+) -> DataFrame:
+    """Load a history and a keyed customer table twice, export both, and return the plain files' rows."""
+    folder = fresh_folder(spark, "stored-export")
+    history = HistoryTable(spark, f"{folder}/history", SUMMARY_KEY)
+    customers = UpsertTable(spark, f"{folder}/customers", ["cust_id"], "op_ts")
+    drops = [read_table(spark, data_dir, name) for name in ("customer_drops", "order_drops")]
+    early = [split_at(rows, SECOND_QUARTER)[0] for rows in drops]
+    for run_time, (customer_drops, order_drops) in ((SECOND_QUARTER, early), (RUN_TIME, drops)):
+        buyers = enrichment.current_customers(customer_drops)
+        incoming = enrichment.summary_rows(buyers, enrichment.current_orders(order_drops))
+        side_by_side(
+            spark,
+            partial(order_summary.merge, history, history.latest(), incoming, run_time),
+            partial(customers.update, buyers.withColumnRenamed("loaded_at", "op_ts"), one_per_key=True),
+        )
+
+    def exported(name: str, file_format: str) -> DataFrame:
+        settings = export.Settings(
+            source_path=f"{folder}/{name}", target_path=f"{folder}/exports/{name}", target_format=file_format
+        )
+        return export.run(spark, settings).select(F.lit(name).alias("table_name"), "*")
+
+    versions, records = side_by_side(
+        spark, partial(exported, "history", history_format), partial(exported, "customers", customers_format)
+    )
+    return versions.unionByName(records, allowMissingColumns=True)

@@ -7,6 +7,7 @@ from ordermill.queries.common_sql import (
     CLEAN_ORDERS,
     ORDER_COLUMNS,
     ORDER_DAY,
+    RUN_TIME,
     SUMMARY_COLUMNS,
     total,
 )
@@ -89,3 +90,53 @@ per_drop AS (
     FROM compared GROUP BY loaded_at)
 SELECT *, CAST(sum(inserted) OVER (ORDER BY loaded_at) AS BIGINT) AS table_rows FROM per_drop
 """
+
+_APRIL = "TIMESTAMPTZ '2024-04-01 00:00:00+00'"
+
+PARTITIONED_ORDER_UPSERT = f"""
+WITH {CLEAN_ORDERS},
+loads AS (
+    SELECT *, {ORDER_DAY} AS order_day FROM clean_orders
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id, loaded_at < TIMESTAMPTZ '2024-06-01 00:00:00+00'
+        ORDER BY loaded_at DESC, {ORDER_COLUMNS}) = 1)
+SELECT {ORDER_COLUMNS}, loaded_at AS op_ts, order_day,
+    count(DISTINCT struct_pack({ORDER_COLUMNS})) OVER (PARTITION BY order_id) AS version_count,
+    first_value(order_day) OVER (PARTITION BY order_id ORDER BY loaded_at) AS first_order_day
+FROM loads QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY order_id)
+"""
+
+
+def _two_stages(order_key: str) -> str:
+    return f"""{CLEAN_CUSTOMERS}, {CLEAN_ORDERS},
+    stages (stage, seen_until) AS (VALUES ('first', {_APRIL}), ('second', TIMESTAMPTZ 'infinity')),
+    staged_customers AS (
+        SELECT stage, c.* FROM stages JOIN clean_customers c ON loaded_at < seen_until
+        QUALIFY row_number() OVER (
+            PARTITION BY stage, cust_id ORDER BY loaded_at DESC, cust_name, email_id, cust_region) = 1),
+    staged_orders AS (
+        SELECT stage, o.* FROM stages JOIN clean_orders o ON loaded_at < seen_until
+        QUALIFY row_number() OVER (
+            PARTITION BY stage, {order_key} ORDER BY loaded_at DESC, {ORDER_COLUMNS}) = 1)"""
+
+
+UPSERTED_TABLES_SQL = f"""
+WITH {_two_stages("order_id")}
+SELECT stage, cust_region, count(*) AS order_count, count(DISTINCT o.cust_id) AS customer_count,
+    {total(AMOUNT)} AS revenue
+FROM staged_orders o LEFT JOIN staged_customers USING (stage, cust_id) GROUP BY ALL
+"""
+
+STORED_TABLE_EXPORT = f"""
+WITH {_two_stages("cust_id, order_id")},
+distinct_pairs AS (
+    SELECT {SUMMARY_COLUMNS}, bool_or(stage = 'second') AS is_active,
+        CASE WHEN bool_or(stage = 'first') THEN {_APRIL} ELSE {RUN_TIME} END AS start_date
+    FROM staged_orders JOIN staged_customers USING (stage, cust_id) GROUP BY ALL)
+SELECT 'history' AS table_name, *, CASE WHEN NOT is_active THEN {RUN_TIME} END AS end_date,
+    coalesce(end_date, start_date) AS op_ts
+FROM distinct_pairs
+UNION ALL BY NAME
+SELECT 'customers' AS table_name, cust_id, cust_name, email_id, cust_region, loaded_at AS op_ts
+FROM staged_customers WHERE stage = 'second'
+"""

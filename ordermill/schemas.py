@@ -1,4 +1,4 @@
-"""The declared shapes of the four inputs and of the order history."""
+"""The declared shapes of the inputs and of the order history."""
 
 from __future__ import annotations
 
@@ -61,6 +61,13 @@ class Feed:
         """The same feed as daily deliveries carry it, with the day of arrival as a last column."""
         return self.with_column("received_on", "received_on", T.DateType())
 
+    def corrections(self) -> Feed:
+        """Corrected copies of this feed's rows: the row as it was rejected, then all its new values."""
+        old = {column.name: column.dataType for column in self.schema}
+        new = {f"new_{name}": kind for name, kind in old.items()}
+        schema = struct(correction_id=ID, **old, **new, corrected_on=T.DateType())
+        return Feed(f"{self.name} corrections", tuple(schema.names), schema, key="correction_id")
+
 
 # Inputs of the daily customer-order job.
 CUSTOMER_MASTER = Feed(
@@ -90,6 +97,13 @@ ORDER = Feed(
     ),
     key="order_id",
 )
+# Orders from a source that numbers their lines. A line keeps its number through corrections.
+ORDER_LINE = Feed(
+    "order",
+    ("OrderId", "LineNo", *ORDER.header[1:]),
+    T.StructType([ORDER.schema[0], T.StructField("line_no", ID), *ORDER.schema[1:]]),
+    key="order_id",
+)
 CUSTOMER_DROP = CUSTOMER.timestamped()
 ORDER_DROP = ORDER.timestamped()
 
@@ -98,6 +112,7 @@ ORDER_DETAILS = ["item_name", "price_per_unit", "qty", "order_date"]
 
 # The order summary is the type-2 history of orders joined with their customers.
 SUMMARY_KEY = ["cust_id", "order_id"]
+LINE_SUMMARY_KEY = [*SUMMARY_KEY, "line_no"]
 SUMMARY_COLUMNS = ["cust_id", *CUSTOMER_DETAILS, "order_id", *ORDER_DETAILS]
 HISTORY_COLUMNS = ["is_active", "start_date", "end_date", "op_ts"]
 ORDER_SUMMARY = extended(

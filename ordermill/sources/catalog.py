@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermill.errors import CatalogError
+from ordermill.session import listing_in_few_tasks
 from ordermill.sources import folders
-from ordermill.sources.commits import StoredTable
+from ordermill.sources.commits import StoredTable, sql_text
 from ordermill.sources.files import failing_as
 
 _IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
@@ -23,10 +24,6 @@ def _identifier(name: str) -> str:
     return name
 
 
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 @dataclass(frozen=True)
 class Database:
     """A database of the session's catalog. Its entries point at data; they never own it."""
@@ -37,7 +34,7 @@ class Database:
     def create(self, location: str) -> Database:
         """Jobs never call this: a missing database usually means a mistyped setting."""
         self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {_identifier(self.name)} LOCATION {_sql_text(location)}"
+            f"CREATE DATABASE IF NOT EXISTS {_identifier(self.name)} LOCATION {sql_text(location)}"
         )
         return self
 
@@ -71,7 +68,7 @@ class Database:
             # Listed partitions keep their own locations, so a table that has them cannot be repointed.
             moves_partitions = known and partitioned and self._listed_location(name) != location
             if known and not moves_partitions and self._listed_schema(name) == stored.simpleString():
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_text(location)}")
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(location)}")
             else:
                 if known:
                     self.spark.sql(f"DROP TABLE {name}")
@@ -82,14 +79,24 @@ class Database:
             self._verify(name, stored)
 
     def register_view(self, table: str, stored: StoredTable) -> None:
-        """Publish a table's latest commit. A view can switch all its folders in one step."""
+        """Publish a table's latest commit. A view can switch all its folders in one step.
+
+        The view's properties record the table's kind, key, ordering and partition column.
+        """
         self.require()
         name = self.full_name(table)
         commit = stored.log.latest()
         if not commit.version:
             raise CatalogError(f"Data of table {name} not found at {stored.log.path}")
-        with failing_as(CatalogError, f"Cannot register table {name}"):
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {stored.as_sql(commit)}")
+        described = {"path": stored.log.path, **commit.layout}
+        properties = ", ".join(
+            f"'ordermill.{setting}' = {sql_text(value if isinstance(value, str) else ','.join(value))}"
+            for setting, value in described.items()
+            if value
+        )
+        with failing_as(CatalogError, f"Cannot register table {name}"), listing_in_few_tasks(self.spark):
+            view = f"{name} TBLPROPERTIES ({properties})"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {stored.as_sql(commit)}")
             self._verify(name, stored.read(commit).schema)
 
     def ask(self, question: str) -> DataFrame:

@@ -9,33 +9,40 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from typing import Protocol
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermill.errors import CommitConflict, SchemaMismatch, SourceError
+from ordermill.session import listing_in_few_tasks
 from ordermill.sources import folders
-from ordermill.sources.files import failing_as, no_rows, write_rows
+from ordermill.sources.files import failing_as, no_rows, write_partitioned, write_rows
 
 Parts = Mapping[str, Sequence[str]]
-Marks = Mapping[str, str | int]
+Marks = Mapping[str, Any]
 
 _ROLE = "part_role"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Folder names hold values of these types without loss.
+_PARTITION_TYPES = ("date", "int", "bigint")
 
 
 @dataclass(frozen=True)
 class Commit:
     """One state of a table. Version 0 is the table before its first write.
 
-    `marks` record how far the writer had got, in the same atomic step as the data.
+    `marks` record how far the writer had got, in the same atomic step as the data. `layout` holds the
+    table's kind and settings, so that it can be opened from its folder alone.
     """
 
     version: int = 0
     schema_json: dict | None = None
     parts: Parts = field(default_factory=dict)
     marks: Marks = field(default_factory=dict)
+    layout: Marks = field(default_factory=dict)
 
     @property
     def schema(self) -> T.StructType:
@@ -44,6 +51,15 @@ class Commit:
     def parts_of(self, *roles: str) -> list[str]:
         return [part for role in roles for part in self.parts.get(role, [])]
 
+    def in_partitions(self, values: Iterable) -> Commit:
+        """The same state with only the folders of these partition values; None is the null partition."""
+        names = {_NULL_PARTITION if value is None else str(value) for value in values}
+        parts = {
+            role: [part for part in of_role if part.rpartition("=")[2] in names]
+            for role, of_role in self.parts.items()
+        }
+        return replace(self, parts=parts)
+
 
 def combined(*groups: Parts) -> Parts:
     roles = dict.fromkeys(role for group in groups for role in group)
@@ -54,12 +70,30 @@ def sql_names(columns: Iterable[str]) -> str:
     return ", ".join(f"`{name}`" for name in columns)
 
 
+def sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _note_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
+def _upgraded(commit: Commit) -> Commit:
+    """Histories written before commits had a layout kept their key among the marks."""
+    if commit.layout or "history_key" not in commit.marks:
+        return commit
+    key = commit.marks["history_key"].split(",")
+    return replace(commit, layout={"kind": "history", "key": key, "partition_column": None})
+
+
 class CommitLog:
-    """The commits of the table stored at `path`."""
+    """The commits of the table stored at `path`. Given a `layout`, a table with another is refused."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, layout: Marks | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.layout = dict(layout or {})
+        self.partition_column = self.layout.get("partition_column")
         self._notes = f"{self.path}/_commits"
 
     def exists(self) -> bool:
@@ -68,17 +102,31 @@ class CommitLog:
 
     def latest(self) -> Commit:
         """The newest commit. A missing table is version 0; a damaged one is an error."""
-        newest = folders.last_match(self.spark, f"{self._notes}/{'[0-9]' * 10}.json")
-        if newest is None:
-            if set(folders.child_names(self.spark, self.path)) - {"data", "_commits"}:
-                raise SourceError(f"Table {self.path} is unreadable: it has files but no commit")
+        version = self._newest_version()
+        if not version:
+            has_notes = folders.last_match(self.spark, f"{self._notes}/[0-9]*.json")
+            if has_notes or set(folders.child_names(self.spark, self.path)) - {"data", "_commits"}:
+                raise SourceError(f"Table {self.path} is unreadable: it has files but no first commit")
             return Commit()
         with failing_as(SourceError, f"Table {self.path} is unreadable"):
-            note = folders.read_note(self.spark, f"{self._notes}/{newest}")
+            note = folders.read_note(self.spark, f"{self._notes}/{_note_name(version)}")
         try:
-            return Commit(**json.loads(note))
+            return _upgraded(Commit(**json.loads(note)))
         except (ValueError, TypeError) as cause:
-            raise SourceError(f"Table {self.path} is unreadable: {newest} is damaged") from cause
+            raise SourceError(f"Table {self.path} is unreadable: commit {version} is damaged") from cause
+
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so doubling and halving finds the last without listing them all."""
+
+        def exists(version: int) -> bool:
+            return folders.exists(self.spark, f"{self._notes}/{_note_name(version)}")
+
+        newest, step = 0, 1
+        while exists(newest + step):
+            newest, step = newest + step, 2 * step
+        while step := step // 2:
+            newest += step if exists(newest + step) else 0
+        return newest
 
     def scan(self, commit: Commit, *roles: str) -> DataFrame:
         """The rows that have one of the roles in a commit."""
@@ -91,8 +139,10 @@ class CommitLog:
         locations = [self.location(part) for of_role in parts.values() for part in of_role]
         if not locations:
             return no_rows(self.spark, schema)
-        with failing_as(SourceError, f"Table {self.path} is unreadable"):
-            return self.spark.read.schema(schema).parquet(*locations)
+        options = {"basePath": f"{self.path}/data"} if self.partition_column else {}
+        with failing_as(SourceError, f"Table {self.path} is unreadable"), listing_in_few_tasks(self.spark):
+            rows = self.spark.read.schema(schema).options(**options).parquet(*locations)
+        return rows.select(*schema.names) if self.partition_column else rows
 
     def scan_sql(self, commit: Commit, *roles: str) -> str:
         """`scan` as SQL text."""
@@ -102,6 +152,10 @@ class CommitLog:
         if not paths:
             nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in commit.schema)
             return f"SELECT {', '.join(nulls)} LIMIT 0"
+        if self.partition_column:
+            typed = (f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in commit.schema)
+            root = f"{folders.qualified(self.spark, self.path)}/data"
+            return f"SELECT {', '.join(typed)} FROM parquet.`{paths[0]}` WITH (basePath = {sql_text(root)})"
         columns = sql_names(commit.schema.names)
         return " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{path}`" for path in paths)
 
@@ -115,24 +169,52 @@ class CommitLog:
 
     def write(self, rows: DataFrame, role: Column | str) -> Parts:
         """Write rows where no reader looks yet. A column sorts them into several roles in one pass."""
+        if self.partition_column:
+            return self._write_partitioned(rows, F.lit(role))
         part = f"data/{folders.unique_name()}"
         if isinstance(role, str):
             return {role: [part]} if write_rows(rows, self.location(part)) else {}
         write_rows(rows.withColumn(_ROLE, role), self.location(part), partition_by=[_ROLE])
-        return {of_role.rpartition("=")[2]: [of_role] for of_role in self._role_folders(part)}
+        return self._parts_in(part)
+
+    def _write_partitioned(self, rows: DataFrame, role: Column) -> Parts:
+        """Every level is named as a partition, so that Spark prunes the folders of all writes at once."""
+        column, write = self.partition_column, f"data/part_write=w{folders.unique_name()}"
+        if dict(rows.dtypes).get(column) not in _PARTITION_TYPES:
+            raise SchemaMismatch(f"The partition column {column} must be a date or a whole number")
+        write_partitioned(rows.withColumn(_ROLE, role), self.location(write), [_ROLE, column], mode="append")
+        return self._parts_in(write)
+
+    def with_small_parts_merged(self, commit: Commit, role: str, max_parts: int) -> Parts:
+        """A role's parts; above `max_parts`, the smaller half is first rewritten as one."""
+        parts = commit.parts_of(role)
+        if len(parts) <= max_parts:
+            return {role: parts}
+        parts.sort(key=lambda part: self.size_of([part]))
+        cut = len(parts) // 2 + 1
+        merged = self.write(self.scan_parts({role: parts[:cut]}, commit.schema), role)
+        return combined({role: parts[cut:]}, merged)
+
+    def size_of(self, parts: Iterable[str]) -> int:
+        return sum(folders.size_in_bytes(self.spark, self.location(part)) for part in parts)
+
+    def require_fit(self, base: Commit, schema: T.StructType) -> None:
+        """Refuse to write other columns, or under other settings, than the table was created with."""
+        if base.version and base.schema.simpleString() != schema.simpleString():
+            raise SchemaMismatch(
+                f"Table {self.path} holds {base.schema.simpleString()}, not {schema.simpleString()}"
+            )
+        if base.layout and self.layout and base.layout != self.layout:
+            raise SchemaMismatch(f"Table {self.path} was created as {base.layout}, not {self.layout}")
 
     def publish(
         self, base: Commit, schema: T.StructType, parts: Parts, marks: Marks | None = None
     ) -> Commit:
         """Make `parts` the table, provided nobody has committed since `base` was read."""
-        if base.version and base.schema.simpleString() != schema.simpleString():
-            raise SchemaMismatch(
-                f"Table {self.path} holds {base.schema.simpleString()}, not {schema.simpleString()}"
-            )
-        commit = Commit(
-            base.version + 1, schema.jsonValue(), dict(parts), {**base.marks, **(marks or {})}
-        )
-        name = f"{commit.version:010d}.json"
+        self.require_fit(base, schema)
+        marks, layout = {**base.marks, **(marks or {})}, base.layout or self.layout
+        commit = Commit(base.version + 1, schema.jsonValue(), dict(parts), marks, layout)
+        name = _note_name(commit.version)
         if not folders.create_note(self.spark, self._notes, name, json.dumps(asdict(commit))):
             raise CommitConflict(f"Another writer committed version {commit.version} of {self.path}")
         return commit
@@ -142,13 +224,18 @@ class CommitLog:
         commit = self.latest()
         used, unused = set(commit.parts_of(*commit.parts)), []
         for name in folders.child_names(self.spark, f"{self.path}/data"):
-            parts = set(self._role_folders(write := f"data/{name}")) or {write}
+            parts = set().union(*self._parts_in(write := f"data/{name}").values()) or {write}
             unused += parts - used if parts & used else [write]
         return sorted(map(self.location, unused))
 
-    def _role_folders(self, write: str) -> list[str]:
-        names = folders.child_names(self.spark, self.location(write))
-        return [f"{write}/{name}" for name in names if name.startswith(f"{_ROLE}=")]
+    def _parts_in(self, write: str) -> Parts:
+        """The folders of a write that has one for each role, or for each role and partition."""
+
+        def below(folder: str) -> list[str]:
+            names = folders.matching_names(self.spark, f"{self.location(folder)}/*=*")
+            return [f"{folder}/{name}" for name in names]
+
+        return {of_role.rpartition("=")[2]: below(of_role) or [of_role] for of_role in below(write)}
 
 
 class StoredTable(Protocol):

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from ordermill.errors import JobError, SchemaMismatch, SinkError, SourceError
 from ordermill.functions.dates import instant
 from ordermill.schemas import Feed
+from ordermill.session import tuned
 from ordermill.sources import folders
 
 Options = Mapping[str, str | bool | int]
@@ -135,11 +136,29 @@ def write_rows(
     return written.get.get("rows", 0)
 
 
+def write_partitioned(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    file_format: str = "parquet",
+    mode: str = "overwrite",
+    options: Options | None = None,
+) -> int:
+    """Write rows of many partitions; overwriting replaces only the partitions that they belong to.
+
+    Rebalancing gives a quiet partition one file and spreads a busy one over many tasks.
+    """
+    dynamic = {**(options or {}), "partitionOverwriteMode": "dynamic"}
+    # Scattered rows cost by the files they open, not by their bytes, so they must not share one task.
+    with tuned(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        return write_rows(rows.hint("rebalance", *partition_by), path, file_format, mode, partition_by, dynamic)
+
+
 def write_day(
     rows: DataFrame,
     path: str,
     day_column: str,
-    day: date,
+    day: date | str,
     file_format: str = "parquet",
     mode: str = "overwrite",
     options: Options | None = None,
@@ -153,7 +172,7 @@ def write_day(
     count = write_rows(dated, path, file_format, mode, [day_column], dynamic)
 
     # A dynamic overwrite only replaces partitions it has rows for, so an earlier run's rows would stay.
-    partition = f"{path.rstrip('/')}/{day_column}={day.isoformat()}"
+    partition = f"{path.rstrip('/')}/{day_column}={day}"
     if count == 0 and mode == "overwrite" and folders.exists(rows.sparkSession, partition):
         leave_nothing = {
             "partitionOverwriteMode": "static",

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -57,6 +58,11 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().getName() if matches else None
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    system, glob = _locate(spark, pattern)
+    return [status.getPath().getName() for status in system.globStatus(glob) or []]
+
+
 def listing_of(scan: DataFrame) -> DataFrame | None:
     """The `path` of each file that a scan has listed, or None if there is none.
 
@@ -100,6 +106,11 @@ def unique_name() -> str:
     return uuid.uuid4().hex[:16]
 
 
+@cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="ordermill-")
+
+
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """An unused path under `spark.checkpoint.dir`, which every executor can reach."""
     context = spark.sparkContext
@@ -107,8 +118,7 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     if not root:
         if context.master != "local" and not context.master.startswith("local["):
             raise SettingsError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="ordermill-"))
-        root = context.getCheckpointDir()
+        root = _single_machine_root()
     return f"{root.rstrip('/')}/{label}-{unique_name()}"
 
 

@@ -3,71 +3,139 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermill.errors import HistoryError, SchemaMismatch, SourceError
-from ordermill.operators.timeline import Timeline
+from ordermill.errors import HistoryError, SchemaMismatch, SettingsError, SourceError
+from ordermill.operators.timeline import Timeline, roughly_distinct
 from ordermill.sources import folders
 from ordermill.sources.commits import Commit, CommitLog, Marks, Parts, combined
-from ordermill.sources.files import read_rows
+from ordermill.sources.files import failing_as, read_rows
 
-# Versions as they were opened; closed versions; and closed versions whose opened copy is still
-# stored and has to be hidden from readers.
-_OPENED, _CLOSED, _JUST_CLOSED = "opened", "closed", "just_closed"
-_KEY_MARK = "history_key"
+# Versions as they were opened; closed versions; closed versions whose opened copy is still stored
+# and has to be hidden from readers; and versions that a rollback took out of the history.
+_OPENED, _CLOSED, _JUST_CLOSED, _WITHDRAWN = "opened", "closed", "just_closed", "withdrawn"
+
+
+@dataclass(frozen=True)
+class Census:
+    """What each commit records about its versions, so that the next writer need not scan for it.
+
+    `versions` and the `checksum` of their keys and starts are exact; a write that cannot tell its new
+    versions from those it closes leaves the count unknown. The other two only help to plan work.
+    """
+
+    versions: int | None = 0
+    checksum: int = 0
+    instants: int = field(default=0, compare=False)
+    latest_start_micros: int | None = field(default=None, compare=False)
+
+    @staticmethod
+    def figures(key: Sequence[str], counted: Column, instant: str = "start_date") -> list[Column]:
+        checksum = F.bit_xor(F.when(counted, F.xxhash64(*key, "start_date")))
+        return [
+            F.count_if(counted).alias("versions"),
+            F.coalesce(checksum, F.lit(0)).alias("checksum"),
+            roughly_distinct(instant).alias("instants"),
+            F.unix_micros(F.max("start_date")).alias("latest_start_micros"),
+        ]
+
+    def __add__(self, other: Census) -> Census:
+        counts = {self.versions, other.versions}
+        return Census(
+            None if None in counts else self.versions + other.versions,
+            self.checksum ^ other.checksum,
+            self.instants + other.instants,
+            max({self.latest_start_micros, other.latest_start_micros} - {None}, default=None),
+        )
+
+    @property
+    def latest_start(self) -> Column:
+        return F.timestamp_micros(F.lit(self.latest_start_micros).cast("long"))
+
+
+@dataclass(frozen=True)
+class Draft:
+    """Written versions that no reader sees yet."""
+
+    parts: Parts
+    census: Census
 
 
 class HistoryTable:
-    """One row per key and start_date.
+    """One row per key and start_date, optionally in a folder per value of a `partition_column`.
 
     An update appends only the versions it opens and closes, in one commit. Readers hide the
-    superseded copies with an anti-join. Once its other side outgrows `max_just_closed_bytes`, a
-    size whose key columns Spark still broadcasts, the active versions are rewritten without them.
-    Closed versions are written once and never again.
+    superseded copies with an anti-join. The active versions are rewritten without them once those
+    have outgrown both `max_just_closed_bytes`, a size whose key columns Spark still broadcasts, and
+    `max_superseded_share` of the bytes to rewrite. Closed versions are written once and never again.
     """
 
+    kind = "history"
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         key: Sequence[str],
+        partition_column: str | None = None,
         max_just_closed_bytes: int = 24 << 20,
+        max_superseded_share: float = 0.2,
         max_appends: int = 24,
     ):
         self.spark = spark
-        self.log = CommitLog(spark, path)
         self.key = list(key)
+        layout = {"kind": self.kind, "key": self.key, "partition_column": partition_column}
+        self.log = CommitLog(spark, path, layout)
         self.max_just_closed_bytes = max_just_closed_bytes
+        self.max_superseded_share = max_superseded_share
         self.max_appends = max_appends
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, key_if_new: Sequence[str] = ()) -> HistoryTable:
-        """The history under the key that it was created with. Without `key_if_new` it must exist."""
-        stored_key = CommitLog(spark, path).latest().marks.get(_KEY_MARK)
-        if not (stored_key or key_if_new):
+        """The history under the settings that it was created with. Without `key_if_new` it must exist."""
+        layout = CommitLog(spark, path).latest().layout
+        if layout.get("kind") == cls.kind:
+            return cls(spark, path, layout["key"], layout["partition_column"])
+        if layout or not key_if_new:
             raise SourceError(f"History {path} not found")
-        return cls(spark, path, stored_key.split(",") if stored_key else key_if_new)
+        return cls(spark, path, key_if_new)
 
     def latest(self) -> Commit:
         """The newest commit. Under another key an update would close the wrong versions."""
         commit, key = self.log.latest(), ",".join(self.key)
-        if (stored_key := commit.marks.get(_KEY_MARK, key)) != key:
+        if (stored_key := ",".join(commit.layout.get("key", self.key))) != key:
             raise HistoryError(f"History {self.log.path} has the key {stored_key}, not {key}")
         return commit
 
+    def census(self, commit: Commit, exact: bool = False) -> Census:
+        """As the commit records it. The table is scanned only if that is missing or not `exact` enough."""
+        recorded = Census(**commit.marks.get("census", {}))
+        if commit.version and ("census" not in commit.marks or exact and recorded.versions is None):
+            return self._counted(self.read(commit))
+        return recorded
+
+    def timeline(self, commit: Commit) -> Timeline:
+        """It only decides how work is split. The stored start dates are read only if there are very many."""
+        starts = self.log.scan(commit, _OPENED, _CLOSED, _JUST_CLOSED)
+        return Timeline.of(starts, self.key, "start_date", self.census(commit).instants)
+
     def adopt(self, parquet_path: str, schema: T.StructType) -> HistoryTable:
         """Start from an existing Parquet history, which is neither copied nor ever changed."""
         base = self.latest()
         if base.version:
             raise HistoryError(f"History {self.log.path} already exists")
-        stored = {column.simpleString() for column in read_rows(self.spark, parquet_path).schema}
+        if self.log.partition_column:
+            raise SettingsError("An adopted history keeps its own folders and cannot be partitioned")
+        versions = read_rows(self.spark, parquet_path)
+        stored = {column.simpleString() for column in versions.schema}
         if missing := [c.simpleString() for c in schema if c.simpleString() not in stored]:
             raise SchemaMismatch(f"{parquet_path} lacks the history columns {', '.join(missing)}")
-        self.publish(base, schema, {_OPENED: [folders.qualified(self.spark, parquet_path)]})
+        parts = {_OPENED: [folders.qualified(self.spark, parquet_path)]}
+        self.publish(base, schema, Draft(parts, self._counted(versions)))
         return self
 
     def read(self, commit: Commit | None = None) -> DataFrame:
@@ -79,41 +147,50 @@ class HistoryTable:
         """The active versions, without scanning the closed history."""
         return self._not_superseded(commit or self.latest()).where("is_active")
 
-    @cached_property
-    def timeline(self) -> Timeline:
-        """Measured once, on the stored start dates alone. It only decides how work is split."""
-        commit = self.latest()
-        return Timeline.of(self.log.scan(commit, *commit.parts), self.key, "start_date")
+    def read_partition(self, value: object) -> DataFrame:
+        """The versions with that value, or None, in the partition column, from their own folders alone."""
+        return self.read(self.latest().in_partitions([value]))
 
-    def draft(self, versions: DataFrame) -> Parts:
+    def withdrawn(self) -> DataFrame:
+        """The versions that rollbacks have set aside, unchanged."""
+        return self.log.scan(self.latest(), _WITHDRAWN)
+
+    def draft(self, versions: DataFrame, withdrawn: Column | None = None) -> Draft:
         """Write a whole history without publishing it, so that it can be checked first."""
-        return self.log.write(versions, F.when(F.col("is_active"), _OPENED).otherwise(_CLOSED))
+        withdrawn = F.lit(False) if withdrawn is None else withdrawn
+        role = F.when(withdrawn, _WITHDRAWN).when(F.col("is_active"), _OPENED).otherwise(_CLOSED)
+        return self._written(versions, role, Census.figures(self.key, ~withdrawn))
 
-    def publish(
-        self, base: Commit, schema: T.StructType, drafted: Parts, marks: Marks | None = None
-    ) -> Commit:
-        """Replace the history by a `draft`."""
-        return self.log.publish(base, schema, drafted, {**(marks or {}), _KEY_MARK: ",".join(self.key)})
+    def publish(self, base: Commit, schema: T.StructType, draft: Draft, marks: Marks | None = None) -> Commit:
+        """Replace the history by a `draft`. Versions that were withdrawn earlier stay set aside."""
+        parts = combined({_WITHDRAWN: base.parts_of(_WITHDRAWN)}, draft.parts)
+        marks = {"appends": 0, **(marks or {}), "census": asdict(draft.census)}
+        return self.log.publish(base, schema, parts, marks)
 
     def apply(self, base: Commit, changes: DataFrame, marks: Marks | None = None) -> Commit:
         """Store new and newly closed versions together or not at all."""
         return self.publish_changes(base, changes.schema, self.draft_changes(changes), marks)
 
-    def draft_changes(self, changes: DataFrame) -> Parts:
+    def draft_changes(self, changes: DataFrame, closes_only_stored: bool = False) -> Draft:
         """The first half of `apply`, for callers that decide on publishing from what was written."""
-        return self.log.write(changes, F.when(F.col("is_active"), _OPENED).otherwise(_JUST_CLOSED))
+        role = F.when(F.col("is_active"), _OPENED).otherwise(_JUST_CLOSED)
+        draft = self._written(changes, role, Census.figures(self.key, F.col("is_active"), "op_ts"))
+        return draft if closes_only_stored else Draft(draft.parts, replace(draft.census, versions=None))
 
     def publish_changes(
-        self, base: Commit, schema: T.StructType, drafted: Parts, marks: Marks | None = None
+        self, base: Commit, schema: T.StructType, draft: Draft, marks: Marks | None = None
     ) -> Commit:
-        commit = self.publish(base, schema, combined(base.parts, drafted), marks)
+        census = self.census(base, exact=draft.census.versions is not None) + draft.census
+        kept = {role: base.parts_of(role) for role in (_OPENED, _CLOSED, _JUST_CLOSED)}
+        marks = {**(marks or {}), "appends": base.marks.get("appends", 0) + bool(draft.parts)}
+        commit = self.publish(base, schema, Draft(combined(kept, draft.parts), census), marks)
         return self.compact(commit) if self._needs_compaction(commit) else commit
 
     def compact(self, base: Commit) -> Commit:
         """Rewrite the opened versions without those closed since. Readers see no difference."""
         closed = {_CLOSED: base.parts_of(_CLOSED, _JUST_CLOSED)}
-        rewritten = self.draft(self._not_superseded(base))
-        return self.publish(base, base.schema, combined(closed, rewritten))
+        rewritten = self.draft(self._not_superseded(base)).parts
+        return self.publish(base, base.schema, Draft(combined(closed, rewritten), self.census(base)))
 
     def as_sql(self, commit: Commit) -> str:
         """`read` as SQL text, for a catalog view."""
@@ -132,9 +209,19 @@ class HistoryTable:
         )
         return opened.join(superseded, superseded.columns, "left_anti").select(*opened.columns)
 
+    def _written(self, versions: DataFrame, role: Column, figures: Sequence[Column]) -> Draft:
+        observed = Observation()
+        parts = self.log.write(versions.observe(observed, *figures), role)
+        return Draft(parts, Census(**observed.get) if parts else Census())
+
+    def _counted(self, versions: DataFrame) -> Census:
+        with failing_as(SourceError, f"Table {self.log.path} is unreadable"):
+            return Census(*versions.agg(*Census.figures(self.key, F.lit(True))).first())
+
     def _needs_compaction(self, commit: Commit) -> bool:
-        if len(commit.parts_of(_OPENED)) > self.max_appends:
+        if commit.marks["appends"] >= self.max_appends:
             return True
-        locations = map(self.log.location, commit.parts_of(_JUST_CLOSED))
-        size = sum(folders.size_in_bytes(self.spark, location) for location in locations)
-        return size > self.max_just_closed_bytes
+        superseded = self.log.size_of(commit.parts_of(_JUST_CLOSED))
+        if superseded <= self.max_just_closed_bytes:
+            return False
+        return superseded > self.max_superseded_share * self.log.size_of(commit.parts_of(_OPENED))

@@ -4,39 +4,47 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordermill.functions.logic import all_of
 from ordermill.operators.picking import latest_per_key
-from ordermill.sources.commits import Commit, CommitLog, Marks, combined, sql_names
+from ordermill.sources.commits import Commit, CommitLog, Marks, Parts, combined, sql_names
+from ordermill.sources.folders import temporary_scratch
 
 _ROWS = "rows"
 _WRITE_NUMBER = "_write_number"
 
+# How many writes a table takes as appends before it is rewritten.
+MAX_PARTS = 16
+
 
 class KeyedTable(ABC):
     """A table whose updates are combined with its rows by an associative per-key aggregate.
 
-    With `max_parts` of 1 every update rewrites the table, which suits tables that are read more
-    often than written. With more, an update only appends its own rows and readers combine the
-    parts, which suits streams; the table is rewritten whenever that many parts have piled up.
+    An update only appends its own rows, without reading the stored ones, and readers combine the
+    parts. The table is rewritten whenever `max_parts` have piled up. In both cases the rows that no
+    small update has touched bypass the aggregate, and so are not shuffled.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_parts: int):
-        self.log = CommitLog(spark, path)
+    kind: str
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_parts: int, **layout):
+        self.log = CommitLog(spark, path, {"kind": self.kind, "key": list(key), **layout})
         self.key = list(key)
         self.max_parts = max_parts
 
     def read(self, commit: Commit | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table, or only its rows for `keys`, which are selected before parts are combined."""
         commit = commit or self.log.latest()
-        rows = self.log.scan(commit, _ROWS)
-        if keys is not None:
-            wanted = keys.select(F.struct(*self.key).alias("wanted_key")).distinct()
-            rows = rows.join(wanted, F.struct(*self.key) == F.col("wanted_key"), "left_semi")
-        return self._finish(self._combine(rows) if _is_split(commit) else rows)
+        rows, is_split = self.log.scan(commit, _ROWS), self._is_split(commit)
+        if keys is None:
+            return self._finish(self._folded(commit) if is_split else rows)
+        rows = self._matching(rows, keys.select(*self.key).distinct())
+        return self._finish(self._combine(rows) if is_split else rows)
 
     def update(
         self,
@@ -48,11 +56,32 @@ class KeyedTable(ABC):
         """Apply the rows in one commit. Rows known to be `one_per_key` are appended unshuffled."""
         base = base or self.log.latest()
         rows = self._stamp(rows, base)
-        if len(base.parts_of(_ROWS)) < self.max_parts:
-            kept, rows = base.parts, rows if one_per_key else self._combine(rows)
-        else:
-            kept, rows = {}, self._finish(self._combine(self.log.scan(base, _ROWS).unionByName(rows)))
-        return self.log.publish(base, rows.schema, combined(kept, self.log.write(rows, _ROWS)), marks)
+        rows = rows if one_per_key else self._combine(rows)
+        self.log.require_fit(base, rows.schema)
+        return self.log.publish(base, rows.schema, self._stored_with(base, rows), marks)
+
+    def _stored_with(self, base: Commit, update: DataFrame) -> Parts:
+        """Write an update of one row per key, and return all parts of the table after it."""
+        parts = combined(base.parts, self.log.write(update, _ROWS))
+        if len(parts.get(_ROWS, [])) <= self.max_parts:
+            return parts
+        rows = self._finish(self._folded(replace(base, parts=parts)))
+        return self.log.write(rows.sortWithinPartitions(*self.key), _ROWS)
+
+    def _is_split(self, commit: Commit) -> bool:
+        return len(commit.parts_of(_ROWS)) > 1 and not self.log.partition_column
+
+    def _folded(self, commit: Commit) -> DataFrame:
+        first, *later = commit.parts_of(_ROWS)
+        if 10 * self.log.size_of(later) > self.log.size_of([first]):
+            return self._combine(self.log.scan(commit, _ROWS))
+        stored, updates = (self.log.scan_parts({_ROWS: own}, commit.schema) for own in ([first], later))
+        touched = self._combine(self._matching(stored, updates).union(updates))
+        return self._matching(stored, updates, "left_anti").unionByName(touched)
+
+    def _matching(self, rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+        wanted = keys.select(*(F.col(name).alias(f"_wanted_{name}") for name in self.key))
+        return rows.join(wanted, all_of(F.col(n).eqNullSafe(F.col(f"_wanted_{n}")) for n in self.key), how)
 
     @abstractmethod
     def as_sql(self, commit: Commit) -> str:
@@ -71,20 +100,27 @@ class KeyedTable(ABC):
         return rows
 
 
-def _is_split(commit: Commit) -> bool:
-    return len(commit.parts_of(_ROWS)) > 1
-
-
 class UpsertTable(KeyedTable):
     """Per key, the record with the greatest `ordering` value, whatever order records come in.
 
     On a tie the later write wins, and within one write the smallest record in column order.
+
+    With a `partition_column`, a filter on it reads only its own folders. Since a record may move
+    between partitions, an update then looks up its keys and rewrites the partitions that it changes.
     """
 
+    kind = "upsert"
+
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], ordering: str, max_parts: int = 1
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        ordering: str,
+        max_parts: int = MAX_PARTS,
+        partition_column: str | None = None,
     ):
-        super().__init__(spark, path, key, max_parts)
+        super().__init__(spark, path, key, max_parts, ordering=ordering, partition_column=partition_column)
         self.ordering = ordering
 
     def read(self, commit: Commit | None = None, keys: DataFrame | None = None) -> DataFrame:
@@ -93,11 +129,38 @@ class UpsertTable(KeyedTable):
     def as_sql(self, commit: Commit) -> str:
         columns = sql_names(name for name in commit.schema.names if name != _WRITE_NUMBER)
         rows = self.log.scan_sql(commit, _ROWS)
-        if not _is_split(commit):
+        if not self._is_split(commit):
             return f"SELECT {columns} FROM ({rows})"
         newest = f"max_by(struct({columns}), struct({sql_names([self.ordering, _WRITE_NUMBER])}))"
         return f"SELECT r.* FROM (SELECT {newest} AS r FROM ({rows}) GROUP BY {sql_names(self.key)})"
 
+    def _stored_with(self, base: Commit, update: DataFrame) -> Parts:
+        column = self.log.partition_column
+        if not column:
+            return super()._stored_with(base, update)
+        if not base.parts_of(_ROWS):
+            return self.log.write(update, _ROWS)
+        with temporary_scratch(update.sparkSession) as scratch:
+            changes = scratch.keep(self._replacements(self.log.scan(base, _ROWS), scratch.keep(update)))
+            both = F.explode(F.array_compact(F.array("old", "new"))).alias("row")
+            values = changes.select(both).select(F.col("row")[column].cast("string")).distinct()
+            touched = base.in_partitions(value for (value,) in values.collect())
+            new = changes.select("new.*")
+            staying = self._matching(self.log.scan(touched, _ROWS), new, "left_anti")
+            rewritten = self.log.write(staying.union(new), _ROWS)
+        untouched = sorted(set(base.parts_of(_ROWS)) - set(touched.parts_of(_ROWS)))
+        return combined({_ROWS: untouched}, rewritten)
+
+    def _replacements(self, stored: DataFrame, update: DataFrame) -> DataFrame:
+        """Each `new` record that changes the table, beside the `old` one that it replaces, if any."""
+        old, new = F.col("old"), F.col("new")
+        key, record = F.struct(*self.key).alias("key"), F.struct(*update.columns)
+        known = self._matching(stored, update).select(key, record.alias("old"))
+        pairs = update.select(key, record.alias("new")).join(known, "key", "left").drop("key")
+        not_older = old[self.ordering].isNull() | (new[self.ordering] >= old[self.ordering])
+        differs = ~new.dropFields(_WRITE_NUMBER).eqNullSafe(old.dropFields(_WRITE_NUMBER))
+        return pairs.where(not_older & differs)
+
     def _stamp(self, rows: DataFrame, base: Commit) -> DataFrame:
         return rows.withColumn(_WRITE_NUMBER, F.lit(base.version))
 
@@ -111,6 +174,8 @@ class TotalsTable(KeyedTable):
     `totals` maps each other column to its aggregate: sum, min or max. Columns keep their types.
     """
 
+    kind = "totals"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -118,15 +183,15 @@ class TotalsTable(KeyedTable):
         key: Sequence[str],
         counter: str,
         totals: Mapping[str, str],
-        max_parts: int = 1,
+        max_parts: int = MAX_PARTS,
     ):
-        super().__init__(spark, path, key, max_parts)
+        super().__init__(spark, path, key, max_parts, counter=counter, totals=dict(totals))
         self.counter = counter
         self.totals = totals
 
     def as_sql(self, commit: Commit) -> str:
         key, rows = sql_names(self.key), self.log.scan_sql(commit, _ROWS)
-        if _is_split(commit):
+        if self._is_split(commit):
             figures = ", ".join(self._figures(commit.schema))
             rows = f"SELECT {key}, {figures} FROM ({rows}) GROUP BY {key}"
         return f"SELECT {sql_names(commit.schema.names)} FROM ({rows}) WHERE `{self.counter}` != 0"

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ordermill.functions.dates import in_utc
 from ordermill.schemas import extended
 from ordermill.sources.files import MULTILINE_CSV, Options, read_rows, write_day
 
 
 @dataclass(frozen=True)
 class Quarantine:
-    """One entity's rejects. A retry replaces its own date, so nothing is quarantined twice."""
+    """One entity's rejects. A retry replaces its own run, so nothing is quarantined twice."""
 
     path: str
     file_format: str = "csv"
@@ -24,8 +25,14 @@ class Quarantine:
             rejects, self.path, "run_date", run_date, self.file_format, options=self._options
         )
 
+    def store_run(self, rejects: DataFrame, run_time: datetime) -> int:
+        """For jobs that may run several times a day: each run has its own folder within the date."""
+        moment = in_utc(run_time)
+        day, time = f"{self.path}/run_date={moment.date()}", f"{moment:T%H%M%S.%fZ}"
+        return write_day(rejects, day, "run_time", time, self.file_format, options=self._options)
+
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """The rejects of all runs: the columns they were stored with, then run_date."""
+        """The rejects of all runs: the columns they were stored with, then run_date and any run_time."""
         stored = extended(schema, run_date=T.DateType())
         return read_rows(spark, self.path, self.file_format, stored, self._options)
 

@@ -1,4 +1,4 @@
-"""The eight Parquet tables of a data folder, read under their declared schemas."""
+"""The Parquet tables of a data folder, read under their declared schemas."""
 
 from __future__ import annotations
 
@@ -18,6 +18,9 @@ TABLE_SCHEMAS = {
     "order_summary": schemas.ORDER_SUMMARY,
     "landing_files": struct(file_id=ID, feed=TEXT, file_name=TEXT, arrived_at=INSTANT),
     "landing_lines": struct(file_id=ID, line_no=ID, line_text=TEXT),
+    "customer_corrections": schemas.CUSTOMER_MASTER.corrections().schema,
+    "order_corrections": schemas.ORDER_ENTRIES.corrections().schema,
+    "order_line_drops": schemas.ORDER_LINE.timestamped().schema,
 }
 
 

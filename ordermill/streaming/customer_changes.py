@@ -29,8 +29,9 @@ def run(spark: SparkSession, settings: Settings) -> None:
     def on_batch(batch: Batch) -> None:
         if not batch.is_in(base := history.latest()):
             with temporary_scratch(spark) as scratch:
-                drops = scratch.keep(clean(batch.rows))
-                changes = follow_parent_changes(history.active(base), drops, history.key, ["cust_id"])
+                drops, active = scratch.keep(clean(batch.rows)), history.active(base)
+                latest_start = history.census(base).latest_start
+                changes = follow_parent_changes(active, drops, history.key, ["cust_id"], latest_start)
                 history.apply(base, changes, batch.marks)
         publish(spark, settings.database, settings.table, history)
 

@@ -13,7 +13,7 @@ from ordermill.sources.catalog import publish
 from ordermill.sources.folders import temporary_scratch
 from ordermill.sources.keyed_table import TotalsTable, UpsertTable
 from ordermill.streaming import runtime
-from ordermill.streaming.runtime import MAX_PARTS, Batch, StreamSettings
+from ordermill.streaming.runtime import Batch, StreamSettings
 
 
 def replacements(incoming: DataFrame, current: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def movements(replacing: DataFrame) -> DataFrame:
 
 def run(spark: SparkSession, settings: StreamSettings) -> None:
     """Apply each batch's net effect to the spend table. No row is ever too late."""
-    current = UpsertTable(spark, settings.folder("current_order"), SUMMARY_KEY, "loaded_at", MAX_PARTS)
+    current = UpsertTable(spark, settings.folder("current_order"), SUMMARY_KEY, "loaded_at")
     spend = spend_table(spark, settings)
 
     def on_batch(batch: Batch) -> None:
@@ -59,4 +59,4 @@ def run(spark: SparkSession, settings: StreamSettings) -> None:
 
 def spend_table(spark: SparkSession, settings: StreamSettings) -> TotalsTable:
     key, totals = ["cust_id", "order_date"], {"total_amount": "sum"}
-    return TotalsTable(spark, settings.folder("daily_spend"), key, "order_count", totals, MAX_PARTS)
+    return TotalsTable(spark, settings.folder("daily_spend"), key, "order_count", totals)

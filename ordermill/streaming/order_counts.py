@@ -11,7 +11,7 @@ from ordermill.schemas import ORDER_ENTRIES, TEXT, extended
 from ordermill.sources.catalog import publish
 from ordermill.sources.keyed_table import TotalsTable
 from ordermill.streaming import runtime
-from ordermill.streaming.runtime import MAX_PARTS, Batch, StreamSettings
+from ordermill.streaming.runtime import Batch, StreamSettings
 
 
 def run(spark: SparkSession, settings: StreamSettings) -> None:
@@ -45,7 +45,7 @@ def run(spark: SparkSession, settings: StreamSettings) -> None:
 
 def counts_table(spark: SparkSession, settings: StreamSettings) -> TotalsTable:
     span = {"first_received_on": "min", "last_received_on": "max"}
-    return TotalsTable(spark, settings.folder("order_counts"), ["cid"], "order_count", span, MAX_PARTS)
+    return TotalsTable(spark, settings.folder("order_counts"), ["cid"], "order_count", span)
 
 
 def quarantined(spark: SparkSession, settings: StreamSettings) -> DataFrame:

@@ -21,9 +21,6 @@ from ordermill.sources.commits import Commit, Marks
 from ordermill.sources.files import READ_DEFAULTS, failing_as, no_rows, read_rows, write_rows
 from ordermill.sources.keyed_table import KeyedTable
 
-# How many batches a stream's keyed table takes as appends before it is rewritten.
-MAX_PARTS = 16
-
 _PROGRESS = "_progress"
 # State grows with the keys ever seen, so it is kept on disk rather than on the heap.
 _STATE_ON_DISK = {

@@ -9,22 +9,25 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import shifted
 from ordermill.operators.cleaning import clean
+from ordermill.operators.joins import splittable_join
 from ordermill.operators.timeline import Timeline, as_of_join
 from ordermill.schemas import CUSTOMER_DROP, ORDER_DROP, SUMMARY_KEY
 from ordermill.sources.catalog import publish
 from ordermill.sources.commits import Commit, CommitLog, Marks, RowsByRole, combined
 from ordermill.sources.folders import temporary_scratch
+from ordermill.sources.keyed_table import MAX_PARTS
 from ordermill.streaming import runtime
 from ordermill.streaming.runtime import Batch, StreamSettings
 
 RELEASED, UNMATCHED, WAITING = "released", "unmatched", "waiting"
 
 _MICROSECONDS_PER_HOUR = 3_600_000_000
+_KNOWN_UNTIL = "newest_customer_micros"
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -73,12 +76,15 @@ def run(spark: SparkSession, settings: Settings) -> None:
 
     def on_batch(batch: Batch) -> None:
         with temporary_scratch(spark) as scratch:
-            rows = scratch.keep(batch.rows)
+            observed, newest = Observation(), F.unix_micros(F.max("loaded_at")).alias(_KNOWN_UNTIL)
+            rows = scratch.keep(batch.rows.observe(observed, newest))
             delivered = rows.where("order_id IS NULL").select(*CUSTOMER_DROP.columns)
             batch.append(delivered, settings.folder("customers"))
             if not batch.is_in(base := _orders(spark, settings).latest()):
-                arrivals = rows.where("order_id IS NOT NULL")
-                _settle(spark, settings, base, arrivals, _known_until(spark, settings), batch.marks)
+                seen = {marks.get(_KNOWN_UNTIL) for marks in (base.marks, observed.get)} - {None}
+                marks = {**batch.marks, _KNOWN_UNTIL: max(seen, default=None)}
+                known_until = _complete_until(marks[_KNOWN_UNTIL], settings)
+                _settle(spark, settings, base, rows.where("order_id IS NOT NULL"), known_until, marks)
         _publish_outputs(spark, settings)
 
     both = new_orders.unionByName(customers, allowMissingColumns=True)
@@ -118,16 +124,18 @@ def _settle(
     undecided = arrivals.select(*columns)
     if base.version:
         undecided = undecided.union(log.scan(base, WAITING).select(*columns))
-    decided = match(undecided, _customers(spark, settings), settings.max_wait_hours, known_until)
-
     output = F.when(F.col("status").isin(UNMATCHED, WAITING), F.col("status")).otherwise(RELEASED)
-    settled = {role: base.parts_of(role) for role in (RELEASED, UNMATCHED)}
-    log.publish(base, decided.schema, combined(settled, log.write(decided, output)), marks)
+    with temporary_scratch(spark) as scratch:
+        awaited = undecided.select("cust_id").distinct()
+        customers = scratch.keep(splittable_join(_customers(spark, settings), awaited, ["cust_id"], "left_semi"))
+        decided = match(undecided, customers, settings.max_wait_hours, known_until)
+        written = log.write(decided, output)
+    settled = (log.with_small_parts_merged(base, role, MAX_PARTS) for role in (RELEASED, UNMATCHED))
+    log.publish(base, decided.schema, combined(*settled, written), marks)
 
 
-def _known_until(spark: SparkSession, settings: Settings) -> Column:
-    customers = _customers(spark, settings)
-    newest = F.lit(customers.agg(F.unix_micros(F.max("loaded_at"))).first()[0]).cast("long")
+def _complete_until(newest_micros: int | None, settings: Settings) -> Column:
+    newest = F.lit(newest_micros).cast("long")
     # A limit on files may have cut the newest drop in two.
     return F.timestamp_micros(newest - 1 if settings.max_files_per_batch else newest)
 

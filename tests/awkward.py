@@ -6,7 +6,7 @@ All names, addresses and damaged values here are made up for the tests.
 from __future__ import annotations
 
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
@@ -108,9 +108,17 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "order_summary": _damaged_history(dice, orders, complete),
         "landing_files": files,
         "landing_lines": lines,
+        "customer_corrections": _corrections(dice, master, lambda: (dice.number(60), *dice.customer()[:2])),
+        "order_corrections": _corrections(dice, entries, lambda: (dice.number(300), 1, dice.text(ITEMS))),
+        "order_line_drops": dice.with_resends([(o, dice.number(4), *rest) for o, *rest in orders], DROPS),
     }
 
 
+def _corrections(dice: _Dice, rows: list[tuple], corrected: Callable[[], tuple]) -> list[tuple]:
+    days, named = [date(2024, 7, day) for day in (1, 7, 8, 14)], dice.choices(rows, k=len(rows) * 3 // 2)
+    return [(number, *row, *corrected(), dice.choice(days)) for number, row in enumerate(named)]
+
+
 def _damaged_history(dice: _Dice, orders: list[tuple], customers: dict[str, tuple]) -> list[tuple]:
     versions = {}
     for order_id, *line, cust_id in dice.sample(orders, len(orders) // 2):

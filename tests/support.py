@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow
 import pyarrow.parquet
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,6 +21,8 @@ from ordermill.sources.tables import TABLE_SCHEMAS, table_path
 
 
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -113,8 +116,9 @@ def run_sql(sql: str, data_dir: str) -> pyarrow.Table:
     # By default DuckDB would spill into the working directory.
     with duckdb.connect(config={"temp_directory": ""}) as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for name in TABLE_SCHEMAS:
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -149,3 +153,19 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan after running the query, with adaptive execution's decisions in it."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def metric_total(result: DataFrame, metric: str) -> int:
+    """Run the query, and add up one of Spark's metrics over its whole physical plan."""
+
+    def total(node) -> int:
+        own = node.metrics().get(metric)
+        children = [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == "AdaptiveSparkPlan":
+            children = [node.executedPlan()]
+        elif node.nodeName().endswith("QueryStage"):
+            children = [node.plan()]
+        return (own.get().value() if own.isDefined() else 0) + sum(map(total, children))
+
+    result.collect()
+    return total(result._jdf.queryExecution().executedPlan())

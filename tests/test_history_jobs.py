@@ -1,5 +1,6 @@
 """The jobs that keep the type-2 order summary: merge, customer changes, upkeep and the full refresh."""
 
+import re
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -9,7 +10,16 @@ from pyspark.sql import functions as F
 
 from ordermill.errors import HistoryError, SchemaMismatch, SettingsError, SourceError
 from ordermill.operators import history_audit
-from ordermill.plans import customer_changes, full_refresh, history_upkeep, order_summary
+from ordermill.operators.timeline import Timeline
+from ordermill.operators.versioning import join_histories, period_columns
+from ordermill.plans import (
+    current_orders,
+    customer_changes,
+    full_refresh,
+    history_upkeep,
+    order_summary,
+    time_travel,
+)
 from ordermill.schemas import CUSTOMER, CUSTOMER_DROP, ORDER, ORDER_DROP, ORDER_SUMMARY, SUMMARY_KEY
 from ordermill.sources.commits import CommitLog
 from ordermill.sources.files import Input, read_rows
@@ -20,8 +30,10 @@ from tests.support import (
     customer,
     drop,
     files_under,
+    final_plan,
     frame,
     in_order,
+    metric_total,
     night,
     order,
     rows_of,
@@ -160,13 +172,12 @@ def test_a_repair_names_a_missing_history(spark, history):
         history_upkeep.repair(spark, settings)
 
 
-def test_a_lost_version_is_noticed(spark, history):
-    history.apply(history.log.latest(), frame(spark, [version(ANA, KETTLE, 0)], ORDER_SUMMARY))
-    before = order_summary.Census.take(history, base := history.log.latest(), night(1))
-    swapped = frame(spark, [version(ANA, WHISK, 0)], ORDER_SUMMARY)
-    history.log.publish(base, base.schema, history.draft(swapped))
+def test_a_lost_version_is_noticed(spark, merge, history):
+    merge(0, [ANA], [KETTLE])
+    base, swapped = history.log.latest(), frame(spark, [version(ANA, WHISK, 0)], ORDER_SUMMARY)
+    history.log.publish(base, base.schema, history.draft(swapped).parts)
     with pytest.raises(HistoryError, match="lost"):
-        before.verify_kept(history, added=0)
+        order_summary.verify(history)
 
 
 def test_customer_changes_touch_only_their_orders_and_survive_a_crash(
@@ -205,7 +216,7 @@ def test_an_entity_history_keeps_reverted_changes_and_ignores_a_repeated_load(sp
     later = drop(1, ANA) + drop(2, ANA_MOVED) + drop(3, ANA)
     for drops in (drop(0, ANA), later, later):
         rows = frame(spark, drops, CUSTOMER_DROP.schema)
-        history_upkeep.extend(history, rows, Quarantine(str(tmp_path / "rejects")), date(2024, 2, 1))
+        history_upkeep.extend(history, rows, Quarantine(str(tmp_path / "rejects")), night(31))
     assert rows_of(history.read(), "start_date", "end_date", "cust_region") == [
         (night(0), night(2), "North"),
         (night(2), night(3), "South"),
@@ -281,3 +292,85 @@ def test_the_full_refresh_stops_at_a_failure_and_resumes_there(spark, tmp_path,
     closed = database.ask("SELECT cust_name FROM order_summary WHERE NOT is_active")
     assert rows_of(closed) == [("Ana Vel",)] * 2
     assert [database.table(name).count() for name in ("cleaned_customer", "cleaned_order")] == [2, 3]
+
+
+def test_two_merges_on_one_day_keep_both_sets_of_rejects_and_a_retry_adds_none(spark, tmp_path, merge):
+    for number, item in ((0, "Whisk"), (0.01, "Trowel"), (0.01, "Trowel")):
+        merge(number, [ANA], [KETTLE, order("O1", "C1", item=item)])
+    rejects = read_rows(spark, str(tmp_path / "rejects/order"), "csv")
+    assert rows_of(rejects, "item_name", "run_date") == [(item, date(2024, 1, 1)) for item in ("Trowel", "Whisk")]
+
+
+def test_a_merge_reads_the_history_once_to_compare_and_once_to_verify(merge, monkeypatch):
+    merge(0, [ANA], [KETTLE])
+    reads, read = [], HistoryTable._not_superseded
+    monkeypatch.setattr(HistoryTable, "_not_superseded", lambda *given: reads.append(given) or read(*given))
+    monkeypatch.setattr("ordermill.operators.timeline.roughly_distinct", crash)
+    # Registering plans a read to compare its schema, but does not run it.
+    monkeypatch.setattr("ordermill.sources.catalog.Database.register_view", lambda *_: None)
+    assert merge(1, [ANA_MOVED], [KETTLE]).changed == 1
+    assert len(reads) == 2
+
+
+def test_only_the_configured_columns_open_a_version_and_any_instant_can_be_read(spark, merge, history):
+    renamed = customer("C1", "Ana Roo")
+    with pytest.raises(SourceError, match="History .* not found"):
+        time_travel.as_of(spark, history.log.path, [night(0)])
+    for number, buyer in enumerate([ANA, renamed, ANA_MOVED]):
+        merge(number, [buyer], [KETTLE], change_columns=["cust_region"])
+    found = time_travel.as_of(spark, history.log.path, [night(-1), night(1), night(2), night(2)])
+    assert rows_of(found, "as_of", "cust_name", "cust_region", "start_date") == [
+        (night(1), "Ana Vel", "North", night(0)),
+        (night(2), "Ana Vel", "South", night(2)),
+    ]
+    with pytest.raises(SettingsError, match="colour"):
+        merge(3, [ANA], [KETTLE], change_columns=["colour"])
+
+
+def test_a_rollback_is_atomic_loses_nothing_and_lets_merges_resume(spark, merge, history, monkeypatch):
+    merge(0, [ANA], [KETTLE])
+    merge(2, [ANA_MOVED], [KETTLE, WHISK])
+    settings = history_upkeep.RollbackSettings(
+        history_path=history.log.path, restore_point=night(0), run_time=night(3)
+    )
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(CommitLog, "publish", crash)
+        history_upkeep.roll_back(spark, settings)
+    assert (history.read().count(), history.withdrawn().count()) == (3, 0)
+
+    for _ in range(2):
+        history_upkeep.roll_back(spark, settings)
+        assert rows_of(history.read()) == [(*version(ANA, KETTLE, 0)[:-1], night(3))]
+    assert merge(1, [ANA_MOVED], [KETTLE]) == order_summary.Report(changed=1, closed=1)
+    assert rows_of(history.read()) == [version(ANA, KETTLE, 0, 1), version(ANA_MOVED, KETTLE, 1)]
+    assert rows_of(history.withdrawn()) == [version(ANA_MOVED, bought, 2) for bought in (KETTLE, WHISK)]
+
+
+def test_a_correction_moves_an_order_to_another_day_in_both_tables(spark, tmp_path):
+    paths = {"table_path": str(tmp_path / "orders"), "history_path": str(tmp_path / "history")}
+    moved, undated = order("O1", "C1", day="2024-01-02"), order("O2", "C1", day="soon")
+    for number, orders in ((0, [KETTLE, undated]), (1, [moved]), (1, [moved])):
+        settings = current_orders.TableSettings(**paths, run_time=night(number), partition_column="order_day")
+        current_orders.load(frame(spark, drop(number, *orders), ORDER_DROP.schema), settings)
+
+    current = rows_of(settings.table(spark).read(), "order_id", "order_day")
+    assert current == [("O1", date(2024, 1, 2)), ("O2", None)]
+    history = settings.history(spark)
+    assert history.read().count() == 3
+    first_day = history.read_partition(date(2024, 1, 1))
+    assert rows_of(first_day, "order_id", "end_date") == [("O1", night(1))]
+    assert all("order_day=2024-01-01" in path for path in first_day.inputFiles())
+    assert rows_of(history.read_partition(None), "order_id") == [("O2",)]
+
+
+def test_joining_two_long_histories_takes_work_in_proportion_to_the_result(spark, scratch):
+    def versions(name: str, offset: int):
+        start = 2 * F.col("id") + offset
+        period = period_columns(F.timestamp_seconds(start), F.timestamp_seconds(F.when(start < 9998, start + 2)))
+        return spark.range(5000).select(F.lit("C1").alias("cust_id"), F.col("id").alias(name), *period)
+
+    timeline = Timeline(["cust_id"], "at")
+    joined = join_histories(versions("of_order", 0), versions("of_customer", 1), timeline, scratch)
+    assert rows_of(joined, "of_order", "of_customer") == [((n + 1) // 2, n // 2) for n in range(9999)]
+    assert metric_total(joined, "numOutputRows") < 30 * 9999
+    assert not re.search("Join .*(parent_start|start_date#[0-9]+ <)", final_plan(joined))

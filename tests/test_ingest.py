@@ -116,3 +116,16 @@ def test_a_load_that_keeps_nothing_warns_and_empties_the_table(spark, inbox, set
         ingest.ingest_uploads(spark, settings)
     assert database.table("cleaned_order").count() == 0
     assert "No rows of cleaned_order remain" in caplog.text
+
+
+def test_the_check_and_the_load_agree_on_every_file_and_record(spark, inbox, settings, database):
+    write_lines(inbox / "a.csv", ORDER.header_line, "   ", 'O1,"two\rparts",1,1,d,C1')
+    write_lines(inbox / "marked.csv", f"\ufeff{ORDER.header_line}", "O2,Pan,1,1,d,C1")
+    write_lines(inbox / "_north.csv", ORDER.header_line, "O3,Pan,1,1,d,C1")
+    report = ingest.ingest_uploads(spark, settings)
+
+    assert report == ingest.Report(CleaningCounts(3, malformed_rows=1, kept_rows=2), ingest.FileCounts(2, 1))
+    assert rows_of(database.table("cleaned_order"), "item_name") == [("Pan",), ("two\rparts",)]
+    assert ingest.check_uploads(spark, settings) == report.files
+    files = rows_of(read_rows(spark, settings.file_report_path), "file_name", "status", "record_count")
+    assert files == [("_north.csv", "hidden", 0), ("a.csv", "ok", 2), ("marked.csv", "ok", 1)]

@@ -4,6 +4,7 @@ from importlib import import_module
 
 import pytest
 
+from ordermill.errors import SourceError
 from ordermill.operators import picking, timeline
 from ordermill.queries import estimates
 from ordermill.queries.runner import named_queries
@@ -18,8 +19,12 @@ def sql_of(name: str) -> str:
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(EXACT[name](spark, data_dir), sql_of(name), data_dir)
+def test_query_matches_its_sql(spark, data_dir, empty_dir, name):
+    if data_dir == empty_dir and name.endswith("_ingest_job"):
+        with pytest.raises(SourceError, match="No CSV files found"):
+            EXACT[name](spark, data_dir)
+    else:
+        assert_matches_sql(EXACT[name](spark, data_dir), sql_of(name), data_dir)
 
 
 @pytest.mark.parametrize(
@@ -48,6 +53,7 @@ def test_result_does_not_depend_on_the_session(spark, awkward_dir, name):
     [
         "history_redundant_versions",
         "order_history",
+        "order_summary_backfill",
         "order_summary_merge_job",
         "order_upsert_counts",
         "orders_with_customer_at_order_date",

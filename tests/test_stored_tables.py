@@ -1,5 +1,6 @@
 """Atomic commits, keyed tables, the history table and the catalog."""
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -13,17 +14,21 @@ from ordermill.errors import (
     SinkError,
     SourceError,
 )
+from ordermill.plans import export, registration
 from ordermill.schemas import ORDER_SUMMARY, SUMMARY_KEY
+from ordermill.sources import commits
 from ordermill.sources.catalog import Database
 from ordermill.sources.commits import CommitLog
 from ordermill.sources.files import write_rows
 from ordermill.sources.history_table import HistoryTable
 from ordermill.sources.keyed_table import TotalsTable, UpsertTable
+from ordermill.sources.stored import open_table
 from tests.support import (
     customer,
     files_under,
     frame,
     in_order,
+    metric_total,
     night,
     order,
     rows_of,
@@ -63,7 +68,7 @@ def test_a_total_of_zero_stays_but_a_group_without_rows_goes(spark, tmp_path, da
 
 
 def test_a_failed_write_is_never_seen_and_needs_no_clean_up(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), ["key"], "at")
+    table = UpsertTable(spark, str(tmp_path), ["key"], "at", max_parts=1)
     table.update(frame(spark, [("a", "first", night(0))], RECORDS))
     reader = table.read()
     second = frame(spark, [("a", "second", night(1))], RECORDS)
@@ -179,3 +184,69 @@ def test_a_managed_table_is_never_replaced(spark, tmp_path, database):
     with pytest.raises(CatalogError, match="managed table"):
         database.register("owned", str(tmp_path))
     assert rows_of(database.table("owned")) == [(0,)]
+
+
+def test_a_small_upsert_reads_no_stored_row_and_its_readers_shuffle_none(spark, tmp_path, monkeypatch):
+    table, scanned = UpsertTable(spark, str(tmp_path), ["key"], "at"), []
+    table.update(spark.range(50_000).selectExpr("string(id) key", "md5(string(id)) text", "timestamp(0) at"))
+    stored = files_under(tmp_path / "data")
+    with monkeypatch.context() as patch:
+        patch.setattr(CommitLog, "scan_parts", lambda *arguments: scanned.append(arguments))
+        table.update(frame(spark, [("7", "changed", night(0)), (None, "added", night(0))], RECORDS))
+    assert not scanned and files_under(tmp_path / "data").items() > stored.items()
+
+    assert metric_total(table.read(), "shuffleRecordsWritten") == 3
+    assert table.read().count() == 50_001
+    assert rows_of(table.read().where("key = '7'"), "text") == [("changed",)]
+
+
+def test_a_record_that_moves_rewrites_only_the_partitions_it_leaves_and_enters(spark, tmp_path, database):
+    table = UpsertTable(spark, str(tmp_path), ["key"], "at", partition_column="day")
+    schema, days = "key string, day date, at timestamp", [date(2024, 1, day) for day in (1, 2, 3)]
+    first = [("a", days[0], night(1)), ("b", days[1], night(1)), ("c", None, night(1)), ("d", None, night(1))]
+    table.update(frame(spark, first, schema))
+    untouched = table.log.latest().in_partitions([days[1]]).parts
+    second = [("a", days[2], night(2)), ("b", days[0], night(0)), ("c", days[2], night(1))]
+    moved = table.update(frame(spark, second, schema))
+    assert moved.in_partitions([days[1]]).parts == untouched
+    assert table.update(frame(spark, second, schema)).parts == moved.parts
+
+    database.register_view("records", table)
+    assert rows_of(table.read()) == rows_of(database.table("records")) == [second[0], first[1], second[2], first[3]]
+    for rows in (table.read(), database.table("records")):
+        assert metric_total(rows.where(F.col("day") == days[1]), "numFiles") == 1
+    with pytest.raises(SchemaMismatch, match="was created as"):
+        UpsertTable(spark, str(tmp_path), ["key"], "at").update(frame(spark, second, schema))
+
+
+def test_another_session_registers_queries_and_exports_every_kind_of_table(spark, tmp_path, database):
+    paths = {name: str(tmp_path / name) for name in ("history", "records", "totals")}
+    history = HistoryTable(spark, paths["history"], SUMMARY_KEY)
+    records = UpsertTable(spark, paths["records"], ["key"], "at")
+    totals = TotalsTable(spark, paths["totals"], ["key"], "n", {"top": "max"})
+    for step in (1, 2):
+        history.apply(history.latest(), frame(spark, move(step), ORDER_SUMMARY))
+        records.update(frame(spark, [("a", f' "é",\\\n{step} ', night(step))], RECORDS))
+        totals.update(frame(spark, [("a", 1, step)], "key string, n int, top int"))
+
+    later = spark.newSession()
+    report = registration.run(later, registration.Settings(database=database.name, tables=paths))
+    assert report.rows == {"history": 3, "records": 1, "totals": 1}
+    properties = dict(later.sql(f"SHOW TBLPROPERTIES {database.name}.records").collect())
+    assert (properties["ordermill.key"], properties["ordermill.ordering"]) == ("key", "at")
+    for table, file_format in ((history, "orc"), (records, "csv"), (totals, "json")):
+        target = str(tmp_path / file_format)
+        settings = export.Settings(source_path=table.log.path, target_path=target, target_format=file_format)
+        assert rows_of(export.run(later, settings)) == rows_of(table.read())
+    with pytest.raises(SourceError, match="absent not found"):
+        open_table(later, str(tmp_path / "absent"))
+
+
+def test_small_parts_are_merged_and_the_newest_commit_is_found(spark, tmp_path):
+    log, schema = CommitLog(spark, str(tmp_path)), spark.range(0).schema
+    for number in range(7):
+        base = log.latest()
+        assert base.version == number and len(base.parts_of("rows")) <= 3
+        added = log.write(spark.range(number, number + 1, numPartitions=1), "rows")
+        log.publish(base, schema, commits.combined(log.with_small_parts_merged(base, "rows", 2), added))
+    assert rows_of(log.scan(log.latest(), "rows")) == rows_of(spark.range(7))

@@ -187,7 +187,7 @@ def test_an_order_waits_a_week_for_its_customer_across_restarts(spark, tmp_path,
 
 
 def test_each_uploaded_record_lands_once(spark, places, run_and_crash):
-    settings, record = StreamSettings(**places), "O1,Kettle,10.00,1,2024-01-01,C1"
+    settings, record = order_files.Settings(**places), "O1,Kettle,10.00,1,2024-01-01,C1"
     inbox, outputs = Path(settings.inbox), Path(settings.folder("records"))
     write_lines(inbox / "a.csv", ORDER.header_line.upper(), record, "", "O2,Null,1,1,x,C1", "O3,short")
     write_lines(inbox / "a.csv.tmp", ORDER.header_line, record)
@@ -214,3 +214,15 @@ def test_a_stream_refuses_outputs_whose_progress_is_lost(spark, places):
     write_lines(Path(settings.folder("cleaned_order/batch=0/rows")))
     with pytest.raises(SettingsError, match="no saved progress"):
         distinct_orders.run(spark, settings)
+
+
+def test_an_upload_in_parts_is_one_file_with_one_header_and_one_run_of_line_numbers(spark, places):
+    settings = order_files.Settings(**places | {"max_files_per_batch": None}, multipart=True)
+    inbox, record = Path(settings.inbox), "O1,Kettle,10.00,1,2024-01-01,C1"
+    write_lines(inbox / "big.csv/part-0", ORDER.header_line, record)
+    write_lines(inbox / "big.csv/part-1", "", record)
+    write_lines(inbox / "small.csv", ORDER.header_line, record)
+    write_lines(inbox / "drafts/other.csv", ORDER.header_line, record)
+    order_files.run(spark, settings)
+    loaded = rows_of(order_files.loaded(spark, settings), "file_name", "line_no")
+    assert loaded == [("big.csv", 2), ("big.csv", 4), ("small.csv", 2)]
