@@ -83,17 +83,18 @@ def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
 def _repeat_words(words: Column) -> Column:
     """Words in windows that occur twice. Hashes name the suspects, and the words themselves decide."""
 
-    def at(start: Column) -> Column:
-        return F.slice(words, start, _WINDOW)
+    def at(start: Column) -> list[Column]:
+        # Within a lambda, `slice` would copy all the words for each window.
+        return [F.get(words, start + step) for step in range(_WINDOW)]
 
     def hash_and_start(start: Column) -> Column:
-        return F.shiftleft(F.hash(at(start)).cast("long"), 32).bitwiseOR(start)
+        return F.shiftleft(F.hash(*at(start)).cast("long"), 32).bitwiseOR(start)
 
     def spelled_out(suspect: Column) -> Column:
         start = suspect.bitwiseAND(0x7FFFFFFF).cast("int")
-        return F.struct(F.array_join(at(start), " ").alias("words"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", *at(start)).alias("words"), start.alias("start"))
 
-    starts = F.sequence(F.lit(1), F.size(words) - (_WINDOW - 1))
+    starts = F.sequence(F.lit(0), F.size(words) - _WINDOW)
     suspects = _twins(F.transform(starts, hash_and_start), lambda suspect: F.shiftright(suspect, 32))
     repeated = _twins(F.transform(suspects, spelled_out), lambda window: window["words"])
     covered = let(F.sort_array(repeated["start"]), _covered_words)

@@ -46,7 +46,7 @@ def cases(spark):
 def test_measurements_of_odd_and_random_texts(spark):
     random, pieces = Random(1), ["a ", "a ", "b ", "😀", "#", "\n", "\r\n", "\t", " "]
     rows = [(100 + size, "".join(random.choices(pieces, k=size))) for size in range(150)]
-    rows += [*ODD_ROWS, (20, "x " * 5), (21, "x " * 6), (22, "x y " * 30_000)]
+    rows += [*ODD_ROWS, (20, "x " * 5), (21, "x " * 6), (22, "x y " * 30_000), (23, prose(1, 500_000))]
     ledger = quality_rules.build_ledger(documents(spark, rows, clashing=True))
     assert rows_of(ledger, "doc_id", *MEASURES) == in_order((row[0], *measured(row[1])) for row in rows)
 
