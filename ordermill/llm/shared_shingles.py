@@ -68,6 +68,8 @@ def count_shared(texts: DataFrame, width: int) -> DataFrame:
         return pa.table({"row_key": owners, "n_shared": counts})
 
     parcel = "shard long, owners binary, values binary"
-    sent = texts.select("row_key", "text").mapInArrow(send, f"{parcel}, settled boolean")
+    # What a batch sends depends on its rows, so a task that is run again must form the same batches.
+    in_order = texts.select("row_key", "text").sortWithinPartitions("row_key")
+    sent = in_order.mapInArrow(send, f"{parcel}, settled boolean")
     answered = by_shard(sent, shards).applyInArrow(match, parcel)
     return by_shard(answered, shards).applyInArrow(add_up, "row_key long, n_shared long")
