@@ -49,15 +49,20 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each prose rule, the documents that fail it, and those that dropping it would bring back."""
+    return quality_rules.ablations(quality_rules.build_ledger(read_corpus(spark, data_dir)))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group and number of links, at a similarity of 0.75 between five-word shingles."""
     return link_similar(read_corpus(spark, data_dir))
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def url_verdicts(spark: SparkSession, data_dir: str, redirects: DataFrame | None = None) -> DataFrame:
     """Whether each page is allowed or blocked, by its own rule or by that of an alias."""
     pages, rules = read_corpus(spark, data_dir, "pages"), url_filters.rule_table(spark, URL_RULES)
-    return url_filters.judge_pages(pages, rules).drop("url")
+    return url_filters.judge_pages(pages, rules, redirects).drop("url")
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

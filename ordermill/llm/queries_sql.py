@@ -40,6 +40,21 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, bits
 FROM ledger
 """
 
+QUALITY_RULE_ABLATIONS = f"""
+WITH verdicts AS ({QUALITY_VERDICTS}),
+rules (rule, bit) AS (VALUES ('too_few_words', 1), ('repeated_words', 2), ('symbol_heavy', 4),
+    ('repeated_lines', 8), ('odd_word_length', 16), ('shouting', 32), ('few_letters', 64)),
+failing AS (
+    SELECT rule, count(*) AS n_failed, count(*) FILTER (failure_bits = bit) AS n_regained,
+        sum(CASE WHEN failure_bits = bit THEN n_words ELSE 0 END)::BIGINT AS words_regained,
+        bit_and(failure_bits - bit) AS others
+    FROM verdicts JOIN rules ON failure_bits & bit > 0 GROUP BY rule)
+SELECT * EXCLUDE (others),
+    coalesce((SELECT string_agg(rule, ',' ORDER BY bit) FROM rules WHERE bit & others > 0), '')
+        AS always_with
+FROM failing
+"""
+
 NEAR_DUPLICATE_DOCUMENTS = f"""
 WITH RECURSIVE texts AS (
     SELECT doc_id, regexp_extract_all({_ascii_lower("text")}, {_WORD}) AS words FROM documents),

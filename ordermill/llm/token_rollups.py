@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import text_batches
 from ordermill.llm.tokens import Encoder, Vocabulary
+from ordermill.operators.joins import splittable_join
 from ordermill.schemas import ID, TEXT, struct
 from ordermill.sources.commits import Commit, CommitLog, combined
-from ordermill.sources.files import no_rows
 
 GROUP = ("source", "lang", "tokenizer_version")
 MEASURES = ("n_docs", "n_bytes", "n_tokens")
@@ -87,13 +87,15 @@ class TokenRollup:
         base, mark = self.log.latest(), f"batch:{feed}"
         if mark in base.marks and batch_number <= base.marks[mark]:
             return False
-        nothing = no_rows(self.log.spark, _ENTRY)
-        added, revised = (nothing if rows is None else _as_entries(rows) for rows in (inserts, revisions))
-        entries = added.union(revised)
-        if revisions is not None or deletes is not None:
-            entries = entries.union(self._withdrawals(base, revised, nothing if deletes is None else deletes))
+        added, revised = (
+            {} if rows is None else self.log.write(_as_entries(rows), _JOURNAL)
+            for rows in (inserts, revisions)
+        )
+        written = combined(added, revised)
+        if revised or deletes is not None:
+            withdrawals = self._withdrawals(base, self.log.scan_parts(revised, _ENTRY), deletes)
+            written = combined(written, self.log.write(withdrawals, _JOURNAL))
 
-        written = self.log.write(entries, _JOURNAL)
         totals = _netted(self._stored(base, _TOTALS).union(self.log.scan_parts(written, _ENTRY)), *GROUP)
         totals = self.log.write(_as_entries(totals.withColumn("doc_id", F.lit(None))), _TOTALS)
         parts = combined({_JOURNAL: base.parts_of(_JOURNAL)}, written, totals)
@@ -109,12 +111,14 @@ class TokenRollup:
     def _stored(self, commit: Commit, role: str) -> DataFrame:
         return self.log.scan_parts({role: commit.parts_of(role)}, _ENTRY)
 
-    def _withdrawals(self, base: Commit, revised: DataFrame, deletes: DataFrame) -> DataFrame:
-        named = revised.select("doc_id", F.col("tokenizer_version").alias("version"), F.lit(False).alias("gone"))
-        named = named.union(deletes.select(F.col("doc_id").cast("long"), F.lit(None), F.lit(True)))
+    def _withdrawals(self, base: Commit, revised: DataFrame, deletes: DataFrame | None) -> DataFrame:
+        named = revised.select("doc_id", "tokenizer_version", F.lit(False)).toDF("doc_id", "version", "gone")
+        if deletes is not None:
+            named = named.union(deletes.select(F.col("doc_id").cast("long"), F.lit(None), F.lit(True)))
         named = named.groupBy("doc_id").agg(
             F.collect_set("version").alias("versions"), F.bool_or("gone").alias("gone")
         )
         concerned = F.col("gone") | F.array_contains("versions", F.col("tokenizer_version"))
-        held = _netted(self._stored(base, _JOURNAL).join(named, "doc_id").where(concerned), "doc_id", *GROUP)
+        held = splittable_join(self._stored(base, _JOURNAL), named, ["doc_id"]).where(concerned)
+        held = _netted(held, "doc_id", *GROUP)
         return held.withColumns({name: -F.col(name) for name in MEASURES})

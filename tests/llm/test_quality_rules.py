@@ -88,3 +88,8 @@ def test_the_query_matches_its_sql_and_the_quality_labels(spark):
     assert_matches_sql(verdicts, queries_sql.QUALITY_VERDICTS, sample_dir("sf0.01"))
     kept, labels = dict(rows_of(verdicts, "doc_id", "kept")), sample_rows("labels", "doc_id", "quality")
     assert sum(kept[doc_id] == quality for doc_id, quality in labels) > 0.95 * len(labels)
+
+
+def test_the_ablation_query_matches_its_sql(spark):
+    ablations = queries.quality_rule_ablations(spark, sample_dir("sf0.001"))
+    assert_matches_sql(ablations, queries_sql.QUALITY_RULE_ABLATIONS, sample_dir("sf0.001"))
