@@ -55,9 +55,18 @@ def overridden(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
-def tuned(spark: SparkSession, conf: Mapping[str, str]) -> AbstractContextManager[None]:
+@contextmanager
+def tuned(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Like `overridden`, for those settings that the session leaves at Spark's default."""
-    return overridden(spark, {n: v for n, v in conf.items() if spark.conf.get(n, None) is None})
+    ours = {name: value for name, value in conf.items() if spark.conf.get(name, None) is None}
+    try:
+        for name, value in ours.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        # Restoring what was there could restore the value of a block in another thread, for good.
+        for name in ours:
+            spark.conf.unset(name)
 
 
 def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
