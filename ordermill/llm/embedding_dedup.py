@@ -64,7 +64,9 @@ def _forests(nodes: DataFrame, search: Search) -> dict[int, list[Tree]]:
         if count > search.leaf_size:
             own = nodes.where(F.col("dims") == dims).select("vector")
             sample = _matrix(bounded_sample(own, search.sample_size).toArrow()["vector"])
-        forests[dims] = grow_forest(sample, count, search.leaf_size, search.cosine, search.recall, search.seed)
+        forests[dims] = grow_forest(
+            sample, count, search.leaf_size, search.cosine, search.recall, search.seed
+        )
     return forests
 
 

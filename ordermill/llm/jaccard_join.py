@@ -138,7 +138,8 @@ def _tiles(sets: DataFrame, votes: DataFrame, crowds: DataFrame | None, similari
 
     named = votes.groupBy("node", "size").agg(F.collect_list(F.struct("votes", "candidate")).alias("named"))
     anchor = let(F.get(F.sort_array("named.votes"), (F.size("named") / 2).cast("int")), ordinary)
-    placed = named.select("node", "size", anchor.alias("anchor"), similarity.band(F.col("size")).alias("band"))
+    band = similarity.band(F.col("size"))
+    placed = named.select("node", "size", anchor.alias("anchor"), band.alias("band"))
     if crowds is None:
         placed = placed.withColumn("crowd", F.lit(None).cast("long"))
     else:

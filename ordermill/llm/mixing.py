@@ -100,11 +100,13 @@ def _scored(rows: DataFrame, classifier: DomainClassifier, keep_text: bool) -> D
             yield batch.append_column("n_tokens", np.diff(bounds)).append_column("posteriors", posteriors)
 
     schema = T.StructType([field for field in rows.schema if keep_text or field.name != "text"])
-    return rows.mapInArrow(score, schema.add("n_tokens", "long").add("posteriors", T.ArrayType(T.DoubleType())))
+    schema = schema.add("n_tokens", "long").add("posteriors", T.ArrayType(T.DoubleType()))
+    return rows.mapInArrow(score, schema)
 
 
 def _draw(recipe: Recipe) -> Column:
-    return uniform(F.lit(recipe.seed), F.col("doc_id").cast("long"), F.col("text").cast("string")).alias("draw")
+    row = F.col("doc_id").cast("long"), F.col("text").cast("string")
+    return uniform(F.lit(recipe.seed), *row).alias("draw")
 
 
 def _planned(rows: DataFrame, classifier: DomainClassifier, recipe: Recipe, keep_text: bool) -> DataFrame:

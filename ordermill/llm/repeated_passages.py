@@ -31,7 +31,15 @@ from pyspark.sql import functions as F
 from ordermill.errors import SettingsError
 from ordermill.llm.arrays import as_lists, bounds_of, pack, ranges, text_batches, unpack
 from ordermill.llm.frames import Workspace, ids_and_texts, shard_count
-from ordermill.llm.suffix_buckets import ALONE, KEY, QUORUM, WeightedKeys, pointers, rows_in, sort_into_buckets
+from ordermill.llm.suffix_buckets import (
+    ALONE,
+    KEY,
+    QUORUM,
+    WeightedKeys,
+    pointers,
+    rows_in,
+    sort_into_buckets,
+)
 
 _BLOCK_BYTES = 1 << 20
 _TEXT_BYTES_PER_SHARD = 12 << 20
@@ -181,7 +189,8 @@ class _Refinement:
         proven, (first, end) = self.proven(row), self.shares(row)
         closed = _merged(_matrix(row["decided"], 2), (proven[0], proven[1] - self.length + 1))
         closed_until = np.append(0, closed[1])[np.searchsorted(closed[0], first, "right")]
-        return np.frombuffer(row["early_pointers"], np.int64).repeat(2).view(KEY), QUORUM * (closed_until < end)
+        keys = np.frombuffer(row["early_pointers"], np.int64).repeat(2).view(KEY)
+        return keys, QUORUM * (closed_until < end)
 
     def conclude(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What is `proven`, and the intervals of starts that the last sort has to take."""

@@ -56,7 +56,9 @@ def _sorted_runs(keys: np.ndarray, weights: np.ndarray | int) -> tuple[np.ndarra
     return order, runs, np.flatnonzero(heads), totals.clip(max=QUORUM).astype(np.uint8)
 
 
-def _requests(block: int, keys: np.ndarray, weights: np.ndarray | int, shards: int) -> Iterator[pa.RecordBatch]:
+def _requests(
+    block: int, keys: np.ndarray, weights: np.ndarray | int, shards: int
+) -> Iterator[pa.RecordBatch]:
     """A block's distinct keys, each with one suffix as its delegate.
 
     The other suffixes get a settled note, which names their delegate in place of a pointer.

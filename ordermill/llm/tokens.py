@@ -121,7 +121,9 @@ class Encoder:
         ids, _ = self._encode_pieces(data, np.append(bounds[:-1][apart], len(data)), long[apart])
         return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
 
-    def _encode_pieces(self, data: np.ndarray, bounds: np.ndarray, slow: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _encode_pieces(
+        self, data: np.ndarray, bounds: np.ndarray, slow: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         raw, found = data.tobytes(), []
         for (start, end), slowly in zip(pairwise(bounds.tolist()), slow.tolist()):
             text = raw[start:end].decode()

@@ -23,7 +23,9 @@ def classifier_of(spark, rows, domains, vocabulary):
 def test_the_fit_is_projected_gradient_descent_on_soft_memberships(spark, max_rate):
     random, weights = np.random.default_rng(1), np.array([0.2, 0.3, 0.5])
     tokens, posteriors = random.integers(0, 500, 200), random.dirichlet([0.3, 0.1, 0.1], 200)
-    scored = frame(spark, zip(tokens.tolist(), posteriors.tolist()), "n_tokens long, posteriors array<double>")
+    scored = frame(
+        spark, zip(tokens.tolist(), posteriors.tolist()), "n_tokens long, posteriors array<double>"
+    )
     fit = fit_rates(scored, weights, Recipe({"any": 1}, max_rate=max_rate))
 
     matrix, rates, errors = (tokens[:, None] * posteriors).T, np.ones(200), []

@@ -118,7 +118,8 @@ def test_finding_and_masking_with_odd_rows(spark, tagger):
 
 
 def test_overlapping_spans_share_one_placeholder():
-    assert pii.masked("0123456789", [Span("phone", 1, 5), Span("card", 2, 7), Span("ip", 3, 4)]) == "0[PHONE]789"
+    spans = [Span("phone", 1, 5), Span("card", 2, 7), Span("ip", 3, 4)]
+    assert pii.masked("0123456789", spans) == "0[PHONE]789"
 
 
 def test_the_query_keeps_the_patterns_spans_and_leaves_clean_text_alone(spark):

@@ -28,7 +28,8 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, scratch, vocabular
     assert set(kept["mixing"]) < set(kept["personal_data"]) and len(kept["mixing"]) > 20
 
     pieces = rows_of(corpus_pipeline.pack_sequences(spark, docs, ""), "doc_id", "start", "ids")
-    decoded = Tokenizer.from_str(vocabulary.definition).decode(np.frombuffer(b"".join(p[2] for p in pieces), ID))
+    ids = np.frombuffer(b"".join(piece[2] for piece in pieces), ID)
+    decoded = Tokenizer.from_str(vocabulary.definition).decode(ids)
     assert decoded == "".join(f"{text}!" for _, text, *_ in in_order(kept["mixing"]))
 
 
