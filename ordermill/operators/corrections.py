@@ -50,7 +50,7 @@ def reject_statuses(rejects: DataFrame, corrections: DataFrame, accepted: DataFr
     an accepted row or an earlier candidate has the new key, and otherwise loaded. `accepted` rows carry
     the correction_id that loaded them, if any; what has been loaded stays so, whatever arrives later.
     """
-    applied = accepted.where("correction_id IS NOT NULL").select("correction_id", F.lit(True).alias("applied"))
+    applied = accepted.select("correction_id").dropna().withColumn("applied", F.lit(True))
     candidates = _candidates(corrections.join(applied, "correction_id", "left"), feed, F.isnull("applied"))
     distinct = rejects.groupBy(_whole_row(feed).alias("old_row")).agg(F.count("*").alias("rejected_rows"))
     named = distinct.join(candidates.withColumn("has_correction", F.lit(True)), "old_row", "left")
@@ -59,7 +59,8 @@ def reject_statuses(rejects: DataFrame, corrections: DataFrame, accepted: DataFr
     claims = named.where("candidate IS NOT NULL").withColumn("new_key", F.col("candidate.new_row")[feed.key])
     holders = accepted.select(F.col(feed.key).alias("new_key"), F.struct("correction_id").alias("holder"))
     keys = claims.groupBy("new_key").agg(F.min("candidate.rank").alias("first_claim"))
-    entitled = F.when(F.isnull("holder"), F.col("first_claim.correction_id")).otherwise(F.col("holder.correction_id"))
+    holder, first_claim = F.col("holder.correction_id"), F.col("first_claim.correction_id")
+    entitled = F.when(F.isnull("holder"), first_claim).otherwise(holder)
     keys = keys.join(holders, "new_key", "left").groupBy("new_key").agg(F.min(entitled).alias("entitled"))
     judged = splittable_join(claims, keys, ["new_key"])
     judged = judged.unionByName(named.where("candidate IS NULL"), allowMissingColumns=True)
@@ -72,4 +73,6 @@ def reject_statuses(rejects: DataFrame, corrections: DataFrame, accepted: DataFr
             "key_taken": F.lit(True),
         }
     )
-    return judged.select("old_row.*", "rejected_rows", status.alias("status"), correction_id, "candidate.new_row")
+    return judged.select(
+        "old_row.*", "rejected_rows", status.alias("status"), correction_id, "candidate.new_row"
+    )

@@ -205,7 +205,9 @@ def follow_parent_changes(
     ).select(*active.columns)
 
 
-def join_histories(children: DataFrame, parents: DataFrame, timeline: Timeline, scratch: Scratch) -> DataFrame:
+def join_histories(
+    children: DataFrame, parents: DataFrame, timeline: Timeline, scratch: Scratch
+) -> DataFrame:
     """One version for each stretch of time that a child version and a parent version share.
 
     The `timeline` has the parents' key, and their versions must follow each other without gaps. Those
@@ -230,7 +232,8 @@ def join_histories(children: DataFrame, parents: DataFrame, timeline: Timeline,
     overlapped = F.explode(F.sequence(F.greatest("first", F.lit(1)), "last"))
     parents = numbered(parents, "number", F.col("start_date")).drop("is_active", "op_ts")
     parents = parents.withColumnsRenamed({"start_date": "parent_start", "end_date": "parent_end"})
-    shared = splittable_join(children.where("last > 0").withColumn("number", overlapped), parents, [*on, "number"])
+    children = children.where("last > 0").withColumn("number", overlapped)
+    shared = splittable_join(children, parents, [*on, "number"])
     start, end = F.greatest("start_date", "parent_start"), F.least("end_date", "parent_end")
     return shared.select(*columns, *period_columns(start, end))
 

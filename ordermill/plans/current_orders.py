@@ -29,7 +29,9 @@ class TableSettings:
     partition_column: str | None = None
 
     def table(self, spark: SparkSession) -> UpsertTable:
-        return UpsertTable(spark, self.table_path, [ORDER.key], "op_ts", partition_column=self.partition_column)
+        return UpsertTable(
+            spark, self.table_path, [ORDER.key], "op_ts", partition_column=self.partition_column
+        )
 
     def history(self, spark: SparkSession) -> HistoryTable:
         return HistoryTable(spark, self.history_path, [ORDER.key], self.partition_column)
@@ -55,7 +57,9 @@ def load(drops: DataFrame, settings: TableSettings) -> order_summary.Report:
         records = with_partition(latest.withColumnRenamed("loaded_at", "op_ts"), settings.partition_column)
         report, _ = side_by_side(
             spark,
-            lambda: order_summary.merge(history, history.latest(), latest.drop("loaded_at"), settings.run_time),
+            lambda: order_summary.merge(
+                history, history.latest(), latest.drop("loaded_at"), settings.run_time
+            ),
             lambda: table.update(records, one_per_key=True),
         )
     return report

@@ -46,7 +46,9 @@ class GateSettings:
 
     def verdicts(self, spark: SparkSession) -> UpsertTable:
         """One row per delivery: total_rows, errors_before, errors_after, and passed, released or held."""
-        return UpsertTable(spark, f"{self.target_path}/verdicts", ["entity", *_DAY], "received_on", max_parts=1)
+        return UpsertTable(
+            spark, f"{self.target_path}/verdicts", ["entity", *_DAY], "received_on", max_parts=1
+        )
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -119,11 +121,15 @@ def _of_days(rows: DataFrame, days: DataFrame) -> DataFrame:
 def _load_passing(rows: DataFrame, feed: Feed, settings: GateSettings, scratch: Scratch) -> DataFrame:
     """Judge the deliveries, and split those that pass into loaded rows and rejects."""
     judged = scratch.keep(judge(rows, feed, settings.max_error_percentage))
-    screening = screen(_of_days(rows, judged.where("passed")), entry_rules(feed), feed.key, scratch, within=_DAY)
+    screening = screen(
+        _of_days(rows, judged.where("passed")), entry_rules(feed), feed.key, scratch, within=_DAY
+    )
     side_by_side(
         scratch.spark,
         lambda: write_partitioned(screening.accepted, settings.folder("loaded", feed), _DAY),
-        lambda: write_partitioned(screening.rejected, settings.reject_path(feed), _DAY, "csv", options=MULTILINE_CSV),
+        lambda: write_partitioned(
+            screening.rejected, settings.reject_path(feed), _DAY, "csv", options=MULTILINE_CSV
+        ),
     )
     return judged.withColumn("errors", F.col("invalid_rows") + F.col("duplicate_rows"))
 

@@ -140,7 +140,8 @@ def backfill(spark: SparkSession, settings: BackfillSettings) -> None:
     instants = customers.select("loaded_at").union(orders.select("loaded_at"))
     timeline = Timeline.of(instants, ["cust_id"], "loaded_at")
     with temporary_scratch(spark) as scratch:
-        joined = join_histories(versions(orders, history.key), versions(customers, ["cust_id"]), timeline, scratch)
+        of_orders, of_customers = versions(orders, history.key), versions(customers, ["cust_id"])
+        joined = join_histories(of_orders, of_customers, timeline, scratch)
         joined = with_partition(joined, history.log.partition_column)
         extras = business_columns(joined, without=SUMMARY_COLUMNS)
         rebuilt = joined.select(*SUMMARY_COLUMNS, *extras, *HISTORY_COLUMNS)

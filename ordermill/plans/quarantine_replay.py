@@ -53,7 +53,8 @@ def replay(customer_corrections: DataFrame, order_corrections: DataFrame, settin
         lambda: _replay_entity(customer_corrections, CUSTOMER_MASTER, settings),
         lambda: _replay_entity(order_corrections, ORDER_ENTRIES, settings),
     )
-    accepted = [_accepted(spark, settings, feed).select(*feed.columns) for feed in (CUSTOMER_MASTER, ORDER_ENTRIES)]
+    feeds = (CUSTOMER_MASTER, ORDER_ENTRIES)
+    accepted = [_accepted(spark, settings, feed).select(*feed.columns) for feed in feeds]
     report = Report(*added, customer_orders.write_run(*accepted, settings, "overwrite"))
     logger.info("Replayed the quarantine of %s: %s", settings.run_date, report)
     return report
@@ -68,7 +69,9 @@ def _accepted(spark: SparkSession, settings: LoadSettings, feed: Feed) -> DataFr
     return _of_run(spark, settings, "accepted", feed, correction_id=ID)
 
 
-def _of_run(spark: SparkSession, settings: LoadSettings, table: str, feed: Feed, **more: T.DataType) -> DataFrame:
+def _of_run(
+    spark: SparkSession, settings: LoadSettings, table: str, feed: Feed, **more: T.DataType
+) -> DataFrame:
     schema = extended(feed.schema, **more, run_date=T.DateType())
     rows = read_rows(spark, settings.replay_folder(table, feed), schema=schema)
     return rows.where(F.col("run_date") == settings.run_date).drop("run_date")
@@ -76,7 +79,9 @@ def _of_run(spark: SparkSession, settings: LoadSettings, table: str, feed: Feed,
 
 def _replay_entity(corrections: DataFrame, feed: Feed, settings: LoadSettings) -> int:
     spark, day = corrections.sparkSession, settings.run_date
-    known = UpsertTable(spark, settings.replay_folder("corrections", feed), ["correction_id"], "correction_id")
+    known = UpsertTable(
+        spark, settings.replay_folder("corrections", feed), ["correction_id"], "correction_id"
+    )
     known.update(corrections)
     rejects = settings.quarantine(feed).read(spark, extended(feed.schema, reason=TEXT))
     accepted = _accepted(spark, settings, feed)

@@ -78,7 +78,7 @@ def order_quarantine(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str, second_stage: date = _SECOND_WEEK) -> DataFrame:
-    """Run the daily job, replay the corrections against its quarantine in two stages, and list each reject."""
+    """Run the daily job, replay the corrections against its quarantine in two stages, and list rejects."""
     settings = replace(_settings(spark, RUN_DATE), replay_path=fresh_folder(spark, "replay"))
     customer_orders.load(*_inputs(spark, data_dir), settings)
     corrections = [read_table(spark, data_dir, f"{entity}_corrections") for entity in ("customer", "order")]

@@ -151,7 +151,8 @@ def write_partitioned(
     dynamic = {**(options or {}), "partitionOverwriteMode": "dynamic"}
     # Scattered rows cost by the files they open, not by their bytes, so they must not share one task.
     with tuned(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
-        return write_rows(rows.hint("rebalance", *partition_by), path, file_format, mode, partition_by, dynamic)
+        balanced = rows.hint("rebalance", *partition_by)
+        return write_rows(balanced, path, file_format, mode, partition_by, dynamic)
 
 
 def write_day(

@@ -127,7 +127,8 @@ def _settle(
     output = F.when(F.col("status").isin(UNMATCHED, WAITING), F.col("status")).otherwise(RELEASED)
     with temporary_scratch(spark) as scratch:
         awaited = undecided.select("cust_id").distinct()
-        customers = scratch.keep(splittable_join(_customers(spark, settings), awaited, ["cust_id"], "left_semi"))
+        customers = splittable_join(_customers(spark, settings), awaited, ["cust_id"], "left_semi")
+        customers = scratch.keep(customers)
         decided = match(undecided, customers, settings.max_wait_hours, known_until)
         written = log.write(decided, output)
     settled = (log.with_small_parts_merged(base, role, MAX_PARTS) for role in (RELEASED, UNMATCHED))

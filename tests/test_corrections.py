@@ -16,7 +16,8 @@ def test_a_corrected_row_is_loaded_once_however_the_corrections_arrive(spark, tm
     paths = {f"{name}_path": str(tmp_path / name) for name in ("target", "quarantine", "replay")}
     own_folder = {"orders": str(tmp_path / "bad_orders")}
     settings = customer_orders.LoadSettings(**paths, run_date=FIRST, reject_paths=own_folder)
-    orders = [(1, 1, "Pan"), (2, 2, "Pot"), *[(None, 1, "Cup")] * 2, (0, 1, "Jug"), (-1, 1, "Mug"), (9, 1, "")]
+    orders = [(1, 1, "Pan"), (2, 2, "Pot"), *[(None, 1, "Cup")] * 2]
+    orders += [(0, 1, "Jug"), (-1, 1, "Mug"), (9, 1, "")]
     customers = frame(spark, [(1, "Ana", "Vel"), (2, "Bo", "")], CUSTOMER_MASTER.schema)
     customer_orders.load(customers, frame(spark, [*orders, (8, 0, "Lid")], ORDER_ENTRIES.schema), settings)
     quarantined = files_under(tmp_path / "bad_orders")
@@ -32,7 +33,8 @@ def test_a_corrected_row_is_loaded_once_however_the_corrections_arrive(spark, tm
         (7, -1, 1, "Mug", 1, 1, "Mug", SECOND),
         (8, 9, 1, None, 9, 1, " ", SECOND),
     ]
-    assert replay([(1, 2, "Bo", None, 2, "Bo", "Keef", FIRST)], of_orders) == quarantine_replay.Report(1, 1, 3)
+    of_customers = [(1, 2, "Bo", None, 2, "Bo", "Keef", FIRST)]
+    assert replay(of_customers, of_orders) == quarantine_replay.Report(1, 1, 3)
     backdated = (4, None, 1, "Cup", 4, 1, "Cup", FIRST)
     assert replay([], [of_orders[0], backdated]) == quarantine_replay.Report(0, 0, 3)
 

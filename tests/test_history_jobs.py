@@ -298,7 +298,8 @@ def test_two_merges_on_one_day_keep_both_sets_of_rejects_and_a_retry_adds_none(s
     for number, item in ((0, "Whisk"), (0.01, "Trowel"), (0.01, "Trowel")):
         merge(number, [ANA], [KETTLE, order("O1", "C1", item=item)])
     rejects = read_rows(spark, str(tmp_path / "rejects/order"), "csv")
-    assert rows_of(rejects, "item_name", "run_date") == [(item, date(2024, 1, 1)) for item in ("Trowel", "Whisk")]
+    expected = [(item, date(2024, 1, 1)) for item in ("Trowel", "Whisk")]
+    assert rows_of(rejects, "item_name", "run_date") == expected
 
 
 def test_a_merge_reads_the_history_once_to_compare_and_once_to_verify(merge, monkeypatch):
@@ -366,7 +367,9 @@ def test_a_correction_moves_an_order_to_another_day_in_both_tables(spark, tmp_pa
 def test_joining_two_long_histories_takes_work_in_proportion_to_the_result(spark, scratch):
     def versions(name: str, offset: int):
         start = 2 * F.col("id") + offset
-        period = period_columns(F.timestamp_seconds(start), F.timestamp_seconds(F.when(start < 9998, start + 2)))
+        period = period_columns(
+            F.timestamp_seconds(start), F.timestamp_seconds(F.when(start < 9998, start + 2))
+        )
         return spark.range(5000).select(F.lit("C1").alias("cust_id"), F.col("id").alias(name), *period)
 
     timeline = Timeline(["cust_id"], "at")

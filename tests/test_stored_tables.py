@@ -212,7 +212,8 @@ def test_a_record_that_moves_rewrites_only_the_partitions_it_leaves_and_enters(s
     assert table.update(frame(spark, second, schema)).parts == moved.parts
 
     database.register_view("records", table)
-    assert rows_of(table.read()) == rows_of(database.table("records")) == [second[0], first[1], second[2], first[3]]
+    expected = [second[0], first[1], second[2], first[3]]
+    assert rows_of(table.read()) == rows_of(database.table("records")) == expected
     for rows in (table.read(), database.table("records")):
         assert metric_total(rows.where(F.col("day") == days[1]), "numFiles") == 1
     with pytest.raises(SchemaMismatch, match="was created as"):

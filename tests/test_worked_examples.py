@@ -78,7 +78,8 @@ def test_similar_names_are_one_edit_apart_within_a_region(answer):
 def test_a_bundle_needs_two_baskets_however_often_one_is_resent(answer):
     baskets = {"1": "abcd", "2": "cbae", "3": "xyzxyz"}
     rows = [order(order_id, "C1", item=item) for order_id, items in baskets.items() for item in items]
-    assert answer("frequent_item_bundles", order_drops=drop(0, *rows) + drop(1, *rows)) == [(list("abc"), 3, 2)]
+    bundles = answer("frequent_item_bundles", order_drops=drop(0, *rows) + drop(1, *rows))
+    assert bundles == [(list("abc"), 3, 2)]
 
 
 def test_a_month_closes_on_versions_that_start_but_not_on_those_that_end_then(answer):
@@ -181,7 +182,8 @@ def test_each_drop_is_accounted_for(answer):
 
 
 def test_every_broken_rule_is_named_in_order(answer):
-    rows = [order("1", "A", "0.00", None, "2024-02-30"), *[order("2", "A", None, 0)] * 2, order("3", None, "0.01")]
+    rows = [order("1", "A", "0.00", None, "2024-02-30"), order("3", None, "0.01")]
+    rows += [order("2", "A", None, 0)] * 2
     assert [row[-1] for row in answer("order_rule_violations", order_drops=drop(0, *rows))] == [
         "price_not_positive,qty_missing,date_invalid",
         *["price_missing,qty_not_positive"] * 2,
@@ -213,18 +215,22 @@ def test_a_feed_that_has_stopped_is_missing_every_day_since(answer):
     customers = [row for number in range(12) for row in drop(number, customer("A"))]
     orders = [row for number in range(9) for row in drop(number, order("1", "A"))]
     alerts = answer("drop_volume_alerts", customer_drops=customers, order_drops=orders)
-    assert [row[-1] for row in alerts if row[0] == "order"] == ["no_baseline"] * 7 + ["ok"] * 2 + ["missing"] * 3
+    statuses = [row[-1] for row in alerts if row[0] == "order"]
+    assert statuses == ["no_baseline"] * 7 + ["ok"] * 2 + ["missing"] * 3
 
 
 def test_an_order_keeps_two_lines_of_one_item_and_a_correction_replaces_its_own(answer):
     def line(number, item):
         return "O1", number, *order("O1", "A", item=item)[1:]
 
-    lines = drop(0, line(1, "Pan"), line(2, "Pan"), line(3, "Ketle"), line(None, "Pan")) + drop(1, line(3, "Kettle"))
+    lines = drop(0, line(1, "Pan"), line(2, "Pan"), line(3, "Ketle"), line(None, "Pan"))
+    lines += drop(1, line(3, "Kettle"))
     found = answer("order_line_summary_load", order_line_drops=lines, customer_drops=drop(0, customer("A")))
     assert [(row[5], row[9]) for row in found] == [("Kettle", 3), ("Pan", 1), ("Pan", 2)]
 
 
 def test_every_emptied_drop_is_warned_of(answer, caplog):
-    answer("cleaning_removed_counts", order_drops=[row for n in range(150) for row in drop(n, order("1", ""))])
+    answer(
+        "cleaning_removed_counts", order_drops=[row for n in range(150) for row in drop(n, order("1", ""))]
+    )
     assert caplog.text.count("Cleaning leaves no row") == 150
