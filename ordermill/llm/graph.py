@@ -41,6 +41,13 @@ def tally(nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.nda
     )
 
 
+def clique_tallies(cliques: DataFrame) -> DataFrame:
+    """The tallies of nodes (node, copies, crowd) that are known to link with all others of their crowd."""
+    totals = cliques.groupBy("crowd").agg(F.min("node").alias("other"), F.sum("copies").alias("total"))
+    n_links = (F.col("total") - F.col("copies")).alias("n_links")
+    return splittable_join(cliques, totals, ["crowd"]).select("node", "other", n_links)
+
+
 def with_groups(nodes: DataFrame, tallies: DataFrame, scratch: Scratch) -> DataFrame:
     """Add to `nodes` (node, copies, first) the `leader` of each one's group and its `n_links`.
 

@@ -9,8 +9,9 @@
 5. Within a tile or a pair of tiles, bitmap signatures (Sandes et al., 2020) bound the overlaps from
    above, and sorted arrays are intersected for the pairs that remain.
 
-Links never become rows: a task returns link counts and a spanning forest. Shingles are compared by
-their 64-bit hashes.
+Links never become rows: a task returns link counts and a spanning forest. A crowd of near copies is
+first measured against a pivot, which settles its inner links without comparing its tiles. Shingles
+are compared by their 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from ordermill.errors import SettingsError
 from ordermill.llm.arrays import as_lists, bounds_of, from_lists, owners_of, ranges, text_batches
 from ordermill.llm.frames import Workspace, ids_and_texts, let
-from ordermill.llm.graph import TALLY_SCHEMA, tally, with_groups
+from ordermill.llm.graph import TALLY_SCHEMA, clique_tallies, tally, with_groups
 from ordermill.llm.shared_shingles import count_shared
 from ordermill.llm.shingles import shingle_sets, similar_pairs
 from ordermill.operators.components import connected_components
@@ -107,26 +108,47 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
 
 
 def _anchor_votes(sets: DataFrame) -> DataFrame:
-    """Each set's smallest hashes, with how many sets name them (`votes`) and the first that does."""
+    """Each set's smallest hashes, with how many sets name them (`votes`) and the most copied that does."""
     candidate = F.explode(F.slice("shingles", 1, _ANCHOR_CANDIDATES)).alias("candidate")
-    named = sets.select("node", "size", candidate)
-    votes = named.groupBy("candidate").agg(F.count("*").alias("votes"), F.min("node").alias("pivot"))
+    named = sets.select("node", "size", "copies", candidate)
+    pivot = F.max(F.struct("copies", "node")).alias("pivot")
+    votes = named.groupBy("candidate").agg(F.count("*").alias("votes"), pivot)
     return splittable_join(named, votes, ["candidate"])
 
 
-def _pivot_links(sets: DataFrame, votes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The links between sets that would fill several tiles and the pivots of their candidates."""
-    crowded = votes.where((F.col("votes") > similarity.tile_sets) & (F.col("node") != F.col("pivot")))
-    pairs, shingles = crowded.select("node", F.col("pivot").alias("other")), sets.select("node", "shingles")
-    pairs = pairs.distinct().join(shingles, "node")
+def _pivot_distances(sets: DataFrame, votes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets that would fill several tiles, each with its `distance` to its candidates' pivots."""
+    crowded = votes.where(F.col("votes") > similarity.tile_sets).drop("candidate", "votes").distinct()
+    shingles = sets.select("node", "shingles")
+    pairs = crowded.withColumn("other", F.col("pivot.node")).join(shingles, "node")
     pairs = splittable_join(pairs, shingles.toDF("other", "others"), ["other"])
-    overlap, total = F.size(F.array_intersect("shingles", "others")), F.size("shingles") + F.size("others")
-    linked = overlap.cast("long") * (100 + similarity.percent) >= total.cast("long") * similarity.percent
-    return pairs.where(linked).select("node", "other")
+    both_sizes = F.col("size") + F.size("others")
+    distance = both_sizes - 2 * F.size(F.array_intersect("shingles", "others"))
+    return pairs.withColumns({"both_sizes": both_sizes, "distance": distance}).drop("shingles", "others")
+
+
+def _crowds(
+    distances: DataFrame, percent: int, count_links: bool, workspace: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """Crowds (node, crowd) whose members need not be compared with each other, and their tallies.
+
+    For groups alone, it is enough that links to pivots connect them. To count links, each must use up
+    no more than its own half of the tolerated distance to one pivot: then all link with all.
+    """
+
+    def within(size: str) -> DataFrame:
+        return distances.where((100 + percent) * F.col("distance") <= (100 - percent) * F.col(size))
+
+    if count_links:
+        cliques = within("size").groupBy("node", "copies").agg(F.max("pivot")["node"].alias("crowd"))
+        return cliques.drop("copies"), clique_tallies(cliques)
+    stars = within("both_sizes").select("node", "other")
+    crowds = connected_components(stars, workspace).withColumnRenamed("component", "crowd")
+    return workspace.keep(crowds), stars.withColumn("n_links", F.lit(0))
 
 
 def _tiles(sets: DataFrame, votes: DataFrame, crowds: DataFrame | None, similarity: Similarity) -> DataFrame:
-    """Deal the sets into tiles by size band and anchor. A tile never mixes `crowds` (node, component).
+    """Deal the sets into tiles by size band and anchor. A tile never mixes `crowds` (node, crowd).
 
     A set's anchor is its smallest candidate with an ordinary number of votes, so neither its own edits
     nor boilerplate that it shares with strangers keep it from its near copies.
@@ -143,7 +165,7 @@ def _tiles(sets: DataFrame, votes: DataFrame, crowds: DataFrame | None, similari
     if crowds is None:
         placed = placed.withColumn("crowd", F.lit(None).cast("long"))
     else:
-        placed = placed.join(crowds.withColumnRenamed("component", "crowd"), "node", "left")
+        placed = placed.join(crowds, "node", "left")
     placed = placed.withColumn("cell", F.xxhash64("anchor", "band", "crowd"))
 
     load = F.greatest(F.count("*") / similarity.tile_sets, F.sum("size") / similarity.tile_shingles)
@@ -206,8 +228,9 @@ def _compare(tiles: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
                 found.append(tally(nodes.to_numpy(), copies.to_numpy(), *links))
             yield pa.concat_batches(found)
 
-    tiles, split = tiles.select("tile", "members"), F.size("members").alias("split")
-    alone = tiles.select(split, "members").where(F.col("split") > 1)
+    split = F.size("members").alias("split")
+    alone = tiles.where("crowd IS NULL").select(split, "members").where(F.col("split") > 1)
+    tiles = tiles.select("tile", "members")
     paired = splittable_join(pairs, tiles, ["tile"])
     paired = splittable_join(paired, tiles.toDF("other", "others"), ["other"])
     blocks = alone.union(paired.select(split, F.concat("members", "others")))
@@ -217,23 +240,23 @@ def _compare(tiles: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
 def _grouped_rows(documents: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """Every row with the `leader` of its group, null if it can link with nothing, and its `n_links`.
 
-    Counting the links of a crowd of near copies takes a look at each pair of its tiles. Without
-    `count_links`, crowds are first connected through pivots in linear work, and the counts are void.
+    Without `count_links`, looser crowds can be settled through pivots, and the counts are void.
     """
     workspace = Workspace(documents.sparkSession, "jaccard-join")
     rows = _measured_rows(documents, similarity, workspace)
     may_link = F.col("digest").isNotNull()
     sets = workspace.keep(_distinct_sets(rows.where(may_link)))
-    votes, crowds = workspace.keep(_anchor_votes(sets)), None
-    if not count_links:
-        stars, n_stars = workspace.keep_and_count(_pivot_links(sets, votes, similarity))
-        crowds = workspace.keep(connected_components(stars, workspace)) if n_stars else None
+    votes = workspace.keep(_anchor_votes(sets))
+    distances, crowded = workspace.keep_and_count(_pivot_distances(sets, votes, similarity))
+    crowds = settled = None
+    if crowded:
+        crowds, settled = _crowds(distances, similarity.percent, count_links, workspace)
 
     tiles = workspace.keep(_tiles(sets, votes, crowds, similarity))
     postings = workspace.keep(_prefix_postings(tiles, similarity.percent))
     tallies = _compare(tiles, _tile_pairs(postings), similarity.percent)
-    if crowds is not None:
-        tallies = tallies.union(stars.withColumn("n_links", F.lit(0)))
+    if crowded:
+        tallies = tallies.union(settled)
 
     groups = with_groups(sets.select("node", "digest", "copies", "first"), tallies, workspace)
     rows, groups = rows.drop("shingles"), groups.select("digest", "leader", "n_links")

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ordermill.llm import queries, queries_sql
+from ordermill.llm import jaccard_join, queries, queries_sql
 from ordermill.llm.arrays import bounds_of
 from ordermill.llm.jaccard_join import Similarity, drop_near_copies, link_similar
 from ordermill.llm.shingles import shingle_sets, similar_pairs
@@ -81,6 +81,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert rows_of(kept, "doc_id", "text", "rank") == in_order((*row, "rank") for row in leaders)
 
 
+def test_the_links_of_a_tight_crowd_are_counted_without_comparing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "similar_pairs", None)
+    text = prose(30, 100)
+    result = link_similar(documents(spark, [(n, f"{text} variant{n}") for n in range(3000)]))
+    assert rows_of(result) == [(n, 97, 0, 2999) for n in range(3000)]
+
+
 def test_the_query_over_the_sample_documents(spark):
     result = queries.near_duplicate_documents(spark, sample_dir("sf0.01"))
     assert rows_of(result) == in_order(all_pairs_join(sample_rows("documents", "doc_id", "text")))
