@@ -3,30 +3,33 @@
 Equal vectors become one node. Every node is routed to its leaves in all trees, and the vectors of a
 leaf are compared exactly. A leaf that is too full is cut into parts, and each pair of parts is a
 task of its own. A link counts only in the first leaf that its ends share, so the counts add up
-without links ever becoming rows.
+without links ever becoming rows. The vectors of a crowd, all within half the linking angle of one
+pivot, are known to link with each other and are not compared.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermill.errors import SettingsError
 from ordermill.llm.arrays import as_lists, from_lists, owners_of
-from ordermill.llm.frames import Workspace, bounded_sample
-from ordermill.llm.graph import TALLY_SCHEMA, tally, with_groups
+from ordermill.llm.frames import Workspace, bounded_sample, let
+from ordermill.llm.graph import TALLY_SCHEMA, clique_tallies, tally, with_groups
 from ordermill.llm.projection_forest import Tree, grow_forest, rescaled, unit
 from ordermill.operators.joins import splittable_join
 
 # A leaf's id is its node number, with its tree's number above these bits.
 _NODE_BITS = 48
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -90,6 +93,45 @@ def _routed(nodes: DataFrame, forests: dict[int, list[Tree]]) -> DataFrame:
     return nodes.mapInArrow(route, T.StructType([*nodes.schema]).add("leaves", T.ArrayType(T.LongType())))
 
 
+def _cosine(left: str, right: str) -> Column:
+    def direction(name: str) -> Column:
+        largest = F.greatest(F.array_max(name), -F.array_min(name)).cast("double")
+        return let(largest, lambda scale: F.transform(name, lambda part: part / scale))
+
+    def dot(a: Column, b: Column) -> Column:
+        return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+    both = F.array(direction(left), direction(right))
+    return let(both, lambda v: dot(v[0], v[1]) / F.sqrt(dot(v[0], v[0]) * dot(v[1], v[1])))
+
+
+def _crowds(routed: DataFrame, search: Search) -> DataFrame:
+    """The nodes of overfull leaves that lie within half the linking angle of such a leaf's first node."""
+    members = routed.select("node", "copies", "dims", F.explode("leaves").alias("leaf"))
+    leaves = members.groupBy("dims", "leaf").agg(F.count("*").alias("size"), F.min("node").alias("crowd"))
+    pairs = splittable_join(members, leaves.where(F.col("size") > search.part_size), ["dims", "leaf"])
+    vectors = routed.select("node", "vector")
+    pairs = pairs.select("node", "copies", "crowd").distinct().join(vectors, "node")
+    pairs = splittable_join(pairs, vectors.toDF("crowd", "pivot"), ["crowd"])
+    close = pairs.where(_cosine("vector", "pivot") >= math.sqrt((1 + search.cosine) / 2) + _ROUNDING)
+    return close.groupBy("node", "copies").agg(F.min("crowd").alias("crowd"))
+
+
+def _parts(members: DataFrame, part_size: int) -> DataFrame:
+    """For each overfull leaf, its `main` crowd, and how many parts that crowd and the rest need."""
+    crowds = members.groupBy("dims", "leaf", "crowd").agg(F.count("*").alias("size"))
+    largest = F.max(F.when(F.isnotnull("crowd"), F.struct("size", "crowd"))).alias("largest")
+    leaves = crowds.groupBy("dims", "leaf").agg(F.sum("size").alias("size"), largest)
+    in_main = F.coalesce("largest.size", F.lit(0))
+    return leaves.where(F.col("size") > part_size).select(
+        "dims",
+        "leaf",
+        F.col("largest.crowd").alias("main"),
+        F.ceil(in_main / part_size).alias("main_parts"),
+        F.ceil((F.col("size") - in_main) / part_size).alias("other_parts"),
+    )
+
+
 def _met_before(earlier: pa.ChunkedArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Whether the ends of each link share one of their `earlier` leaves."""
     involved = np.flatnonzero(np.bincount(np.append(left, right)))
@@ -110,28 +152,33 @@ def _compare_leaves(routed: DataFrame, trees: range, search: Search, workspace:
         vectors = rescaled(_matrix(block["vector"]))
         products = vectors @ vectors.T
         squares = products.diagonal()
-        left, right = np.nonzero(np.triu(products / np.sqrt(np.outer(squares, squares)) >= cosine, 1))
+        linked = products / np.sqrt(np.outer(squares, squares)) >= cosine
+        sides, part = block["side"].to_numpy(), block["part"].to_numpy()
+        linked &= sides[:, None] != sides
         if block["low"][0] != block["high"][0]:
-            part = block["part"].to_numpy()
-            across = part[left] != part[right]
-            left, right = left[across], right[across]
+            linked &= part[:, None] != part
+        left, right = np.nonzero(np.triu(linked, 1))
         new = ~_met_before(block["earlier"], left, right)
         nodes, copies = block["node"].to_numpy(), block["copies"].to_numpy()
         return pa.table(tally(nodes, copies, left[new], right[new]))
 
     members = routed.select("*", F.posexplode("leaves").alias("position", "leaf"))
     members = members.where(F.shiftright("leaf", _NODE_BITS).between(trees[0], trees[-1]))
-    sizes = members.groupBy("dims", "leaf").agg(F.ceil(F.count("*") / search.part_size).alias("parts"))
-    members = splittable_join(members, workspace.keep(sizes.where("parts > 1")), ["dims", "leaf"], "left")
-
-    parts = F.coalesce("parts", F.lit(1))
-    members = members.withColumn("part", F.pmod(F.xxhash64("node"), parts))
-    blocks = members.withColumn("partner", F.explode(F.sequence(F.lit(0), parts - 1))).select(
+    overfull = workspace.keep(_parts(members, search.part_size))
+    members = splittable_join(members, overfull, ["dims", "leaf"], "left")
+
+    # The main crowd's parts come last, and meet only the others.
+    in_main, draw = F.col("crowd") == F.col("main"), F.xxhash64("node")
+    others, main_parts = F.greatest("other_parts", F.lit(1)), F.coalesce("main_parts", F.lit(0))
+    own = F.when(in_main, others + F.pmod(draw, main_parts)).otherwise(F.pmod(draw, others))
+    partners = F.sequence(F.lit(0), F.when(in_main, others).otherwise(others + main_parts) - 1)
+    blocks = members.withColumn("part", own).withColumn("partner", F.explode(partners)).select(
         "dims",
         "leaf",
         F.least("part", "partner").alias("low"),
         F.greatest("part", "partner").alias("high"),
         "part",
+        F.coalesce("crowd", -1 - F.col("node")).alias("side"),
         "node",
         "copies",
         "vector",
@@ -163,9 +210,14 @@ def link_embeddings(embeddings: DataFrame, search: Search = Search()) -> DataFra
 
     forests = _forests(nodes, search)
     routed = workspace.keep(_routed(nodes, forests))
-    trees, step = range(max(map(len, forests.values()), default=1)), search.trees_per_pass
-    passes = [_compare_leaves(routed, trees[at : at + step], search, workspace) for at in trees[::step]]
-    groups = with_groups(nodes.drop("vector", "dims"), reduce(DataFrame.union, passes), workspace)
+    crowds = workspace.keep(_crowds(routed, search))
+    placed = workspace.keep(routed.join(crowds.drop("copies"), "node", "left"))
+    workspace.release(routed)
+
+    trees, step = range(max(map(len, forests.values()), default=0)), search.trees_per_pass
+    passes = [_compare_leaves(placed, trees[at : at + step], search, workspace) for at in trees[::step]]
+    tallies = reduce(DataFrame.union, passes, clique_tallies(crowds))
+    groups = with_groups(nodes.drop("vector", "dims"), tallies, workspace)
 
     members = rows.where(usable).join(nodes.select("vector", "node"), "vector").drop("vector")
     linked = splittable_join(members, groups, ["node"]).select("vec_id", "n_links", "leader")

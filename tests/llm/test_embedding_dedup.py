@@ -41,9 +41,10 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
 
 def test_a_crowd_split_over_many_tasks_counts_each_link_once(spark):
     random = np.random.default_rng(2)
-    crowd = partners(unit(np.ones((150, 16))), 0.9999, random)
+    centres = unit(np.ones((150, 16)))
+    crowd = np.vstack([partners(centres, 0.9999, random), partners(centres[:50], 0.976, random)])
     rows = list(enumerate(np.vstack([random.normal(size=(300, 16)), crowd, crowd[:20]]).tolist()))
-    result = link_embeddings(embeddings(spark, rows), Search(leaf_size=64, part_size=40))
+    result = link_embeddings(embeddings(spark, rows), Search(recall=0.9999, leaf_size=64, part_size=40))
     assert rows_of(result) == all_pairs(rows)
 
 
