@@ -18,6 +18,7 @@ _WIDE_ROW_OPTIONS = {
     "parquet.block.size": 8 << 20,
     "parquet.page.size.row.check.min": 1,
 }
+_MOST_TASKS = 100_000
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -45,9 +46,12 @@ def shard_count(documents: DataFrame, text_bytes_per_shard: int) -> int:
 
 
 def by_shard(parcels: DataFrame, shards: int) -> GroupedData:
-    """One task for each `shard`. Hashing so few keys would give some tasks several and others none."""
+    """One task for each `shard`. Hashing so few keys would give some tasks several and others none.
+
+    Beyond the number of tasks that a shuffle handles well, each takes several shards in turn.
+    """
     numbered = parcels.withColumn("shard", F.col("shard").cast("int"))
-    return numbered.repartitionById(shards, F.col("shard")).groupBy("shard")
+    return numbered.repartitionById(min(shards, _MOST_TASKS), F.col("shard")).groupBy("shard")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -44,6 +44,12 @@ def bootstrap_tagger(documents: DataFrame, sample_size: int = 2000) -> Tagger:
     return train_tagger(labelled_examples(passages, count=4000))
 
 
+def _trimmed(text: str, span: Span) -> Span:
+    value = text[span.start : span.end].lstrip()
+    start = span.end - len(value)
+    return Span(span.kind, start, start + len(value.rstrip()))
+
+
 def _detect(texts: Sequence[str], tagger: Tagger) -> Iterator[tuple[list[Span], list[Span]]]:
     """For each text, the patterns' spans and all spans. A tagged span within a pattern's adds nothing."""
     for text, tagged in zip(texts, tagger.spans(texts)):
@@ -53,7 +59,7 @@ def _detect(texts: Sequence[str], tagger: Tagger) -> Iterator[tuple[list[Span],
             covered[start:end] = b"\1" * (end - start)
         added = [
             span
-            for span in tagged
+            for span in (_trimmed(text, span) for span in tagged)
             if span.end - span.start >= _SHORTEST
             and _TELLTALE.search(text, span.start, span.end)
             and 0 in covered[span.start : span.end]
