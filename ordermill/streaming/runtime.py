@@ -128,8 +128,10 @@ def first_arrivals(stream: DataFrame, key: Sequence[str], *firsts: Column) -> Da
     `dropDuplicates` would keep an arbitrary row of that batch. Keys are remembered in the state
     store for good, since a resend may come months later; a batch touches only its own keys.
     """
-    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*key)
-    seen = seen.agg(*firsts, (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    # The subquery draws one random tag per batch. It is typed as an instant, like the tags in older state.
+    drawn = F.timestamp_micros(F.xxhash64(F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID"))))
+    seen = stream.withColumn("_batch", stream.sparkSession.range(1).select(drawn).scalar()).groupBy(*key)
+    seen = seen.agg(*firsts, (F.min("_batch") == F.max("_batch")).alias("_is_new"))
     return seen.where("_is_new").drop("_is_new")
 
 
