@@ -16,7 +16,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 
     In each pass every node moves to the neighbour with the smallest hash, and the links shrink to
     those between different destinations. A constant share of nodes goes each time, so even a long
-    chain takes only logarithmically many passes, and no pass gathers a component in one task.
+    chain takes only logarithmically many passes, and no pass gathers a component in one task. In
+    every other pass a node may stay where it is; in the rest it must move, which folds a star at once.
     """
     moves = []
     for seed in count():
@@ -27,7 +28,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         links = links.select(F.inline(both_ways)).distinct()
         ends = [F.col(name).alias("id") for name in links.columns]
         ranked = [F.struct(F.xxhash64(end, F.lit(seed)), end) for end in ends]
-        leaders = links.groupBy("node").agg(F.min(F.least(*ranked))["id"].alias("component"))
+        destination = F.least(*ranked) if seed % 2 else ranked[1]
+        leaders = links.groupBy("node").agg(F.min(destination)["id"].alias("component"))
 
         moved = splittable_join(links, leaders, ["node"])
         moved = splittable_join(moved, leaders.toDF("other", "other_component"), ["other"])

@@ -24,6 +24,7 @@ from ordermill.operators.quantiles import exact_quantiles
 from ordermill.operators.spend import order_totals
 from ordermill.operators.validation import ScreeningCounts, entry_rules, screen
 from ordermill.schemas import CUSTOMER, CUSTOMER_MASTER, ORDER, ORDER_DROP
+from ordermill.sources.folders import child_names
 from tests.support import customer, drop, frame, in_order, night, order, rows_of
 
 
@@ -158,3 +159,9 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark, scratch):
     for node, component in rows_of(connected_components(links, scratch)):
         members.setdefault(component, []).append(node)
     assert sorted(members.values()) == [[*range(301)], [*range(1000, 1200)], [2000, 2001, 2002]]
+
+
+def test_a_star_of_any_size_is_one_component_after_two_passes(spark, scratch):
+    star = spark.range(1, 20_000).selectExpr("id AS node", "0L AS other")
+    assert rows_of(connected_components(star, scratch).groupBy("component").count(), "count") == [(20_000,)]
+    assert len(child_names(spark, scratch.folder)) == 2
