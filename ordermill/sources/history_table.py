@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -147,10 +148,6 @@ class HistoryTable:
         """The active versions, without scanning the closed history."""
         return self._not_superseded(commit or self.latest()).where("is_active")
 
-    def read_partition(self, value: object) -> DataFrame:
-        """The versions with that value, or None, in the partition column, from their own folders alone."""
-        return self.read(self.latest().in_partitions([value]))
-
     def withdrawn(self) -> DataFrame:
         """The versions that rollbacks have set aside, unchanged."""
         return self.log.scan(self.latest(), _WITHDRAWN)
@@ -194,20 +191,38 @@ class HistoryTable:
 
     def as_sql(self, commit: Commit) -> str:
         """`read` as SQL text, for a catalog view."""
-        same = " AND ".join(f"v.`{name}` = c.`{name}`" for name in [*self.key, "start_date"])
-        return f"""
-            SELECT v.* FROM ({self.log.scan_sql(commit, _OPENED)}) v
-            LEFT ANTI JOIN ({self.log.scan_sql(commit, _JUST_CLOSED)}) c ON v.is_active AND {same}
-            UNION ALL ({self.log.scan_sql(commit, _CLOSED, _JUST_CLOSED)})"""
+        opened, superseded = (self.log.scan_sql(commit, role) for role in (_OPENED, _JUST_CLOSED))
+        closed = self.log.scan_sql(commit, _CLOSED, _JUST_CLOSED)
+        branches = [
+            f"SELECT v.* FROM ({opened}) v LEFT ANTI JOIN ({superseded}) c ON {same} WHERE {scope}"
+            for scope, same in self._supersession_rules()
+        ]
+        return " UNION ALL ".join([*branches, f"({closed})"])
+
+    def _supersession_rules(self) -> list[tuple[str, str]]:
+        """Which opened versions `v`, each with when a just closed version `c` supersedes them.
+
+        Spark carries a filter on the partition column over to `c` only along a plain equality, so the
+        null partition needs a rule of its own.
+        """
+        same = " AND ".join(["v.is_active", *(f"v.`{n}` = c.`{n}`" for n in [*self.key, "start_date"])])
+        if not (column := self.log.partition_column):
+            return [("true", same)]
+        return [
+            (f"v.`{column}` IS NOT NULL", f"{same} AND v.`{column}` = c.`{column}`"),
+            (f"v.`{column}` IS NULL", f"{same} AND c.`{column}` IS NULL"),
+        ]
 
     def _not_superseded(self, commit: Commit) -> DataFrame:
         opened = self.log.scan(commit, _OPENED)
         if not commit.parts_of(_JUST_CLOSED):
             return opened
-        superseded = self.log.scan(commit, _JUST_CLOSED).select(
-            *self.key, "start_date", F.lit(True).alias("is_active")
-        )
-        return opened.join(superseded, superseded.columns, "left_anti").select(*opened.columns)
+        superseded = self.log.scan(commit, _JUST_CLOSED).alias("c")
+        branches = [
+            opened.alias("v").where(scope).join(superseded, F.expr(same), "left_anti")
+            for scope, same in self._supersession_rules()
+        ]
+        return reduce(DataFrame.union, branches)
 
     def _written(self, versions: DataFrame, role: Column, figures: Sequence[Column]) -> Draft:
         observed = Observation()

@@ -347,7 +347,7 @@ def test_a_rollback_is_atomic_loses_nothing_and_lets_merges_resume(spark, merge,
     assert rows_of(history.withdrawn()) == [version(ANA_MOVED, bought, 2) for bought in (KETTLE, WHISK)]
 
 
-def test_a_correction_moves_an_order_to_another_day_in_both_tables(spark, tmp_path):
+def test_a_correction_moves_an_order_to_another_day_in_both_tables(spark, tmp_path, database):
     paths = {"table_path": str(tmp_path / "orders"), "history_path": str(tmp_path / "history")}
     moved, undated = order("O1", "C1", day="2024-01-02"), order("O2", "C1", day="soon")
     for number, orders in ((0, [KETTLE, undated]), (1, [moved]), (1, [moved])):
@@ -357,11 +357,13 @@ def test_a_correction_moves_an_order_to_another_day_in_both_tables(spark, tmp_pa
     current = rows_of(settings.table(spark).read(), "order_id", "order_day")
     assert current == [("O1", date(2024, 1, 2)), ("O2", None)]
     history = settings.history(spark)
-    assert history.read().count() == 3
-    first_day = history.read_partition(date(2024, 1, 1))
-    assert rows_of(first_day, "order_id", "end_date") == [("O1", night(1))]
-    assert all("order_day=2024-01-01" in path for path in first_day.inputFiles())
-    assert rows_of(history.read_partition(None), "order_id") == [("O2",)]
+    database.register_view("versions", history)
+    for versions in (history.read(), database.table("versions")):
+        assert versions.count() == 3
+        first_day, second_day = (versions.where(F.col("order_day") == date(2024, 1, day)) for day in (1, 2))
+        assert rows_of(first_day, "order_id", "end_date") == [("O1", night(1))]
+        assert metric_total(second_day, "numFiles") == 1
+        assert rows_of(versions.where("order_day IS NULL"), "order_id") == [("O2",)]
 
 
 def test_joining_two_long_histories_takes_work_in_proportion_to_the_result(spark, scratch):
