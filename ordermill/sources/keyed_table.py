@@ -38,11 +38,18 @@ class KeyedTable(ABC):
         self.max_parts = max_parts
 
     def read(self, commit: Commit | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table, or only its rows for `keys`, which are selected before parts are combined."""
+        """The table, or only its rows for `keys`, which are selected before parts are combined.
+
+        If their first column is text or a whole number, its range reaches the scan.
+        """
         commit = commit or self.log.latest()
         rows, is_split = self.log.scan(commit, _ROWS), self._is_split(commit)
         if keys is None:
             return self._finish(self._folded(commit) if is_split else rows)
+        first = F.col(self.key[0])
+        if isinstance(rows.schema[self.key[0]].dataType, T.StringType | T.IntegralType):
+            least, greatest = keys.agg(F.min(first), F.max(first)).first()
+            rows = rows.where(first.between(least, greatest) | first.isNull())
         rows = self._matching(rows, keys.select(*self.key).distinct())
         return self._finish(self._combine(rows) if is_split else rows)
 
@@ -61,8 +68,11 @@ class KeyedTable(ABC):
         return self.log.publish(base, rows.schema, self._stored_with(base, rows), marks)
 
     def _stored_with(self, base: Commit, update: DataFrame) -> Parts:
-        """Write an update of one row per key, and return all parts of the table after it."""
-        parts = combined(base.parts, self.log.write(update, _ROWS))
+        """Write an update of one row per key, and return all parts of the table after it.
+
+        Files are sorted by key, so that a filter on the first key column skips most of their pages.
+        """
+        parts = combined(base.parts, self.log.write(update.sortWithinPartitions(*self.key), _ROWS))
         if len(parts.get(_ROWS, [])) <= self.max_parts:
             return parts
         rows = self._finish(self._folded(replace(base, parts=parts)))

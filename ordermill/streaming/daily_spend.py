@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import newest_first
 from ordermill.functions.money import line_amount
+from ordermill.operators.cleaning import clean
 from ordermill.operators.enrichment import current_orders
 from ordermill.schemas import ORDER_DETAILS, ORDER_DROP, SUMMARY_KEY, TOTAL
 from ordermill.sources.catalog import publish
@@ -37,7 +38,8 @@ def movements(replacing: DataFrame) -> DataFrame:
 
 def run(spark: SparkSession, settings: StreamSettings) -> None:
     """Apply each batch's net effect to the spend table. No row is ever too late."""
-    current = UpsertTable(spark, settings.folder("current_order"), SUMMARY_KEY, "loaded_at")
+    # A batch spans all customers but mostly recent orders, so only order_id can narrow the scan.
+    current = UpsertTable(spark, settings.folder("current_order"), ["order_id", "cust_id"], "loaded_at")
     spend = spend_table(spark, settings)
 
     def on_batch(batch: Batch) -> None:
@@ -45,7 +47,7 @@ def run(spark: SparkSession, settings: StreamSettings) -> None:
         if batch.is_in(base):
             return
         incoming = current_orders(batch.rows)
-        stored = current.read(base, keys=batch.rows) if base.version else incoming.limit(0)
+        stored = current.read(base, keys=clean(batch.rows)) if base.version else incoming.limit(0)
         with temporary_scratch(spark) as scratch:
             replacing = scratch.keep(replacements(incoming, stored))
             # Spend goes first: a retry can only work out the movements while the old rows are current.

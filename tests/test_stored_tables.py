@@ -196,6 +196,7 @@ def test_a_small_upsert_reads_no_stored_row_and_its_readers_shuffle_none(spark,
     assert not scanned and files_under(tmp_path / "data").items() > stored.items()
 
     assert metric_total(table.read(), "shuffleRecordsWritten") == 3
+    assert metric_total(table.read(keys=frame(spark, [("7",)], "key string")), "numOutputRows") < 50_000
     assert table.read().count() == 50_001
     assert rows_of(table.read().where("key = '7'"), "text") == [("changed",)]
 
