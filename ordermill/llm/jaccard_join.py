@@ -36,7 +36,9 @@ from ordermill.operators.components import connected_components
 from ordermill.operators.joins import splittable_join
 
 _ANCHOR_CANDIDATES = 9
-_ROWS = "doc_id long, row_key long, n_shingles long, digest binary, shingles array<long>"
+# The crowd of sets that share much but cannot link with each other. No node has this number.
+_STRANGERS = 2**63 - 1
+_ROWS = "doc_id long, row_key long, n_shingles long, n_own long, digest binary, shingles array<long>"
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,8 @@ def _measured_rows(documents: DataFrame, similarity: Similarity, workspace: Work
         for batch, texts in text_batches(batches):
             shingles, bounds = shingle_sets(texts, width)
             sizes = np.diff(bounds)
-            kept = np.where(100 * batch["n_shared"].fill_null(0).to_numpy() >= percent * sizes, sizes, 0)
+            shared = batch["n_shared"].fill_null(0).to_numpy()
+            kept = np.where(100 * shared >= percent * sizes, sizes, 0)
             digests = [
                 xxhash.xxh3_128_digest(shingles[start : start + size]) if size else None
                 for start, size in zip(bounds, kept)
@@ -87,6 +90,7 @@ def _measured_rows(documents: DataFrame, similarity: Similarity, workspace: Work
                     "doc_id": batch["doc_id"],
                     "row_key": batch["row_key"],
                     "n_shingles": sizes,
+                    "n_own": sizes - shared,
                     "digest": pa.array(digests, pa.binary()),
                     "shingles": as_lists(shingles[ranges(bounds[:-1], kept)], bounds_of(kept)),
                 }
@@ -102,6 +106,7 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
         F.count("*").alias("copies"),
         F.min(_rank()).alias("first"),
         F.min("n_shingles").alias("size"),
+        F.min("n_own").alias("n_own"),
         F.any_value("shingles").alias("shingles"),
     )
     return sets.withColumn("node", F.monotonically_increasing_id())
@@ -110,7 +115,7 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
 def _anchor_votes(sets: DataFrame) -> DataFrame:
     """Each set's smallest hashes, with how many sets name them (`votes`) and the most copied that does."""
     candidate = F.explode(F.slice("shingles", 1, _ANCHOR_CANDIDATES)).alias("candidate")
-    named = sets.select("node", "size", "copies", candidate)
+    named = sets.select("node", "size", "n_own", "copies", candidate)
     pivot = F.max(F.struct("copies", "node")).alias("pivot")
     votes = named.groupBy("candidate").agg(F.count("*").alias("votes"), pivot)
     return splittable_join(named, votes, ["candidate"])
@@ -134,17 +139,22 @@ def _crowds(
 
     For groups alone, it is enough that links to pivots connect them. To count links, each must use up
     no more than its own half of the tolerated distance to one pivot: then all link with all.
+    Of the rest, those with more than that half in shingles of their own link with none of their like.
     """
 
-    def within(size: str) -> DataFrame:
-        return distances.where((100 + percent) * F.col("distance") <= (100 - percent) * F.col(size))
+    def within(distance: str, size: str) -> Column:
+        return (100 + percent) * F.col(distance) <= (100 - percent) * F.col(size)
 
     if count_links:
-        cliques = within("size").groupBy("node", "copies").agg(F.max("pivot")["node"].alias("crowd"))
-        return cliques.drop("copies"), clique_tallies(cliques)
-    stars = within("both_sizes").select("node", "other")
-    crowds = connected_components(stars, workspace).withColumnRenamed("component", "crowd")
-    return workspace.keep(crowds), stars.withColumn("n_links", F.lit(0))
+        close = distances.where(within("distance", "size")).groupBy("node", "copies")
+        cliques = close.agg(F.max("pivot")["node"].alias("crowd"))
+        crowds, tallies = cliques.drop("copies"), clique_tallies(cliques)
+    else:
+        stars = distances.where(within("distance", "both_sizes")).select("node", "other")
+        crowds = connected_components(stars, workspace).withColumnRenamed("component", "crowd")
+        tallies = stars.withColumn("n_links", F.lit(0))
+    strangers = distances.where(~within("n_own", "size")).select("node", F.lit(_STRANGERS))
+    return workspace.keep(crowds.union(strangers).groupBy("node").agg(F.min("crowd").alias("crowd"))), tallies
 
 
 def _tiles(sets: DataFrame, votes: DataFrame, crowds: DataFrame | None, similarity: Similarity) -> DataFrame:

@@ -88,6 +88,16 @@ def test_the_links_of_a_tight_crowd_are_counted_without_comparing_its_pairs(spar
     assert rows_of(result) == [(n, 97, 0, 2999) for n in range(3000)]
 
 
+def test_texts_that_share_a_template_but_cannot_link_are_not_paired(spark, monkeypatch):
+    def only_with_a_pivot(shingles, bounds, split, percent):
+        assert 1 in (split, len(bounds) - 1 - split)
+        return similar_pairs(shingles, bounds, split, percent)
+
+    monkeypatch.setattr(jaccard_join, "similar_pairs", only_with_a_pivot)
+    rows = [(n, f"{prose(30, 84)} {prose(1000 + n, 20)}") for n in range(3000)]
+    assert rows_of(link_similar(documents(spark, rows))) == [(n, 100, n, 0) for n in range(3000)]
+
+
 def test_the_query_over_the_sample_documents(spark):
     result = queries.near_duplicate_documents(spark, sample_dir("sf0.01"))
     assert rows_of(result) == in_order(all_pairs_join(sample_rows("documents", "doc_id", "text")))
