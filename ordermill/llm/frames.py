@@ -54,6 +54,11 @@ def by_shard(parcels: DataFrame, shards: int) -> GroupedData:
     return numbered.repartitionById(min(shards, _MOST_TASKS), F.col("shard")).groupBy("shard")
 
 
+def bulky(rows: DataFrame) -> DataFrame:
+    """A join side that is never broadcast. Stored copies compress so well that they only look small."""
+    return rows.hint("merge")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once for `body`. Otherwise a lambda that uses it computes it for every element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ordermill.errors import SettingsError
 from ordermill.llm.arrays import as_lists, bounds_of, from_lists, owners_of, ranges, text_batches
-from ordermill.llm.frames import Workspace, ids_and_texts, let
+from ordermill.llm.frames import Workspace, bulky, ids_and_texts, let
 from ordermill.llm.graph import TALLY_SCHEMA, clique_tallies, tally, with_groups
 from ordermill.llm.shared_shingles import count_shared
 from ordermill.llm.shingles import shingle_sets, similar_pairs
@@ -124,7 +124,7 @@ def _anchor_votes(sets: DataFrame) -> DataFrame:
 def _pivot_distances(sets: DataFrame, votes: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets that would fill several tiles, each with its `distance` to its candidates' pivots."""
     crowded = votes.where(F.col("votes") > similarity.tile_sets).drop("candidate", "votes").distinct()
-    shingles = sets.select("node", "shingles")
+    shingles = bulky(sets.select("node", "shingles"))
     pairs = crowded.withColumn("other", F.col("pivot.node")).join(shingles, "node")
     pairs = splittable_join(pairs, shingles.toDF("other", "others"), ["other"])
     both_sizes = F.col("size") + F.size("others")
@@ -180,7 +180,7 @@ def _tiles(sets: DataFrame, votes: DataFrame, crowds: DataFrame | None, similari
 
     load = F.greatest(F.count("*") / similarity.tile_sets, F.sum("size") / similarity.tile_shingles)
     placed = splittable_join(placed, placed.groupBy("cell").agg(F.ceil(load).alias("parts")), ["cell"])
-    members = placed.join(sets.select("node", "copies", "shingles"), "node")
+    members = placed.join(bulky(sets.select("node", "copies", "shingles")), "node")
     tiles = members.groupBy("cell", "band", "crowd", F.pmod(F.xxhash64("node"), "parts").alias("part")).agg(
         F.collect_list(F.struct("node", "copies", "shingles")).alias("members")
     )
@@ -212,7 +212,7 @@ def _prefix_postings(tiles: DataFrame, percent: int) -> DataFrame:
     common = splittable_join(held, counts, ["shingle"]).groupBy("tile")
     common = common.agg(F.sort_array(F.collect_list(F.struct("shingle", "holders"))).alias("common"))
     schema = "tile long, band long, crowd long, prefix array<long>"
-    found = tiles.join(common, "tile").mapInArrow(prefixes, schema)
+    found = tiles.join(bulky(common), "tile").mapInArrow(prefixes, schema)
     side = F.coalesce("crowd", -1 - F.col("tile")).alias("side")
     return found.select(F.explode("prefix").alias("shingle"), "band", side, "tile")
 
@@ -240,7 +240,7 @@ def _compare(tiles: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
 
     split = F.size("members").alias("split")
     alone = tiles.where("crowd IS NULL").select(split, "members").where(F.col("split") > 1)
-    tiles = tiles.select("tile", "members")
+    tiles = bulky(tiles.select("tile", "members"))
     paired = splittable_join(pairs, tiles, ["tile"])
     paired = splittable_join(paired, tiles.toDF("other", "others"), ["other"])
     blocks = alone.union(paired.select(split, F.concat("members", "others")))

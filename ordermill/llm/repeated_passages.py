@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ordermill.errors import SettingsError
 from ordermill.llm.arrays import as_lists, bounds_of, pack, ranges, text_batches, unpack
-from ordermill.llm.frames import Workspace, ids_and_texts, shard_count
+from ordermill.llm.frames import Workspace, bulky, ids_and_texts, shard_count
 from ordermill.llm.suffix_buckets import (
     ALONE,
     KEY,
@@ -251,7 +251,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 400) -> DataFra
     blocks = workspace.keep(blocks.withColumn("block", F.monotonically_increasing_id()))
 
     def updated(state: DataFrame, replies: DataFrame, hops: int) -> DataFrame:
-        answered = state.select("block", "suffixes", "decided").join(replies, "block")
+        answered = state.select("block", "suffixes", "decided").join(bulky(replies), "block")
         return workspace.keep(answered.mapInArrow(partial(refinement.update, hops=hops), _STATE))
 
     sampled = blocks.select("block", "data", "suffixes")
@@ -263,15 +263,15 @@ def remove_repeated_passages(documents: DataFrame, length: int = 400) -> DataFra
         states.append(updated(states[-1], replies, hops))
 
     early = states[1].drop("decided").toDF("block", "early_suffixes", "early_pointers")
-    refined = states[-1].drop("pointers").join(early, "block")
+    refined = states[-1].drop("pointers").join(bulky(early), "block")
     replies = sort_into_buckets(refined, refinement.contested_keys, shards, named=False)
-    refined = refined.join(replies, "block")
+    refined = refined.join(bulky(replies), "block")
     concluded = refined.mapInArrow(refinement.conclude, "block long, proven binary, contested binary")
     concluded = workspace.keep(concluded)
     for state in states:
         workspace.release(state)
 
-    last = workspace.keep(blocks.drop("suffixes", "decided").join(concluded, "block"))
+    last = workspace.keep(blocks.drop("suffixes", "decided").join(bulky(concluded), "block"))
     workspace.release(blocks)
     replies = workspace.keep(sort_into_buckets(last, refinement.last_keys, shards, named=False))
-    return last.join(replies, "block").mapInArrow(refinement.cut, _RESULT)
+    return last.join(bulky(replies), "block").mapInArrow(refinement.cut, _RESULT)
