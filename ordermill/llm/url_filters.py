@@ -21,6 +21,7 @@ from ordermill.llm.frames import Workspace, let
 from ordermill.operators.components import connected_components
 from ordermill.operators.joins import splittable_join
 
+# "allow" sorts before "block", so the smallest of several verdicts gives an allow precedence.
 ALLOW, BLOCK = "allow", "block"
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
@@ -110,13 +111,15 @@ def declared_targets(url: Column, html: Column) -> Column:
 def _best_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The winning `rule` and its verdict `ruling` for each `url` that has one.
 
-    Rules are found by an equi-join on the host's parent domains, so a list can be of any length.
+    A URL asks each of its parent domains how long their rules' paths are, and looks up its own path
+    cut to those lengths. Each join finds at most one partner for a row, so a list can be of any
+    length, and the URLs of a host are never paired with all its rules.
     """
     rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
-        F.col("verdict").alias("ruling"),
-        _ascii_lower(F.col("host")).alias("domain"),
-        F.coalesce("path", F.lit("")).alias("prefix"),
+        "verdict", _ascii_lower(F.col("host")).alias("domain"), F.coalesce("path", F.lit("")).alias("prefix")
     )
+    rules = rules.groupBy("domain", "prefix").agg(F.min("verdict").alias("ruling"))
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
 
     def parents(host: Column) -> Column:
         # No domain name, and so no rule, has more labels than half of the longest host's length.
@@ -124,16 +127,21 @@ def _best_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
         labels = F.sequence(F.lit(1), depth)
         return F.transform(labels, lambda n: F.call_function("substring_index", host, F.lit("."), -n))
 
+    def prefixes(path: Column) -> Column:
+        possible = F.filter("lengths", lambda length: length <= F.length(path))
+        return F.transform(possible, lambda length: F.substring(path, 1, length))
+
     url, rule = F.col("url"), F.concat("domain", "prefix")
     asked = urls.select(url, F.explode(let(host_of(url), parents)).alias("domain"))
-    fitting = splittable_join(asked, rules, ["domain"]).where(path_of(url).startswith(F.col("prefix")))
+    asked = splittable_join(asked, lengths, ["domain"])
+    asked = asked.select(url, "domain", F.explode(let(path_of(url), prefixes)).alias("prefix"))
+    fitting = splittable_join(asked, rules, ["domain", "prefix"])
     ranked = F.struct(F.length(rule), F.col("ruling") == ALLOW, rule.alias("rule"), "ruling")
     return fitting.groupBy(url).agg(F.max(ranked).alias("best")).select(url, "best.rule", "best.ruling")
 
 
 def _alias_rulings(ruled: DataFrame, links: DataFrame | None, workspace: Workspace) -> DataFrame:
     """For each `address` with a ruled alias, the ruling that prevails among its aliases."""
-    # "allow" sorts before "block", so the smallest ruling gives an allow precedence.
     prevailing = F.min("inherited").alias("inherited")
     rulings = ruled.select(
         address_of(F.col("url")).alias("address"), F.struct("ruling", "rule").alias("inherited")

@@ -73,6 +73,15 @@ def test_a_block_reaches_all_aliases_unless_an_allow_does_too(spark):
     ]
 
 
+def test_a_host_with_very_many_rules_and_pages(spark):
+    """Trying every rule on every page would take over a billion comparisons."""
+    rules = [("block", "blogs.test", f"/user{n}/") for n in range(0, 50_000, 2)]
+    rules += [("allow", "blogs.test", "/user2/post"), ("allow", "blogs.test", "/user4/post/longer")]
+    pages = [(n, f"http://www.blogs.test/user{n}/post", None) for n in range(50_000)]
+    blocked = judged(spark, pages, rules).where("verdict = 'block'")
+    assert rows_of(blocked, "page_id") == [(n,) for n in range(0, 50_000, 2) if n != 2]
+
+
 def test_relative_links(spark):
     expected = {
         "g": "http://a.test/b/c/g",
