@@ -6,7 +6,8 @@ under the language, and the language with the lowest estimate wins. A suffix aut
 reference finds the longest matches at one table lookup per byte.
 
 Texts are compared as UTF-8 bytes in lower case, with every run of ASCII non-letters as one space.
-They are parsed whole, in lanes of 512 bytes that advance side by side; a phrase ends with its lane.
+They are parsed whole, in lanes of 512 bytes that advance side by side. Phrases run on from lane to
+lane, so the counts are those of one pass from the first byte to the last.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermill.llm.arrays import bounds_of, owners_of, ranges, text_batches, unpack
+from ordermill.llm.arrays import bounds_of, owners_of, ranges, run_heads, text_batches, unpack
 from ordermill.llm.frames import let, uniform
 
 UNDETERMINED = "und"
@@ -80,25 +81,65 @@ class SuffixAutomaton:
         edges = ((state, *move) for state, own in enumerate(moves) for move in own.items())
         return cls(len(reference), np.fromiter(edges, np.dtype((np.int32, 3))))
 
-    def count_phrases(self, lanes: np.ndarray) -> np.ndarray:
-        """The phrases in each column of bytes, which zeros pad. An unseen byte is a phrase by itself."""
-        states, symbols, targets = self.edges.T
-        alphabet = np.unique(symbols)
+
+class _Matcher:
+    """An automaton as a dense table. An entry is twice the next row, plus 1 if its byte begins a phrase.
+
+    An unseen byte is a phrase by itself. The zeros that pad a lane begin none.
+    """
+
+    def __init__(self, automaton: SuffixAutomaton):
+        states, symbols, targets = automaton.edges.T
+        alphabet = np.union1d(symbols, [0])
         width = len(alphabet) + 1
-        column_of = np.zeros(256, np.int32)
-        column_of[alphabet] = np.arange(1, width)
-        stuck = (int(targets.max(initial=0)) + 1) * width
-        table = np.full(stuck + width, stuck, np.int32)
-        table[states * width + column_of[symbols]] = targets * width
-
-        rows = np.full(lanes.shape[1], stuck, np.int32)
-        phrases = -np.count_nonzero(lanes == 0, axis=0)
+        self._column_of = np.full(256, len(alphabet), np.int32)
+        self._column_of[alphabet] = np.arange(len(alphabet))
+        # The row after the last state has no edges, so the next byte begins a phrase.
+        self._between = (int(targets.max(initial=0)) + 1) * width
+        cells, moves = states * width + self._column_of[symbols], 2 * targets * width
+        restarts = np.full(width, 2 * self._between, np.int32)
+        restarts[cells[states == 0]] = moves[states == 0]
+        restarts[1:] += 1
+        self._table = np.tile(restarts, self._between // width + 1)
+        self._table[cells] = moves
+
+    def count_phrases(self, lanes: np.ndarray, lane_bounds: np.ndarray) -> np.ndarray:
+        """The phrases of each text, whose bytes fill the columns of `lanes` between two `lane_bounds`.
+
+        Each lane is first parsed as if a phrase began with it. It is then parsed again from where the
+        lane before it ended, until both parses are in step, which in prose takes a few words. A text
+        in which they never are, such as one letter over and over, is walked byte by byte.
+        """
+        owners = owners_of(lane_bounds)
+        rows, phrases = np.full(len(owners), self._between, np.int32), np.zeros(len(owners), np.int32)
+        for step in lanes:
+            rows, begun = self._advance(rows, step)
+            phrases += begun
+
+        unsettled = np.flatnonzero(~run_heads(owners))
+        both = np.stack([rows[unsettled - 1], np.full(len(unsettled), self._between)])
         for step in lanes:
-            columns = column_of.take(step)
-            rows = table.take(rows + columns)
-            ended = rows == stuck
-            phrases += ended
-            rows = np.where(ended, table.take(columns), rows)
+            if not len(unsettled):
+                break
+            both, (carried, afresh) = self._advance(both, step[unsettled])
+            phrases[unsettled] += carried - afresh
+            apart = both[0] != both[1]
+            unsettled, both = unsettled[apart], both[:, apart]
+
+        totals = np.diff(bounds_of(phrases)[lane_bounds])
+        for text in np.unique(owners[unsettled]):
+            totals[text] = self._walk(lanes[:, lane_bounds[text] : lane_bounds[text + 1]].T.ravel())
+        return totals
+
+    def _advance(self, rows: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        moves = self._table.take(rows + self._column_of.take(step))
+        return moves >> 1, moves & 1
+
+    def _walk(self, text: np.ndarray) -> int:
+        table, move, phrases = memoryview(self._table), 2 * self._between, 0
+        for column in memoryview(self._column_of.take(text)):
+            move = table[(move >> 1) + column]
+            phrases += move & 1
         return phrases
 
 
@@ -113,11 +154,8 @@ class LanguageModel:
         lane_bounds = bounds_of(-(-lengths // LANE))
         lanes = np.zeros(lane_bounds[-1] * LANE, np.uint8)
         lanes[ranges(lane_bounds[:-1] * LANE, lengths)] = data
-        lanes, owners = np.ascontiguousarray(lanes.reshape(-1, LANE).T), owners_of(lane_bounds)
-        counts = [
-            np.bincount(owners, automaton.count_phrases(lanes), len(texts))
-            for automaton in self.automata.values()
-        ]
+        lanes = np.ascontiguousarray(lanes.reshape(-1, LANE).T)
+        counts = [_Matcher(own).count_phrases(lanes, lane_bounds) for own in self.automata.values()]
         return np.stack(counts, axis=1), lengths
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

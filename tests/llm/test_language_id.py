@@ -23,12 +23,11 @@ GREEK = prose(1, 300).translate(dict(zip(range(ord("a"), ord("z")), range(ord("
 
 def naive_phrases(text: bytes, reference: bytes) -> int:
     count = 0
-    for lane in (text[at : at + LANE] for at in range(0, len(text), LANE)):
-        while lane:
-            length = 1
-            while length < len(lane) and lane[: length + 1] in reference:
-                length += 1
-            count, lane = count + 1, lane[length:]
+    while text:
+        length = 1
+        while length < len(text) and text[: length + 1] in reference:
+            length += 1
+        count, text = count + 1, text[length:]
     return count
 
 
@@ -42,6 +41,14 @@ def test_the_automaton_finds_the_longest_matches(reference, texts):
     assert counts.tolist() == [naive_phrases(text, reference.encode()) for text in parsed]
 
 
+def test_a_phrase_runs_on_over_any_number_of_lanes():
+    reference = f"{prose(5, 600)} aaaaaaa"
+    texts = [reference[: 4 * LANE], "", prose(6, 3000), "a" * (7 * LANE), reference[100:] + prose(7, 200)]
+    counts = LanguageModel({"x": SuffixAutomaton.of(reference.encode())}).phrase_counts(pa.array(texts))[0]
+    assert counts[:, 0].tolist() == [naive_phrases(text.encode(), reference.encode()) for text in texts]
+    assert counts[[0, 1, 3], 0].tolist() == [1, 0, LANE]
+
+
 def test_odd_rows_and_ties(spark):
     labelled = [(1, prose(2, 300), "latin"), (2, GREEK, "greek"), (3, GREEK, "twin"), (4, "123", "digits")]
     model = fit_languages(documents(spark, [*labelled, *ODD_ROWS, (5, None, "none")], clashing=True))
