@@ -1,8 +1,8 @@
 """Finding and masking personal data with checkable patterns and a learned tagger.
 
 The patterns' spans always stand. The tagger adds what they miss: mistyped card numbers, phone numbers
-without a country code, IPv6 addresses, disguised email addresses and access keys. Every row is
-handled where it lies, so nothing is shuffled.
+without a country code, IPv6 addresses, disguised email addresses and access keys, and any other kind
+that it is given annotations of. Every row is handled where it lies, so nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -12,36 +12,79 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import text_batches
 from ordermill.llm.frames import bounded_sample, ids_and_texts, split_text, uniform, with_text
 from ordermill.llm.pii_examples import labelled_examples
-from ordermill.llm.pii_patterns import Span, in_order, pattern_spans
-from ordermill.llm.pii_tagger import Tagger
-from ordermill.llm.pii_training import train_tagger
+from ordermill.llm.pii_patterns import KINDS, Span, in_order, pattern_spans
+from ordermill.llm.pii_tagger import LETTERS, SHAPES, Scheme, Tagger
+from ordermill.llm.pii_training import Example, train_tagger
+from ordermill.sources.folders import temporary_scratch
 
 _PASSAGE_CHARS = 200
+_ANNOTATED_CHARS = 500
 _SPANS = "array<struct<kind string, start long, end long>>"
-# No value of any kind is shorter than this, or lacks all of these characters.
+_ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+# No value of any of the built-in KINDS is shorter than this, or lacks all of these characters.
 _SHORTEST = 7
 _TELLTALE = re.compile(r"[0-9@\[]")
 
 
-def fit_tagger(labelled: DataFrame, sample_size: int = 4000) -> Tagger:
-    """Train on at most `sample_size` annotated passages (text, spans), with spans as found here."""
-    rows = bounded_sample(labelled.select("text", "spans").dropna(), sample_size).collect()
-    return train_tagger([(text, [Span(*span) for span in spans]) for text, spans in rows])
+def annotated_passages(text: str, spans: Sequence[Span]) -> list[Example]:
+    """A text cut into passages, each with its part of the spans. What lies beyond the text is dropped."""
+    size = _ANNOTATED_CHARS
+    passages = [(text[origin : origin + size], []) for origin in range(0, len(text), size)]
+    for kind, start, end in spans:
+        start, end = max(start, 0), min(end, len(text))
+        for origin in range(start - start % size, end, size) if start < end else ():
+            passages[origin // size][1].append(Span(kind, max(start - origin, 0), min(end - origin, size)))
+    return passages
+
+
+def _sampled_examples(labelled: DataFrame, sample_size: int) -> list[Example]:
+    """Passages with spans, and at most a third as many without, so that rare spans are not drowned."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passage = pa.struct({"text": pa.string(), "spans": _ARROW_SPANS})
+        for batch, texts in text_batches(batches):
+            found = []
+            for text, spans in zip(texts.to_pylist(), batch["spans"].to_pylist()):
+                found += annotated_passages(text, [Span(**span) for span in spans])
+            yield pa.RecordBatch.from_struct_array(pa.array(found, passage))
+
+    def complete(span: Column) -> Column:
+        return span["kind"].isNotNull() & (span["start"] < span["end"])
+
+    spans = F.filter(F.col("spans").cast(_SPANS), complete).alias("spans")
+    annotated = labelled.select(F.col("text").cast("string"), spans).dropna()
+    with temporary_scratch(labelled.sparkSession) as scratch:
+        passages = scratch.keep(annotated.mapInArrow(cut, annotated.schema))
+        rows = bounded_sample(passages.where(F.size("spans") > 0), sample_size * 3 // 4).collect()
+        rows += bounded_sample(passages.where(F.size("spans") == 0), len(rows) // 3).collect()
+    return [(text, [Span(*span) for span in spans]) for text, spans in rows]
 
 
-def bootstrap_tagger(documents: DataFrame, sample_size: int = 2000) -> Tagger:
+def fit_tagger(labelled: DataFrame, sample_size: int = 4000, steps: int = 350) -> Tagger:
+    """Train on at most `sample_size` passages of 500 characters from annotated texts of any length.
+
+    Rows are (text, spans), with spans as found here. Kinds beyond the built-in ones, such as names,
+    are learned too; the tagger then reads letters rather than only their shapes. Null texts, null
+    lists and spans that are empty or have a null are passed over. Without spans it learns to tag nothing.
+    """
+    examples = _sampled_examples(labelled, sample_size)
+    own_kinds = sorted({span.kind for _, spans in examples for span in spans} - set(KINDS))
+    return train_tagger(examples, Scheme((*KINDS, *own_kinds), LETTERS if own_kinds else SHAPES), steps)
+
+
+def bootstrap_tagger(documents: DataFrame, sample_size: int = 2000, steps: int = 350) -> Tagger:
     """Train without annotations, on generated values within `sample_size` passages of 200 characters."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     start = uniform(text) * F.greatest(F.length(text) - _PASSAGE_CHARS, F.lit(0))
     passages = documents.select(F.substring(text, start.cast("int") + 1, _PASSAGE_CHARS).alias("passage"))
     passages = [row.passage for row in bounded_sample(passages, sample_size).collect()]
-    return train_tagger(labelled_examples(passages, count=4000))
+    return train_tagger(labelled_examples(passages, count=4000), Scheme(), steps)
 
 
 def _trimmed(text: str, span: Span) -> Span:
@@ -50,6 +93,11 @@ def _trimmed(text: str, span: Span) -> Span:
     return Span(span.kind, start, start + len(value.rstrip()))
 
 
+def _plausible(text: str, span: Span) -> bool:
+    kind, start, end = span
+    return kind not in KINDS or (end - start >= _SHORTEST and bool(_TELLTALE.search(text, start, end)))
+
+
 def _detect(texts: Sequence[str], tagger: Tagger) -> Iterator[tuple[list[Span], list[Span]]]:
     """For each text, the patterns' spans and all spans. A tagged span within a pattern's adds nothing."""
     for text, tagged in zip(texts, tagger.spans(texts)):
@@ -60,9 +108,7 @@ def _detect(texts: Sequence[str], tagger: Tagger) -> Iterator[tuple[list[Span],
         added = [
             span
             for span in (_trimmed(text, span) for span in tagged)
-            if span.end - span.start >= _SHORTEST
-            and _TELLTALE.search(text, span.start, span.end)
-            and 0 in covered[span.start : span.end]
+            if _plausible(text, span) and 0 in covered[span.start : span.end]
         ]
         yield certain, in_order(certain + added)
 
@@ -86,9 +132,8 @@ def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spans = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
         for batch, texts in text_batches(batches):
-            found = [pa.array(lists, spans) for lists in zip(*_detect(texts.to_pylist(), tagger))]
+            found = [pa.array(lists, _ARROW_SPANS) for lists in zip(*_detect(texts.to_pylist(), tagger))]
             yield pa.record_batch([batch["doc_id"], *found], ["doc_id", "pattern_spans", "spans"])
 
     return ids_and_texts(documents).mapInArrow(find, f"doc_id long, pattern_spans {_SPANS}, spans {_SPANS}")

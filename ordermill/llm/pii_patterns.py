@@ -31,7 +31,9 @@ class Span(NamedTuple):
 
 
 def in_order(spans: Iterable[Span]) -> list[Span]:
-    return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
+    """By start, and then by kind: those of KINDS as listed, and after them any others by name."""
+    ranks = {kind: rank for rank, kind in enumerate(KINDS)}
+    return sorted(spans, key=lambda span: (span.start, ranks.get(span.kind, len(ranks)), span))
 
 
 def _digits(match: str) -> list[int]:

@@ -17,15 +17,9 @@ from ordermill.llm.arrays import bounds_of, ranges, run_heads
 from ordermill.llm.pii_patterns import KINDS, Span
 
 OUTSIDE = 0
-TAGS = len(KINDS) + 1
 PADDING = 0
 
-# Characters that the model does not tell apart. Every character not listed counts as a small letter.
-_CHARACTER_CLASSES = (
-    string.ascii_lowercase[6:],
-    string.ascii_lowercase[:6],
-    string.ascii_uppercase[6:],
-    string.ascii_uppercase[:6],
+_NON_LETTERS = (
     string.digits,
     " \t",
     "\n\v\f\r",
@@ -34,17 +28,41 @@ _CHARACTER_CLASSES = (
     "#$%&*<>\\^{|}~",
     *"()+-./:=@[]_",
 )
-SYMBOLS = len(_CHARACTER_CLASSES) + 1
+# Classes of characters that a model does not tell apart. The first also takes all that are not listed.
+# Shapes keep only a letter's case and whether it is a hex digit, so a model learns no words by heart.
+SHAPES = (
+    string.ascii_lowercase[6:],
+    string.ascii_lowercase[:6],
+    string.ascii_uppercase[6:],
+    string.ascii_uppercase[:6],
+    *_NON_LETTERS,
+)
+LETTERS = ("", *string.ascii_letters, *_NON_LETTERS)
 
 _CORE, _MARGIN = 320, 24
 _WINDOWS_AT_ONCE = 768
 
 
-def symbols_of(text: str) -> np.ndarray:
-    table = np.ones(129, np.uint8)
-    for symbol, characters in enumerate(_CHARACTER_CLASSES, 1):
-        table[list(characters.encode())] = symbol
-    return table.take(np.frombuffer(text.encode("utf-32-le"), np.int32), mode="clip")
+@dataclass(frozen=True)
+class Scheme:
+    """What a tagger reads and writes: a symbol for each of the `classes`, and a tag for each kind."""
+
+    kinds: tuple[str, ...] = KINDS
+    classes: tuple[str, ...] = SHAPES
+
+    @property
+    def n_tags(self) -> int:
+        return len(self.kinds) + 1
+
+    @property
+    def n_symbols(self) -> int:
+        return len(self.classes) + 1
+
+    def symbols_of(self, text: str) -> np.ndarray:
+        table = np.ones(129, np.uint8)
+        for symbol, characters in enumerate(self.classes, 1):
+            table[list(characters.encode())] = symbol
+        return table.take(np.frombuffer(text.encode("utf-32-le"), np.int32), mode="clip")
 
 
 def best_paths(scores: np.ndarray, bounds: np.ndarray, transitions: np.ndarray) -> np.ndarray:
@@ -68,18 +86,23 @@ def best_paths(scores: np.ndarray, bounds: np.ndarray, transitions: np.ndarray)
 
 @dataclass(frozen=True)
 class Tagger:
-    """The weights. `gates` and `readout` have one matrix per direction.
+    """A scheme and its weights. `gates` and `readout` have one matrix per direction.
 
     `gates` maps (hidden state, embedding, 1) to the input, forget and output gates and the cell's input.
     `transitions[a, b]` scores tag b after tag a; a text begins and ends as if between OUTSIDE tags.
     """
 
+    scheme: Scheme
     embedding: np.ndarray
     gates: np.ndarray
     readout: np.ndarray
     bias: np.ndarray
     transitions: np.ndarray
 
+    @property
+    def weights(self) -> list[np.ndarray]:
+        return [self.embedding, self.gates, self.readout, self.bias, self.transitions]
+
     def scores(self, windows: np.ndarray, tape: list | None = None) -> np.ndarray:
         """Tag scores (step, tag, window) for symbols (step, window). Training passes a `tape` to fill."""
         (steps, count), size = windows.shape, self.readout.shape[2]
@@ -113,7 +136,7 @@ class Tagger:
         """
         through = self.transitions[:, :, None] + self.transitions[None]
         gain = (through - through[:, :1]).max(axis=(0, 2))[1:, None]
-        positions, kept = [np.empty(0, np.int64)], [np.empty((0, TAGS), np.float32)]
+        positions, kept = [np.empty(0, np.int64)], [np.empty((0, self.scheme.n_tags), np.float32)]
         windows = np.lib.stride_tricks.sliding_window_view(layout, _CORE + 2 * _MARGIN)
         for some in np.array_split(cores, len(cores) // _WINDOWS_AT_ONCE + 1):
             symbols = np.ascontiguousarray(windows[some - _MARGIN].T)
@@ -130,8 +153,9 @@ class Tagger:
         n_windows = -(-lengths // _CORE)
         origins = bounds_of(n_windows * _CORE + _MARGIN) + _MARGIN
         layout = np.full(origins[-1] + _CORE + _MARGIN, PADDING, np.uint8)
-        for origin, symbols in zip(origins, np.split(symbols_of("".join(texts)), np.cumsum(lengths))):
-            layout[origin : origin + len(symbols)] = symbols
+        symbols = self.scheme.symbols_of("".join(texts))
+        for origin, own in zip(origins, np.split(symbols, np.cumsum(lengths))):
+            layout[origin : origin + len(own)] = own
         cores = np.repeat(origins[:-1], n_windows) + ranges(np.zeros_like(lengths), n_windows) * _CORE
 
         positions, scores = self._contested(layout, cores)
@@ -144,5 +168,5 @@ class Tagger:
         starts, ends = positions[firsts] - origins[owners], positions[lasts] + 1 - origins[owners]
         found: list[list[Span]] = [[] for _ in texts]
         for owner, tag, start, end in zip(owners, tags[firsts], starts.tolist(), ends.tolist()):
-            found[owner].append(Span(KINDS[tag - 1], start, end))
+            found[owner].append(Span(self.scheme.kinds[tag - 1], start, end))
         return found

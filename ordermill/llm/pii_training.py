@@ -10,32 +10,34 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from ordermill.llm.pii_patterns import KINDS, Span
-from ordermill.llm.pii_tagger import OUTSIDE, PADDING, SYMBOLS, TAGS, Tagger, symbols_of
+from ordermill.llm.pii_patterns import Span
+from ordermill.llm.pii_tagger import OUTSIDE, PADDING, Scheme, Tagger
+
+Example = tuple[str, Sequence[Span]]
 
 _EMBEDDING, _HIDDEN = 8, 12
 _CROP, _CROPS_PER_STEP, _GAP = 96, 48, 12
 _LEARNING_RATE, _LONGEST_GRADIENT, _LARGEST_TRANSITION = 0.03, 0.5, 1.25
 
 
-def untrained(random: np.random.Generator, dtype=np.float32) -> Tagger:
+def untrained(scheme: Scheme, random: np.random.Generator, dtype=np.float32) -> Tagger:
     gates = random.normal(0, 0.15, (2, 4, _HIDDEN, _HIDDEN + _EMBEDDING + 1))
     gates[:, 1, :, -1] = 0.5
     weights = (
-        random.normal(0, 1, (SYMBOLS, _EMBEDDING)),
+        random.normal(0, 1, (scheme.n_symbols, _EMBEDDING)),
         gates.reshape(2, 4 * _HIDDEN, -1),
-        random.normal(0, 0.3, (2, TAGS, _HIDDEN)),
-        np.zeros(TAGS),
-        np.zeros((TAGS, TAGS)),
+        random.normal(0, 0.3, (2, scheme.n_tags, _HIDDEN)),
+        np.zeros(scheme.n_tags),
+        np.zeros((scheme.n_tags, scheme.n_tags)),
     )
-    return Tagger(*(array.astype(dtype) for array in weights))
+    return Tagger(scheme, *(array.astype(dtype) for array in weights))
 
 
 def _tagging_loss(
     scores: np.ndarray, tags: np.ndarray, transitions: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """The loss and its gradients by scores and by transitions, from the forward-backward algorithm."""
-    gold = np.eye(TAGS, dtype=scores.dtype)[tags].transpose(0, 2, 1)
+    gold = np.eye(len(transitions), dtype=scores.dtype)[tags].transpose(0, 2, 1)
     shifted = scores - scores.max(axis=1, keepdims=True)
     odds, moves = np.exp(shifted), np.exp(transitions)
     forward, backward = np.empty_like(odds), np.ones_like(odds)
@@ -85,7 +87,8 @@ def loss_and_gradients(tagger: Tagger, symbols: np.ndarray, tags: np.ndarray) ->
 
     by_embedded = by_input[:, 0, _HIDDEN:-1] + by_input[::-1, 1, _HIDDEN:-1]
     gradients = Tagger(
-        (by_embedded @ np.eye(SYMBOLS, dtype=inputs.dtype)[symbols]).sum(axis=0).T,
+        tagger.scheme,
+        (by_embedded @ np.eye(tagger.scheme.n_symbols, dtype=inputs.dtype)[symbols]).sum(axis=0).T,
         (flat @ inputs.mT).sum(axis=0),
         (by_output @ (show * squashed).mT).sum(axis=0),
         by_score.sum(axis=(0, 2)),
@@ -94,27 +97,27 @@ def loss_and_gradients(tagger: Tagger, symbols: np.ndarray, tags: np.ndarray) ->
     return loss, gradients
 
 
-def _stream(examples: Sequence[tuple[str, Sequence[Span]]]) -> tuple[np.ndarray, np.ndarray]:
+def _stream(examples: Sequence[Example], scheme: Scheme) -> tuple[np.ndarray, np.ndarray]:
     """The symbols and tags of all examples end to end, with padding between them."""
-    symbols = symbols_of("".join(text for text, _ in examples))
+    symbols = scheme.symbols_of("".join(text for text, _ in examples))
     tags = np.full(len(symbols), OUTSIDE, np.int8)
     origins = np.cumsum([0, *(len(text) for text, _ in examples)])
     for origin, (_, spans) in zip(origins, examples):
         for kind, start, end in spans:
-            tags[origin + start : origin + end] = KINDS.index(kind) + 1
+            tags[origin + start : origin + end] = scheme.kinds.index(kind) + 1
     gaps = np.append(np.repeat(origins, _GAP), np.full(_CROP, origins[-1]))
     return np.insert(symbols, gaps, PADDING), np.insert(tags, gaps, OUTSIDE)
 
 
-def train_tagger(examples: Sequence[tuple[str, Sequence[Span]]], steps: int = 350, seed: int = 0) -> Tagger:
+def train_tagger(examples: Sequence[Example], scheme: Scheme, steps: int, seed: int = 0) -> Tagger:
     """Train on random crops of texts with their labelled spans. The same seed gives the same model."""
     random = np.random.default_rng(seed)
-    (symbols, tags), tagger = _stream(examples), untrained(random)
-    weights = list(vars(tagger).values())
+    (symbols, tags), tagger = _stream(examples, scheme), untrained(scheme, random)
+    weights = tagger.weights
     means, squares = ([np.zeros_like(array) for array in weights] for _ in range(2))
     for step in range(1, steps + 1):
         crops = np.arange(_CROP)[:, None] + random.integers(len(symbols) - _CROP, size=_CROPS_PER_STEP)
-        gradients = vars(loss_and_gradients(tagger, symbols[crops], tags[crops])[1]).values()
+        gradients = loss_and_gradients(tagger, symbols[crops], tags[crops])[1].weights
         length = np.sqrt(sum((gradient**2).sum() for gradient in gradients))
         scale = 1 / max(crops.size, length / _LONGEST_GRADIENT)
         rate = _LEARNING_RATE * min(1, 0.05 + 3 * (1 - step / steps))

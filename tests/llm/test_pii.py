@@ -15,11 +15,13 @@ from hypothesis import strategies as st
 from ordermill.llm import pii, queries
 from ordermill.llm.pii_examples import labelled_examples
 from ordermill.llm.pii_patterns import PATTERN_KINDS, Span, in_order, pattern_spans
-from ordermill.llm.pii_tagger import SYMBOLS, TAGS, best_paths
+from ordermill.llm.pii_tagger import Scheme, best_paths
 from ordermill.llm.pii_training import loss_and_gradients, untrained
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows
 from tests.support import frame, rows_of, sample_dir
 
+SYMBOLS, TAGS = Scheme().n_symbols, Scheme().n_tags
+LABELLED = "text string, spans array<struct<kind string, start long, end long>>"
 KEY = "3fa9c0d17be2485f96a1c3e07d5b28f4a6c9e1d0"
 
 
@@ -48,8 +50,7 @@ def plain_spans(text):
 @pytest.fixture(scope="module")
 def tagger(spark):
     examples = labelled_examples([prose(seed, 40) for seed in range(100)], count=3000)
-    labelled = frame(spark, examples, "text string, spans array<struct<kind string, start long, end long>>")
-    return pii.fit_tagger(labelled)
+    return pii.fit_tagger(frame(spark, examples, LABELLED))
 
 
 @settings(deadline=None, database=None, max_examples=1000)
@@ -66,16 +67,16 @@ def test_no_text_makes_the_patterns_slow():
 
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(1)
-    model = untrained(random, np.float64)
+    model = untrained(Scheme(), random, np.float64)
     model.transitions[:] = random.normal(size=(TAGS, TAGS))
     batch = random.integers(SYMBOLS, size=(7, 3)), random.integers(TAGS, size=(7, 3))
     loss, gradients = loss_and_gradients(model, *batch)
-    for name, weights in vars(model).items():
+    for weights, gradient in zip(model.weights, gradients.weights, strict=True):
         nudge = 1e-7 * random.normal(size=weights.shape)
         weights += nudge
         change = loss_and_gradients(model, *batch)[0] - loss
         weights -= nudge
-        assert change == pytest.approx((getattr(gradients, name) * nudge).sum(), rel=1e-3), name
+        assert change == pytest.approx((gradient * nudge).sum(), rel=1e-3)
 
 
 def test_viterbi_finds_the_best_of_all_paths():
@@ -117,6 +118,44 @@ def test_finding_and_masking_with_odd_rows(spark, tagger):
     assert rows_of(pii.mask_personal_data(documents(spark, []), tagger)) == []
 
 
+def letter(seed, mentions):
+    """Prose with capitalised words, of which only those after "Dr." are names."""
+    text, spans = "", []
+    for n, word in enumerate(prose(seed, mentions).title().split()):
+        is_name = (seed + n) % 2
+        text += f"{prose(seed * 1000 + n, 1 + n % 5)} {'Dr.' if is_name else 'Mt.'} {word} "
+        spans += [Span("name", len(text) - len(word) - 1, len(text) - 1)] * is_name
+    return text, spans
+
+
+def test_a_kind_of_ones_own_is_learned_from_long_annotated_texts(spark):
+    faulty = [None, (None, 0, 2), ("name", None, 2), ("name", 3, 1), ("name", 50, 60)]
+    rows = [*(letter(seed, 100) for seed in range(20)), (None, []), ("x", None), ("", []), ("abcd", faulty)]
+    tagger = pii.fit_tagger(frame(spark, rows, LABELLED))
+
+    texts, truth = zip(*(letter(seed, 40) for seed in range(100, 110)))
+    found = tagger.spans(texts)
+    hits = sum(len(set(own) & set(expected)) for own, expected in zip(found, truth))
+    assert hits > 0.95 * max(sum(map(len, found)), sum(map(len, truth)))
+    table = documents(spark, [(1, "ask Dr. Melin about Mt. Melin at a@example.test")])
+    assert rows_of(pii.mask_personal_data(table, tagger), "text") == [
+        ("ask Dr. [NAME] about Mt. Melin at [EMAIL]",)
+    ]
+
+
+def test_without_annotations_nothing_is_tagged(spark):
+    assert pii.fit_tagger(frame(spark, [], LABELLED), steps=50).spans([prose(1, 100), KEY]) == [[], []]
+
+
+def test_a_span_is_shared_out_among_the_passages_that_it_touches():
+    passages = pii.annotated_passages("x" * 1100, [Span("name", -5, 3), Span("secret", 490, 2000)])
+    assert [(len(text), spans) for text, spans in passages] == [
+        (500, [("name", 0, 3), ("secret", 490, 500)]),
+        (500, [("secret", 0, 500)]),
+        (100, [("secret", 0, 100)]),
+    ]
+
+
 def test_overlapping_spans_share_one_placeholder():
     spans = [Span("phone", 1, 5), Span("card", 2, 7), Span("ip", 3, 4)]
     assert pii.masked("0123456789", spans) == "0[PHONE]789"
