@@ -59,10 +59,14 @@ def _netted(entries: DataFrame, *keys: str) -> DataFrame:
 
 
 class TokenRollup:
-    """The journal and totals stored at `path`. It has one writer at a time."""
+    """The journal and totals stored at `path`. It has one writer at a time.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Once the journal lies in more than `max_parts` folders, the next batch merges the smaller half.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, max_parts: int = 32):
         self.log = CommitLog(spark, path)
+        self.max_parts = max_parts
 
     def totals(self) -> DataFrame:
         """Documents, bytes and tokens by source, language and tokenizer version; none before a batch."""
@@ -82,7 +86,7 @@ class TokenRollup:
         is stored for its doc_id and tokenizer version, also under another source or language, and is
         an insert if nothing is. `deletes` (doc_id) withdraws documents under all versions.
         Withdrawals concern earlier batches only; null, unknown and repeated ids withdraw nothing more.
-        Returns whether the batch took effect. A batch of only inserts does not read the journal.
+        Returns whether the batch took effect. Inserts are never compared with the journal.
         """
         base, mark = self.log.latest(), f"batch:{feed}"
         if mark in base.marks and batch_number <= base.marks[mark]:
@@ -98,7 +102,7 @@ class TokenRollup:
 
         totals = _netted(self._stored(base, _TOTALS).union(self.log.scan_parts(written, _ENTRY)), *GROUP)
         totals = self.log.write(_as_entries(totals.withColumn("doc_id", F.lit(None))), _TOTALS)
-        parts = combined({_JOURNAL: base.parts_of(_JOURNAL)}, written, totals)
+        parts = combined(self.log.with_small_parts_merged(base, _JOURNAL, self.max_parts), written, totals)
         self.log.publish(base, _ENTRY, parts, {mark: batch_number})
         return True
 

@@ -75,6 +75,16 @@ def test_a_batch_counts_once_whether_it_dies_or_is_sent_again(rollup, counted, r
     assert rows_of(rollup.totals()) == recount(rows * 2)
 
 
+def test_the_journal_stays_in_few_folders_however_many_batches_come(spark, tmp_path, counted, recount):
+    rollup = TokenRollup(spark, str(tmp_path / "rollup"), max_parts=2)
+    rows = [(n, "word " * n, "en", "web") for n in range(6)]
+    for number, row in enumerate(rows):
+        rollup.apply(number, inserts=counted([row]))
+        assert len(rollup.log.latest().parts_of("journal")) <= 3
+    rollup.apply(6, deletes=ids(spark, 0, 1, 2, 5))
+    assert rows_of(rollup.totals()) == recount(rows[3:5])
+
+
 def test_the_query_over_the_sample_documents(spark, recount):
     rows = sample_rows("documents", "doc_id", "text", "lang", "source")
     assert rows_of(queries.token_totals(spark, sample_dir("sf0.01"))) == recount(rows)
