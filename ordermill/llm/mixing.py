@@ -12,6 +12,7 @@ list of steps, so an iteration is one aggregate over two narrow columns.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -27,6 +28,11 @@ from ordermill.llm.domain_classifier import DomainClassifier
 from ordermill.llm.frames import Workspace, split_text, uniform, with_text
 from ordermill.llm.tokens import Encoder
 
+log = logging.getLogger(__name__)
+
+# A domain that is off its target by more than this share of the budget is warned about.
+_NOTABLE_MISS = 0.01
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -59,6 +65,10 @@ class Fit:
     targets: np.ndarray
     expected: np.ndarray
 
+    def missed(self) -> np.ndarray:
+        """The classes whose expected tokens are notably off their target."""
+        return np.flatnonzero(np.abs(self.expected - self.targets) > _NOTABLE_MISS * self.targets.sum())
+
 
 def _rate(steps: list[list[float]], recipe: Recipe) -> Column:
     def advance(rate: Column, step: Column) -> Column:
@@ -114,7 +124,10 @@ def _planned(rows: DataFrame, classifier: DomainClassifier, recipe: Recipe, keep
         raise SettingsError(f"The classifier does not know the domains {', '.join(sorted(unknown))}")
     scored = Workspace(rows.sparkSession, "mixing").keep(_scored(rows, classifier, keep_text))
     weights = np.array([*(recipe.weights.get(domain, 0.0) for domain in classifier.domains), 0.0])
-    rated = scored.withColumn("rate", _rate(fit_rates(scored, weights, recipe).steps, recipe))
+    fit, names = fit_rates(scored, weights, recipe), (*classifier.domains, "other domains")
+    for n in fit.missed():
+        log.warning("The mix expects %.0f tokens of %s, not %.0f", fit.expected[n], names[n], fit.targets[n])
+    rated = scored.withColumn("rate", _rate(fit.steps, recipe))
     return rated.withColumn("copies", F.floor(F.col("rate") + F.col("draw"))).drop("draw")
 
 
@@ -126,7 +139,7 @@ def plan_mix(documents: DataFrame, classifier: DomainClassifier, recipe: Recipe)
 
     A null or empty text has the prior as posteriors and no effect on the fit. Repeated rows each count
     and are drawn alike, and null ids are carried along. Other columns are ignored, and no rows give
-    no rows. Targets that the rates cannot reach are met as closely as possible.
+    no rows. Targets that the rates cannot reach are met as closely as possible, with a warning.
     """
     rows = documents.select("doc_id", F.col("text").cast("string"), _draw(recipe))
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1

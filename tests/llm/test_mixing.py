@@ -63,6 +63,15 @@ def test_odd_rows_are_drawn_as_planned_with_all_their_columns(spark, vocabulary,
     assert set(mixed) <= set(rows_of(table))
 
 
+@pytest.mark.parametrize("max_rate", [50.0, 1.0], ids=["reachable", "out of reach"])
+def test_a_target_that_is_missed_is_warned_about(spark, vocabulary, caplog, max_rate):
+    labelled = [(prose(1, 2000), "prose"), (" ".join(map(str, range(400))), "numbers")]
+    classifier = classifier_of(spark, labelled, ["prose", "numbers"], vocabulary)
+    table = documents(spark, [(n, text) for n, (text, _) in enumerate(labelled)])
+    plan_mix(table, classifier, Recipe({"prose": 1, "numbers": 1}, max_rate=max_rate))
+    assert ("tokens of numbers" in caplog.text) == (max_rate == 1)
+
+
 def test_no_labels_no_documents_and_bad_weights(spark, vocabulary):
     classifier, recipe = classifier_of(spark, [], ["a", "b"], vocabulary), Recipe({"a": 1, "b": 3})
     assert rows_of(plan_mix(documents(spark, [(1, "x")]), classifier, recipe), "rate") == [(1.0,)]
