@@ -25,6 +25,7 @@ from ordermill.operators.joins import splittable_join
 ALLOW, BLOCK = "allow", "block"
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
+_DECORATED_HOST = r"(?s)^((?>.*?://))(?:[^/?#]*@)?([^/?#]*?)\.?(?::80|:443)?(?=[/?#]|\z)"
 _TRACKING_PARAMETER = r"^(utm_[a-z]+|gclid|fbclid)=|^$"
 _LONGEST_HOST = 253
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -58,9 +59,14 @@ def path_of(url: Column) -> Column:
     return _part(url, 2)
 
 
+def _plainly_spelled(url: Column) -> Column:
+    """A URL without the user, final dot and default port that would hide its host from the rules."""
+    return F.regexp_replace(url, _DECORATED_HOST, "$1$2")
+
+
 def address_of(url: Column) -> Column:
-    """A URL without scheme, `www.`, default port, trailing slash, fragment and tracking parameters."""
-    host = F.regexp_replace(host_of(url), r"^www\.|:(80|443)$", "")
+    """A plainly spelled URL without scheme, `www.`, trailing slash, fragment and tracking parameters."""
+    host = F.regexp_replace(host_of(_plainly_spelled(url)), r"^www\.", "")
     parameters = F.filter(F.split(_part(url, 3), "&"), lambda pair: ~pair.rlike(_TRACKING_PARAMETER))
     query = F.array_join(F.sort_array(parameters), "&")
     return F.concat(host, F.regexp_replace(path_of(url), "/$", ""), F.lit("?"), query)
@@ -181,6 +187,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
         links.where((host_of(url) != "") & (host_of(target) != "") & (url != target))
     )
     urls = pages.select(url).union(links.select(F.explode(F.array(url, target))))
+    urls = urls.select(F.explode(F.array_distinct(F.array(url, _plainly_spelled(url)))).alias("url"))
     ruled = workspace.keep(_best_rules(urls.where(host_of(url) != ""), rules))
     inherited = _alias_rulings(ruled, links if n_links else None, workspace)
 

@@ -73,6 +73,15 @@ def test_a_block_reaches_all_aliases_unless_an_allow_does_too(spark):
     ]
 
 
+def test_respelling_a_host_does_not_evade_its_block(spark):
+    evasive = ["spam.test:443", "spam.test.", "library.test@spam.test", "me@www.SPAM.test.:80"]
+    hosts = [*evasive, "spam.test@other.test", "spam.test.other.test"]
+    pages = [(n, f"https://{host}/page{n}", None) for n, host in enumerate(hosts)]
+    assert rows_of(judged(spark, pages, SPAM_RULES), "page_id", "rule", "verdict") == [
+        (n, None, "block" if host in evasive else "allow") for n, host in enumerate(hosts)
+    ]
+
+
 def test_a_host_with_very_many_rules_and_pages(spark):
     """Trying every rule on every page would take over a billion comparisons."""
     rules = [("block", "blogs.test", f"/user{n}/") for n in range(0, 50_000, 2)]
