@@ -2,7 +2,8 @@
 
 Texts are measured once, with built-in functions only and without a shuffle. Each rule owns one bit
 of `failure_bits`. A policy is a mask over those bits, so changing the policy or asking what a rule
-costs reads the small ledger and never the texts again.
+costs reads the small ledger and never the texts again. `evaluated_bits` records which rules a row
+was put to, so a rule that is added later is applied to the stored measurements rather than passed.
 """
 
 from __future__ import annotations
@@ -123,8 +124,23 @@ def _measurements(text: Column) -> Column:
     return let(F.struct(pieces.alias("pieces"), lines.alias("lines")), measure)
 
 
+def _failure_bits() -> Column:
+    return sum(F.when(F.expr(fails), _BITS[name]).otherwise(0) for name, fails in RULES.items()).cast("long")
+
+
+def _with_bits(rows: DataFrame, failures: Column) -> DataFrame:
+    evaluated = F.lit(sum(_BITS[name] for name in RULES)).cast("long")
+    return rows.withColumns({"failure_bits": failures, "evaluated_bits": evaluated})
+
+
+def _caught_up(ledger: DataFrame) -> DataFrame:
+    """The ledger with the bits of rules that are younger than its rows. Stored bits stand."""
+    missed = _failure_bits().bitwiseAND(F.bitwise_not("evaluated_bits"))
+    return _with_bits(ledger, F.col("failure_bits").bitwiseOR(missed))
+
+
 def build_ledger(documents: DataFrame, carry: Sequence[Column | str] = ("doc_id",)) -> DataFrame:
-    """For each row, the `carry` columns, the measurements of its whole `text` and its `failure_bits`.
+    """For each row, the `carry` columns, the measurements of its whole `text` and the rules' bits.
 
     A null or empty text measures 0 throughout and fails only `too_few_words`. Repeated rows and null
     ids are measured like any others, other columns are ignored, and no rows give no rows.
@@ -132,8 +148,7 @@ def build_ledger(documents: DataFrame, carry: Sequence[Column | str] = ("doc_id"
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     # Behind a generator, the measurements are not computed again for each filter that uses them.
     measured = documents.select(*carry, F.inline(F.array(_measurements(text))))
-    bits = sum(F.when(F.expr(fails), _BITS[name]).otherwise(0) for name, fails in RULES.items())
-    return measured.withColumn("failure_bits", bits.cast("long"))
+    return _with_bits(measured, _failure_bits())
 
 
 def store_ledger(documents: DataFrame, path: str, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -150,7 +165,7 @@ def _rule_names(bits: Column) -> Column:
 
 def apply_policy(ledger: DataFrame, policy: Policy = PROSE_POLICY) -> DataFrame:
     """The ledger with the verdict `kept`, the `failed_rules` behind it and the `policy_version`."""
-    return ledger.withColumns(
+    return _caught_up(ledger).withColumns(
         {
             "kept": policy.keeps(),
             "failed_rules": _rule_names(policy.failures()),
@@ -165,7 +180,7 @@ def ablations(ledger: DataFrame, policy: Policy = PROSE_POLICY) -> DataFrame:
     `n_regained` documents with `words_regained` words would return if the rule were dropped.
     `always_with` names the rules that every one of its failures also fails, which make it redundant.
     """
-    patterns = ledger.groupBy(policy.failures().alias("bits")).agg(
+    patterns = _caught_up(ledger).groupBy(policy.failures().alias("bits")).agg(
         F.count("*").alias("documents"), F.sum("n_words").alias("words")
     )
     bits, bit = F.col("bits"), F.col("bit")

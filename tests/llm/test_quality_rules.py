@@ -93,3 +93,14 @@ def test_the_query_matches_its_sql_and_the_quality_labels(spark):
 def test_the_ablation_query_matches_its_sql(spark):
     ablations = queries.quality_rule_ablations(spark, sample_dir("sf0.001"))
     assert_matches_sql(ablations, queries_sql.QUALITY_RULE_ABLATIONS, sample_dir("sf0.001"))
+
+
+def test_a_ledger_stored_before_a_rule_existed_is_still_held_to_it(spark, tmp_path, monkeypatch):
+    table = documents(spark, [(1, prose(1, 50)), (2, " ".join(map(str, range(1000, 1050))))])
+    with monkeypatch.context() as earlier:
+        earlier.delitem(quality_rules.RULES, "few_letters")
+        ledger = quality_rules.store_ledger(table, str(tmp_path / "ledger"))
+    assert rows_of(ledger, "doc_id", "failure_bits") == [(1, 0), (2, 0)]
+    verdicts = quality_rules.apply_policy(ledger)
+    assert rows_of(verdicts, "doc_id", "kept", "failed_rules") == [(1, True, ""), (2, False, "few_letters")]
+    assert rows_of(quality_rules.ablations(ledger), "rule", "n_regained") == [("few_letters", 1)]
