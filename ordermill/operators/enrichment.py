@@ -11,6 +11,7 @@ from ordermill.functions.text import full_name
 from ordermill.operators.cleaning import clean
 from ordermill.operators.joins import splittable_join
 from ordermill.operators.picking import latest_per_key
+from ordermill.operators.ranges import Lanes
 from ordermill.schemas import CUSTOMER, CUSTOMER_DETAILS, SUMMARY_COLUMNS, SUMMARY_KEY
 
 
@@ -37,11 +38,12 @@ def current_orders(drops: DataFrame) -> DataFrame:
     return latest_per_key(clean(drops), SUMMARY_KEY)
 
 
-def summary_rows(customers: DataFrame, orders: DataFrame) -> DataFrame:
+def summary_rows(customers: DataFrame, orders: DataFrame, lanes: Lanes | None = None) -> DataFrame:
     """Orders paired with their customers, as the order summary holds them. The unmatched drop out."""
     customers = customers.select(*CUSTOMER.columns)
     line_number = ["line_no"] if "line_no" in orders.columns else []
-    return splittable_join(orders, customers, ["cust_id"]).select(*SUMMARY_COLUMNS, *line_number)
+    pairs = lanes.join(orders, customers) if lanes else splittable_join(orders, customers, ["cust_id"])
+    return pairs.select(*SUMMARY_COLUMNS, *line_number)
 
 
 def with_partition(rows: DataFrame, column: str | None) -> DataFrame:

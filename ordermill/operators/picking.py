@@ -1,7 +1,8 @@
 """Choosing one row per key, the same one on every run.
 
 A plain ranking window would hand all rows of a key to one task. Here every task first reduces its own
-rows, so a key with a third of all rows costs no more than any other.
+rows, so a key with a third of all rows costs no more than any other. That means sorting whole input
+splits, so in large drops only the hot keys go that way, and the rest is ranked in ranges of the key.
 """
 
 from __future__ import annotations
@@ -9,11 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermill.functions.dates import newest_first
+from ordermill.functions.logic import all_of
+from ordermill.operators.ranges import in_key_ranges, is_large
 from ordermill.sources.folders import Scratch
 
 DUPLICATE_KEY = "duplicate_key"
@@ -21,6 +24,7 @@ DUPLICATE_KEY = "duplicate_key"
 # A key is hot with more rows than this and more than one part in _MAX_HOT_KEYS of all rows.
 MIN_HOT_ROWS = 1_000
 _MAX_HOT_KEYS = 10_000
+_KEY_BUCKETS = 4_096
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], priority: Sequence[Column] = ()) -> DataFrame:
@@ -52,6 +56,29 @@ class Picked:
 
 def pick_latest(drops: DataFrame, key: Sequence[str], scratch: Scratch) -> Picked:
     """Like `latest_per_key`, but also find the rows that lost only because one had to be chosen."""
+    if not is_large(drops):
+        return _pick_by_aggregate(drops, key, scratch)
+    ordinary, hot = _apart_from_hot(drops, key)
+    picked = _pick_by_rank(in_key_ranges(ordinary, key), key, scratch)
+    if hot is None:
+        return picked
+    of_hot = _pick_by_aggregate(hot, key, scratch)
+    return Picked(picked.winners.union(of_hot.winners), picked.tie_losers.union(of_hot.tie_losers))
+
+
+def _pick_by_rank(drops: DataFrame, key: Sequence[str], scratch: Scratch) -> Picked:
+    ranking, whole_row = _ranking(drops, key, [newest_first("loaded_at")]), F.struct(*drops.columns)
+    wins, winner = F.col("_wins"), F.col("_winner")
+    ranked = drops.withColumns(
+        {"_wins": F.row_number().over(ranking) == 1, "_winner": F.first(whole_row).over(ranking)}
+    )
+    loses_tie = all_of(F.col(name) == winner[name] for name in [*key, "loaded_at"]) & (whole_row != winner)
+    kept = scratch.keep(ranked.where(wins | loses_tie).drop("_winner"))
+    losers = kept.where(~wins).select(*drops.columns, F.lit(DUPLICATE_KEY).alias("reason"))
+    return Picked(kept.where(wins).drop("_wins"), losers)
+
+
+def _pick_by_aggregate(drops: DataFrame, key: Sequence[str], scratch: Scratch) -> Picked:
     sizes, candidates = Observation(), F.col("_candidates")
     counted = scratch.keep(
         _first_and_count(drops, key, [newest_first("loaded_at")]).observe(
@@ -91,6 +118,26 @@ def flag_repeats(rows: DataFrame, key: Sequence[str], eligible: Column) -> DataF
     return final.withColumn("is_repeat", eligible & ~(F.isnull("_heat") & wins)).drop("_heat")
 
 
+def _apart_from_hot(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys and, if there are any, of those that may be too large for one task.
+
+    A hot key shows in a fixed number of hash buckets, as one with twice the usual count.
+    """
+    bucket = F.pmod(F.xxhash64(*key), F.lit(_KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    most = max(MIN_HOT_ROWS, 2 * sum(sizes.values()) // _KEY_BUCKETS)
+    if not (hot := [number for number, size in sizes.items() if size > most]):
+        return rows, None
+    return rows.where(~bucket.isin(hot)), rows.where(bucket.isin(hot))
+
+
+def _ranking(rows: DataFrame, key: Sequence[str], priority: Sequence[Column]) -> WindowSpec:
+    """The order of `first_per_key`. Keys that share their first column leave a task side by side."""
+    order = [*priority, *[name for name in rows.columns if name not in key]] or key
+    same_key = Window.partitionBy(F.xxhash64(key[0]), *key)
+    return same_key.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def _first_and_count(rows: DataFrame, key: Sequence[str], priority: Sequence[Column]) -> DataFrame:
     ranks = [rank.alias(f"_rank{position}") for position, rank in enumerate(priority)]
     rest = [name for name in rows.columns if name not in key]

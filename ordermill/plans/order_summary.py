@@ -16,6 +16,7 @@ from ordermill.operators.cleaning import clean
 from ordermill.operators.enrichment import summary_rows, with_partition
 from ordermill.operators.history_audit import with_rules
 from ordermill.operators.picking import Picked, pick_latest
+from ordermill.operators.ranges import Lanes
 from ordermill.operators.versioning import business_columns, merge_outcomes, open_versions
 from ordermill.schemas import CUSTOMER, ORDER, ORDER_LINE, SUMMARY_KEY, Feed
 from ordermill.session import side_by_side
@@ -125,7 +126,9 @@ def load(customer_drops: DataFrame, order_drops: DataFrame, settings: MergeSetti
             lambda: pick(customer_drops, CUSTOMER, [CUSTOMER.key]),
             lambda: pick(order_drops, ORDER, settings.key),
         )
-        incoming = summary_rows(customers.winners, orders.winners)
+        lanes = Lanes.of(orders.winners, [CUSTOMER.key, *settings.key])
+        winners = lanes.dealt(orders.winners) if lanes else orders.winners
+        incoming = summary_rows(customers.winners, winners, lanes)
         report, *quarantined = side_by_side(
             spark,
             lambda: merge(history, base, incoming, settings.run_time, settings.change_columns),
