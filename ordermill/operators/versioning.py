@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import instant, shifted
 from ordermill.functions.logic import any_of, differs
-from ordermill.operators.joins import splittable_join
+from ordermill.operators.joins import sieve, sieve_repeats, splittable_join
 from ordermill.operators.picking import first_per_key, latest_per_key
+from ordermill.operators.ranges import Lanes, is_large
 from ordermill.operators.timeline import Timeline
 from ordermill.schemas import HISTORY_COLUMNS
 from ordermill.session import side_by_side
@@ -189,9 +190,11 @@ def follow_parent_changes(
     # A resend matters only to a version that started since the drop before it; mostly none has.
     steps = steps.where(F.col("is_change") | (F.col("previous_at") <= latest_start))
 
-    delivered_parents = parent_drops.select(*parent_key).distinct()
-    affected = splittable_join(active, delivered_parents, parent_key, "left_semi")
-    pairs = splittable_join(latest_per_key(affected, key, "start_date"), steps, parent_key)
+    followed = _followed(active, parent_drops, key, parent_key)
+    if len(parent_key) == 1 and (lanes := Lanes.of(active, [*parent_key, *key])):
+        pairs = lanes.join(lanes.dealt(followed), steps)
+    else:
+        pairs = splittable_join(followed, steps, parent_key)
 
     # The first drop after a version's start is compared with that version even if it is a resend.
     is_first = F.isnull("previous_at") | (F.col("previous_at") <= F.col("start_date"))
@@ -205,6 +208,23 @@ def follow_parent_changes(
     ).select(*active.columns)
 
 
+def _followed(
+    active: DataFrame, parent_drops: DataFrame, key: Sequence[str], parent_key: Sequence[str]
+) -> DataFrame:
+    """Each key's latest active version among those of delivered parents, and a few of other parents."""
+
+    def latest(versions: DataFrame) -> DataFrame:
+        delivered_parents = parent_drops.select(*parent_key).distinct()
+        affected = splittable_join(versions, delivered_parents, parent_key, "left_semi")
+        return latest_per_key(affected, key, "start_date")
+
+    if not is_large(active):
+        return latest(active)
+    # Only a damaged key has several active versions, so nearly all skip the two shuffles of choosing.
+    several, single = sieve_repeats(sieve(active, parent_drops, parent_key)[0], key)
+    return single.unionByName(latest(several))
+
+
 def join_histories(
     children: DataFrame, parents: DataFrame, timeline: Timeline, scratch: Scratch
 ) -> DataFrame:

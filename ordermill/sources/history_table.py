@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermill.errors import HistoryError, SchemaMismatch, SettingsError, SourceError
+from ordermill.operators.joins import sieve
 from ordermill.operators.timeline import Timeline, roughly_distinct
 from ordermill.sources import folders
 from ordermill.sources.commits import Commit, CommitLog, Marks, Parts, combined
@@ -217,8 +218,12 @@ class HistoryTable:
         opened = self.log.scan(commit, _OPENED)
         if not commit.parts_of(_JUST_CLOSED):
             return opened
-        superseded = self.log.scan(commit, _JUST_CLOSED).alias("c")
-        branches = [
+        superseded, branches = self.log.scan(commit, _JUST_CLOSED).alias("c"), []
+        # A sieve would read the superseded versions of all partitions, also for a reader of only one.
+        if not self.log.partition_column and self._superseded_bytes(commit) > self.max_just_closed_bytes:
+            opened, untouched = sieve(opened, superseded, [*self.key, "start_date"])
+            branches.append(untouched)
+        branches += [
             opened.alias("v").where(scope).join(superseded, F.expr(same), "left_anti")
             for scope, same in self._supersession_rules()
         ]
@@ -233,10 +238,13 @@ class HistoryTable:
         with failing_as(SourceError, f"Table {self.log.path} is unreadable"):
             return Census(*versions.agg(*Census.figures(self.key, F.lit(True))).first())
 
+    def _superseded_bytes(self, commit: Commit) -> int:
+        return self.log.size_of(commit.parts_of(_JUST_CLOSED))
+
     def _needs_compaction(self, commit: Commit) -> bool:
         if commit.marks["appends"] >= self.max_appends:
             return True
-        superseded = self.log.size_of(commit.parts_of(_JUST_CLOSED))
+        superseded = self._superseded_bytes(commit)
         if superseded <= self.max_just_closed_bytes:
             return False
         return superseded > self.max_superseded_share * self.log.size_of(commit.parts_of(_OPENED))

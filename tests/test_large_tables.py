@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.operators import enrichment, picking, ranges
-from ordermill.schemas import SUMMARY_KEY
+from ordermill.operators import enrichment, picking, ranges, versioning
+from ordermill.schemas import ORDER_SUMMARY, SUMMARY_KEY
 from ordermill.session import overridden
+from ordermill.sources.history_table import HistoryTable
 from tests.support import metric_total, night, rows_of
 
 ROWS = 20_000
@@ -81,3 +82,36 @@ def largest_task(rows) -> int:
 def test_a_large_customer_is_spread_over_tasks_before_spark_sees_skew(customers, orders):
     lanes = ranges.Lanes.of(orders, SUMMARY_KEY)
     assert largest_task(enrichment.summary_rows(customers, lanes.dealt(orders), lanes)) < ROWS / 4
+
+
+@pytest.fixture
+def active(customers, orders, scratch):
+    return scratch.keep(versioning.open_versions(enrichment.summary_rows(customers, orders), night(0)))
+
+
+@pytest.fixture
+def updated(spark, active, tmp_path):
+    """A history with 100 superseded versions, which count as too many to broadcast."""
+    table = HistoryTable(spark, str(tmp_path / "history"), SUMMARY_KEY, None, 0, max_superseded_share=9)
+    base = table.publish(table.latest(), ORDER_SUMMARY, table.draft(active))
+    closing = {"is_active": F.lit(False), "end_date": F.lit(night(1))}
+    table.apply(base, active.where("price_per_unit < 100").withColumns(closing))
+    return table
+
+
+def test_only_the_versions_of_delivered_customers_are_shuffled(customers, active):
+    moves = {"cust_region": F.lit("South"), "loaded_at": F.lit(night(2))}
+    moved = customers.where("cust_id = 'C2'").withColumns(moves)
+    doubled = active.where("order_id = 'O2'").withColumn("start_date", F.lit(night(1)))
+    changes = versioning.follow_parent_changes(
+        active.union(doubled), moved, SUMMARY_KEY, ["cust_id"], F.lit(night(1))
+    )
+    assert metric_total(changes, SHUFFLED) < ROWS / 10
+    assert len(changes.collect()) == 2 * active.where("cust_id = 'C2'").count()
+    assert rows_of(changes.where("order_id = 'O2'"), "start_date") == [(night(1),), (night(2),)]
+
+
+def test_readers_shuffle_only_versions_that_may_be_superseded(updated):
+    versions = updated.read().select("is_active")
+    assert metric_total(versions, SHUFFLED) < ROWS / 10
+    assert rows_of(versions.groupBy("is_active").count()) == [(False, 100), (True, ROWS - 100)]
