@@ -12,8 +12,8 @@ from ordermill.functions.logic import differs, first_that_holds, sum_where
 from ordermill.functions.money import line_amount, total_or_zero
 from ordermill.functions.text import normalized
 from ordermill.operators.cleaning import clean, is_clean
-from ordermill.operators.enrichment import current_orders
 from ordermill.operators.joins import splittable_join
+from ordermill.operators.picking import latest_per_key
 from ordermill.operators.timeline import Timeline
 from ordermill.operators.validation import accepted, is_valid
 from ordermill.operators.versioning import business_columns
@@ -138,7 +138,8 @@ def unmatched_orders(order_drops: DataFrame, customer_drops: DataFrame) -> DataF
         .agg(F.min("cust_id").alias("likely_cust_id"))
     )
     unmatched = splittable_join(order_drops, delivered, ["cust_id"], "left").where("usable IS NOT TRUE")
-    orders = current_orders(unmatched.select(*order_drops.columns, F.isnotnull("usable").alias("seen")))
+    unmatched = unmatched.select(*order_drops.columns, F.isnotnull("usable").alias("seen"))
+    orders = latest_per_key(clean(unmatched), SUMMARY_KEY)
     reason = first_that_holds(
         {
             "misspelled_id": F.isnotnull("likely_cust_id"),

@@ -10,7 +10,7 @@ from ordermill.functions.logic import differs
 from ordermill.functions.text import full_name
 from ordermill.operators.cleaning import clean
 from ordermill.operators.joins import splittable_join
-from ordermill.operators.picking import latest_per_key
+from ordermill.operators.picking import latest_in_drops
 from ordermill.operators.ranges import Lanes
 from ordermill.schemas import CUSTOMER, CUSTOMER_DETAILS, SUMMARY_COLUMNS, SUMMARY_KEY
 
@@ -30,12 +30,17 @@ def customer_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def current_customers(drops: DataFrame) -> DataFrame:
     """Each customer's latest clean row."""
-    return latest_per_key(clean(drops), ["cust_id"])
+    return latest_in_drops(clean(drops), ["cust_id"])
 
 
-def current_orders(drops: DataFrame) -> DataFrame:
+def order_lanes(drops: DataFrame) -> Lanes | None:
+    """Given to both `current_orders` and `summary_rows`, these let the two share one shuffle."""
+    return Lanes.of(clean(drops), SUMMARY_KEY)
+
+
+def current_orders(drops: DataFrame, lanes: Lanes | None = None) -> DataFrame:
     """The latest clean row of each customer's order."""
-    return latest_per_key(clean(drops), SUMMARY_KEY)
+    return latest_in_drops(clean(drops), SUMMARY_KEY, lanes)
 
 
 def summary_rows(customers: DataFrame, orders: DataFrame, lanes: Lanes | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ordermill.functions.dates import newest_first
 from ordermill.functions.logic import all_of
-from ordermill.operators.ranges import in_key_ranges, is_large
+from ordermill.operators.ranges import LANE, Lanes, in_key_ranges, is_large
 from ordermill.sources.folders import Scratch
 
 DUPLICATE_KEY = "duplicate_key"
@@ -46,6 +46,16 @@ def latest_per_key(
     return untied.groupBy(*key).agg(latest).select("_latest.*")
 
 
+def latest_in_drops(drops: DataFrame, key: Sequence[str], lanes: Lanes | None = None) -> DataFrame:
+    """`latest_per_key` in tasks that don't grow with the drops, which must be cheap to scan again.
+
+    With `lanes` of that key, each row keeps its lane as a last column, ready for `Lanes.join`.
+    """
+    if not lanes and not is_large(drops):
+        return latest_per_key(drops, key)
+    return _first_in_large(drops, key, key, [newest_first("loaded_at")], lanes)
+
+
 @dataclass(frozen=True)
 class Picked:
     """Each key's winner, and with a reason the rows of its drop that differ from it."""
@@ -118,6 +128,23 @@ def flag_repeats(rows: DataFrame, key: Sequence[str], eligible: Column) -> DataF
     return final.withColumn("is_repeat", eligible & ~(F.isnull("_heat") & wins)).drop("_heat")
 
 
+def _first_in_large(
+    rows: DataFrame,
+    dealt_by: Sequence[str],
+    key: Sequence[str],
+    priority: Sequence[Column],
+    lanes: Lanes | None = None,
+) -> DataFrame:
+    ordinary, hot = _apart_from_hot(rows, dealt_by)
+    dealt = lanes.dealt(ordinary) if lanes else in_key_ranges(ordinary, dealt_by)
+    rank = F.row_number().over(_ranking(dealt, [*key, LANE] if lanes else key, priority))
+    firsts = dealt.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    if hot is None:
+        return firsts
+    of_hot = first_per_key(hot, key, priority)
+    return firsts.union(lanes.assigned(of_hot) if lanes else of_hot)
+
+
 def _apart_from_hot(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys and, if there are any, of those that may be too large for one task.
 

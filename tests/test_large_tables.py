@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.operators import enrichment, picking, ranges, versioning
+from ordermill.operators.timeline import Timeline
 from ordermill.schemas import ORDER_SUMMARY, SUMMARY_KEY
 from ordermill.session import overridden
 from ordermill.sources.history_table import HistoryTable
@@ -115,3 +116,19 @@ def test_readers_shuffle_only_versions_that_may_be_superseded(updated):
     versions = updated.read().select("is_active")
     assert metric_total(versions, SHUFFLED) < ROWS / 10
     assert rows_of(versions.groupBy("is_active").count()) == [(False, 100), (True, ROWS - 100)]
+
+
+def test_picking_and_pairing_share_one_shuffle_and_spread_a_large_customer(customers, orders):
+    lanes = enrichment.order_lanes(orders)
+    pairs = enrichment.summary_rows(customers, enrichment.current_orders(orders, lanes), lanes)
+    assert metric_total(pairs, SHUFFLED) < 1.2 * ROWS
+    assert largest_task(pairs) < ROWS / 4
+    assert rows_of(pairs) == rows_of(enrichment.summary_rows(customers, orders))
+
+
+def test_a_merge_keeps_the_orders_of_a_customer_together_in_bounded_tasks(active):
+    incoming = active.select(*versioning.business_columns(active)).withColumn("qty", F.lit(None).cast("int"))
+    outcomes = versioning.merge_outcomes(active, incoming, Timeline(SUMMARY_KEY, "start_date"), night(1))
+    assert rows_of(outcomes.groupBy("outcome").count()) == [("changed", ROWS), ("closed", ROWS)]
+    assert largest_task(outcomes) < ROWS / 4
+    assert outcomes.select("cust_id", F.spark_partition_id()).distinct().count() < 600
