@@ -8,6 +8,7 @@ from ordermill.operators.timeline import Timeline
 from ordermill.schemas import ORDER_SUMMARY, SUMMARY_KEY
 from ordermill.session import overridden
 from ordermill.sources.history_table import HistoryTable
+from ordermill.streaming import distinct_orders, runtime
 from tests.support import metric_total, night, rows_of
 
 ROWS = 20_000
@@ -132,3 +133,20 @@ def test_a_merge_keeps_the_orders_of_a_customer_together_in_bounded_tasks(active
     assert rows_of(outcomes.groupBy("outcome").count()) == [("changed", ROWS), ("closed", ROWS)]
     assert largest_task(outcomes) < ROWS / 4
     assert outcomes.select("cust_id", F.spark_partition_id()).distinct().count() < 600
+
+
+def test_state_partitions_grow_with_the_input_and_its_splits_do_not(spark, orders, tmp_path, monkeypatch):
+    assert runtime.state_partitions_for(spark, 1_000 * ranges.STORED_BYTES_PER_TASK) == 1_000
+    splits, append = [], runtime.Batch.append
+
+    def noting_splits(batch, rows, path):
+        splits.append(rows.sparkSession.conf.get("spark.sql.files.maxPartitionBytes"))
+        append(batch, rows, path)
+
+    monkeypatch.setattr(runtime.Batch, "append", noting_splits)
+    places = {"inbox": str(tmp_path / "inbox"), "target_path": str(tmp_path / "target")}
+    settings = runtime.StreamSettings(**places, state_partitions=2)
+    orders.write.parquet(settings.inbox)
+    distinct_orders.run(spark, settings)
+    assert splits == [str(2 * ranges.STORED_BYTES_PER_TASK)]
+    assert distinct_orders.cleaned_orders(spark, settings).count() == ROWS
