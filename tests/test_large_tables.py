@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import enrichment, picking, ranges, versioning
 from ordermill.operators.timeline import Timeline
+from ordermill.queries import history, history_sql
 from ordermill.schemas import ORDER_SUMMARY, SUMMARY_KEY
 from ordermill.session import overridden
 from ordermill.sources.history_table import HistoryTable
 from ordermill.streaming import distinct_orders, runtime
-from tests.support import metric_total, night, rows_of
+from tests.support import assert_matches_sql, metric_total, night, rows_of
 
 ROWS = 20_000
 SHUFFLED = "shuffleRecordsWritten"
@@ -150,3 +151,8 @@ def test_state_partitions_grow_with_the_input_and_its_splits_do_not(spark, order
     distinct_orders.run(spark, settings)
     assert splits == [str(2 * ranges.STORED_BYTES_PER_TASK)]
     assert distinct_orders.cleaned_orders(spark, settings).count() == ROWS
+
+
+def test_a_large_merge_gives_the_same_versions(spark, awkward_dir, all_large):
+    result = history.order_summary_merge_job(spark, awkward_dir)
+    assert_matches_sql(result, history_sql.ORDER_SUMMARY_MERGE_JOB, awkward_dir)
