@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermill.errors import HistoryError, SchemaMismatch, SettingsError, SourceError
-from ordermill.operators.joins import sieve
+from ordermill.operators.joins import sieve, sieve_sql
 from ordermill.operators.timeline import Timeline, roughly_distinct
 from ordermill.sources import folders
 from ordermill.sources.commits import Commit, CommitLog, Marks, Parts, combined
@@ -193,8 +193,11 @@ class HistoryTable:
     def as_sql(self, commit: Commit) -> str:
         """`read` as SQL text, for a catalog view."""
         opened, superseded = (self.log.scan_sql(commit, role) for role in (_OPENED, _JUST_CLOSED))
-        closed = self.log.scan_sql(commit, _CLOSED, _JUST_CLOSED)
-        branches = [
+        closed, branches = self.log.scan_sql(commit, _CLOSED, _JUST_CLOSED), []
+        if self._needs_sieve(commit):
+            opened, untouched = sieve_sql(opened, superseded, [*self.key, "start_date"])
+            branches.append(untouched)
+        branches += [
             f"SELECT v.* FROM ({opened}) v LEFT ANTI JOIN ({superseded}) c ON {same} WHERE {scope}"
             for scope, same in self._supersession_rules()
         ]
@@ -219,8 +222,7 @@ class HistoryTable:
         if not commit.parts_of(_JUST_CLOSED):
             return opened
         superseded, branches = self.log.scan(commit, _JUST_CLOSED).alias("c"), []
-        # A sieve would read the superseded versions of all partitions, also for a reader of only one.
-        if not self.log.partition_column and self._superseded_bytes(commit) > self.max_just_closed_bytes:
+        if self._needs_sieve(commit):
             opened, untouched = sieve(opened, superseded, [*self.key, "start_date"])
             branches.append(untouched)
         branches += [
@@ -241,6 +243,10 @@ class HistoryTable:
     def _superseded_bytes(self, commit: Commit) -> int:
         return self.log.size_of(commit.parts_of(_JUST_CLOSED))
 
+    def _needs_sieve(self, commit: Commit) -> bool:
+        # A sieve would read the superseded versions of all partitions, also for a reader of only one.
+        return not self.log.partition_column and self._superseded_bytes(commit) > self.max_just_closed_bytes
+
     def _needs_compaction(self, commit: Commit) -> bool:
         if commit.marks["appends"] >= self.max_appends:
             return True

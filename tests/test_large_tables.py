@@ -156,3 +156,9 @@ def test_state_partitions_grow_with_the_input_and_its_splits_do_not(spark, order
 def test_a_large_merge_gives_the_same_versions(spark, awkward_dir, all_large):
     result = history.order_summary_merge_job(spark, awkward_dir)
     assert_matches_sql(result, history_sql.ORDER_SUMMARY_MERGE_JOB, awkward_dir)
+
+
+def test_the_catalog_view_shuffles_only_versions_that_may_be_superseded(spark, updated, database):
+    database.register_view("versions", updated)
+    assert metric_total(database.table("versions").select("is_active"), SHUFFLED) < ROWS / 10
+    assert rows_of(database.table("versions")) == rows_of(updated.read())
