@@ -13,8 +13,9 @@ from ordermill.errors import SourceError
 from ordermill.functions.dates import instant
 from ordermill.operators.cleaning import clean
 from ordermill.operators.enrichment import changed_customers, current_customers, summary_rows
-from ordermill.operators.joins import splittable_join
-from ordermill.operators.picking import latest_per_key
+from ordermill.operators.joins import sieve, splittable_join
+from ordermill.operators.picking import latest_in_drops
+from ordermill.operators.ranges import Lanes, is_large
 from ordermill.plans import order_summary
 from ordermill.schemas import CUSTOMER, SUMMARY_KEY
 from ordermill.sources.catalog import publish
@@ -74,6 +75,11 @@ def run(spark: SparkSession, settings: Settings) -> Report:
         changed = changed_customers(changed, snapshot.read())
 
     def of_changed(rows: DataFrame) -> DataFrame:
+        if is_large(rows):
+            rows = sieve(rows, changed, ["cust_id"])[0]
+            # The few other customers that pass have keys of their own, which the join with `changed` drops.
+            if "cust_id" in history.key:
+                return rows
         return splittable_join(rows, changed.select("cust_id"), ["cust_id"], "left_semi")
 
     with temporary_scratch(spark) as scratch:
@@ -85,9 +91,11 @@ def run(spark: SparkSession, settings: Settings) -> Report:
 
         feed, run_time = order_summary.order_feed(history.key), settings.run_time
         order_drops = clean(settings.orders.read_drops(spark, feed, run_time))
-        orders = latest_per_key(of_changed(order_drops).select(*order_drops.columns), history.key)
+        order_drops = of_changed(order_drops).select(*order_drops.columns)
+        lanes = Lanes.of(order_drops, history.key) if history.key[0] == "cust_id" else None
+        orders = latest_in_drops(order_drops, history.key, lanes)
         active = of_changed(history.active(base)) if base.version else None
-        incoming = summary_rows(changed, orders)
+        incoming = summary_rows(changed, orders, lanes)
         merged = order_summary.merge(history, base, incoming, run_time, settings.change_columns, active)
         opened = merged.new + merged.changed
         order_summary.verify(history)

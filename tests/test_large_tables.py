@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import enrichment, picking, ranges, versioning
 from ordermill.operators.timeline import Timeline
+from ordermill.plans import order_summary
 from ordermill.queries import history, history_sql
 from ordermill.schemas import ORDER_SUMMARY, SUMMARY_KEY
 from ordermill.session import overridden
 from ordermill.sources.history_table import HistoryTable
 from ordermill.streaming import distinct_orders, runtime
-from tests.support import assert_matches_sql, metric_total, night, rows_of
+from tests.support import assert_matches_sql, final_plan, metric_total, night, rows_of
 
 ROWS = 20_000
 SHUFFLED = "shuffleRecordsWritten"
@@ -162,3 +163,18 @@ def test_the_catalog_view_shuffles_only_versions_that_may_be_superseded(spark, u
     database.register_view("versions", updated)
     assert metric_total(database.table("versions").select("is_active"), SHUFFLED) < ROWS / 10
     assert rows_of(database.table("versions")) == rows_of(updated.read())
+
+
+def test_changed_customers_narrow_a_large_history_without_a_join_by_shuffle(
+    spark, awkward_dir, all_large, monkeypatch
+):
+    plans, merge = [], order_summary.merge
+
+    def noting_plan(*arguments):
+        plans.append(final_plan(arguments[-1]))
+        return merge(*arguments)
+
+    monkeypatch.setattr(order_summary, "merge", noting_plan)
+    result = history.customer_change_job(spark, awkward_dir)
+    assert_matches_sql(result, history_sql.CUSTOMER_CHANGE_JOB, awkward_dir)
+    assert "SortMergeJoin" not in plans[0] and "ShuffledHashJoin" not in plans[0]
