@@ -22,7 +22,7 @@ from ordermill.queries.common import RUN_TIME, SECOND_QUARTER, fresh_database, s
 from ordermill.schemas import ORDER, SUMMARY_KEY
 from ordermill.session import side_by_side
 from ordermill.sources.files import write_rows
-from ordermill.sources.folders import Scratch, fresh_folder
+from ordermill.sources.folders import Scratch, fresh_folder, temporary_scratch
 from ordermill.sources.history_table import HistoryTable
 from ordermill.sources.keyed_table import UpsertTable
 from ordermill.sources.tables import read_table, table_path
@@ -150,13 +150,15 @@ def stored_table_export(
     drops = [read_table(spark, data_dir, name) for name in ("customer_drops", "order_drops")]
     early = [split_at(rows, SECOND_QUARTER)[0] for rows in drops]
     for run_time, (customer_drops, order_drops) in ((SECOND_QUARTER, early), (RUN_TIME, drops)):
-        buyers = enrichment.current_customers(customer_drops)
-        incoming = enrichment.summary_rows(buyers, enrichment.current_orders(order_drops))
-        side_by_side(
-            spark,
-            partial(order_summary.merge, history, history.latest(), incoming, run_time),
-            partial(customers.update, buyers.withColumnRenamed("loaded_at", "op_ts"), one_per_key=True),
-        )
+        with temporary_scratch(spark) as scratch:
+            buyers = scratch.keep(enrichment.current_customers(customer_drops))
+            lanes = enrichment.order_lanes(order_drops)
+            incoming = enrichment.summary_rows(buyers, enrichment.current_orders(order_drops, lanes), lanes)
+            side_by_side(
+                spark,
+                partial(order_summary.merge, history, history.latest(), incoming, run_time),
+                partial(customers.update, buyers.withColumnRenamed("loaded_at", "op_ts"), one_per_key=True),
+            )
 
     def exported(name: str, file_format: str) -> DataFrame:
         settings = export.Settings(

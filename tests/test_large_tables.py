@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.operators import enrichment, picking, ranges, versioning
 from ordermill.operators.timeline import Timeline
 from ordermill.plans import order_summary
-from ordermill.queries import history, history_sql
+from ordermill.queries import history, history_sql, tables, tables_sql
 from ordermill.schemas import ORDER_SUMMARY, SUMMARY_KEY
 from ordermill.session import overridden
 from ordermill.sources.history_table import HistoryTable
@@ -178,3 +178,8 @@ def test_changed_customers_narrow_a_large_history_without_a_join_by_shuffle(
     result = history.customer_change_job(spark, awkward_dir)
     assert_matches_sql(result, history_sql.CUSTOMER_CHANGE_JOB, awkward_dir)
     assert "SortMergeJoin" not in plans[0] and "ShuffledHashJoin" not in plans[0]
+
+
+def test_large_tables_are_loaded_and_exported_with_the_same_rows(spark, awkward_dir, all_large):
+    result = tables.stored_table_export(spark, awkward_dir)
+    assert_matches_sql(result, tables_sql.STORED_TABLE_EXPORT, awkward_dir)
