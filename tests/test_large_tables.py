@@ -183,3 +183,8 @@ def test_changed_customers_narrow_a_large_history_without_a_join_by_shuffle(
 def test_large_tables_are_loaded_and_exported_with_the_same_rows(spark, awkward_dir, all_large):
     result = tables.stored_table_export(spark, awkward_dir)
     assert_matches_sql(result, tables_sql.STORED_TABLE_EXPORT, awkward_dir)
+
+
+def test_a_large_merge_counts_only_the_chosen_columns_as_a_change(spark, awkward_dir, all_large):
+    result = history.live_history_time_travel(spark, awkward_dir)
+    assert_matches_sql(result, history_sql.LIVE_HISTORY_TIME_TRAVEL, awkward_dir)
