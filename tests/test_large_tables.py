@@ -188,3 +188,8 @@ def test_large_tables_are_loaded_and_exported_with_the_same_rows(spark, awkward_
 def test_a_large_merge_counts_only_the_chosen_columns_as_a_change(spark, awkward_dir, all_large):
     result = history.live_history_time_travel(spark, awkward_dir)
     assert_matches_sql(result, history_sql.LIVE_HISTORY_TIME_TRAVEL, awkward_dir)
+
+
+def test_a_large_first_load_gives_the_same_versions(spark, awkward_dir, all_large):
+    result = history.order_summary_initial_load(spark, awkward_dir)
+    assert_matches_sql(result, history_sql.ORDER_SUMMARY_INITIAL_LOAD, awkward_dir)
