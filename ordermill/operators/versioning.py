@@ -126,12 +126,12 @@ def preview_merge(
     Each of `flags` names a group of columns and tells whether any of them changed.
     """
     tracked = business_columns(incoming, without=key)
+    both = active.select(*key, F.struct("start_date", *tracked).alias("stored")).unionByName(
+        incoming.select(*key, F.struct(*tracked).alias("incoming")), allowMissingColumns=True
+    )
     sides = (
-        active.select(*key, F.struct("start_date", *tracked).alias("stored"))
-        .unionByName(
-            incoming.select(*key, F.struct(*tracked).alias("incoming")), allowMissingColumns=True
-        )
-        .groupBy(*key)
+        in_key_ranges(both, key)
+        .groupBy(F.xxhash64(*key), *key)
         .agg(F.max("stored").alias("stored"), F.max("incoming").alias("incoming"))
     )
     on_both_sides = F.isnotnull("stored") & F.isnotnull("incoming")

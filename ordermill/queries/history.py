@@ -103,9 +103,12 @@ def customer_change_job(spark: SparkSession, data_dir: str, run_time: datetime =
 
 def order_change_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the merge without writing: is each key new, changed, unchanged or absent?"""
+    order_drops = read_table(spark, data_dir, "order_drops")
+    lanes = enrichment.order_lanes(order_drops)
     incoming = enrichment.summary_rows(
         enrichment.current_customers(read_table(spark, data_dir, "customer_drops")),
-        enrichment.current_orders(read_table(spark, data_dir, "order_drops")),
+        enrichment.current_orders(order_drops, lanes),
+        lanes,
     )
     active = read_table(spark, data_dir, "order_summary").where("is_active")
     flags = {"customer_changed": CUSTOMER_DETAILS, "order_changed": ORDER_DETAILS}

@@ -193,3 +193,14 @@ def test_a_large_merge_counts_only_the_chosen_columns_as_a_change(spark, awkward
 def test_a_large_first_load_gives_the_same_versions(spark, awkward_dir, all_large):
     result = history.order_summary_initial_load(spark, awkward_dir)
     assert_matches_sql(result, history_sql.ORDER_SUMMARY_INITIAL_LOAD, awkward_dir)
+
+
+def test_a_preview_classifies_in_bounded_tasks(active):
+    incoming = active.select(*versioning.business_columns(active))
+    preview = versioning.preview_merge(active, incoming, SUMMARY_KEY, {"qty_changed": ["qty"]})
+    assert largest_task(preview) < ROWS / 8
+
+
+def test_a_large_preview_gives_the_same_classes(spark, awkward_dir, all_large):
+    result = history.order_change_classification(spark, awkward_dir)
+    assert_matches_sql(result, history_sql.ORDER_CHANGE_CLASSIFICATION, awkward_dir)
