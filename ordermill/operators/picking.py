@@ -56,6 +56,12 @@ def latest_in_drops(drops: DataFrame, key: Sequence[str], lanes: Lanes | None =
     return _first_in_large(drops, key, key, [newest_first("loaded_at")], lanes)
 
 
+def first_per_drop(drops: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key and drop, the smallest row. Large drops are dealt by key alone, ready for a window over it."""
+    in_drop = [*key, "loaded_at"]
+    return _first_in_large(drops, key, in_drop, ()) if is_large(drops) else first_per_key(drops, in_drop)
+
+
 @dataclass(frozen=True)
 class Picked:
     """Each key's winner, and with a reason the rows of its drop that differ from it."""

@@ -204,3 +204,14 @@ def test_a_preview_classifies_in_bounded_tasks(active):
 def test_a_large_preview_gives_the_same_classes(spark, awkward_dir, all_large):
     result = history.order_change_classification(spark, awkward_dir)
     assert_matches_sql(result, history_sql.ORDER_CHANGE_CLASSIFICATION, awkward_dir)
+
+
+def test_picking_per_drop_and_versioning_share_one_shuffle(orders):
+    winners = picking.first_per_drop(orders, SUMMARY_KEY)
+    versions = versioning.versions_from_drops(winners, Timeline(SUMMARY_KEY, "loaded_at"))
+    assert metric_total(versions, SHUFFLED) == ROWS
+
+
+def test_a_large_backfill_gives_the_same_versions(spark, awkward_dir, all_large):
+    result = history.order_summary_backfill(spark, awkward_dir)
+    assert_matches_sql(result, history_sql.ORDER_SUMMARY_BACKFILL, awkward_dir)
