@@ -11,7 +11,7 @@ from ordermill.functions.text import full_name
 from ordermill.operators.cleaning import clean
 from ordermill.operators.joins import splittable_join
 from ordermill.operators.picking import latest_in_drops
-from ordermill.operators.ranges import Lanes
+from ordermill.operators.ranges import LANE, Lanes
 from ordermill.schemas import CUSTOMER, CUSTOMER_DETAILS, SUMMARY_COLUMNS, SUMMARY_KEY
 
 
@@ -43,12 +43,17 @@ def current_orders(drops: DataFrame, lanes: Lanes | None = None) -> DataFrame:
     return latest_in_drops(clean(drops), SUMMARY_KEY, lanes)
 
 
-def summary_rows(customers: DataFrame, orders: DataFrame, lanes: Lanes | None = None) -> DataFrame:
-    """Orders paired with their customers, as the order summary holds them. The unmatched drop out."""
+def summary_rows(
+    customers: DataFrame, orders: DataFrame, lanes: Lanes | None = None, keep_lane: bool = False
+) -> DataFrame:
+    """Orders paired with their customers, as the order summary holds them. The unmatched drop out.
+
+    With `keep_lane`, each row's lane follows as a last column, so that a merge can leave the row there.
+    """
     customers = customers.select(*CUSTOMER.columns)
     line_number = ["line_no"] if "line_no" in orders.columns else []
     pairs = lanes.join(orders, customers) if lanes else splittable_join(orders, customers, ["cust_id"])
-    return pairs.select(*SUMMARY_COLUMNS, *line_number)
+    return pairs.select(*SUMMARY_COLUMNS, *line_number, *([LANE] if keep_lane else []))
 
 
 def with_partition(rows: DataFrame, column: str | None) -> DataFrame:

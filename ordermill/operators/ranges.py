@@ -56,7 +56,8 @@ class Lanes:
         """Measure the parents of a large table. A small one needs no lanes."""
         if not is_large(rows):
             return None
-        tasks = _task_count(rows)
+        # A join would deal the rows anew into the session's shuffle partitions if those were more.
+        tasks = max(_task_count(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         buckets = tasks * _BUCKETS_PER_TASK
         sizes = dict(rows.groupBy(F.pmod(F.xxhash64(key[0]), F.lit(buckets))).count().collect())
         per_lane = sum(sizes.values()) / (tasks * _LANES_PER_TASK)
@@ -73,7 +74,7 @@ class Lanes:
         """Copy each parent into all its lanes, so that rows which were dealt stay where they are."""
         require_same_types(rows, parents, self.key[:1])
         copies = parents.withColumn(LANE, F.explode(F.sequence(F.lit(0), self._width - 1)))
-        return rows.join(copies, [self.key[0], LANE]).drop(LANE)
+        return rows.join(copies, [self.key[0], LANE])
 
     @property
     def _width(self) -> Column:

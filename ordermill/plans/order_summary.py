@@ -16,7 +16,7 @@ from ordermill.operators.cleaning import clean
 from ordermill.operators.enrichment import summary_rows, with_partition
 from ordermill.operators.history_audit import with_rules
 from ordermill.operators.picking import Picked, pick_latest
-from ordermill.operators.ranges import Lanes
+from ordermill.operators.ranges import Lanes, is_large
 from ordermill.operators.versioning import business_columns, merge_outcomes, open_versions
 from ordermill.schemas import CUSTOMER, ORDER, ORDER_LINE, SUMMARY_KEY, Feed
 from ordermill.session import side_by_side
@@ -126,12 +126,13 @@ def load(customer_drops: DataFrame, order_drops: DataFrame, settings: MergeSetti
             lambda: pick(customer_drops, CUSTOMER, [CUSTOMER.key]),
             lambda: pick(order_drops, ORDER, settings.key),
         )
-        lanes = Lanes.of(orders.winners, [CUSTOMER.key, *settings.key])
+        shared = _lanes_with_stored(orders.winners, history, base)
+        lanes = shared or Lanes.of(orders.winners, [CUSTOMER.key, *settings.key])
         winners = lanes.dealt(orders.winners) if lanes else orders.winners
-        incoming = summary_rows(customers.winners, winners, lanes)
+        incoming = summary_rows(customers.winners, winners, lanes, keep_lane=bool(shared))
         report, *quarantined = side_by_side(
             spark,
-            lambda: merge(history, base, incoming, settings.run_time, settings.change_columns),
+            lambda: merge(history, base, incoming, settings.run_time, settings.change_columns, lanes=shared),
             lambda: set_aside(customers, CUSTOMER),
             lambda: set_aside(orders, ORDER),
         )
@@ -146,6 +147,20 @@ def load(customer_drops: DataFrame, order_drops: DataFrame, settings: MergeSetti
     return report
 
 
+def _lanes_with_stored(orders: DataFrame, history: HistoryTable, base: Commit) -> Lanes | None:
+    """Lanes in which many orders meet both their customers and their active versions in one shuffle.
+
+    Both sides are measured, as a customer may be large in either. Under a key without the customer, an
+    order's versions could lie in another lane than the order.
+    """
+    if not base.version or CUSTOMER.key not in history.key or not is_large(orders):
+        return None
+    key = list(dict.fromkeys([CUSTOMER.key, *history.key]))
+    with failing_as(SourceError, f"Table {history.log.path} is unreadable"):
+        delivered, stored = orders.select(*key), history.active(base).select(*key)
+        return Lanes.of(delivered.union(stored), key) if delivered.dtypes == stored.dtypes else None
+
+
 def merge(
     history: HistoryTable,
     base: Commit,
@@ -153,17 +168,19 @@ def merge(
     run_time: datetime,
     change_columns: Sequence[str] = (),
     active: DataFrame | None = None,
+    lanes: Lanes | None = None,
 ) -> Report:
     """Store what one incoming row per key opens and closes, in one commit, or in none if nothing.
 
-    `active` narrows the stored versions to compare with; it must cover every incoming key.
+    `active` narrows the stored versions to compare with; it must cover every incoming key. They are
+    brought to the incoming rows if those carry their lane of `lanes`.
     """
     if unknown := set(change_columns) - set(business_columns(incoming, without=history.key)):
         raise SettingsError(f"These columns cannot count as a change: {', '.join(sorted(unknown))}")
     incoming = with_partition(incoming, history.log.partition_column)
     if base.version:
         active = history.active(base) if active is None else active
-        outcomes = merge_outcomes(active, incoming, history.timeline(base), run_time, change_columns)
+        outcomes = merge_outcomes(active, incoming, history.timeline(base), run_time, change_columns, lanes)
     else:
         outcomes = open_versions(incoming, run_time).withColumn("outcome", F.lit("new"))
 

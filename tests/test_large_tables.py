@@ -215,3 +215,50 @@ def test_picking_per_drop_and_versioning_share_one_shuffle(orders):
 def test_a_large_backfill_gives_the_same_versions(spark, awkward_dir, all_large):
     result = history.order_summary_backfill(spark, awkward_dir)
     assert_matches_sql(result, history_sql.ORDER_SUMMARY_BACKFILL, awkward_dir)
+
+
+@pytest.fixture
+def merged_into(spark, database, tmp_path, monkeypatch):
+    """Load drops into a history of the given versions. Gives the report, rows shuffled and largest task."""
+    drafted, draft_changes = [], HistoryTable.draft_changes
+
+    def noting_cost(table, changes, **options):
+        drafted.append((metric_total(changes.select("*"), SHUFFLED), largest_task(changes)))
+        return draft_changes(table, changes, **options)
+
+    def load(versions, customers, orders, key=SUMMARY_KEY):
+        table = HistoryTable(spark, str(tmp_path / "history"), key)
+        table.publish(table.latest(), ORDER_SUMMARY, table.draft(versions))
+        settings = order_summary.MergeSettings(
+            history_path=table.log.path,
+            quarantine_path=str(tmp_path / "quarantine"),
+            database=database.name,
+            run_time=night(1),
+            key=key,
+        )
+        report = order_summary.load(customers.withColumn("loaded_at", F.lit(night(0))), orders, settings)
+        return report, *drafted[0]
+
+    monkeypatch.setattr(HistoryTable, "draft_changes", noting_cost)
+    return load
+
+
+@pytest.mark.parametrize("partitions", ["4", "90"])
+def test_orders_meet_their_customers_and_their_versions_in_one_shuffle(
+    spark, merged_into, active, customers, orders, partitions
+):
+    moved = customers.withColumn("cust_region", F.lit("South"))
+    with overridden(spark, {"spark.sql.shuffle.partitions": partitions}):
+        report, shuffled, largest = merged_into(active, moved, orders)
+    assert report == order_summary.Report(changed=ROWS, closed=ROWS)
+    assert shuffled < 2.1 * ROWS
+    assert largest < ROWS / 4
+
+
+def test_under_a_key_without_the_customer_a_reassigned_order_finds_its_version(
+    merged_into, active, customers, orders
+):
+    reassigned = orders.replace("C1", "C2", "cust_id")
+    report, _, _ = merged_into(active, customers, reassigned, ["order_id"])
+    moved = orders.where("cust_id = 'C1'").count()
+    assert report == order_summary.Report(changed=moved, closed=moved, unchanged=ROWS - moved)
