@@ -19,7 +19,7 @@ SLICES = 2_048
 _SLICE = "_slice"
 
 
-def roughly_distinct(column: str) -> Column:
+def roughly_distinct(column: Column | str) -> Column:
     return F.approx_count_distinct(column, rsd=0.2)
 
 

@@ -23,7 +23,7 @@ from ordermill.session import side_by_side
 from ordermill.sources.catalog import Database
 from ordermill.sources.commits import Commit
 from ordermill.sources.files import Input, failing_as
-from ordermill.sources.folders import temporary_scratch
+from ordermill.sources.folders import scanned_bytes, temporary_scratch
 from ordermill.sources.history_table import Census, HistoryTable
 from ordermill.sources.quarantine import Quarantine
 
@@ -31,6 +31,8 @@ logger = logging.getLogger(__name__)
 
 TABLE = "order_summary"
 
+_OUTCOMES = ("new", "changed", "unchanged", "closed")
+
 
 @dataclass(frozen=True, kw_only=True)
 class MergeSettings:
@@ -173,23 +175,31 @@ def merge(
     """Store what one incoming row per key opens and closes, in one commit, or in none if nothing.
 
     `active` narrows the stored versions to compare with; it must cover every incoming key. They are
-    brought to the incoming rows if those carry their lane of `lanes`.
+    brought to the incoming rows if those carry their lane of `lanes`. A delivery that is large for its
+    history then also writes the versions that stay active, so that no reader has to hide closed ones.
     """
     if unknown := set(change_columns) - set(business_columns(incoming, without=history.key)):
         raise SettingsError(f"These columns cannot count as a change: {', '.join(sorted(unknown))}")
     incoming = with_partition(incoming, history.log.partition_column)
+    compacts = False
     if base.version:
+        timeline = history.timeline(base)
+        if lanes and active is None and not timeline.cuts:
+            compacts = history.is_worth_rewriting(base, scanned_bytes(incoming))
         active = history.active(base) if active is None else active
-        outcomes = merge_outcomes(active, incoming, history.timeline(base), run_time, change_columns, lanes)
+        outcomes = merge_outcomes(active, incoming, timeline, run_time, change_columns, lanes, compacts)
     else:
         outcomes = open_versions(incoming, run_time).withColumn("outcome", F.lit("new"))
 
     observed, outcome = Observation(), F.col("outcome")
     collides = (outcome == "closed") & (F.col("start_date") == instant(run_time))
+    opens = outcome.isin("new", "changed")
+    added = Census.figures(history.key, opens, F.when(opens, F.col("start_date"))) if compacts else []
     outcomes = outcomes.observe(
         observed,
-        *[F.count_if(outcome == n).alias(n) for n in ("new", "changed", "unchanged", "closed")],
+        *[F.count_if(outcome == n).alias(n) for n in _OUTCOMES],
         F.count_if(collides).alias("collisions"),
+        *added,
     )
     changes = outcomes.where(outcome != "unchanged").drop("outcome")
     try:
@@ -199,13 +209,17 @@ def merge(
         if base.version:
             verify(history)
         raise
-    counts = observed.get
-    collisions = counts.pop("collisions", 0)
+    figures = dict(observed.get)
+    report = Report(**{name: figures.pop(name, 0) for name in _OUTCOMES})
+    collisions = figures.pop("collisions", 0)
 
-    if draft.parts or not base.version:
+    if report.new or report.changed or report.closed or not base.version:
         merged_at = base.marks.get("merged_at")
         if collisions or (merged_at and in_utc(run_time) <= datetime.fromisoformat(merged_at)):
             raise HistoryError(f"{history.log.path} already has versions at or after {run_time}")
         marks = {"merged_at": in_utc(run_time).isoformat()}
-        history.publish_changes(base, changes.schema, draft, marks)
-    return Report(**counts)
+        if compacts:
+            history.publish_compacted(base, changes.schema, replace(draft, census=Census(**figures)), marks)
+        else:
+            history.publish_changes(base, changes.schema, draft, marks)
+    return report

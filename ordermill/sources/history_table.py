@@ -36,7 +36,7 @@ class Census:
     latest_start_micros: int | None = field(default=None, compare=False)
 
     @staticmethod
-    def figures(key: Sequence[str], counted: Column, instant: str = "start_date") -> list[Column]:
+    def figures(key: Sequence[str], counted: Column, instant: Column | str = "start_date") -> list[Column]:
         checksum = F.bit_xor(F.when(counted, F.xxhash64(*key, "start_date")))
         return [
             F.count_if(counted).alias("versions"),
@@ -74,6 +74,7 @@ class HistoryTable:
     superseded copies with an anti-join. The active versions are rewritten without them once those
     have outgrown both `max_just_closed_bytes`, a size whose key columns Spark still broadcasts, and
     `max_superseded_share` of the bytes to rewrite. Closed versions are written once and never again.
+    An update that could come near that share may rewrite them on its way, and spare readers the join.
     """
 
     kind = "history"
@@ -190,6 +191,25 @@ class HistoryTable:
         rewritten = self.draft(self._not_superseded(base)).parts
         return self.publish(base, base.schema, Draft(combined(closed, rewritten), self.census(base)))
 
+    def is_worth_rewriting(self, base: Commit, delivered_bytes: int) -> bool:
+        """Whether a delivery is so large that the active versions should be written anew with its changes."""
+        # Writing into partitions would shuffle them all once more.
+        if self.log.partition_column:
+            return False
+        return delivered_bytes > self.max_superseded_share * self.log.size_of(base.parts_of(_OPENED))
+
+    def publish_compacted(
+        self, base: Commit, schema: T.StructType, draft: Draft, marks: Marks | None = None
+    ) -> Commit:
+        """`publish_changes` and `compact` in one commit.
+
+        The draft also holds every version that stays active, but its census counts only the new ones.
+        """
+        inactive = self.log.write(self.log.scan(base, _OPENED).where("is_active IS NOT TRUE"), _CLOSED)
+        closed = [*base.parts_of(_CLOSED, _JUST_CLOSED), *draft.parts.get(_JUST_CLOSED, [])]
+        parts = combined({_OPENED: draft.parts.get(_OPENED, []), _CLOSED: closed}, inactive)
+        return self.publish(base, schema, Draft(parts, self.census(base, exact=True) + draft.census), marks)
+
     def as_sql(self, commit: Commit) -> str:
         """`read` as SQL text, for a catalog view."""
         opened, superseded = (self.log.scan_sql(commit, role) for role in (_OPENED, _JUST_CLOSED))

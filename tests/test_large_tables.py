@@ -5,13 +5,26 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import enrichment, picking, ranges, versioning
 from ordermill.operators.timeline import Timeline
-from ordermill.plans import order_summary
+from ordermill.plans import order_summary, time_travel
 from ordermill.queries import history, history_sql, tables, tables_sql
-from ordermill.schemas import ORDER_SUMMARY, SUMMARY_KEY
+from ordermill.schemas import CUSTOMER_DROP, ORDER_DROP, ORDER_SUMMARY, SUMMARY_KEY
 from ordermill.session import overridden
 from ordermill.sources.history_table import HistoryTable
 from ordermill.streaming import distinct_orders, runtime
-from tests.support import assert_matches_sql, final_plan, metric_total, night, rows_of
+from tests.support import (
+    assert_matches_sql,
+    customer,
+    drop,
+    final_plan,
+    frame,
+    in_order,
+    metric_total,
+    night,
+    order,
+    rows_of,
+    version,
+    write_parquet,
+)
 
 ROWS = 20_000
 SHUFFLED = "shuffleRecordsWritten"
@@ -262,3 +275,30 @@ def test_under_a_key_without_the_customer_a_reassigned_order_finds_its_version(
     report, _, _ = merged_into(active, customers, reassigned, ["order_id"])
     moved = orders.where("cust_id = 'C1'").count()
     assert report == order_summary.Report(changed=moved, closed=moved, unchanged=ROWS - moved)
+
+
+def test_a_large_merge_keeps_every_version_and_leaves_readers_no_join(spark, database, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranges, "STORED_BYTES_PER_TASK", 1 << 10)
+    ana, kettle, corrected = customer("C1"), order("O1", "C1"), order("O1", "C1", "12.00")
+    untouched = [
+        version(ana, order("O2", "C1"), 0),
+        version(ana, order("O3", "C1"), 0, 1),
+        version(ana, order(None, "C1"), 0),
+        (*ana, *order("O4", "C1")[:-1], True, night(0), night(9), None),
+        (*ana, *order("O5", "C1")[:-1], None, night(0), None, night(1)),
+    ]
+    stored = write_parquet(tmp_path / "stored", [version(ana, kettle, 0), *untouched], ORDER_SUMMARY)
+    table = HistoryTable(spark, str(tmp_path / "history"), SUMMARY_KEY).adopt(stored, ORDER_SUMMARY)
+    customers = frame(spark, drop(2, ana), CUSTOMER_DROP.schema)
+    orders = frame(spark, drop(2, corrected, order("O2", "C1")), ORDER_DROP.schema)
+    places = {"history_path": table.log.path, "quarantine_path": str(tmp_path / "quarantine")}
+
+    for number in (2, 3):
+        settings = order_summary.MergeSettings(**places, database=database.name, run_time=night(number))
+        order_summary.load(customers, orders, settings)
+        assert table.latest().version == 2
+
+    expected = in_order([version(ana, kettle, 0, 2), version(ana, corrected, 2), *untouched])
+    assert rows_of(table.read()) == rows_of(database.table("order_summary")) == expected
+    plan = final_plan(time_travel.as_of(spark, table.log.path, [night(1), night(2)]))
+    assert "Join" not in plan and "Exchange" not in plan
