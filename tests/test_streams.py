@@ -1,6 +1,7 @@
 """The streams: results that depend neither on batch boundaries nor on where a run was interrupted."""
 
 import os
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from itertools import count
@@ -226,3 +227,67 @@ def test_an_upload_in_parts_is_one_file_with_one_header_and_one_run_of_line_numb
     order_files.run(spark, settings)
     loaded = rows_of(order_files.loaded(spark, settings), "file_name", "line_no")
     assert loaded == [("big.csv", 2), ("big.csv", 4), ("small.csv", 2)]
+
+
+@pytest.fixture
+def uploads(places):
+    return order_files.Settings(**places | {"max_files_per_batch": None}, multipart=True)
+
+
+def upload(settings: StreamSettings, *names: str) -> None:
+    for name in names:
+        write_lines(Path(settings.inbox, name), ORDER.header_line, "O1,Kettle,10.00,1,2024-01-01,C1")
+
+
+def loaded_files(spark, settings: StreamSettings) -> list[str]:
+    return [name for (name,) in rows_of(order_files.loaded(spark, settings), "file_name")]
+
+
+def test_the_parts_of_an_upload_are_listed_once(spark, uploads):
+    listed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    before, names = listed.getCount(), [f"{number:03}.csv" for number in range(200)]
+    for wave in (names[:100], names[100:]):
+        upload(uploads, *[f"{name}/part-0" for name in wave])
+        order_files.run(spark, replace(uploads, database=None))
+    assert listed.getCount() - before < 2 * len(names)
+    assert loaded_files(spark, uploads) == names
+
+
+def test_uploads_in_parts_land_once_whatever_their_names(spark, uploads, run_and_crash):
+    upload(uploads, "a[1]{x}*.csv/part-0", "b+é 5%.csv/part-0", "_hidden.csv/part-0", ".hidden.csv/part-0")
+    Path(uploads.inbox, "late.csv").mkdir()
+    run_and_crash(order_files, uploads)
+    upload(uploads, "late.csv/part-0")
+    order_files.run(spark, uploads)
+    assert loaded_files(spark, uploads) == ["a[1]{x}*.csv", "b+é 5%.csv", "late.csv"]
+
+    before = files_under(Path(uploads.target_path))
+    order_files.run(spark, uploads)
+    assert files_under(Path(uploads.target_path)) == before
+    with pytest.raises(SettingsError, match="started with multipart"):
+        order_files.run(spark, replace(uploads, multipart=False))
+
+
+def test_a_stream_of_plain_files_can_go_on_with_uploads_in_parts(spark, uploads):
+    upload(uploads, "a.csv")
+    order_files.run(spark, replace(uploads, multipart=False))
+    upload(uploads, "b.csv/part-0")
+    order_files.run(spark, uploads)
+    assert loaded_files(spark, uploads) == ["a.csv", "b.csv"]
+
+
+def test_a_polling_stream_finds_uploads_that_arrive_while_it_runs(spark, uploads, monkeypatch):
+    append = runtime.Batch.append
+
+    def append_and_go_on(batch, *arguments, **options):
+        append(batch, *arguments, **options)
+        if batch.number:
+            raise RuntimeError("enough")
+        upload(uploads, "draft/part-0")
+        Path(uploads.inbox, "draft").rename(Path(uploads.inbox, "b.csv"))
+
+    monkeypatch.setattr(runtime.Batch, "append", append_and_go_on)
+    upload(uploads, "a.csv/part-0")
+    with pytest.raises(StreamError, match="enough"):
+        order_files.run(spark, replace(uploads, poll_seconds=1))
+    assert loaded_files(spark, uploads) == ["a.csv", "b.csv"]
