@@ -62,6 +62,11 @@ def first_per_drop(drops: DataFrame, key: Sequence[str]) -> DataFrame:
     return _first_in_large(drops, key, in_drop, ()) if is_large(drops) else first_per_key(drops, in_drop)
 
 
+def first_row(columns: Sequence[str], window: WindowSpec) -> Column:
+    """Those columns of a window's first row. A struct made before the sort would double each row in it."""
+    return F.struct(*[F.first(name).over(window).alias(name) for name in columns])
+
+
 @dataclass(frozen=True)
 class Picked:
     """Each key's winner, and with a reason the rows of its drop that differ from it."""
@@ -86,7 +91,7 @@ def _pick_by_rank(drops: DataFrame, key: Sequence[str], scratch: Scratch) -> Pic
     ranking, whole_row = _ranking(drops, key, [newest_first("loaded_at")]), F.struct(*drops.columns)
     wins, winner = F.col("_wins"), F.col("_winner")
     ranked = drops.withColumns(
-        {"_wins": F.row_number().over(ranking) == 1, "_winner": F.first(whole_row).over(ranking)}
+        {"_wins": F.row_number().over(ranking) == 1, "_winner": first_row(drops.columns, ranking)}
     )
     loses_tie = all_of(F.col(name) == winner[name] for name in [*key, "loaded_at"]) & (whole_row != winner)
     kept = scratch.keep(ranked.where(wins | loses_tie).drop("_winner"))

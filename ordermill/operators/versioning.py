@@ -17,7 +17,7 @@ from ordermill.errors import SettingsError
 from ordermill.functions.dates import instant, shifted
 from ordermill.functions.logic import all_of, any_of, differs
 from ordermill.operators.joins import sieve, sieve_repeats, splittable_join
-from ordermill.operators.picking import first_per_key, latest_per_key
+from ordermill.operators.picking import first_per_key, first_row, latest_per_key
 from ordermill.operators.ranges import LANE, Lanes, in_key_ranges, is_large
 from ordermill.operators.timeline import Timeline
 from ordermill.schemas import HISTORY_COLUMNS
@@ -107,8 +107,9 @@ def _outcomes_by_key(
     both, together = (both, [*key, LANE]) if lanes else (in_key_ranges(both, key), key)
     # The sort is far faster with a hash in front; that of the first column keeps a customer's rows together.
     both = both.withColumn("key_hash", F.xxhash64(key[0]))
-    same_key = Window.partitionBy("key_hash", *together)
-    delivered = F.first(F.when(~is_stored, compared), ignorenulls=True).over(same_key)
+    same_key = Window.partitionBy("key_hash", *together).orderBy(is_stored)
+    same_key = same_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    delivered = F.when(~F.first(is_stored).over(same_key), first_row(change_columns, same_key))
     judged = both.withColumn("superseded", F.when(is_stored, compared != delivered))
     judged = judged.withColumn("all_superseded", F.every("superseded").over(same_key))
     outcome = (

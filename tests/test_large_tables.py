@@ -302,3 +302,15 @@ def test_a_large_merge_keeps_every_version_and_leaves_readers_no_join(spark, dat
     assert rows_of(table.read()) == rows_of(database.table("order_summary")) == expected
     plan = final_plan(time_travel.as_of(spark, table.log.path, [night(1), night(2)]))
     assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_picking_holds_each_row_once_in_its_sort(orders, scratch, monkeypatch):
+    width, held, keep = 5_000, [], scratch.keep
+
+    def noting_memory(rows):
+        held.append(metric_total(rows.select(F.xxhash64(*rows.columns)), "peakMemory"))
+        return keep(rows)
+
+    monkeypatch.setattr(scratch, "keep", noting_memory)
+    picking.pick_latest(orders.withColumn("item_name", F.rpad("order_id", width, "x")), SUMMARY_KEY, scratch)
+    assert ROWS * width < sum(held) < 1.6 * ROWS * width
