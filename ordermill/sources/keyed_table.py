@@ -158,7 +158,8 @@ class UpsertTable(KeyedTable):
             new = changes.select("new.*")
             staying = self._matching(self.log.scan(touched, _ROWS), new, "left_anti")
             rewritten = self.log.write(staying.union(new), _ROWS)
-        untouched = sorted(set(base.parts_of(_ROWS)) - set(touched.parts_of(_ROWS)))
+        replaced = set(touched.parts_of(_ROWS))
+        untouched = [part for part in base.parts_of(_ROWS) if part not in replaced]
         return combined({_ROWS: untouched}, rewritten)
 
     def _replacements(self, stored: DataFrame, update: DataFrame) -> DataFrame:

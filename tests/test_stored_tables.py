@@ -221,6 +221,16 @@ def test_a_record_that_moves_rewrites_only_the_partitions_it_leaves_and_enters(s
         UpsertTable(spark, str(tmp_path), ["key"], "at").update(frame(spark, second, schema))
 
 
+def test_a_repeated_upsert_keeps_the_parts_in_order_whatever_their_names(spark, tmp_path, monkeypatch):
+    falling = map(str, range(999, 99, -1))
+    monkeypatch.setattr("ordermill.sources.folders.unique_name", lambda: next(falling))
+    table = UpsertTable(spark, str(tmp_path), ["key"], "at", partition_column="day")
+    for key, day in (("a", 1), ("b", 2)):
+        rows = frame(spark, [(key, day, night(1))], "key string, day int, at timestamp")
+        stored = table.update(rows)
+    assert table.update(rows).parts == stored.parts
+
+
 def test_another_session_registers_queries_and_exports_every_kind_of_table(spark, tmp_path, database):
     paths = {name: str(tmp_path / name) for name in ("history", "records", "totals")}
     history = HistoryTable(spark, paths["history"], SUMMARY_KEY)
