@@ -35,7 +35,7 @@ def current_customers(drops: DataFrame) -> DataFrame:
 
 def order_lanes(drops: DataFrame) -> Lanes | None:
     """Given to both `current_orders` and `summary_rows`, these let the two share one shuffle."""
-    return Lanes.of(clean(drops), SUMMARY_KEY)
+    return Lanes.of(clean(drops), SUMMARY_KEY, for_picking=True)
 
 
 def current_orders(drops: DataFrame, lanes: Lanes | None = None) -> DataFrame:

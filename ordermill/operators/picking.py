@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ordermill.functions.dates import newest_first
 from ordermill.functions.logic import all_of
-from ordermill.operators.ranges import LANE, Lanes, in_key_ranges, is_large
+from ordermill.operators.ranges import KEY_BUCKETS, LANE, Lanes, bucket_of, in_key_ranges, is_large
 from ordermill.sources.folders import Scratch
 
 DUPLICATE_KEY = "duplicate_key"
@@ -24,7 +24,6 @@ DUPLICATE_KEY = "duplicate_key"
 # A key is hot with more rows than this and more than one part in _MAX_HOT_KEYS of all rows.
 MIN_HOT_ROWS = 1_000
 _MAX_HOT_KEYS = 10_000
-_KEY_BUCKETS = 4_096
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], priority: Sequence[Column] = ()) -> DataFrame:
@@ -75,12 +74,16 @@ class Picked:
     tie_losers: DataFrame
 
 
-def pick_latest(drops: DataFrame, key: Sequence[str], scratch: Scratch) -> Picked:
-    """Like `latest_per_key`, but also find the rows that lost only because one had to be chosen."""
+def pick_latest(drops: DataFrame, key: Sequence[str], scratch: Scratch, lanes: Lanes | None = None) -> Picked:
+    """Like `latest_per_key`, but also find the rows that lost only because one had to be chosen.
+
+    With `lanes` of that key, Spark need not read the drops once more to find the bounds of ranges.
+    """
     if not is_large(drops):
         return _pick_by_aggregate(drops, key, scratch)
-    ordinary, hot = _apart_from_hot(drops, key)
-    picked = _pick_by_rank(in_key_ranges(ordinary, key), key, scratch)
+    ordinary, hot = _apart_from_hot(drops, key, lanes)
+    dealt = lanes.sized_for(drops, headroom=2).dealt(ordinary) if lanes else in_key_ranges(ordinary, key)
+    picked = _pick_by_rank(dealt, key, scratch)
     if hot is None:
         return picked
     of_hot = _pick_by_aggregate(hot, key, scratch)
@@ -88,14 +91,15 @@ def pick_latest(drops: DataFrame, key: Sequence[str], scratch: Scratch) -> Picke
 
 
 def _pick_by_rank(drops: DataFrame, key: Sequence[str], scratch: Scratch) -> Picked:
-    ranking, whole_row = _ranking(drops, key, [newest_first("loaded_at")]), F.struct(*drops.columns)
+    columns, together = drops.drop(LANE).columns, [*key, LANE] if LANE in drops.columns else key
+    ranking, whole_row = _ranking(drops, together, [newest_first("loaded_at")]), F.struct(*columns)
     wins, winner = F.col("_wins"), F.col("_winner")
     ranked = drops.withColumns(
-        {"_wins": F.row_number().over(ranking) == 1, "_winner": first_row(drops.columns, ranking)}
+        {"_wins": F.row_number().over(ranking) == 1, "_winner": first_row(columns, ranking)}
     )
     loses_tie = all_of(F.col(name) == winner[name] for name in [*key, "loaded_at"]) & (whole_row != winner)
-    kept = scratch.keep(ranked.where(wins | loses_tie).drop("_winner"))
-    losers = kept.where(~wins).select(*drops.columns, F.lit(DUPLICATE_KEY).alias("reason"))
+    kept = scratch.keep(ranked.where(wins | loses_tie).drop("_winner", LANE))
+    losers = kept.where(~wins).select(*columns, F.lit(DUPLICATE_KEY).alias("reason"))
     return Picked(kept.where(wins).drop("_wins"), losers)
 
 
@@ -146,7 +150,7 @@ def _first_in_large(
     priority: Sequence[Column],
     lanes: Lanes | None = None,
 ) -> DataFrame:
-    ordinary, hot = _apart_from_hot(rows, dealt_by)
+    ordinary, hot = _apart_from_hot(rows, dealt_by, lanes)
     dealt = lanes.dealt(ordinary) if lanes else in_key_ranges(ordinary, dealt_by)
     rank = F.row_number().over(_ranking(dealt, [*key, LANE] if lanes else key, priority))
     firsts = dealt.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
@@ -156,14 +160,18 @@ def _first_in_large(
     return firsts.union(lanes.assigned(of_hot) if lanes else of_hot)
 
 
-def _apart_from_hot(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+def _apart_from_hot(
+    rows: DataFrame, key: Sequence[str], lanes: Lanes | None
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys and, if there are any, of those that may be too large for one task.
 
-    A hot key shows in a fixed number of hash buckets, as one with twice the usual count.
+    A hot key shows in a fixed number of hash buckets, as one with twice the usual count. The rows are
+    scanned for those counts only if the `lanes` don't bring them.
     """
-    bucket = F.pmod(F.xxhash64(*key), F.lit(_KEY_BUCKETS))
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    most = max(MIN_HOT_ROWS, 2 * sum(sizes.values()) // _KEY_BUCKETS)
+    bucket, sizes = bucket_of(key, KEY_BUCKETS), lanes.key_sizes if lanes else None
+    if sizes is None:
+        sizes = dict(rows.groupBy(bucket).count().collect())
+    most = max(MIN_HOT_ROWS, 2 * sum(sizes.values()) // KEY_BUCKETS)
     if not (hot := [number for number, size in sizes.items() if size > most]):
         return rows, None
     return rows.where(~bucket.isin(hot)), rows.where(bucket.isin(hot))

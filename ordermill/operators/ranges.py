@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from ordermill.sources.folders import scanned_bytes
 # Rows take ten to twenty times their stored bytes in a sort or a hash table.
 STORED_BYTES_PER_TASK = 8 << 20
 LANE = "_lane"
+KEY_BUCKETS = 4_096
 
 _LANES_PER_TASK, _BUCKETS_PER_TASK = 4, 32
 
@@ -28,6 +29,10 @@ def is_large(rows: DataFrame) -> bool:
     return tasks_for(scanned_bytes(rows)) > 1
 
 
+def bucket_of(columns: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(buckets))
+
+
 def in_key_ranges(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Bring each key's rows together for a grouping or window; a small table is left to Spark.
 
@@ -43,26 +48,41 @@ class Lanes:
     """One way of dealing rows that serves both a window over their key and a join on its first column.
 
     The rows of a parent, such as a customer's orders, share one lane. Parents are counted in hash
-    `buckets`; those of a crowded one are spread over as many lanes as `widths` says.
+    `buckets`; those of a crowded one are spread over several lanes, by its share of the `sizes`.
     """
 
     key: Sequence[str]
     tasks: int
     buckets: int
-    widths: Mapping[int, int]
+    sizes: Mapping[int, int]
+    key_sizes: Mapping[int, int] | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str]) -> Lanes | None:
-        """Measure the parents of a large table. A small one needs no lanes."""
+    def of(cls, rows: DataFrame, key: Sequence[str], for_picking: bool = False) -> Lanes | None:
+        """Measure the parents of a large table. A small one needs no lanes.
+
+        `for_picking`, the same scan counts whole keys in `KEY_BUCKETS`, which shows the hot ones.
+        """
         if not is_large(rows):
             return None
         # A join would deal the rows anew into the session's shuffle partitions if those were more.
         tasks = max(_task_count(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         buckets = tasks * _BUCKETS_PER_TASK
-        sizes = dict(rows.groupBy(F.pmod(F.xxhash64(key[0]), F.lit(buckets))).count().collect())
-        per_lane = sum(sizes.values()) / (tasks * _LANES_PER_TASK)
-        widths = {number: math.ceil(size / per_lane) for number, size in sizes.items() if size > per_lane}
-        return cls(key, tasks, buckets, widths)
+        of_parent = bucket_of(key[:1], buckets)
+        if not for_picking:
+            return cls(key, tasks, buckets, dict(rows.groupBy(of_parent).count().collect()))
+        hashed = rows.select(of_parent.alias("parent"), bucket_of(key, KEY_BUCKETS).alias("key"))
+        counts = hashed.groupingSets([["parent"], ["key"]], "parent", "key").count().collect()
+        sizes = {number: size for number, _, size in counts if number is not None}
+        key_sizes = {number: size for _, number, size in counts if number is not None}
+        return cls(key, tasks, buckets, sizes, key_sizes)
+
+    def sized_for(self, *tables: DataFrame, headroom: int = 1) -> Lanes:
+        """Lanes for tables made from the measured rows, with enough tasks for their files and no new scan.
+
+        Lanes fill tasks less evenly than ranges do; a `headroom` of 2 makes up for that.
+        """
+        return replace(self, tasks=max(self.tasks, headroom * _task_count(*tables)))
 
     def assigned(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(LANE, F.pmod(F.xxhash64(*self.key), self._width).cast("int"))
@@ -76,14 +96,23 @@ class Lanes:
         copies = parents.withColumn(LANE, F.explode(F.sequence(F.lit(0), self._width - 1)))
         return rows.join(copies, [self.key[0], LANE])
 
+    @property
+    def widths(self) -> Mapping[int, int]:
+        """The number of lanes of each crowded bucket. One of about the usual size never counts as such."""
+        rows = sum(self.sizes.values())
+        per_lane = rows / (self.tasks * _LANES_PER_TASK)
+        most = max(per_lane, 2 * rows / self.buckets)
+        return {number: math.ceil(size / per_lane) for number, size in self.sizes.items() if size > most}
+
     @property
     def _width(self) -> Column:
         if not self.widths:
             return F.lit(1)
         widths = F.create_map(*[F.lit(number) for pair in self.widths.items() for number in pair])
-        bucket = F.pmod(F.xxhash64(self.key[0]), F.lit(self.buckets)).cast("int")
+        bucket = bucket_of(self.key[:1], self.buckets).cast("int")
         return F.coalesce(F.try_element_at(widths, bucket), F.lit(1))
 
 
-def _task_count(rows: DataFrame) -> int:
-    return max(tasks_for(scanned_bytes(rows)), rows.sparkSession.sparkContext.defaultParallelism)
+def _task_count(*tables: DataFrame) -> int:
+    cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    return max(tasks_for(sum(map(scanned_bytes, tables))), cores)

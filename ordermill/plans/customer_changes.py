@@ -92,7 +92,7 @@ def run(spark: SparkSession, settings: Settings) -> Report:
         feed, run_time = order_summary.order_feed(history.key), settings.run_time
         order_drops = clean(settings.orders.read_drops(spark, feed, run_time))
         order_drops = of_changed(order_drops).select(*order_drops.columns)
-        lanes = Lanes.of(order_drops, history.key) if history.key[0] == "cust_id" else None
+        lanes = Lanes.of(order_drops, history.key, for_picking=True) if history.key[0] == "cust_id" else None
         orders = latest_in_drops(order_drops, history.key, lanes)
         active = of_changed(history.active(base)) if base.version else None
         incoming = summary_rows(changed, orders, lanes)

@@ -114,22 +114,24 @@ def load(customer_drops: DataFrame, order_drops: DataFrame, settings: MergeSetti
     history = HistoryTable(spark, settings.history_path, settings.key, settings.partition_column)
     base = history.latest()
 
-    def pick(drops: DataFrame, feed: Feed, key: Sequence[str]) -> Picked:
+    def pick(drops: DataFrame, feed: Feed, key: Sequence[str]) -> tuple[Picked, Lanes | None]:
         with failing_as(SourceError, f"Cannot read the {feed.name} drops"):
-            return pick_latest(clean(drops), key, scratch)
+            rows, by_customer = clean(drops), feed is ORDER and key[0] == CUSTOMER.key
+            measured = Lanes.of(rows, key, for_picking=True) if by_customer else None
+            return pick_latest(rows, key, scratch, measured), measured
 
     def set_aside(picked: Picked, feed: Feed) -> int:
         quarantine = Quarantine(f"{settings.quarantine_path}/{feed.name}", settings.quarantine_format)
         return quarantine.store_run(picked.tie_losers, settings.run_time)
 
     with temporary_scratch(spark) as scratch:
-        customers, orders = side_by_side(
+        (customers, _), (orders, of_drops) = side_by_side(
             spark,
             lambda: pick(customer_drops, CUSTOMER, [CUSTOMER.key]),
             lambda: pick(order_drops, ORDER, settings.key),
         )
         shared = _lanes_with_stored(orders.winners, history, base)
-        lanes = shared or Lanes.of(orders.winners, [CUSTOMER.key, *settings.key])
+        lanes = shared or _pairing_lanes(orders.winners, settings.key, of_drops)
         winners = lanes.dealt(orders.winners) if lanes else orders.winners
         incoming = summary_rows(customers.winners, winners, lanes, keep_lane=bool(shared))
         report, *quarantined = side_by_side(
@@ -149,6 +151,13 @@ def load(customer_drops: DataFrame, order_drops: DataFrame, settings: MergeSetti
     return report
 
 
+def _pairing_lanes(orders: DataFrame, key: Sequence[str], of_drops: Lanes | None) -> Lanes | None:
+    """Lanes in which many orders meet their customers. No customer has more orders than rows in the drops."""
+    if of_drops and is_large(orders):
+        return of_drops.sized_for(orders)
+    return Lanes.of(orders, [CUSTOMER.key, *key])
+
+
 def _lanes_with_stored(orders: DataFrame, history: HistoryTable, base: Commit) -> Lanes | None:
     """Lanes in which many orders meet both their customers and their active versions in one shuffle.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from ordermill.sources.folders import unique_name
 from ordermill.sources.tables import TABLE_SCHEMAS, table_path
 
 
@@ -169,3 +170,20 @@ def metric_total(result: DataFrame, metric: str) -> int:
 
     result.collect()
     return total(result._jdf.queryExecution().executedPlan())
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run the action, and count the rows that all its Spark jobs read from files."""
+    context, tag = spark.sparkContext, unique_name()
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    status = context._jsc.sc()
+    status.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, status.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    # A long session forgets skipped stages first.
+    known = filter(context.statusTracker().getStageInfo, stages)
+    return sum(status.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import enrichment, picking, ranges, versioning
 from ordermill.operators.timeline import Timeline
-from ordermill.plans import order_summary, time_travel
+from ordermill.plans import customer_changes, order_summary, time_travel
 from ordermill.queries import history, history_sql, tables, tables_sql
 from ordermill.schemas import CUSTOMER_DROP, ORDER_DROP, ORDER_SUMMARY, SUMMARY_KEY
 from ordermill.session import overridden
+from ordermill.sources.files import Input
 from ordermill.sources.history_table import HistoryTable
 from ordermill.streaming import distinct_orders, runtime
 from tests.support import (
@@ -22,6 +23,7 @@ from tests.support import (
     night,
     order,
     rows_of,
+    rows_read,
     version,
     write_parquet,
 )
@@ -314,3 +316,56 @@ def test_picking_holds_each_row_once_in_its_sort(orders, scratch, monkeypatch):
     monkeypatch.setattr(scratch, "keep", noting_memory)
     picking.pick_latest(orders.withColumn("item_name", F.rpad("order_id", width, "x")), SUMMARY_KEY, scratch)
     assert ROWS * width < sum(held) < 1.6 * ROWS * width
+
+
+def test_a_first_load_measures_its_orders_once(spark, customers, orders, database, tmp_path):
+    places = {"history_path": str(tmp_path / "history"), "quarantine_path": str(tmp_path / "quarantine")}
+    settings = order_summary.MergeSettings(**places, database=database.name, run_time=night(1))
+    delivered = customers.withColumn("loaded_at", F.lit(night(0)))
+    # One pass each to measure, pick, pair, quarantine and verify.
+    assert 4 * ROWS < rows_read(spark, lambda: order_summary.load(delivered, orders, settings)) < 5.5 * ROWS
+    assert database.table("order_summary").count() == ROWS
+
+
+def test_customer_changes_measure_their_orders_once(spark, customers, orders, tmp_path):
+    settings = customer_changes.Settings(
+        customers=Input(str(tmp_path / "customers"), "parquet"),
+        orders=Input(str(tmp_path / "orders"), "parquet", timestamped=True),
+        snapshot_path=str(tmp_path / "snapshot"),
+        history_path=str(tmp_path / "history"),
+        run_time=night(1),
+    )
+    customers.write.parquet(settings.customers.path)
+    orders.write.parquet(settings.orders.path)
+    # One pass each to measure, version and verify.
+    assert 3 * ROWS <= rows_read(spark, lambda: customer_changes.run(spark, settings)) < 3.5 * ROWS
+
+
+def test_hot_null_and_repeated_keys_are_picked_in_lanes_as_in_small_drops(spark, scratch, all_large):
+    drops = spark.range(3_000).select(
+        F.expr("CASE WHEN id % 100 > 0 THEN if(id % 2 = 0, 0, id % 499) END").alias("parent"),
+        F.expr("CASE WHEN id % 70 > 0 THEN if(id % 4 = 0, 0, id % 998) END").alias("child"),
+        F.expr("nullif(id % 3, 0)").alias("value"),
+        F.when(F.col("id") % 5 > 0, F.lit(night(0))).alias("loaded_at"),
+    )
+    key, stored = ["parent", "child"], scratch.keep(drops)
+    lanes = ranges.Lanes.of(stored, key, for_picking=True)
+    assert lanes.sizes == ranges.Lanes.of(stored, key).sizes
+    small, large = picking.pick_latest(drops, key, scratch), picking.pick_latest(stored, key, scratch, lanes)
+    assert rows_of(large.winners) == rows_of(small.winners)
+    assert rows_of(large.tie_losers) == rows_of(small.tie_losers)
+    assert rows_of(picking.latest_in_drops(stored, key, lanes), *drops.columns) == rows_of(small.winners)
+
+
+def test_large_drops_without_a_clean_row_have_no_winner(orders, scratch):
+    nothing = orders.where("qty IS NULL")
+    lanes = ranges.Lanes.of(nothing, SUMMARY_KEY, for_picking=True)
+    picked = picking.pick_latest(nothing, SUMMARY_KEY, scratch, lanes)
+    assert rows_of(picked.winners) == rows_of(picked.tie_losers) == []
+
+
+def test_lanes_that_are_used_again_grow_with_the_tables(orders, active):
+    lanes = ranges.Lanes.of(orders, SUMMARY_KEY)
+    resized = lanes.sized_for(orders, active)
+    assert resized.tasks > lanes.tasks
+    assert max(resized.widths.values()) > max(lanes.widths.values())
