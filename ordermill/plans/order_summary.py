Merge a repeated load without sampling it on every attempt

Symptom: order_summary_crash_recovery read the delivery and the stored versions twice in each of its three merge attempts.
Evidence: On 2.5 million order rows those merges read 16,814,553 of 30,994,643 rows. Range partitioning ran both sides once just to find its bounds, in the replay including the join that hides superseded versions.
Fix: The delivery is counted once, and every attempt merges in lanes sized from that count. Such a merge also writes the versions that stay active, so readers need no join; a replay skips that write, as it is never published.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2067 -> 2070 s, shuffle 7.19 -> 6.80 GB, spill 0.00 -> 0.00 GB, read 7.83 -> 4.32 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 403 -> 470 MB; at 6 GB of input CPU 8936 -> 9524 s, shuffle 45.44 -> 41.09 GB, spill 17.91 -> 15.94 GB, read 47.38 -> 25.91 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 1611 -> 1007 MB; with hot keys, at 1 GB of input CPU 2084 -> 1922 s, shuffle 7.00 -> 7.18 GB, spill 0.00 -> 0.00 GB, read 8.41 -> 4.44 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 537 -> 604 MB.

@@ -172,6 +172,19 @@ def _lanes_with_stored(orders: DataFrame, history: HistoryTable, base: Commit) -
         return Lanes.of(delivered.union(stored), key) if delivered.dtypes == stored.dtypes else None
 
 
+def reload_lanes(
+    history: HistoryTable, base: Commit, lanes: Lanes | None, *delivered: DataFrame
+) -> Lanes | None:
+    """Lanes for merging a delivery that repeats all earlier ones, from the `lanes` measured on it.
+
+    No customer is larger in the history than in such a delivery, so neither is scanned for them.
+    """
+    if not lanes or not base.version:
+        return None
+    # Besides being uneven, the tasks also sort the versions that stay active in order to write them.
+    return lanes.sized_for(*delivered, history.active(base), headroom=3)
+
+
 def merge(
     history: HistoryTable,
     base: Commit,
@@ -190,10 +203,12 @@ def merge(
     if unknown := set(change_columns) - set(business_columns(incoming, without=history.key)):
         raise SettingsError(f"These columns cannot count as a change: {', '.join(sorted(unknown))}")
     incoming = with_partition(incoming, history.log.partition_column)
-    compacts = False
+    compacts, merged_at = False, base.marks.get("merged_at")
+    # A replay is never published, so it would write the active versions in vain.
+    is_replay = merged_at and in_utc(run_time) <= datetime.fromisoformat(merged_at)
     if base.version:
         timeline = history.timeline(base)
-        if lanes and active is None and not timeline.cuts:
+        if lanes and active is None and not timeline.cuts and not is_replay:
             compacts = history.is_worth_rewriting(base, scanned_bytes(incoming))
         active = history.active(base) if active is None else active
         outcomes = merge_outcomes(active, incoming, timeline, run_time, change_columns, lanes, compacts)
@@ -223,8 +238,7 @@ def merge(
     collisions = figures.pop("collisions", 0)
 
     if report.new or report.changed or report.closed or not base.version:
-        merged_at = base.marks.get("merged_at")
-        if collisions or (merged_at and in_utc(run_time) <= datetime.fromisoformat(merged_at)):
+        if collisions or is_replay:
             raise HistoryError(f"{history.log.path} already has versions at or after {run_time}")
         marks = {"merged_at": in_utc(run_time).isoformat()}
         if compacts:

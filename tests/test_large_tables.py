@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill.errors import HistoryError
 from ordermill.operators import enrichment, picking, ranges, versioning
 from ordermill.operators.timeline import Timeline
 from ordermill.plans import customer_changes, order_summary, time_travel
@@ -369,3 +370,24 @@ def test_lanes_that_are_used_again_grow_with_the_tables(orders, active):
     resized = lanes.sized_for(orders, active)
     assert resized.tasks > lanes.tasks
     assert max(resized.widths.values()) > max(lanes.widths.values())
+
+
+def test_a_reload_reads_each_side_once_and_its_replay_writes_no_version(spark, active, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranges, "STORED_BYTES_PER_TASK", 256 << 10)
+    table = HistoryTable(spark, str(tmp_path / "history"), SUMMARY_KEY)
+    table.publish(table.latest(), ORDER_SUMMARY, table.draft(active))
+    unchanged = active.select(*versioning.business_columns(active))
+    corrected = unchanged.withColumn("qty", F.expr("if(price_per_unit < 100, NULL, qty)"))
+    measured = ranges.Lanes.of(corrected, SUMMARY_KEY)
+
+    def reload(rows):
+        lanes = order_summary.reload_lanes(table, table.latest(), measured, rows)
+        return order_summary.merge(table, table.latest(), lanes.dealt(rows), night(1), lanes=lanes)
+
+    assert rows_read(spark, lambda: reload(corrected)) == 2 * ROWS
+    files = set(tmp_path.rglob("*.parquet"))
+    assert reload(corrected) == order_summary.Report(unchanged=ROWS)
+    assert set(tmp_path.rglob("*.parquet")) == files
+    with pytest.raises(HistoryError, match="already has versions"):
+        reload(unchanged)
+    assert rows_of(table.read().groupBy("is_active").count()) == [(False, 100), (True, ROWS)]
