@@ -157,7 +157,9 @@ def _first_in_large(
     if hot is None:
         return firsts
     of_hot = first_per_key(hot, key, priority)
-    return firsts.union(lanes.assigned(of_hot) if lanes else of_hot)
+    if lanes:
+        of_hot = lanes.dealt(of_hot) if lanes.for_merging else lanes.assigned(of_hot)
+    return firsts.union(of_hot)
 
 
 def _apart_from_hot(

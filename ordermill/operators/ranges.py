@@ -49,6 +49,7 @@ class Lanes:
 
     The rows of a parent, such as a customer's orders, share one lane. Parents are counted in hash
     `buckets`; those of a crowded one are spread over several lanes, by its share of the `sizes`.
+    Lanes `for_merging` serve a merge as well, which has to find every row in the task of its lane.
     """
 
     key: Sequence[str]
@@ -56,6 +57,7 @@ class Lanes:
     buckets: int
     sizes: Mapping[int, int]
     key_sizes: Mapping[int, int] | None = None
+    for_merging: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], for_picking: bool = False) -> Lanes | None:

@@ -181,8 +181,9 @@ def reload_lanes(
     """
     if not lanes or not base.version:
         return None
-    # Besides being uneven, the tasks also sort the versions that stay active in order to write them.
-    return lanes.sized_for(*delivered, history.active(base), headroom=3)
+    # Besides being uneven, a task sorts to merge and to write; in lanes of drops, also to pick and to pair.
+    sorts = 2 if lanes.key_sizes is None else 4
+    return replace(lanes.sized_for(*delivered, history.active(base), headroom=1 + sorts), for_merging=True)
 
 
 def merge(

@@ -152,11 +152,14 @@ def stored_table_export(
     for run_time, (customer_drops, order_drops) in ((SECOND_QUARTER, early), (RUN_TIME, drops)):
         with temporary_scratch(spark) as scratch:
             buyers = scratch.keep(enrichment.current_customers(customer_drops))
-            lanes = enrichment.order_lanes(order_drops)
-            incoming = enrichment.summary_rows(buyers, enrichment.current_orders(order_drops, lanes), lanes)
+            base, measured = history.latest(), enrichment.order_lanes(order_drops)
+            shared = order_summary.reload_lanes(history, base, measured, order_drops, buyers)
+            lanes = shared or measured
+            orders = enrichment.current_orders(order_drops, lanes)
+            incoming = enrichment.summary_rows(buyers, orders, lanes, keep_lane=bool(shared))
             side_by_side(
                 spark,
-                partial(order_summary.merge, history, history.latest(), incoming, run_time),
+                partial(order_summary.merge, history, base, incoming, run_time, lanes=shared),
                 partial(customers.update, buyers.withColumnRenamed("loaded_at", "op_ts"), one_per_key=True),
             )
 

@@ -12,6 +12,7 @@ from ordermill.schemas import CUSTOMER_DROP, ORDER_DROP, ORDER_SUMMARY, SUMMARY_
 from ordermill.session import overridden
 from ordermill.sources.files import Input
 from ordermill.sources.history_table import HistoryTable
+from ordermill.sources.tables import table_path
 from ordermill.streaming import distinct_orders, runtime
 from tests.support import (
     assert_matches_sql,
@@ -391,3 +392,27 @@ def test_a_reload_reads_each_side_once_and_its_replay_writes_no_version(spark, a
     with pytest.raises(HistoryError, match="already has versions"):
         reload(unchanged)
     assert rows_of(table.read().groupBy("is_active").count()) == [(False, 100), (True, ROWS)]
+
+
+@pytest.mark.parametrize("resends", [0, ROWS // 4])
+def test_an_exported_history_is_reloaded_in_one_shuffle(
+    spark, customers, orders, tmp_path, monkeypatch, resends
+):
+    corrections = {"qty": F.lit(2), "loaded_at": F.lit(night(100))}
+    corrected = orders.where("price_per_unit < 100").withColumns(corrections)
+    resent = orders.where("order_id = 'O300'").crossJoin(spark.range(resends)).drop("id")
+    keyless = corrected.withColumn("cust_id", F.lit(None).cast("string"))
+    orders.union(corrected).union(resent).union(keyless).write.parquet(table_path(tmp_path, "order_drops"))
+    customers.withColumn("loaded_at", F.lit(night(0))).write.parquet(table_path(tmp_path, "customer_drops"))
+    shuffled, draft_changes = [], HistoryTable.draft_changes
+
+    def noting_shuffle(table, changes, **options):
+        if table.latest().version:
+            shuffled.append(metric_total(changes.select("*"), SHUFFLED))
+        return draft_changes(table, changes, **options)
+
+    monkeypatch.setattr(ranges, "STORED_BYTES_PER_TASK", 128 << 10)
+    monkeypatch.setattr(HistoryTable, "draft_changes", noting_shuffle)
+    exported = tables.stored_table_export(spark, str(tmp_path))
+    assert rows_of(exported.groupBy("is_active").count()) == [(None, 500), (False, 100), (True, ROWS)]
+    assert shuffled[0] < 2.1 * ROWS
